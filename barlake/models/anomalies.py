@@ -59,23 +59,27 @@ def _deviations_from_habit(silver: DataFrame) -> DataFrame:
         | (F.greatest(*PRICES) > F.col("high"))
         | (F.col("volume") < 0)
     )
-    ticker = Window.partitionBy("ticker")
-    quartiles = {f"{name}_q": F.percentile(name, [0.25, 0.5, 0.75]).over(ticker) for name in measures}
+    quartiles = {
+        f"{name}_q": F.percentile(name, [0.25, 0.5, 0.75]).over(Window.partitionBy("ticker"))
+        for name in measures
+    }
 
     def deviations(name: str) -> Column:
         lower, median, upper = (F.get(f"{name}_q", at) for at in range(3))
-        spread = F.greatest((upper - lower) / _QUARTILES_PER_DEVIATION, F.lit(_SMALLEST_SPREADS[name]))
-        distance = (F.col(name) - median) / spread
+        spread = (upper - lower) / _QUARTILES_PER_DEVIATION
+        distance = (F.col(name) - median) / F.greatest(spread, F.lit(_SMALLEST_SPREADS[name]))
         return clamp(distance, -_MAX_DEVIATIONS, _MAX_DEVIATIONS).alias(f"{name}_z")
 
-    measured = silver.withColumns({"is_impossible": is_impossible, **measures}).withColumns(quartiles)
-    return measured.select("ticker", "date", "is_impossible", *map(deviations, measures))
+    measured = silver.withColumns({"is_impossible": is_impossible, **measures})
+    habits = measured.withColumns(quartiles)
+    return habits.select("ticker", "date", "is_impossible", *map(deviations, measures))
 
 
 def _less_peers(own: DataFrame) -> DataFrame:
     """Take off the mean deviation of the day's other tickers, shrunk toward 0 when they are few."""
     names = [f"{name}_z" for name in _SMALLEST_SPREADS]
-    tamed = {name: clamp(F.col(name), -_ORDINARY_DEVIATIONS, _ORDINARY_DEVIATIONS) for name in names}
+    limit = _ORDINARY_DEVIATIONS
+    tamed = {name: clamp(F.col(name), -limit, limit) for name in names}
     sums = [F.sum(value).alias(f"{name}_sum") for name, value in tamed.items()]
     # One row per date, so the broadcast does not grow with the number of tickers.
     days = F.broadcast(own.groupBy("date").agg(F.count("*").alias("n_bars"), *sums))

@@ -52,7 +52,9 @@ def _gram_matrix(vectors: DataFrame, year: int) -> np.ndarray:
         slices = [np.arange(_N_SLICES, dtype=np.int32), pa.array(list(gram.reshape(_N_SLICES, -1)))]
         yield pa.record_batch(slices, names=_GRAM_SLICES.names)
 
-    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         total = sum(_stacked(part["values"]).sum(axis=0) for part in parts)
         yield pa.record_batch([pa.array(key), pa.array([total])], names=_GRAM_SLICES.names)
 

@@ -47,7 +47,8 @@ class LinearScore:
 
     def column(self) -> Column:
         """The score of each row."""
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,8 @@ _SINGLE_MOVE_VARIANCE = np.pi / 2 - 1
 _STRESS_RANGE = (0.1, 10.0)
 _SMALLEST_VARIANCE = 1e-4
 _MAX_PASSES = 100
+# Real tails are heavier than Gaussian ones, so one day may shift the odds by no more than this.
+_MAX_ODDS_PER_DAY = 200
 
 
 def volatility_regimes(silver: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def volatility_regimes(silver: DataFrame) -> DataFrame:
 
 
 def _high_state_probability(values: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """Baum-Welch for two Gaussian states, where each value adds its own known ``noise`` variance."""
+    """Baum-Welch for two Gaussian states; each value adds its own known ``noise`` variance."""
     values, noise = values[:, None], noise[:, None]
     centre = np.average(values, weights=1 / noise)
     spread = np.average((values - centre) ** 2, weights=1 / noise)
@@ -73,7 +75,7 @@ def _high_state_probability(values: np.ndarray, noise: np.ndarray) -> np.ndarray
         total = variances + noise
         log_density = -0.5 * (np.log(total) + (values - means) ** 2 / total)
         evidence = np.exp(log_density - log_density.max(axis=1, keepdims=True))
-        states, switches = _smooth_states(evidence, transitions)
+        states, switches = _smooth_states(evidence.clip(min=1 / _MAX_ODDS_PER_DAY), transitions)
         # One made-up switch each way keeps every transition possible.
         transitions = (switches + 1) / (switches + 1).sum(axis=1, keepdims=True)
         weights = states / total + np.finfo(float).tiny

@@ -40,7 +40,8 @@ def cluster_tickers(
         return traits.withColumn("cluster", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(_standardised(traits))))
     fits = [partial(KMeans(k=k, seed=seed, tol=0.01).fit, points) for seed in range(restarts)]
-    best = min(run_together(silver.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    models = run_together(silver.sparkSession, *fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("ticker", *_TRAITS, F.col("prediction").alias("cluster"))
 
 

@@ -45,7 +45,8 @@ def forecast_volatility(daily: DataFrame, test_year: int) -> Forecast:
     actual = F.col("actual")
     examples = materialize(
         daily.withColumns(features | outcome)
-        .where(actual.isNotNull() & F.col("volatility_7").isNotNull() & (F.col("year") <= test_year))
+        .where(actual.isNotNull() & F.col("volatility_7").isNotNull())
+        .where(F.col("year") <= test_year)
         .select("ticker", "date", "year", *baselines, *features, *outcome)
     )
     is_ordinary = actual.between(SMALLEST_MOVE, MAX_USABLE_RETURN / 2)
@@ -54,7 +55,8 @@ def forecast_volatility(daily: DataFrame, test_year: int) -> Forecast:
     fitted = LinearScore.fit(estimator, training, list(features), F.log(actual))
     model = fitted or LinearScore(weights={"medium_run": 1.0})
 
-    scored = examples.where(F.col("year") == test_year).withColumn("forecast", F.exp(model.column()))
+    tested = examples.where(F.col("year") == test_year)
+    scored = tested.withColumn("forecast", F.exp(model.column()))
     error = F.percentile_approx(F.abs(F.col("value") - actual), 0.5, 2000)
     quality = (
         scored.withColumnRenamed("forecast", "model")

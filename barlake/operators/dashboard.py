@@ -35,7 +35,7 @@ def date_bounds(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def filter_options(daily: DataFrame, n_default: int = DEFAULT_TICKER_COUNT) -> DataFrame:
-    """Ticker choices with their position, the default choice and the default range, in one table."""
+    """Ticker choices with their position, the default choice and the default range."""
     ranked = rank_rows(date_bounds(daily, ["ticker"]), [], ["ticker"])
     bounds = ranked.agg(F.struct(F.min("min_date").alias("min"), F.max("max_date").alias("max")))
     return ranked.withColumn("bounds", bounds.scalar()).select(
@@ -118,11 +118,10 @@ def return_heatmap(
 
 
 def return_grids(monthly: DataFrame, picks: DataFrame) -> DataFrame:
-    """:func:`return_heatmap` of every selection in long form, with a row for each empty cell too."""
-    cell = F.struct("period", "monthly_return")
+    """:func:`return_heatmap` of every selection in long form, empty cells included."""
     # A ticker's map and a selection's period list both hold at most one entry per calendar month.
-    by_ticker = _heatmap_cells(monthly).groupBy("ticker")
-    grid_rows = join_picks(picks, by_ticker.agg(F.map_from_entries(F.collect_list(cell)).alias("cells")))
+    cells = F.map_from_entries(F.collect_list(F.struct("period", "monthly_return"))).alias("cells")
+    grid_rows = join_picks(picks, _heatmap_cells(monthly).groupBy("ticker").agg(cells))
     periods = (
         grid_rows.select("selection_id", F.explode(F.map_keys("cells")).alias("period"))
         .distinct()

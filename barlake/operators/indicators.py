@@ -50,7 +50,7 @@ def moving_averages(bars: DataFrame, lengths: Sequence[int] = (FAST, SLOW)) -> D
 
 
 def rolling_volatility(bars: DataFrame, lengths: Sequence[int] = (FAST, SLOW)) -> DataFrame:
-    """Set ``volatility_n``, the sample deviation of the last ``n`` bars' returns, not annualised."""
+    """Set ``volatility_n``, the sample deviation of the last ``n`` bars' daily returns."""
     deviation = F.stddev_samp("daily_return")
     return bars.withColumns({f"volatility_{n}": deviation.over(last_bars(n)) for n in lengths})
 

@@ -80,7 +80,7 @@ def market_beta(silver: DataFrame, min_returns: int = 60) -> DataFrame:
 
 
 def varies(value: Column) -> Column:
-    """An aggregate: whether a group's values differ. A computed variance may miss 0 by a last bit."""
+    """Whether a group's values differ. A variance could not tell: it may miss 0 by a last bit."""
     return F.min(value) < F.max(value)
 
 

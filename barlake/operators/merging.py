@@ -20,7 +20,8 @@ def overlay_bars(stored: DataFrame, incoming: DataFrame, replace: bool = True) -
         incoming.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
     is_new = F.col("_is_new")
-    winner_last = Window.partitionBy("ticker").orderBy("date", is_new.asc() if replace else is_new.desc())
+    precedence = is_new.asc() if replace else is_new.desc()
+    winner_last = Window.partitionBy("ticker").orderBy("date", precedence)
     has_rival = F.lag("date").over(winner_last) == F.col("date")
     marked = both.withColumns(
         {

@@ -35,10 +35,9 @@ def rank_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     within a group, and ``group`` (which may be empty) free of nulls.
     """
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    place = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     # Range bounds are sampled, so the numbering is stored before it is read twice.
-    numbered = materialize(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    numbered = materialize(ordered.withColumns(place))
     slices = numbered.groupBy(*group, "_slice").agg(
         F.count("*").alias("_size"), F.max("_id").alias("_last_id")
     )

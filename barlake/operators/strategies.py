@@ -15,6 +15,8 @@ from barlake.operators.ordering import median_of_ranked, rank_rows
 from barlake.operators.series import Columns, map_series
 from barlake.schemas import DATE, DOUBLE, INT, LONG, schema_of
 
+_NO_DATE = np.datetime64("NaT", "D")
+
 
 def crossover_events(daily: DataFrame, horizons: Sequence[int] = (7, 30)) -> DataFrame:
     """Bars whose signal reverses the last non-neutral one, with the returns that followed."""
@@ -108,7 +110,7 @@ def trailing_stop_trades(daily: DataFrame, stop: float = 0.1) -> DataFrame:
             peaks = np.maximum.accumulate(close[entry:])
             stops = np.flatnonzero(close[entry + 1 :] <= SIGNAL_TOLERANCE + (1 - stop) * peaks[1:])
             if not len(stops):
-                made.append((date[entry], close[entry], np.datetime64("NaT", "D"), np.nan, peaks[-1]))
+                made.append((date[entry], close[entry], _NO_DATE, np.nan, peaks[-1]))
                 break
             sale = entry + 1 + stops[0]
             made.append((date[entry], close[entry], date[sale], close[sale], peaks[sale - entry]))

@@ -26,7 +26,7 @@ def ema_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -
 
 
 def rsi_and_true_range(bars: DataFrame, length: int = 14) -> DataFrame:
-    """Wilder's relative strength and average true range; null on a ticker's first ``length`` bars."""
+    """Wilder's relative strength and average true range; null on the first ``length`` bars."""
     rsi, atr = f"rsi_{length}", f"atr_{length}"
 
     def wilder(steps: np.ndarray) -> np.ndarray:
@@ -35,7 +35,7 @@ def rsi_and_true_range(bars: DataFrame, length: int = 14) -> DataFrame:
             smoothed[length:] = _smooth(np.r_[steps[:length].mean(), steps[length:]], 1 / length)
         return smoothed
 
-    def indicators(date: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> Columns:
+    def lines(date: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> Columns:
         high, low, previous, move = high[1:], low[1:], close[:-1], np.diff(close)
         true_range = np.maximum.reduce([high - low, abs(high - previous), abs(low - previous)])
         gain, loss = wilder(move.clip(min=0)), wilder((-move).clip(min=0))
@@ -43,7 +43,7 @@ def rsi_and_true_range(bars: DataFrame, length: int = 14) -> DataFrame:
             return {"date": date, rsi: 100 * gain / (gain + loss), atr: wilder(true_range)}
 
     outputs = schema_of(date=DATE, **{rsi: DOUBLE, atr: DOUBLE})
-    return map_series(bars, ["date", "high", "low", "close"], indicators, outputs)
+    return map_series(bars, ["date", "high", "low", "close"], lines, outputs)
 
 
 def _smooth(values: np.ndarray, step: float) -> np.ndarray:

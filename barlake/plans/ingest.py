@@ -6,7 +6,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.shaping import HISTORY_START, fetch_status, listed_tickers, shape_frames
+from barlake.operators.shaping import (
+    HISTORY_START,
+    fetch_status,
+    listed_tickers,
+    shape_export,
+    shape_frames,
+)
 from barlake.sources import files
 from barlake.sources.lake import Lake
 from barlake.sources.providers import Provider
@@ -46,11 +52,25 @@ def ingest(
         # Stored once, so that neither a second use nor a lost executor calls the provider again.
         answers = scratch.materialize(provider.answers(tickers, start, end))
         statuses = materialize(fetch_status(tickers, answers, start, end))
-        Lake(spark, root).bronze.replace(fetched_tickers(statuses), shape_frames(answers, start, end))
+        histories = shape_frames(answers, start, end)
+        Lake(spark, root).bronze.replace(fetched_tickers(statuses), histories)
     log.info("fetch statuses: %s", dict(statuses.groupBy("status").count().collect()))
     return statuses
 
 
+def ingest_export(
+    spark: SparkSession,
+    root: str,
+    export: DataFrame,
+    ticker: str,
+    start: dt.date = HISTORY_START,
+    run_date: dt.date | None = None,
+) -> None:
+    """Replace one ticker's history with a provider frame that was saved by hand, unless empty."""
+    history = shape_export(export, ticker, start, run_date)
+    Lake(spark, root).bronze.upsert(history, ["ticker"])
+
+
 def fetched_tickers(statuses: DataFrame) -> DataFrame:
     """The tickers whose fetch gave bars."""
     return statuses.where(F.col("status") == "ok").select("ticker")

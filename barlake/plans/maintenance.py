@@ -48,8 +48,8 @@ def purge_unlisted(spark: SparkSession, root: str, ticker_list: DataFrame) -> Da
     """
     lake = Lake(spark, root)
     listed = ticker_list.select("ticker").distinct()
-    counts = run_together(spark, *(partial(_purge, table, listed) for table in lake.layers.values()))
-    return union_labelled(dict(zip(lake.layers, counts)), "layer")
+    purges = [partial(_purge, table, listed) for table in lake.layers.values()]
+    return union_labelled(dict(zip(lake.layers, run_together(spark, *purges))), "layer")
 
 
 def _purge(table: Table, listed: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Checks on the quality and coverage of the bars."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import quality, risk, sketches
+from barlake.operators import feed, quality, risk, sketches
 from barlake.operators.shaping import HISTORY_START
-from barlake.queries.inputs import TODAY, Inputs
+from barlake.queries.inputs import FETCH_DATE, TODAY, Inputs
 
 
 def bar_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,17 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.history_gaps(Inputs(spark, data_dir).bars(), HISTORY_START, TODAY)
 
 
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of five or more bars over which a ticker's close never moved."""
+    return quality.frozen_prices(Inputs(spark, data_dir).bars())
+
+
+def feed_bars_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's bars as they stood when the provider was called, before any later correction."""
+    moment = dt.datetime.combine(FETCH_DATE, dt.time.min)
+    return feed.bars_known_at(Inputs(spark, data_dir).read("bar_feed"), moment)
+
+
 def return_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely bad prints: the returns that repeated five-sigma clipping removes."""
     return risk.clip_return_outliers(Inputs(spark, data_dir).silver())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import imports, quality, shaping
+from barlake.operators import imports, restatements, shaping
 from barlake.operators.cleaning import cast_numeric
 from barlake.operators.shaping import HISTORY_START
 from barlake.plans.ingest import fetched_tickers, ingest
@@ -37,7 +37,8 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     tickers, answers = _fetch(inputs)
     fetched = fetched_tickers(shaping.fetch_status(tickers, answers, end=FETCH_DATE))
     new_rows = shaping.shape_frames(answers, end=FETCH_DATE)
-    return quality.restatements(inputs.read("bronze_bars"), new_rows, fetched)
+    bars = restatements.old_and_new_bars(inputs.read("bronze_bars"), new_rows, fetched)
+    return restatements.restatement_summary(bars, fetched)
 
 
 def cast_text_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def cast_text_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_path_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per imported Parquet file, the ticker of its rows and whether the file or its path gave it."""
+    """Per imported Parquet file, its rows' ticker and whether the file or its path gave it."""
     rows = imports.recover_partition_key(Inputs(spark, data_dir).read("imported_bars"))
     return rows.groupBy("file_path", "ticker", "origin").agg(F.count("*").alias("n_rows"))
 
@@ -56,7 +57,8 @@ def union_bar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, the feed and the imported bars in one table, matched by column name."""
     inputs = Inputs(spark, data_dir)
     names = ("bronze_bars", "bar_feed", "imported_bars")
-    return imports.union_labelled({name: cast_numeric(inputs.read(name)) for name in names}, "source")
+    tables = {name: cast_numeric(inputs.read(name)) for name in names}
+    return imports.union_labelled(tables, "source")
 
 
 def _fetch(inputs: Inputs) -> tuple[DataFrame, DataFrame]:

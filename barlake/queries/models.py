@@ -12,15 +12,25 @@ log = logging.getLogger(__name__)
 
 
 def next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each bar of the report year, the chance of a higher next close, learnt from earlier years."""
+    """The chance of a higher next close for each bar of the report year, learnt before it."""
     return _reported(direction.forecast_direction(Inputs(spark, data_dir).silver(), REPORT_YEAR))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each bar of the report year, the next seven bars' volatility, learnt from earlier years."""
+    """The next seven bars' volatility for each bar of the report year, learnt before it."""
     return _reported(volatility.forecast_volatility(Inputs(spark, data_dir).daily(), REPORT_YEAR))
 
 
+def direction_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the direction model and its two baselines did in the report year."""
+    return direction.forecast_direction(Inputs(spark, data_dir).silver(), REPORT_YEAR).quality
+
+
+def volatility_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the volatility model and its two baselines did in the report year."""
+    return volatility.forecast_volatility(Inputs(spark, data_dir).daily(), REPORT_YEAR).quality
+
+
 def ticker_garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A conditional volatility model per ticker, with its forecast for the next day."""
     return volatility.fit_garch(Inputs(spark, data_dir).silver())

@@ -46,7 +46,8 @@ def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold with the feed's new bars and corrections applied."""
     inputs = Inputs(spark, data_dir)
     gold = GoldDaily(inputs.gold_lake(monthly=False)).catch_up(_feed(inputs))
-    return gold.select(*BAR_COLUMNS, "daily_return", "ma_7", "ma_30", "volatility_7", "volatility_30")
+    measures = ("daily_return", "ma_7", "ma_30", "volatility_7", "volatility_30")
+    return gold.select(*BAR_COLUMNS, *measures)
 
 
 def stream_crossover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ PROVIDER_ANSWER = schema_of(
 )
 PROVIDER_FRAMES = schema_of(PROVIDER_ANSWER, frame_id=LONG, fetched_at=TIMESTAMP_NTZ)
 FEED = schema_of(schema_of(message_id=LONG, sent_at=TIMESTAMP_NTZ), RAW_BAR)
-IMPORTED_BARS = schema_of(file_path=STRING, **dict.fromkeys(BAR_COLUMNS, STRING), remark=STRING)
+TEXT_BAR = schema_of(**dict.fromkeys(BAR_COLUMNS, STRING))
+IMPORTED_BARS = schema_of(TEXT_BAR, file_path=STRING, remark=STRING)
 SELECTIONS = schema_of(
     selection_id=LONG,
     tickers=ArrayType(STRING),

@@ -8,6 +8,11 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
 
     Without ``master``, the cluster is the one that ``spark-submit`` was pointed at.
     """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Noting the Python call site of every column expression makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("barlake").config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -19,7 +19,7 @@ def correlation_groups(
     min_days: int = 120,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Per ticker, its number of links and the group that they join it to, named by its least member.
+    """Per ticker, its number of links and the group they join it to, named by its least member.
 
     Two tickers are linked if they correlate by ``min_correlation`` over ``min_days`` shared days of
     ``year``. One missed link could split a group, so the search is exact, and its arithmetic grows

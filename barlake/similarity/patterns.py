@@ -71,7 +71,7 @@ def similar_patterns(
 
 
 def _close_series(bars: DataFrame, length: int, horizon: int) -> DataFrame:
-    """Per ticker, its calendar-bounded ``dates`` and ``closes``, and how many runs have a sequel."""
+    """Per ticker, its calendar-bounded ``dates`` and ``closes``, and its number of past runs."""
     points = F.sort_array(F.collect_list(F.struct("date", "close"))).alias("points")
     n_past = F.greatest(F.size("points") - length - horizon + 1, F.lit(0)).alias("n_past")
     dates, closes = F.col("points.date").alias("dates"), F.col("points.close").alias("closes")
@@ -136,7 +136,7 @@ def _per_series(cells_of: Callable[[np.ndarray], np.ndarray]) -> Column:
 
 
 def _group_by_cell(members: DataFrame, max_rows: int) -> GroupedData:
-    """Group by cell, cutting a crowded one into a grid in which every query meets every candidate."""
+    """Group by cell, cutting a crowded one into a grid where all queries meet all candidates."""
     sides = {"query_part": F.col("is_query"), "candidate_part": ~F.col("is_query")}
     parts = [F.ceil(F.count_if(side) / max_rows).alias(f"{part}s") for part, side in sides.items()]
     sizes = members.groupBy("cell").agg(*parts)

@@ -54,7 +54,7 @@ def correlated_peers(
     hashing: Hashing | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Up to ``k`` peers per ticker that correlate by ``min_correlation`` over ``min_days`` of ``year``.
+    """Each ticker's best ``k`` peers with ``min_correlation`` over ``min_days`` of ``year``.
 
     Every row is exact, but a true peer can be missed. By default ``hashing`` is sized to the
     universe, and a small one is searched in full because that is cheaper.

@@ -23,7 +23,7 @@ _MAX_NEWTON_STEPS = 1000
 
 
 def selection_growth(silver: DataFrame, selections: DataFrame, base: float = 100.0) -> DataFrame:
-    """The value over time of ``base`` spread evenly over a selection's tickers, rebalanced daily."""
+    """The daily value of ``base`` spread evenly over a selection's tickers, rebalanced daily."""
     days = (
         picked_bars(usable_returns(silver), listed_picks(selections))
         .groupBy("selection_id", "date")
@@ -51,8 +51,9 @@ def selection_correlations(
         parts = [no_rows]
         for first, second, n_days, correlation in tile.pairs(min_days):
             names = (tile.tickers.take(pick(first, second)) for pick in (np.minimum, np.maximum))
-            values = [n_days, pa.array(correlation, from_pandas=True)]
-            parts.append(pa.table([np.full(len(first), selection_id), *names, *values], schema=no_rows.schema))
+            ids = np.full(len(first), selection_id)
+            columns = [ids, *names, n_days, pa.array(correlation, from_pandas=True)]
+            parts.append(pa.table(columns, schema=no_rows.schema))
         return pa.concat_tables(parts)
 
     lists = selections.where(F.array_size("tickers") > 1).withColumns(

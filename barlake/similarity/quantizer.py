@@ -47,7 +47,8 @@ class ResidualQuantizer:
 
         A cell is judged by how much worse than the best choice its centre is at each level.
         """
-        residuals, cells, regrets = vector[None].astype(np.float32), np.zeros(1, np.int64), np.zeros(1)
+        residuals = vector[None].astype(np.float32)
+        cells, regrets = np.zeros(1, np.int64), np.zeros(1)
         for centres in self.codebooks:
             costs = _costs(residuals, centres)
             totals = (regrets[:, None] + costs - costs.min(axis=1, keepdims=True)).ravel()

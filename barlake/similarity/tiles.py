@@ -35,16 +35,19 @@ class Pairs(NamedTuple):
 def blocks_for(spark: SparkSession, n_tickers: int, block_size: int = BLOCK_SIZE) -> int:
     """Into how many blocks to cut a lone group, so that there are tiles for every core."""
     for_all_cores = math.ceil(2 * math.sqrt(spark.sparkContext.defaultParallelism))
-    return max(1, math.ceil(n_tickers / block_size), min(for_all_cores, n_tickers // _SMALLEST_BLOCK))
+    worthwhile = min(for_all_cores, n_tickers // _SMALLEST_BLOCK)
+    return max(1, worthwhile, math.ceil(n_tickers / block_size))
 
 
 def group_by_tile(vectors: DataFrame, group: list[str], blocks: Column) -> GroupedData:
     """Copy each row of a ``group`` that has ``blocks`` blocks to all tiles of its block."""
     own, other = F.col("block"), F.col("other_block")
-    placed = vectors.withColumn("block", F.pmod(F.xxhash64("ticker"), blocks).cast("int"))
-    copies = placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1)))
-    tiles = copies.withColumns({"tile_row": F.least(own, other), "tile_column": F.greatest(own, other)})
-    return tiles.groupBy(*group, "tile_row", "tile_column")
+    return (
+        vectors.withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"tile_row": F.least(own, other), "tile_column": F.greatest(own, other)})
+        .groupBy(*group, "tile_row", "tile_column")
+    )
 
 
 class Tile:
@@ -61,7 +64,7 @@ class Tile:
         self._is_diagonal = row == column
 
     def pairs(self, min_days: int, min_correlation: float | None = None) -> Iterator[Pairs]:
-        """Each qualifying pair once, a few rows at a time; a constant side gives a NaN correlation."""
+        """Each qualifying pair once, a few rows at a time; a constant side gives NaN."""
         if self._returns.shape[1] < min_days:
             return
         present, values = _centred(self._returns)

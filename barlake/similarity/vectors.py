@@ -26,7 +26,7 @@ def return_vectors(silver: DataFrame, year: int | None = None, min_returns: int
 
 
 def return_matrix(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A row per vector and a column per day that any of them has (NaN where not), and those days."""
+    """A row per vector and a column per day that any has (NaN where missing), and those days."""
     days, columns = np.unique(pc.list_flatten(vectors["days"]).to_numpy(), return_inverse=True)
     rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["days"]).to_numpy())
     matrix = np.full((len(vectors), len(days)), np.nan)
@@ -35,7 +35,7 @@ def return_matrix(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.nd
 
 
 def year_matrix(vectors: pa.Table | pa.RecordBatch, year: int) -> np.ndarray:
-    """Like :func:`return_matrix` for one year's vectors, with a column for every day of the year."""
+    """Like :func:`return_matrix` for one year's vectors, with a column for each of its days."""
     known, days = return_matrix(vectors)
     matrix = np.full((len(vectors), DAYS_PER_YEAR), np.nan)
     matrix[:, days - np.datetime64(f"{year:04d}-01-01").astype(int)] = known

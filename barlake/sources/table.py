@@ -89,7 +89,7 @@ class Table:
         return rows.join(keys, keys.columns, "left_semi").select(self.schema.names)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle as :meth:`overwrite` would, so per-ticker windows and the write share a shuffle."""
+        """Shuffle as :meth:`overwrite` would, so that per-ticker windows can share the shuffle."""
         return rows.repartition(self.buckets, "ticker")
 
     def open(self, create: bool = False) -> "Table":

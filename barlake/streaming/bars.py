@@ -61,7 +61,8 @@ class VersionTable:
         keys = winners.select(*BAR_KEY, "year", "month")
         known = self.table.open(create=True).read_matching(keys)
         if known.inputFiles():
-            winners = scratch.materialize(calendar_parts(newest_versions(winners.unionByName(known))))
+            rivals = winners.unionByName(known)
+            winners = scratch.materialize(calendar_parts(newest_versions(rivals)))
         self.table.replace(keys, winners)
         return winners
 

@@ -35,7 +35,7 @@ class FeedJob(ABC):
         """The job's result as it is stored now."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint, polling every ``interval`` or else stopping once caught up."""
+        """Resume from the checkpoint, polling every ``interval`` or stopping once caught up."""
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             with Scratch(self.lake.spark) as scratch:

@@ -14,7 +14,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in RAW_TABLES:
             path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return pa.table(connection.sql(statement))
 
 
@@ -38,7 +39,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str):
 
 def _comparable(rows: DataFrame | pa.Table, ordered: bool) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     table = table.cast(pa.schema(zip(table.column_names, kinds)))
     if ordered:
         return table
