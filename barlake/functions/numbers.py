@@ -10,11 +10,6 @@ _NUMBER = r"^ *([+-]?)(?=\.?\d)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))? *\z"
 _MAX_LONG_DIGITS = 19
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN and the infinities (Spark orders NaN above infinity); null for null."""
-    return F.abs(value) < math.inf
-
-
 def relative_change(new: Column, old: Column) -> Column:
     """``(new - old) / old``; null when ``old`` is null or 0."""
     return F.try_divide(new - old, old)
@@ -28,7 +23,7 @@ def truncate_to_long(value: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Plain or exponent-form decimal text as a double; null for anything else or on overflow."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(value), value)
+    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -40,11 +35,9 @@ def parse_whole_number(text: Column) -> Column:
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
     width = F.length(digits) - F.length(fraction) + shift
-    shifted = F.concat(sign, F.rpad(digits, F.least(width, F.lit(20)).try_cast("int"), F.lit("0")))
-    truncated = (
-        F.when((digits == "") | (width <= 0), F.lit(0))
-        .when(width <= _MAX_LONG_DIGITS, shifted.try_cast("long"))
-    )
+    padded = F.rpad(digits, F.least(width, F.lit(_MAX_LONG_DIGITS)).try_cast("int"), F.lit("0"))
+    is_zero, may_fit = (digits == "") | (width <= 0), width <= _MAX_LONG_DIGITS
+    truncated = F.when(is_zero, 0).when(may_fit, F.concat(sign, padded).try_cast("long"))
     return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("long"), truncated))
 
 

@@ -24,6 +24,11 @@ def history_so_far() -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, 0)
 
 
+def whole_history() -> WindowSpec:
+    """All bars of a bar's ticker."""
+    return history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def previous_close() -> Column:
     """The close of the ticker's preceding bar, across any gap."""
     return F.lag("close").over(history())

@@ -21,6 +21,8 @@ _GARCH_FIT = schema_of(
     next_volatility=DOUBLE,
 )
 _GARCH_GRID = np.arange(100) / 100
+# Where the likelihood is probed for each beta, as shares of the largest alpha that it allows.
+_PROBED_SHARES = (0, 0.1, 0.25, 0.45, 0.62, 0.77, 0.9, 1)
 
 
 def forecast_volatility(daily: DataFrame, test_year: int) -> Forecast:
@@ -75,7 +77,7 @@ def fit_garch(silver: DataFrame, min_returns: int = 250) -> DataFrame:
     """A GARCH(1, 1) model per ticker, and its forecast of the next day's volatility.
 
     The long-run variance is pinned to the mean squared return. The likelihood often has several
-    peaks, so every stationary ``alpha`` and ``beta`` in steps of 0.01 is tried.
+    peaks, so the search covers every stationary ``alpha`` and ``beta`` in steps of 0.01.
     """
 
     def fit(daily_return: np.ndarray) -> Columns | None:
@@ -109,11 +111,37 @@ def _decayed_excess(shocks: np.ndarray) -> np.ndarray:
 
 
 def _likeliest(shocks: np.ndarray, memory: np.ndarray) -> tuple[int, int]:
-    """The grid positions of the best alpha and beta whose sum is below 1."""
-    size = len(_GARCH_GRID)
-    alphas = _GARCH_GRID.astype(shocks.dtype)[:, None]
-    misfit = np.full((size, size), np.inf)
-    for beta, excess in enumerate(memory):
-        variance = 1 + alphas[: size - beta] * excess
-        misfit[: size - beta, beta] = (np.log(variance) + shocks / variance).sum(axis=1)
-    return np.unravel_index(misfit.argmin(), misfit.shape)
+    """The grid positions of the best alpha and beta whose sum is below 1.
+
+    Only the points whose lower bound beats the misfit of a promising point are evaluated.
+    """
+
+    def misfits(alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
+        variance = 1 + _GARCH_GRID[alpha, None].astype(memory.dtype) * memory[beta]
+        return (np.log(variance) + shocks / variance).sum(axis=1)
+
+    bounds = _misfit_bounds(shocks, memory)
+    promising = misfits(bounds.argmin(axis=0), np.arange(len(memory))).min()
+    # A bound is tight at the probes, where rounding could otherwise rule out the best point itself.
+    alpha, beta = np.nonzero(bounds <= promising + 1e-4 * len(shocks))
+    best = misfits(alpha, beta).argmin()
+    return alpha[best], beta[best]
+
+
+def _misfit_bounds(shocks: np.ndarray, memory: np.ndarray) -> np.ndarray:
+    """For each alpha and beta, a lower bound on ``sum(log(variance)) + sum(shocks / variance)``.
+
+    The first sum is concave in alpha, so it lies above its chords between a few probed alphas. The
+    second is convex, so it lies above its tangents there.
+    """
+    largest_alphas = _GARCH_GRID[::-1]
+    probes = np.outer(_PROBED_SHARES, largest_alphas)
+    concave, convex, slopes = np.empty((3, *probes.shape))
+    for at, alphas in enumerate(probes.astype(memory.dtype)):
+        variance = 1 + alphas[:, None] * memory
+        surprise = shocks / variance
+        concave[at], convex[at] = np.log(variance).sum(axis=1), surprise.sum(axis=1)
+        slopes[at] = -np.einsum("ij,ij->i", surprise / variance, memory)
+    chords = np.transpose([np.interp(_GARCH_GRID, *curve) for curve in zip(probes.T, concave.T)])
+    tangents = (convex + slopes * (_GARCH_GRID[:, None, None] - probes)).max(axis=1)
+    return np.where(_GARCH_GRID[:, None] <= largest_alphas, chords + tangents, np.inf)

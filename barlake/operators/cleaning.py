@@ -1,24 +1,20 @@
 """From raw rows to typed bars, one per ticker and date."""
 
 import datetime as dt
-import operator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import has_date_shape, parse_date
-from barlake.functions.numbers import (
-    is_finite,
-    parse_number,
-    parse_whole_number,
-    truncate_to_long,
-)
-from barlake.schemas import BAR_COLUMNS, BAR_KEY, PRICES
+from barlake.functions.numbers import parse_number, parse_whole_number, truncate_to_long
+from barlake.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Of several rows for one ticker and date, the greatest by these columns is the bar.
 PRECEDENCE = ("volume", "close", "open", "high", "low")
 
+# Spark orders NaN above infinity, so one comparison rules out both.
+_HAS_PRICES = " AND ".join(f"{name} IS NOT NULL AND abs({name}) < double('inf')" for name in PRICES)
+
 
 def clean_bars(bronze: DataFrame) -> DataFrame:
     """The complete rows of ``bronze``, typed, with one row per ticker and date."""
@@ -34,23 +30,20 @@ def complete_rows(raw: DataFrame) -> DataFrame:
 
 def cast_numeric(rows: DataFrame) -> DataFrame:
     """Make the prices doubles and the volume a long, from text or numbers. Junk becomes null."""
-    types = dict(rows.dtypes)
-
-    def price(name: str) -> Column:
-        return parse_number(F.col(name)) if types[name] == "string" else F.col(name).cast("double")
-
-    if types["volume"] == "string":
-        volume = parse_whole_number(F.col("volume"))
-    elif types["volume"] in ("double", "float"):
-        volume = truncate_to_long(F.col("volume"))
-    else:
-        volume = F.col("volume").try_cast("long")
-    return rows.withColumns({name: price(name) for name in PRICES} | {"volume": volume})
+    casts = {}
+    for name, kind in rows.dtypes:
+        if name in PRICES and kind != "double":
+            casts[name] = parse_number(rows[name]) if kind == "string" else rows[name].cast("double")
+        elif name == "volume" and kind in ("double", "float"):
+            casts[name] = truncate_to_long(rows[name])
+        elif name == "volume" and kind != "bigint":
+            casts[name] = parse_whole_number(rows[name].cast("string"))
+    return rows.withColumns(casts) if casts else rows
 
 
 def is_complete() -> Column:
     """Whether a typed row has a date, four finite prices and a volume. Never null."""
-    return F.col("date").isNotNull() & _has_prices() & F.col("volume").isNotNull()
+    return F.expr(f"date IS NOT NULL AND {_HAS_PRICES} AND volume IS NOT NULL")
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -62,7 +55,7 @@ def rejection_reason() -> Column:
     """The first reason why a row with a text date is not complete; null if it is."""
     return (
         F.when(parse_date(F.col("date")).isNull(), "bad_date")
-        .when(~_has_prices(), "bad_price")
+        .when(~F.expr(_HAS_PRICES), "bad_price")
         .when(F.col("volume").isNull(), "no_volume")
     )
 
@@ -76,7 +69,7 @@ def dedupe_bars(rows: DataFrame, **measures: Column) -> DataFrame:
     """
     extra = [measure.alias(name) for name, measure in measures.items()]
     best = rows.groupBy(*BAR_KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("best"), *extra)
-    return best.select("*", "best.*").select(*BAR_COLUMNS, *measures)
+    return best.selectExpr(*BAR_KEY, *(f"best.{name}" for name in BAR_VALUES), *measures)
 
 
 def calendar_parts(rows: DataFrame) -> DataFrame:
@@ -90,7 +83,3 @@ def stamp_ingestion(rows: DataFrame, run_time: dt.datetime | None = None) -> Dat
         return rows.withColumn("ingestion_timestamp", F.current_timestamp())
     instant = run_time if run_time.tzinfo else run_time.replace(tzinfo=dt.timezone.utc)
     return rows.withColumn("ingestion_timestamp", F.lit(instant))
-
-
-def _has_prices() -> Column:
-    return reduce(operator.and_, (F.col(p).isNotNull() & is_finite(F.col(p)) for p in PRICES))

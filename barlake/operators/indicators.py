@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import day_of_week
 from barlake.functions.numbers import relative_change
-from barlake.functions.windows import history, last_bars, previous_close
+from barlake.functions.windows import history, previous_close
 from barlake.operators.cleaning import calendar_parts, stamp_ingestion
+from barlake.operators.rolling import RollingDeviation, RollingMean, with_rolling
 
 # The lengths, in bars, of the fast and the slow rolling measures.
 FAST, SLOW = 7, 30
@@ -25,7 +26,7 @@ def to_silver(bars: DataFrame, run_time: dt.datetime | None = None) -> DataFrame
 
 def to_gold_daily(silver: DataFrame) -> DataFrame:
     """Daily gold rows from silver rows."""
-    return rolling_volatility(moving_averages(silver))
+    return with_rolling(silver, _averages((FAST, SLOW)) | _volatilities((FAST, SLOW)))
 
 
 def bar_measures(bars: DataFrame) -> DataFrame:
@@ -46,16 +47,23 @@ def price_range(bars: DataFrame) -> DataFrame:
 
 def moving_averages(bars: DataFrame, lengths: Sequence[int] = (FAST, SLOW)) -> DataFrame:
     """Set ``ma_n``, the mean close of the last ``n`` bars, or of as many as there are."""
-    return bars.withColumns({f"ma_{n}": F.avg("close").over(last_bars(n)) for n in lengths})
+    return with_rolling(bars, _averages(lengths))
 
 
 def rolling_volatility(bars: DataFrame, lengths: Sequence[int] = (FAST, SLOW)) -> DataFrame:
     """Set ``volatility_n``, the sample deviation of the last ``n`` bars' daily returns."""
-    deviation = F.stddev_samp("daily_return")
-    return bars.withColumns({f"volatility_{n}": deviation.over(last_bars(n)) for n in lengths})
+    return with_rolling(bars, _volatilities(lengths))
 
 
-def with_run_up(bars: DataFrame, since: dt.date, run_up: int = SLOW) -> DataFrame:
+def _averages(lengths: Sequence[int]) -> dict[str, RollingMean]:
+    return {f"ma_{n}": RollingMean("close", n) for n in lengths}
+
+
+def _volatilities(lengths: Sequence[int]) -> dict[str, RollingDeviation]:
+    return {f"volatility_{n}": RollingDeviation("daily_return", n) for n in lengths}
+
+
+def with_run_up(bars: DataFrame, since: dt.date | Column, run_up: int = SLOW) -> DataFrame:
     """Bars dated ``since`` or later, and each ticker's ``run_up`` bars before that.
 
     Rolling measures from ``since`` on come out as over the whole history, for a part of the work.

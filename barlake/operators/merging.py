@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.windows import whole_history
+from barlake.operators.indicators import bar_measures, to_gold_daily, with_run_up
 from barlake.schemas import BAR_COLUMNS
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -32,17 +34,29 @@ def overlay_bars(stored: DataFrame, incoming: DataFrame, replace: bool = True) -
     return marked.where(~F.col("_loses")).drop("_is_new", "_loses")
 
 
-def changed_rows(
-    stored: DataFrame,
-    incoming: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-    replace: bool = True,
-) -> DataFrame:
-    """The rows of a layer that must be written when ``incoming`` bars join its histories.
+def changed_silver_rows(stored: DataFrame, incoming: DataFrame, replace: bool = True) -> DataFrame:
+    """The silver rows to write when ``incoming`` bars join the ``stored`` histories.
 
-    ``derive`` recomputes the layer's measures. The result holds the new bars and, as ``kept``, the
-    stored bars whose measures they change.
+    They are the new bars and, with the action ``kept``, the stored bars whose return they change.
     """
+    return _changed_rows(stored, incoming, bar_measures, replace)
+
+
+def changed_gold_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Like :func:`changed_silver_rows` for daily gold, where a bar changes up to 30 later rows."""
+    since = F.col("_first_new")
+
+    def measures(bars: DataFrame) -> DataFrame:
+        first_new = F.min(F.when(F.col("action") != KEPT, F.col("date"))).over(whole_history())
+        recent = with_run_up(bars.withColumn("_first_new", first_new), since)
+        return to_gold_daily(bar_measures(recent)).where(F.col("date") >= since)
+
+    return _changed_rows(stored, incoming, measures, replace=True)
+
+
+def _changed_rows(
+    stored: DataFrame, incoming: DataFrame, derive: Callable[[DataFrame], DataFrame], replace: bool
+) -> DataFrame:
     measures = F.struct(*(name for name in stored.columns if name not in BAR_COLUMNS))
     merged = derive(overlay_bars(stored.withColumn("_before", measures), incoming, replace))
     return merged.where(~measures.eqNullSafe(F.col("_before"))).select(*stored.columns, "action")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.windows import history, history_so_far
+from barlake.functions.windows import history_so_far, whole_history
 from barlake.operators.indicators import usable_returns
 from barlake.operators.market import varies
 from barlake.operators.series import Columns, map_series
@@ -47,15 +47,14 @@ def risk_summary(silver: DataFrame, min_returns: int = 20, tail_one_in: int = 20
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from a peak of its positive closes, and when it was made good."""
     date, close, depth = F.col("date"), F.col("close"), F.col("max_drawdown")
-    whole_history = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_deepest = (depth < 0) & (F.col("drawdown") <= depth + _DRAWDOWN_TOLERANCE)
     at_peak = close == F.col("peak")
     return (
         bars.where(close > 0)
         .withColumn("peak", F.max(close).over(history_so_far()))
         .withColumn("drawdown", close / F.col("peak") - 1)
-        .withColumn("max_drawdown", F.min("drawdown").over(whole_history))
-        .withColumn("trough_date", F.min(F.when(is_deepest, date)).over(whole_history))
+        .withColumn("max_drawdown", F.min("drawdown").over(whole_history()))
+        .withColumn("trough_date", F.min(F.when(is_deepest, date)).over(whole_history()))
         .groupBy("ticker")
         .agg(
             F.min(depth).alias("max_drawdown"),

@@ -1,0 +1,84 @@
+"""Means and deviations over a ticker's last bars.
+
+Spark aggregates a sliding frame afresh for every row, which makes long frames the dearest part of
+the gold job. Here only a short frame slides. A longer one is pieced together from that frame's
+results on earlier rows (30 bars are four pieces of 7 and one of 2), and the pieces' variances are
+pooled as by Chan, Golub and LeVeque (1983). Unlike running totals, this never subtracts a value
+that has left the frame, so a bad print leaves no rounding error behind.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_PIECE = 7
+_BY_DATE = "PARTITION BY ticker ORDER BY date"
+
+
+@dataclass(frozen=True)
+class RollingMean:
+    """The mean of the non-null values of ``column`` in a bar and up to ``length - 1`` before it."""
+
+    column: str
+    length: int
+
+    aggregates = ("count", "sum")
+
+    def pieces(self, aggregate: str) -> dict[str, str]:
+        """A column name and the SQL for ``aggregate`` over each piece of the frame."""
+        sliding = _sliding_name(aggregate, self.column)
+        pieces = {}
+        for back in range(0, self.length, _PIECE):
+            if back + _PIECE > self.length:
+                sql = _over_rows(aggregate, self.column, back, self.length)
+            else:
+                sql = f"lag({sliding}, {back}) OVER ({_BY_DATE})" if back else sliding
+            pieces[f"{sliding}_{back}_of_{self.length}"] = f"coalesce({sql}, 0)"
+        return pieces
+
+    def total(self, aggregate: str) -> str:
+        """The SQL that adds up ``aggregate`` over the pieces."""
+        return " + ".join(self.pieces(aggregate))
+
+    def pooled(self) -> str:
+        """The SQL for the measure, in terms of the pieces' columns."""
+        return f"try_divide({self.total('sum')}, {self.total('count')})"
+
+
+class RollingDeviation(RollingMean):
+    """The sample deviation around a :class:`RollingMean`; null below two values."""
+
+    aggregates = ("count", "sum", "var_pop")
+
+    def pooled(self) -> str:
+        mean, count = super().pooled(), self.total("count")
+        squares = " + ".join(
+            f"{n} * ({variance} + pow({total} / greatest({n}, 1) - {mean}, 2))"
+            for n, total, variance in zip(*map(self.pieces, self.aggregates))
+        )
+        return f"if({count} > 1, sqrt(try_divide({squares}, {count} - 1)), NULL)"
+
+
+def with_rolling(bars: DataFrame, measures: Mapping[str, RollingMean]) -> DataFrame:
+    """Set a column for each of ``measures``. Those of one call share their passes over the bars."""
+    sliding, pieces = {}, {}
+    for measure in measures.values():
+        for aggregate in measure.aggregates:
+            name = _sliding_name(aggregate, measure.column)
+            sliding[name] = _over_rows(aggregate, measure.column, 0, _PIECE)
+            pieces |= measure.pieces(aggregate)
+    for step in (sliding, pieces):
+        bars = bars.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    pooled = {name: F.expr(measure.pooled()) for name, measure in measures.items()}
+    return bars.withColumns(pooled).drop(*sliding, *pieces)
+
+
+def _sliding_name(aggregate: str, column: str) -> str:
+    return f"_{aggregate}_{column}"
+
+
+def _over_rows(aggregate: str, column: str, skipped: int, length: int) -> str:
+    frame = f"ROWS BETWEEN {length - 1} PRECEDING AND {skipped} PRECEDING"
+    return f"{aggregate}({column}) OVER ({_BY_DATE} {frame})"

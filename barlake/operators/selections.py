@@ -62,7 +62,8 @@ def join_picks(
     every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
     salted = picks.join(popular, "ticker", "left").withColumn("_salt", own_salt).drop("_copies")
     copied = rows.join(popular, "ticker", "left").withColumn("_salt", every_salt).drop("_copies")
-    return salted.join(copied, ["ticker", "_salt"]).drop("_salt")
+    # Shuffled explicitly: should Spark broadcast the picks, all copies would stay in one task.
+    return salted.join(copied.repartition("ticker", "_salt"), ["ticker", "_salt"]).drop("_salt")
 
 
 def picked_bars(daily: DataFrame, picks: DataFrame) -> DataFrame:

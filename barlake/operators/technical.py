@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.labels import SIGNAL_TOLERANCE
-from barlake.functions.windows import history, last_bars
-from barlake.operators.indicators import SLOW, moving_averages
+from barlake.functions.windows import history
+from barlake.operators.indicators import SLOW
+from barlake.operators.rolling import RollingDeviation, RollingMean, with_rolling
 from barlake.operators.series import Columns, map_series
 from barlake.schemas import BOOLEAN, DATE, DOUBLE, schema_of
 
@@ -78,12 +79,13 @@ def year_high_low(bars: DataFrame, days: int = 364) -> DataFrame:
 def band_breakouts(bars: DataFrame, length: int = SLOW, deviations: float = 2.0) -> DataFrame:
     """Closes outside the band of ``deviations`` sample deviations around a full moving average."""
     average = F.col(f"ma_{length}")
-    banded = moving_averages(bars, [length]).withColumns(
-        {
-            "band_width": deviations * F.stddev_samp("close").over(last_bars(length)),
-            "bar_number": F.row_number().over(history()),
-        }
-    )
+    measures = {
+        f"ma_{length}": RollingMean("close", length),
+        "deviation": RollingDeviation("close", length),
+    }
+    numbered = bars.withColumn("bar_number", F.row_number().over(history()))
+    width = deviations * F.col("deviation")
+    banded = with_rolling(numbered, measures).withColumn("band_width", width)
     is_outside = F.abs(F.col("close") - average) > F.col("band_width") + SIGNAL_TOLERANCE
     side = F.when(F.col("close") > average, "above").otherwise("below")
     breakouts = banded.where((F.col("bar_number") >= length) & is_outside)

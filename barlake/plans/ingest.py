@@ -16,7 +16,7 @@ from barlake.operators.shaping import (
 from barlake.sources import files
 from barlake.sources.lake import Lake
 from barlake.sources.providers import Provider
-from barlake.sources.scratch import Scratch, materialize
+from barlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +48,9 @@ def ingest(
     """
     end = run_date or dt.datetime.now(dt.timezone.utc).date()
     tickers = listed_tickers(ticker_list)
-    with Scratch(spark) as scratch:
-        # Stored once, so that neither a second use nor a lost executor calls the provider again.
-        answers = scratch.materialize(provider.answers(tickers, start, end))
-        statuses = materialize(fetch_status(tickers, answers, start, end))
-        histories = shape_frames(answers, start, end)
-        Lake(spark, root).bronze.replace(fetched_tickers(statuses), histories)
+    answers = provider.answers(tickers, start, end)
+    statuses = materialize(fetch_status(tickers, answers, start, end))
+    Lake(spark, root).bronze.replace(fetched_tickers(statuses), shape_frames(answers, start, end))
     log.info("fetch statuses: %s", dict(statuses.groupBy("status").count().collect()))
     return statuses
 

@@ -10,7 +10,7 @@ from barlake.concurrency import run_together
 from barlake.operators.cleaning import clean_bars
 from barlake.operators.imports import union_labelled
 from barlake.operators.quality import rejected_rows
-from barlake.schemas import GOLD_DAILY, QUARANTINE
+from barlake.schemas import BAR_KEY, GOLD_DAILY, QUARANTINE
 from barlake.sources.lake import Lake
 from barlake.sources.scratch import materialize
 from barlake.sources.table import Table
@@ -26,7 +26,7 @@ def quarantine_rejects(spark: SparkSession, root: str, bronze_path: str | None =
     """Replace the quarantine table with the bronze rows that cleaning rejects, and return it."""
     lake = Lake(spark, root, bronze_path=bronze_path)
     bronze = lake.read("bronze")
-    quarantine = lake.table("quarantine/bronze", QUARANTINE, skewed=True)
+    quarantine = lake.table("quarantine/bronze", QUARANTINE, sort_by=("ticker",), skewed=True)
     _, kept, landed = run_together(
         spark,
         partial(quarantine.overwrite, rejected_rows(bronze)),
@@ -76,6 +76,6 @@ def compact_gold_by_year(spark: SparkSession, root: str) -> Table:
 
 
 def _digest(rows: DataFrame) -> Row:
-    """A row count and a checksum of all values, neither of which depends on order."""
-    checksum = F.bit_xor(F.xxhash64(*rows.columns))
+    """A row count and a checksum of the rows' keys, neither of which depends on order."""
+    checksum = F.bit_xor(F.xxhash64(*BAR_KEY))
     return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()

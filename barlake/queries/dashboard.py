@@ -8,19 +8,19 @@ from barlake.queries.inputs import REPORT_YEAR, Inputs
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker choices, the default tickers and the default date range."""
-    return dashboard.filter_options(Inputs(spark, data_dir).daily())
+    return dashboard.filter_options(Inputs(spark, data_dir).bars())
 
 
 def dashboard_selection_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved selection is usable, and how much data it picks."""
     inputs = Inputs(spark, data_dir)
-    return selections.check_selections(inputs.daily(), inputs.read("dashboard_selections"))
+    return selections.check_selections(inputs.bars(), inputs.read("dashboard_selections"))
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A card per selection and ticker: the latest close, its change and the display labels."""
     inputs = Inputs(spark, data_dir)
-    last_two = selections.last_picked_bars(inputs.daily(), _picks(inputs), 2)
+    last_two = selections.last_picked_bars(inputs.silver(), _picks(inputs), 2)
     return dashboard.kpi_labels(dashboard.kpi_snapshot(last_two))
 
 
@@ -34,7 +34,7 @@ def dashboard_candlestick(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns of each selection's tickers over its date range."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.return_series(selections.picked_bars(inputs.daily(), _picks(inputs)))
+    return dashboard.return_series(selections.picked_bars(inputs.silver(), _picks(inputs)))
 
 
 def dashboard_volatility_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.concurrency import run_together
-from barlake.operators.cleaning import clean_bars
+from barlake.operators.cleaning import calendar_parts, clean_bars
 from barlake.operators.indicators import to_gold_daily, to_silver, with_run_up
-from barlake.operators.rollups import to_gold_monthly
+from barlake.operators.rollups import monthly_bars
 from barlake.plans.ingest import import_bronze
 from barlake.plans.refresh import refresh, write_gold_daily, write_gold_monthly, write_silver
 from barlake.sources.lake import Lake
@@ -72,8 +72,8 @@ class Inputs:
         return daily.where(daily["date"] >= since)
 
     def monthly(self) -> DataFrame:
-        """The monthly gold rows."""
-        return to_gold_monthly(self.silver())
+        """The monthly gold rows, without the statistics of daily returns."""
+        return monthly_bars(calendar_parts(self.bars()))
 
     def empty_lake(self, sized_for: str = "bronze_bars") -> Lake:
         """A new lake that lasts as long as the application, with buckets to suit a raw table."""

@@ -19,7 +19,7 @@ def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest closing price."""
-    return reports.latest_close(Inputs(spark, data_dir).daily())
+    return reports.latest_close(Inputs(spark, data_dir).bars())
 
 
 def report_top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def report_ma_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mean, best and worst daily return in the report year."""
-    return reports.return_summary(Inputs(spark, data_dir).daily(), REPORT_YEAR)
+    return reports.return_summary(Inputs(spark, data_dir).silver(), REPORT_YEAR)
 
 
 def report_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Return series as one row per ticker, and as matrices inside a task."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ def return_vectors(silver: DataFrame, year: int | None = None, min_returns: int
 
 def return_matrix(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A row per vector and a column per day that any has (NaN where missing), and those days."""
-    days, columns = np.unique(pc.list_flatten(vectors["days"]).to_numpy(), return_inverse=True)
+    columns, days = pd.factorize(pc.list_flatten(vectors["days"]).to_numpy(), sort=True)
     rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["days"]).to_numpy())
     matrix = np.full((len(vectors), len(days)), np.nan)
     matrix[rows, columns] = pc.list_flatten(vectors["returns"]).to_numpy()

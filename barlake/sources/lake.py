@@ -29,7 +29,7 @@ class Lake:
         self.bronze_path = bronze_path
         self.buckets = buckets or self._default_buckets()
         by_year = (BUCKET, "year")
-        self.bronze = self.table("bronze", schemas.BRONZE, skewed=True)
+        self.bronze = self.table("bronze", schemas.BRONZE, sort_by=("ticker",), skewed=True)
         self.silver = self.table("silver", schemas.SILVER, partition_by=by_year)
         self.gold_daily = self.table("gold/daily", schemas.GOLD_DAILY, partition_by=by_year)
         self.gold_monthly = self.table(

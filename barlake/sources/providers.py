@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barlake.schemas import PROVIDER_ANSWER
+from barlake.sources.scratch import materialize
 
 
 class Provider(Protocol):
     """What the ingestion job needs of a source of prices."""
 
     def answers(self, tickers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-        """The histories of ``tickers``, covering at least ``start`` up to ``end``."""
+        """The histories of ``tickers`` from ``start`` up to ``end``, the same on every reading."""
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class ClientProvider:
                     yield pa.RecordBatch.from_pylist([answer], arrow_schema)
 
         spread = tickers.select("ticker").repartition(self.concurrency, "ticker")
-        return spread.mapInArrow(call_each, PROVIDER_ANSWER)
+        # Stored, so that neither a second use nor a lost executor calls the provider again.
+        return materialize(spread.mapInArrow(call_each, PROVIDER_ANSWER))
 
     def _call(self, ticker: str, start: dt.date, end: dt.date) -> dict:
         try:

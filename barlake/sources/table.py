@@ -42,8 +42,7 @@ def buckets_for(spark: SparkSession, path: str) -> int:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions around them."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def _bucket_of(ticker: Column, buckets: int) -> Column:
@@ -83,10 +82,14 @@ class Table:
         rows = self._scan(self.path).where(wanted & F.col("ticker").isin(list(tickers)))
         return rows.select(self.schema.names)
 
+    def read_partitions(self, keys: DataFrame) -> DataFrame:
+        """All rows of the partitions that could hold one of ``keys``."""
+        return self._partitions_of(keys)[0]
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in its columns, opening only their partitions."""
-        rows, _ = self._partitions_of(keys)
-        return rows.join(keys, keys.columns, "left_semi").select(self.schema.names)
+        matching = self.read_partitions(keys).join(keys, keys.columns, "left_semi")
+        return matching.select(self.schema.names)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle as :meth:`overwrite` would, so that per-ticker windows can share the shuffle."""
@@ -170,7 +173,8 @@ class Table:
 
     def _partitions_of(self, keys: DataFrame) -> tuple[DataFrame, set[tuple[str, ...]]]:
         """The rows and the folders of the stored partitions that could hold one of ``keys``."""
-        folders = self._folders(self._scan(self.path))
+        scan = self._scan(self.path)
+        folders = self._folders(scan)
         if folders:
             keys = self._with_bucket(keys, self._stored_buckets())
             known = {i: name for i, name in enumerate(self.partition_by) if name in keys.columns}
@@ -180,9 +184,9 @@ class Table:
             folders = {parts for parts in folders if tuple(parts[i] for i in known) in touched}
         if not folders:
             return empty_frame(self.spark, self.schema), folders
-        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.path)
-        paths = ["/".join((self.path, *parts)) for parts in sorted(folders)]
-        return reader.parquet(*paths, pathGlobFilter="*.parquet").select(self.schema.names), folders
+        rows = (", ".join(part.split("=")[1] for part in parts) for parts in folders)
+        in_folders = f"({', '.join(self.partition_by)}) IN (({'), ('.join(rows)}))"
+        return scan.where(in_folders).select(self.schema.names), folders
 
     def _writer(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
         rows = self._with_bucket(rows.select(self.schema.names), buckets)

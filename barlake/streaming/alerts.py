@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.cleaning import calendar_parts
 from barlake.operators.feed import contradictions, valid_messages
 from barlake.operators.indicators import moving_averages
 from barlake.operators.merging import overlay_bars
@@ -71,11 +72,10 @@ class CorrectionAlerts(FeedJob):
         self.alerts = lake.table("alerts/corrections", CORRECTION_ALERTS, partition_by=("year",))
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        messages = scratch.materialize(valid_messages(batch).distinct())
-        mentioned = messages.select(*BAR_KEY, F.year("date").alias("year")).distinct()
-        alerts = contradictions(messages, self.lake.silver.open().read_matching(mentioned))
-        dated = scratch.materialize(alerts.withColumn("year", F.year("date")))
-        self.alerts.append_new(dated, ["message_id"])
+        messages = calendar_parts(valid_messages(batch))
+        alerts = contradictions(messages, self.lake.silver.open().read_partitions(messages))
+        raised = scratch.materialize(calendar_parts(alerts.distinct()))
+        self.alerts.append_new(raised, ["message_id"])
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("year")

@@ -8,8 +8,8 @@ from barlake.functions.labels import signal_label
 from barlake.functions.numbers import relative_change
 from barlake.operators.cleaning import calendar_parts, stamp_ingestion
 from barlake.operators.feed import newest_versions, valid_messages
-from barlake.operators.indicators import FAST, SLOW, bar_measures, to_gold_daily
-from barlake.operators.merging import changed_rows
+from barlake.operators.indicators import FAST, SLOW
+from barlake.operators.merging import changed_gold_rows
 from barlake.operators.ordering import top_per_group
 from barlake.operators.rollups import MONTH_KEY, monthly_bars
 from barlake.schemas import (
@@ -123,8 +123,7 @@ class GoldDaily(FeedJob):
         gold = self.lake.gold_daily.open()
         bars = stamp_ingestion(self.versions.merge(batch, scratch).select(*BAR_COLUMNS))
         histories = gold.read_matching(bars.select("ticker").distinct())
-        changes = changed_rows(histories, bars, lambda rows: to_gold_daily(bar_measures(rows)))
-        gold.upsert(scratch.materialize(changes), BAR_KEY)
+        gold.upsert(scratch.materialize(changed_gold_rows(histories, bars)), BAR_KEY)
 
     def read(self) -> DataFrame:
         return self.lake.gold_daily.read()

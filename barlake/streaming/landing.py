@@ -49,7 +49,7 @@ class FeedLanding(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         judged = batch.distinct().withColumn("outcome", message_outcome())
-        messages = scratch.materialize(_with_sent_month(judged, "sent_at"))
+        messages = _with_sent_month(judged, "sent_at")
         is_valid = F.col("outcome") == LANDED
         run_together(
             self.lake.spark,

@@ -87,9 +87,11 @@ def test_garch_reports_the_best_point_of_the_grid(spark):
         variance = 2e-5 + 0.15 * clustered[-1] ** 2 + 0.8 * variance
     spiky = np.r_[np.zeros(150), 0.45, rng.normal(0, 0.001, 150), 3.0]
     returns = {"CLUSTERED": clustered, "SPIKY": spiky, "FLAT": np.zeros(300), "SHORT": spiky[:250]}
-    silver = silver_of(spark, returns)
+    # Without clustering the likelihood is nearly flat, and often highest on the grid's edge.
+    noise = {f"NOISE{n}": 0.01 * rng.standard_t(4, 300) for n in range(30)}
+    silver = silver_of(spark, returns | noise)
     fits = {row.ticker: row for row in fit_garch(silver).collect()}
-    assert set(fits) == {"CLUSTERED", "SPIKY"}
+    assert set(fits) == {"CLUSTERED", "SPIKY", *noise}
 
     usable = pandas_of(silver.where("abs(daily_return) <= 0.5").orderBy("date"))
     alpha, beta = np.array([(a, b) for a in range(100) for b in range(100 - a)]).T / 100
