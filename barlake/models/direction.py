@@ -42,7 +42,7 @@ def forecast_direction(silver: DataFrame, test_year: int) -> Forecast:
     )
     training = examples.where(F.col("outcome_year") < test_year)
     rise = F.col("went_up").cast("double")
-    estimator = LogisticRegression(regParam=1e-4, maxIter=10, family="binomial")
+    estimator = LogisticRegression(regParam=500.0, maxIter=10, family="binomial")
     model = LinearScore.fit(estimator, training, list(features), rise) or LinearScore()
 
     tested = examples.where(F.col("year") == test_year)

@@ -4,12 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from barlake.schemas import DOUBLE, INT, STRING, schema_of
-from barlake.similarity.vectors import DAYS_PER_YEAR, return_vectors, year_matrix
+from barlake.similarity.vectors import DAYS_PER_YEAR, list_matrix, return_vectors, year_matrix
 from barlake.sources.scratch import materialize
 
 _EXPOSURES = schema_of(ticker=STRING, factor=INT, exposure=DOUBLE, explained_share=DOUBLE)
@@ -55,15 +54,11 @@ def _gram_matrix(vectors: DataFrame, year: int) -> np.ndarray:
     def add_up(
         key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        total = sum(_stacked(part["values"]).sum(axis=0) for part in parts)
+        total = sum(list_matrix(part["values"]).sum(axis=0) for part in parts)
         yield pa.record_batch([pa.array(key), pa.array([total])], names=_GRAM_SLICES.names)
 
     partials = vectors.select("days", "returns").mapInArrow(partial_gram, _GRAM_SLICES)
     slices = partials.groupBy("slice").applyInArrow(add_up, _GRAM_SLICES).toArrow()
     if not len(slices):
         return np.zeros((DAYS_PER_YEAR, DAYS_PER_YEAR))
-    return _stacked(slices.sort_by("slice")["values"]).reshape(DAYS_PER_YEAR, DAYS_PER_YEAR)
-
-
-def _stacked(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    return list_matrix(slices.sort_by("slice")["values"]).reshape(DAYS_PER_YEAR, DAYS_PER_YEAR)

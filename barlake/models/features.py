@@ -38,11 +38,16 @@ class LinearScore:
     def fit(
         cls, estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column
     ) -> "LinearScore | None":
-        """Train a linear MLlib ``estimator`` on ``rows``; ``None`` if there are none."""
-        if rows.isEmpty():
+        """Train a linear MLlib ``estimator`` on ``rows``; ``None`` if there are none.
+
+        Its ridge penalty is taken to hold for all rows together, so it fades as they grow.
+        """
+        n_rows = rows.count()
+        if not n_rows:
             return None
         vector = array_to_vector(F.array(*features))
-        model = estimator.fit(rows.select(vector.alias("features"), label.alias("label")))
+        examples = rows.select(vector.alias("features"), label.alias("label"))
+        model = estimator.fit(examples, {estimator.regParam: estimator.getRegParam() / n_rows})
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     def column(self) -> Column:

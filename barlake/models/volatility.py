@@ -53,7 +53,7 @@ def forecast_volatility(daily: DataFrame, test_year: int) -> Forecast:
     )
     is_ordinary = actual.between(SMALLEST_MOVE, MAX_USABLE_RETURN / 2)
     training = examples.where((F.col("outcome_year") < test_year) & is_ordinary)
-    estimator = LinearRegression(regParam=1e-4, solver="normal")
+    estimator = LinearRegression(regParam=1.0, solver="normal")
     fitted = LinearScore.fit(estimator, training, list(features), F.log(actual))
     model = fitted or LinearScore(weights={"medium_run": 1.0})
 

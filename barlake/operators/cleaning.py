@@ -32,8 +32,10 @@ def cast_numeric(rows: DataFrame) -> DataFrame:
     """Make the prices doubles and the volume a long, from text or numbers. Junk becomes null."""
     casts = {}
     for name, kind in rows.dtypes:
-        if name in PRICES and kind != "double":
-            casts[name] = parse_number(rows[name]) if kind == "string" else rows[name].cast("double")
+        if name in PRICES and kind == "string":
+            casts[name] = parse_number(rows[name])
+        elif name in PRICES and kind != "double":
+            casts[name] = rows[name].cast("double")
         elif name == "volume" and kind in ("double", "float"):
             casts[name] = truncate_to_long(rows[name])
         elif name == "volume" and kind != "bigint":

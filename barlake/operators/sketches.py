@@ -37,10 +37,11 @@ def active_tickers(bronze: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("ticker"), _HLL_PRECISION)
     days = traded.groupBy("date").agg(F.count("*").alias("n_rows"), sketch.alias("tickers"))
     periods = days.withColumn("period", F.explode(_enclosing_periods(F.col("date"))))
-    return periods.groupBy("period").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("approx_tickers"),
-    )
+    merged = F.hll_union_agg("tickers")
+    # A sketch that was never merged estimates from the order of its updates. Merging it with itself
+    # makes the estimate depend on the set of tickers alone.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("approx_tickers")
+    return periods.groupBy("period").agg(F.sum("n_rows").alias("n_rows"), estimate)
 
 
 def _enclosing_periods(day: Column) -> Column:

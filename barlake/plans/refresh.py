@@ -76,9 +76,11 @@ def refresh_tickers(
     """
     lake = Lake(spark, root)
     tickers = tickers.select("ticker")
-    bronze = lake.bronze.open().read_matching(tickers)
+    # Spark moves this join below the cleaning if ``tickers`` can be broadcast. Otherwise it stays
+    # above, where the raw rows of a much-repeated ticker have already collapsed.
+    bars = clean_bars(lake.bronze.open().read_partitions(tickers)).join(tickers, "ticker", "semi")
     with Scratch(spark) as scratch:
-        silver = scratch.materialize(to_silver(clean_bars(bronze), run_time))
+        silver = scratch.materialize(to_silver(bars, run_time))
         run_together(
             spark,
             partial(lake.silver.open().replace, tickers, silver),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import dashboard, reports, selections
+from barlake.operators.indicators import rolling_volatility
 from barlake.queries.inputs import REPORT_YEAR, Inputs
 
 
@@ -40,7 +41,8 @@ def dashboard_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_volatility_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-bar volatility of each selection's tickers over its date range."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.volatility_series(selections.picked_bars(inputs.daily(), _picks(inputs)))
+    daily = rolling_volatility(inputs.silver())
+    return dashboard.volatility_series(selections.picked_bars(daily, _picks(inputs)))
 
 
 def dashboard_return_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

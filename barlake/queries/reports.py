@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import reports
-from barlake.operators.indicators import to_gold_daily, to_silver
+from barlake.operators.indicators import rolling_volatility, to_gold_daily, to_silver
 from barlake.operators.shaping import HISTORY_START
 from barlake.queries.inputs import REPORT_YEAR, RUN_TIME, TODAY, Inputs
 
@@ -54,8 +54,8 @@ def report_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_volatile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most volatile tickers at every month end up to the end of the report year."""
-    year_end = dt.date(REPORT_YEAR, 12, 31)
-    return reports.top_volatile_history(Inputs(spark, data_dir).daily(), HISTORY_START, year_end)
+    daily = rolling_volatility(Inputs(spark, data_dir).silver())
+    return reports.top_volatile_history(daily, HISTORY_START, dt.date(REPORT_YEAR, 12, 31))
 
 
 def quarter_best_performers(spark: SparkSession, data_dir: str) -> DataFrame:

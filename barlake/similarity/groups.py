@@ -7,53 +7,76 @@ from pyspark.sql import functions as F
 
 from barlake.operators.components import connected_components
 from barlake.schemas import LONG, STRING, schema_of
-from barlake.similarity.tiles import BLOCK_SIZE, Tile, blocks_for, group_by_tile
-from barlake.similarity.vectors import return_vectors
+from barlake.similarity.search import search_tiles
+from barlake.similarity.tiles import BLOCK_SIZE, Tile
+from barlake.similarity.vectors import comparable_vectors, return_vectors
 from barlake.sources.scratch import materialize
 
+_SUMMARY = schema_of(node=STRING, parent=STRING, n_links=LONG)
+
 
 def correlation_groups(
     silver: DataFrame,
     year: int,
     min_correlation: float = 0.85,
     min_days: int = 120,
+    miss_rate: float = 0.0,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Per ticker, its number of links and the group they join it to, named by its least member.
 
     Two tickers are linked if they correlate by ``min_correlation`` over ``min_days`` shared days of
-    ``year``. One missed link could split a group, so the search is exact, and its arithmetic grows
-    with the square of the tickers. Links never leave their tile, though: it reports only each
-    ticker's count and least connected ticker, so a crowd of copies costs no more than other rows.
+    ``year``. Links never leave their tile, which reports only each ticker's count and its least
+    connected ticker, so even a crowd of near copies gives few rows.
+
+    One missed link can split a group, so by default the search is exhaustive, and its arithmetic
+    grows with the square of the tickers. For millions of them, allow a small ``miss_rate``.
     """
 
     def summarize(rows: pa.Table) -> pa.Table:
         tile = Tile(rows)
-        least = np.arange(len(rows))
-        n_links = np.zeros(len(rows), dtype=np.int64)
-        for links in tile.pairs(min_days, min_correlation):
-            n_links += np.bincount(np.r_[links.first, links.second], minlength=len(rows))
-            least = _merge_labels(least, links.first, links.second)
-        columns = {"node": tile.tickers, "parent": tile.tickers.take(least), "n_links": n_links}
-        return pa.table(columns).filter(n_links > 0)
+        copies = tile.rows["copies"].to_numpy()
+        least, n_links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+        for first, second, _, _ in tile.pairs(min_days, min_correlation):
+            np.add.at(n_links, np.r_[first, second], copies[np.r_[second, first]])
+            least = _merge_labels(least, first, second)
+        columns = [tile.tickers, tile.tickers.take(least), n_links]
+        return pa.table(columns, names=_SUMMARY.names).filter(n_links > 0)
 
     vectors = materialize(return_vectors(silver, year, min_days))
-    blocks = blocks_for(silver.sparkSession, vectors.count(), block_size)
-    summary = schema_of(node=STRING, parent=STRING, n_links=LONG)
-    linked = materialize(group_by_tile(vectors, [], F.lit(blocks)).applyInArrow(summarize, summary))
-    link_counts = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    parents = connected_components(linked)
-    sizes = parents.groupBy(F.col("parent").alias("group_ticker")).agg(
-        (F.count("*") + 1).alias("group_size")
+    comparable = comparable_vectors(vectors)
+    # Identical tickers are linked to each other, and one node of the graph stands for them all.
+    nodes = materialize(
+        comparable.groupBy("fingerprint").agg(
+            F.min("ticker").alias("ticker"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("days", "returns")),
+        )
     )
-    return (
-        vectors.select(F.col("ticker").alias("node"))
-        .join(link_counts, "node", "left")
-        .join(parents, "node", "left")
+    tiles = search_tiles(nodes, year, min_correlation, miss_rate, block_size)
+    groups = _node_groups(nodes, materialize(tiles.applyInArrow(summarize, _SUMMARY)))
+    grouped = comparable.select("ticker", "fingerprint").join(groups, "fingerprint")
+    return vectors.join(grouped, "ticker", "left").select(
+        "ticker",
+        F.coalesce("group_ticker", "ticker").alias("group_ticker"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
+def _node_groups(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The group, its size and the number of links of the tickers with each fingerprint."""
+    link_counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    labelled = (
+        nodes.select("fingerprint", "copies", F.col("ticker").alias("node"))
+        .join(connected_components(summaries), "node", "left")
         .withColumn("group_ticker", F.coalesce("parent", "node"))
-        .join(sizes, "group_ticker", "left")
-        .fillna({"group_size": 1, "n_links": 0})
-        .select(F.col("node").alias("ticker"), "group_ticker", "group_size", "n_links")
+    )
+    sizes = labelled.groupBy("group_ticker").agg(F.sum("copies").alias("group_size"))
+    return (
+        labelled.join(link_counts, "node", "left")
+        .join(sizes, "group_ticker")
+        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
     )
 
 

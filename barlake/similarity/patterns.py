@@ -18,8 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from barlake.functions.numbers import relative_change
+from barlake.operators.ordering import top_per_group
 from barlake.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from barlake.similarity.quantizer import ResidualQuantizer
+from barlake.similarity.vectors import fingerprint
 from barlake.sources.scratch import materialize
 
 _MATCHES = schema_of(
@@ -45,7 +47,10 @@ def similar_patterns(
     series = materialize(_close_series(bars, length, horizon))
     quantizer = _fit_quantizer(series, length, cell_size)
     indexed = materialize(_with_cells(series, quantizer, length, horizon, cells_visited))
-    past = indexed.select("*", F.posexplode("past_cells").alias("start", "cell"))
+    # Of many identical histories two offer all that any query can get, its own being barred.
+    marked = indexed.withColumn("fingerprint", fingerprint("closes"))
+    distinct = top_per_group(marked, ["fingerprint"], ["ticker"], 2)
+    past = distinct.select("*", F.posexplode("past_cells").alias("start", "cell"))
     candidates = past.where(F.col("cell") != _NO_CELL).withColumn("is_query", F.lit(False))
     queries = indexed.withColumn("cell", F.explode("cells_to_visit")).withColumns(
         {"start": F.size("closes") - length, "is_query": F.lit(True)}

@@ -1,63 +1,35 @@
-"""Each ticker's most closely correlated peers, without comparing every pair.
-
-Tickers are hashed by the signs of random projections of their returns (Charikar, "Similarity
-Estimation Techniques from Rounding Algorithms", 2002) into several tables of buckets. Correlated
-tickers very likely share a bucket in some table, and within a bucket correlations are exact.
-"""
-
-import math
-from typing import NamedTuple
+"""Each ticker's most closely correlated peers, without comparing every pair."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from barlake.operators.ordering import top_per_group
 from barlake.schemas import DOUBLE, LONG, STRING, schema_of
-from barlake.similarity.tiles import BLOCK_SIZE, Pairs, Tile, blocks_for, group_by_tile
-from barlake.similarity.vectors import DAYS_PER_YEAR, return_vectors, year_matrix
+from barlake.similarity.search import search_tiles
+from barlake.similarity.tiles import BLOCK_SIZE, Pairs, Tile
+from barlake.similarity.vectors import comparable_vectors, return_vectors
 from barlake.sources.scratch import materialize
 
 PEERS = schema_of(ticker=STRING, peer=STRING, n_days=LONG, correlation=DOUBLE)
 
-# Shuffling a ticker to one more bucket costs about as much as this many comparisons.
-_COMPARISONS_PER_COPY = 500
 # Correlations that agree to this many places are ties, whatever their last bits say.
 _TIE_DIGITS = 12
 
 
-class Hashing(NamedTuple):
-    """``tables`` independent hashes of ``bits`` bits each; with no bits, all pairs are compared."""
-
-    bits: int
-    tables: int
-
-
-def choose_hashing(n_tickers: int, cosine: float, miss_rate: float = 0.03) -> Hashing:
-    """The cheapest hashing that separates two vectors of that ``cosine`` only at ``miss_rate``."""
-    same_bit = 1 - math.acos(min(cosine, 0.999)) / math.pi
-    options = [Hashing(0, 1)] + [
-        Hashing(bits, math.ceil(math.log(miss_rate) / math.log1p(-(same_bit**bits))))
-        for bits in range(1, 32)
-    ]
-    return min(options, key=lambda h: h.tables * (n_tickers / 2**h.bits + _COMPARISONS_PER_COPY))
-
-
 def correlated_peers(
     silver: DataFrame,
     year: int,
     k: int = 5,
     min_correlation: float = 0.8,
     min_days: int = 120,
-    hashing: Hashing | None = None,
+    miss_rate: float = 0.03,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each ticker's best ``k`` peers with ``min_correlation`` over ``min_days`` of ``year``.
 
-    Every row is exact, but a true peer can be missed. By default ``hashing`` is sized to the
-    universe, and a small one is searched in full because that is cheaper.
+    Every row is exact, but a peer that barely qualifies is overlooked at about ``miss_rate``.
     """
 
     def best_in_tile(rows: pa.Table) -> pa.Table:
@@ -69,54 +41,21 @@ def correlated_peers(
         names = [tile.tickers.take(best.first), tile.tickers.take(best.second)]
         return pa.table([*names, best.n_days, best.correlation], names=PEERS.names)
 
-    vectors = materialize(return_vectors(silver, year, min_days))
-    lengths = F.percentile_approx(F.size("days"), [0.1, 0.9])
-    n_tickers, length_range = vectors.agg(F.count("*"), lengths).first()
-    if hashing is None:
-        # Days that only one of two tickers has widen the angle between their vectors.
-        overlap = length_range[0] / length_range[1] if n_tickers else 1.0
-        hashing = choose_hashing(n_tickers, min_correlation * math.sqrt(overlap))
-    if hashing.bits:
-        members = _bucket_members(vectors, hashing, year, block_size)
-        tiles = group_by_tile(members, ["bucket"], F.coalesce("blocks", F.lit(1)))
-    else:
-        blocks = blocks_for(silver.sparkSession, n_tickers, block_size)
-        tiles = group_by_tile(vectors, [], F.lit(blocks))
-    found = (
-        tiles.applyInArrow(best_in_tile, PEERS)
-        .groupBy("ticker", "peer", "n_days")
-        .agg(F.max("correlation").alias("correlation"))
-        .withColumn("strength", F.round("correlation", _TIE_DIGITS))
+    comparable = materialize(comparable_vectors(return_vectors(silver, year, min_days)))
+    # Ties go by name, so of many copies only the first k + 1 can be anyone's peer. The last of
+    # those has the same peers as all later ones, and stands in for them.
+    searched = materialize(top_per_group(comparable, ["fingerprint"], ["ticker"], k + 1))
+    tiles = search_tiles(searched, year, min_correlation, miss_rate, block_size)
+    found = tiles.applyInArrow(best_in_tile, PEERS)
+    ranked = found.withColumn("strength", F.round("correlation", _TIE_DIGITS))
+    best = top_per_group(ranked, ["ticker"], ["-strength", "peer"], k)
+    stand_ins = searched.where(f"position > {k}").selectExpr("fingerprint", "ticker AS stand_in")
+    return (
+        comparable.join(stand_ins, "fingerprint", "left")
+        .select("ticker", F.least("ticker", "stand_in").alias("searched_as"))
+        .join(best.withColumnRenamed("ticker", "searched_as"), "searched_as")
+        .select(PEERS.names)
     )
-    return top_per_group(found, ["ticker"], ["-strength", "peer"], k).select(PEERS.names)
-
-
-def _bucket_members(vectors: DataFrame, hashing: Hashing, year: int, block_size: int) -> DataFrame:
-    """Each vector once per table with its ``bucket``, and the ``blocks`` of a crowded bucket."""
-    hashed = materialize(vectors.withColumn("bucket", _buckets(hashing, year)))
-    members = hashed.withColumn("bucket", F.explode("bucket"))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    # Stored, so that Spark knows its size and broadcasts it only if it is small.
-    return members.join(materialize(sizes.where(F.col("blocks") > 1)), "bucket", "left")
-
-
-def _buckets(hashing: Hashing, year: int) -> Column:
-    @F.arrow_udf(ArrayType(LONG))
-    def buckets(days: pa.Array, returns: pa.Array) -> pa.Array:
-        matrix = year_matrix(pa.table({"days": days, "returns": returns}), year)
-        centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
-        # One wild day that a peer lacks must not decide a vector's direction.
-        limit = 4 * np.nanstd(matrix, axis=1, keepdims=True)
-        directions = np.nan_to_num(centred.clip(-limit, limit))
-        codes = np.empty((len(matrix), hashing.tables), dtype=np.int64)
-        for table in range(hashing.tables):
-            planes = np.random.default_rng(table).standard_normal((DAYS_PER_YEAR, hashing.bits))
-            signs = directions @ planes > 0
-            codes[:, table] = (table << hashing.bits) + signs @ (1 << np.arange(hashing.bits))
-        offsets = np.arange(0, codes.size + 1, hashing.tables, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, codes.ravel())
-
-    return buckets("days", "returns")
 
 
 def _best_per_first(pairs: Pairs, k: int) -> Pairs:

@@ -106,7 +106,7 @@ def _equal_risk_weights(returns: np.ndarray, ridge: float) -> np.ndarray:
         step = _solve_diagonal_plus_gram(ridge + x**-2, returns, risk(x) - 1 / x)
         size = abs(step / x).max()
         x -= step / (1 + size)
-        if size < 1e-9:
+        if size < 1e-7:
             return x / x.sum()
     raise ArithmeticError("the risk parity weights did not converge")
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.similarity.vectors import return_matrix
+from barlake.similarity.vectors import list_matrix, return_matrix
 
 BLOCK_SIZE = 4096
 _SMALLEST_BLOCK = 128
@@ -51,17 +51,24 @@ def group_by_tile(vectors: DataFrame, group: list[str], blocks: Column) -> Group
 
 
 class Tile:
-    """One group of :func:`group_by_tile`, with its rows in ticker order."""
+    """One group of :func:`group_by_tile`, with its rows in ticker order.
+
+    Rows from a hashed search list their buckets in the earlier tables as ``earlier_codes``. Pairs
+    that already met there are left out, so each pair is reported by one tile only.
+    """
 
     def __init__(self, rows: pa.Table, first_day: float = -math.inf, last_day: float = math.inf):
         rows = rows.sort_by("ticker")
         matrix, days = return_matrix(rows)
-        self.tickers = rows["ticker"]
+        self.rows, self.tickers = rows, rows["ticker"]
         self._returns = matrix[:, (days >= first_day) & (days <= last_day)]
         block = rows["block"].to_numpy()
         row, column = rows["tile_row"][0].as_py(), rows["tile_column"][0].as_py()
         self._left, self._right = np.flatnonzero(block == row), np.flatnonzero(block == column)
         self._is_diagonal = row == column
+        self._earlier_codes = []
+        if "earlier_codes" in rows.column_names:
+            self._earlier_codes = list_matrix(rows["earlier_codes"]).T
 
     def pairs(self, min_days: int, min_correlation: float | None = None) -> Iterator[Pairs]:
         """Each qualifying pair once, a few rows at a time; a constant side gives NaN."""
@@ -82,6 +89,9 @@ class Tile:
             if min_correlation is not None:
                 wanted &= correlation >= min_correlation
             i, j = np.nonzero(wanted)
+            for codes in self._earlier_codes:
+                is_new = codes[left[i]] != codes[right[j]]
+                i, j = i[is_new], j[is_new]
             yield Pairs(left[i], right[j], n_days[i, j].astype(np.int64), correlation[i, j])
 
 

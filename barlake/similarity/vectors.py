@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.indicators import usable_returns
@@ -26,6 +26,17 @@ def return_vectors(silver: DataFrame, year: int | None = None, min_returns: int
     )
 
 
+def comparable_vectors(vectors: DataFrame) -> DataFrame:
+    """The vectors that are not constant, each with a ``fingerprint`` that its copies share."""
+    varying = vectors.where(F.array_min("returns") < F.array_max("returns"))
+    return varying.withColumn("fingerprint", fingerprint("days", "returns"))
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash, so that a crowd of identical series can be searched as if it were one."""
+    return F.array(F.xxhash64(F.lit(0), *columns), F.xxhash64(F.lit(1), *columns))
+
+
 def return_matrix(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A row per vector and a column per day that any has (NaN where missing), and those days."""
     columns, days = pd.factorize(pc.list_flatten(vectors["days"]).to_numpy(), sort=True)
@@ -41,3 +52,9 @@ def year_matrix(vectors: pa.Table | pa.RecordBatch, year: int) -> np.ndarray:
     matrix = np.full((len(vectors), DAYS_PER_YEAR), np.nan)
     matrix[:, days - np.datetime64(f"{year:04d}-01-01").astype(int)] = known
     return matrix
+
+
+def list_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A row for each of one or more equally long lists."""
+    values = pc.list_flatten(lists).to_numpy()
+    return values.reshape(len(lists), len(values) // len(lists))

@@ -10,7 +10,7 @@ from barlake.operators.feed import contradictions, valid_messages
 from barlake.operators.indicators import moving_averages
 from barlake.operators.merging import overlay_bars
 from barlake.operators.strategies import crossover_events
-from barlake.schemas import BAR_COLUMNS, BAR_KEY, DATE, DOUBLE, INT, LONG, STRING, schema_of
+from barlake.schemas import BAR_COLUMNS, DATE, DOUBLE, INT, LONG, STRING, schema_of
 from barlake.sources.lake import Lake
 from barlake.sources.scratch import Scratch
 from barlake.streaming.bars import VersionTable

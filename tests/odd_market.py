@@ -53,7 +53,8 @@ def _bronze():
     days = pd.bdate_range("2024-09-02", "2025-12-31")
     common = rng.normal(0, 0.02, len(days))
     rows = []
-    spans = {"AAA": slice(None), "aaa": slice(150, None), "0700": slice(300), "A/B=C %2F+": slice(None)}
+    whole = slice(None)
+    spans = {"AAA": whole, "aaa": slice(150, None), "0700": slice(300), "A/B=C %2F+": whole}
     for number, (ticker, span) in enumerate(spans.items(), start=1):
         closes = 80 * np.cumprod(1 + common + rng.normal(0, 0.003 * number**1.5, len(days)))
         rows += _history(ticker, days[span], closes[span], rng)
@@ -83,15 +84,16 @@ def _bronze():
 
 
 def _ticker_list():
-    tickers = ["AAA", "AAA", " AAA", None, "", "0700", "aaa", "NEW", "GONE", "ONE", "SILENT", "ﬀLAT"]
-    return list(enumerate(tickers))
+    tickers = ["AAA", "AAA", " AAA", None, "", "0700", "aaa", "NEW", "GONE", "ONE", "ﬀLAT"]
+    return list(enumerate([*tickers, "NEVER ANSWERED"]))
 
 
 def _provider_frames():
     def bars(*days):
         return [{"bar_date": day and D(day), "cells": [5.0, 6.0, 4.0, 5.5, 100.9]} for day in days]
 
-    edges = bars("2021-12-31", "2022-01-01", None, "2025-03-03", "2025-03-03", "2026-01-07", "2026-01-08")
+    edges = bars("2021-12-31", "2022-01-01", None, "2025-03-03", "2025-03-03")
+    edges += bars("2026-01-07", "2026-01-08")
     odd_cells = [
         {"bar_date": D("2025-01-02"), "cells": [nan, 1.0, 1.0, 1.0, 1.0, 2.0]},
         {"bar_date": D("2025-01-03"), "cells": [2.0**63, None]},
@@ -122,7 +124,8 @@ def _feed(bronze):
     for ticker in ("AAA", "0700", "FED ONLY"):
         history = _history(ticker, days, 70 + 9 * np.sin(np.arange(len(days)) / 4), rng)
         bars += [(day + pd.Timedelta(hours=21), row) for day, row in zip(days, history)]
-        bars += [(day + pd.Timedelta(hours=15), (*row[:3], 999.0, *row[4:])) for day, row in zip(days[::5], history[::5])]
+        for day, row in zip(days[::5], history[::5]):
+            bars.append((day + pd.Timedelta(hours=15), (*row[:3], 999.0, *row[4:])))
     stored = next(row for row in bronze if row[:2] == ("AAA", "2025-12-01"))
     skipped_hour = T("2026-03-08T02:30")
     bars += [
@@ -137,18 +140,20 @@ def _feed(bronze):
         (T("2026-03-09T12:00"), ("", "junk", *stored[2:])),
         *((T("2026-03-09T13:00"), ("AAA", date, *stored[2:])) for date in BAD_DATES),
     ]
-    messages = [(int(id_), sent, *bar[:7]) for id_, (sent, bar) in zip(rng.permutation(len(bars)), bars)]
+    ids = rng.permutation(len(bars)).tolist()
+    messages = [(message_id, sent, *bar[:7]) for message_id, (sent, bar) in zip(ids, bars)]
     messages += messages[::7] + messages[-25:]
     return [messages[at] for at in rng.permutation(len(messages))]
 
 
 def _imported():
-    paths = ["x/ticker=AAA/a.parquet", "ticker=0700/ticker=AAA/a.parquet", "x/old_ticker=AAA/a.parquet"]
+    paths = ["x/ticker=AAA/a.parquet", "ticker=0700/ticker=AAA/a.parquet"]
     paths += ["x/ticker=/ticker=AAA/a.parquet", "x/ticker=AAA/a.PARQUET", "x/ticker=AAA.parquet"]
-    paths += ["ticker=A%2FB=C/a.parquet"]
+    paths += ["ticker=A%2FB=C/a.parquet", "x/old_ticker=AAA/a.parquet"]
     rows = [(None, "2021-05-03", "1", "2", "0.5", "1.5", "10", path, None) for path in paths]
-    numbers = [" 12.5 ", "+3", "-2.7", "1.5e+03", ".5", "5.", "1E2", "NaN", "Infinity", "1,000", "$5"]
-    numbers += ["", None, "n/a", "1e999", "9" * 25, "1d", "0x10", "\t1", "1 2", ".", "e5", "1e"]
+    numbers = [" 12.5 ", "+3", "-2.7", "1.5e+03", ".5", "5.", "1E2", "NaN", "Infinity", "1,000"]
+    numbers += ["", None, "n/a", "1e999", "9" * 25, "1d", "0x10", "\t1"]
+    numbers += ["1 2", ".", "e5", "1e", "$5"]
     for day, text in enumerate(numbers, start=1):
         rows.append(("AAA", f"2024-11-{day:02d}", "1", "2", "1", text, "5", paths[1], "a remark"))
         rows.append(("TEXT", f"2024-11-{day:02d}", "1", "2", "1", "2", text, paths[0], None))

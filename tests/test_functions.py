@@ -29,7 +29,7 @@ def test_only_real_dates_in_the_exact_form_are_parsed(spark):
 
     years = ["2024", "2025", "0000", "0001", "+202", "-202", " 202", "   2025", "+2025", "12025"]
     tails = ("".join(letters) for letters in product("02- T\t", repeat=4))
-    texts = [f"{year}-0{tail}"[:length] for tail in tails for year in years for length in (9, 10, 11)]
+    texts = [f"{year}-0{tail}"[:n] for tail in tails for year in years for n in (9, 10, 11)]
     texts += ["2024-02-29", "2025-02-29", "2025-13-01", "2025-01-02\n", "2025-01-0２", "2025-1-1 5"]
     check(spark, dates.parse_date, ["string"], {text: by_python(text) for text in texts})
 
@@ -82,8 +82,8 @@ def test_near_halves_round_away_from_zero(spark):
 
 
 def test_two_decimals(spark):
-    expected = {118.8: "118.80", 1234567.125: "1234567.13", -0.001: "-0.00", 0.0: "0.00", None: None}
-    check(spark, labels.two_decimals, ["double"], expected)
+    texts = {118.8: "118.80", 1234567.125: "1234567.13", -0.001: "-0.00", 0.0: "0.00", None: None}
+    check(spark, labels.two_decimals, ["double"], texts)
 
 
 def test_signals_ignore_noise_and_missing_averages(spark):

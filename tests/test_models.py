@@ -111,7 +111,8 @@ def test_garch_reports_the_best_point_of_the_grid(spark):
 def test_clusters_are_about_as_tight_as_the_best_of_many_runs(daily):
     traits = pandas_of(cluster_tickers(daily, 2025)).set_index("ticker").sort_index()
     returns = usable_matrix(daily, min_returns=60)
-    np.testing.assert_allclose(traits[["mean_return", "volatility"]].T, [returns.mean(), returns.std()])
+    np.testing.assert_allclose(traits.mean_return, returns.mean())
+    np.testing.assert_allclose(traits.volatility, returns.std())
     clusters = traits.pop("cluster").to_numpy()
     points = ((traits - traits.mean()) / traits.std()).to_numpy()
 
@@ -206,10 +207,13 @@ def test_active_tickers_are_within_five_percent_and_ignore_repeats(spark):
 
     traded = rows("2025-01-02", range(30_000)) + rows("2025-02-03", range(29_998, 30_003)) * 2
     ignored = rows("2025-02-30", range(9)) + rows("2024-01-02", range(9), volume=0)
-    found = {row[0]: row[1:] for row in tuples(active_tickers(frame(spark, BRONZE, traded + ignored)))}
+    estimates = active_tickers(frame(spark, BRONZE, traded + ignored))
+    found = {row[0]: row[1:] for row in tuples(estimates)}
     many = pytest.approx(30_000, rel=0.05)
     assert found == {
         **dict.fromkeys(["2025-01-02", "2025-01"], (30_000, many)),
         **dict.fromkeys(["2025-02-03", "2025-02"], (10, 5)),
         **dict.fromkeys(["2025", "all"], (30_010, many)),
     }
+    repeated = frame(spark, BRONZE, traded[::-1] + traded[:999]).coalesce(1)
+    assert_same_rows(active_tickers(repeated).drop("n_rows"), estimates.drop("n_rows"))

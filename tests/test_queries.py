@@ -28,7 +28,8 @@ def results(request, spark):
     def run(name, folder):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(

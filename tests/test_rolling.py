@@ -1,0 +1,26 @@
+"""Pooled rolling statistics against their definition."""
+
+import numpy as np
+import pytest
+
+from barlake.operators.indicators import daily_return, rolling_volatility
+from barlake.operators.rolling import RollingDeviation, RollingMean, with_rolling
+from tests.builders import bars_of, frame, tuples
+
+
+@pytest.mark.parametrize("length", [1, 2, 7, 8, 28, 30])
+def test_any_length_with_holes_an_offset_and_a_huge_value(spark, length):
+    values = (1e4 + np.random.default_rng(0).normal(size=120)).tolist()
+    values[0], values[10], values[50:62] = None, 1e18, [None] * 12
+    rows = frame(spark, "ticker string, date int, x double", [("A", *v) for v in enumerate(values)])
+    measures = {"mean": RollingMean("x", length), "deviation": RollingDeviation("x", length)}
+    for _, at, _, mean, deviation in tuples(with_rolling(rows, measures)):
+        known = [x for x in values[max(0, at + 1 - length) : at + 1] if x is not None]
+        assert mean == (pytest.approx(np.mean(known), rel=1e-14) if known else None)
+        expected = pytest.approx(np.std(known, ddof=1), rel=1e-9) if len(known) > 1 else None
+        assert deviation == expected
+
+
+def test_a_flat_spell_after_a_bad_print_has_no_volatility_at_all(spark):
+    bars = daily_return(bars_of(spark, {"A": [10.1, 1010, 10.3] + [10.3] * 30}))
+    assert tuples(rolling_volatility(bars, [30]).orderBy("date"), "volatility_30")[-1] == (0.0,)

@@ -8,9 +8,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from barlake.queries.inputs import Inputs
 from barlake.queries.statements import statements
 from barlake.schemas import SELECTIONS
+from barlake.similarity import search
 from barlake.similarity.groups import correlation_groups
 from barlake.similarity.patterns import similar_patterns
-from barlake.similarity.peers import Hashing, choose_hashing, correlated_peers
+from barlake.similarity.peers import correlated_peers
 from barlake.similarity.portfolios import selection_correlations, selection_risk_parity
 from barlake.sources.scratch import materialize
 from tests.builders import bars_of, frame, silver_of, tuples, usable_matrix
@@ -33,28 +34,40 @@ def families(spark):
     return materialize(silver_of(spark, returns))
 
 
-@pytest.mark.parametrize(("hashing", "recall"), [(None, 1.0), (Hashing(bits=7, tables=32), 0.9)])
-def test_peers_are_exact_and_nearly_complete(families, hashing, recall):
+@pytest.fixture(params=[False, True], ids=["small universe", "as if large"])
+def is_hashed(request, monkeypatch):
+    """Whether searches are planned for a hundred thousand tickers, where hashing pays."""
+    if request.param:
+        plan = search.cheapest_hashing
+        monkeypatch.setattr(search, "cheapest_hashing", lambda _, *aims: plan(100_000, *aims))
+    return request.param
+
+
+def test_peers_are_exact_and_nearly_complete(families, is_hashed):
+    recall = 0.9 if is_hashed else 1.0
     matrix = usable_matrix(families)
     correlation, present = matrix.corr(min_periods=120), matrix.notna().astype(int)
     shared_days = present.T @ present
     true_rows = set()
     for ticker, others in correlation.round(12).items():
-        ranked = sorted((-value, peer) for peer, value in others.drop(ticker).items() if value >= 0.8)
+        close = others.drop(ticker).loc[lambda values: values >= 0.8]
+        ranked = sorted(zip(-close, close.index))
         true_rows |= {(ticker, peer) for _, peer in ranked[:5]}
 
-    found = tuples(correlated_peers(families, 2025, hashing=hashing, block_size=24))
+    found = tuples(correlated_peers(families, 2025, block_size=24))
 
     for ticker, peer, n_days, value in found:
         assert n_days == shared_days[ticker][peer] >= 120
         assert 0.8 <= value == pytest.approx(correlation[ticker][peer], abs=1e-12)
+    assert len({row[:2] for row in found}) == len(found)
     assert pd.Series([row[0] for row in found]).value_counts().max() == 5
     assert len(true_rows & {row[:2] for row in found}) >= recall * len(true_rows)
 
 
 def test_hashing_keeps_the_work_far_below_all_pairs():
-    assert choose_hashing(500, 0.7) == Hashing(0, 1)
-    bits, tables = choose_hashing(10**7, 0.7)
+    assert search.cheapest_hashing(500, 0.7, 0.03) == search.EXHAUSTIVE
+    assert search.cheapest_hashing(100_000, 0.55, 0.03) != search.EXHAUSTIVE
+    bits, tables = search.cheapest_hashing(10**7, 0.7, 0.03)
     assert tables / 2**bits < 0.02
 
 
@@ -63,9 +76,10 @@ def test_groups_do_not_depend_on_the_tiling(spark, data_dir):
     assert_matches_sql(groups, statements()["correlation_groups"], data_dir)
 
 
-def test_links_are_counted_exactly_in_a_crowd_of_copies(families):
+def test_links_are_counted_exactly_in_a_crowd_of_copies(families, is_hashed):
     is_linked = usable_matrix(families).corr(min_periods=120) >= 0.85
-    groups = correlation_groups(families, 2025).toArrow().to_pandas().set_index("ticker")
+    found = correlation_groups(families, 2025, miss_rate=0.01 if is_hashed else 0)
+    groups = found.toArrow().to_pandas().set_index("ticker")
     assert groups.n_links.to_dict() == (is_linked.sum() - np.diag(is_linked)).to_dict()
     assert set(groups.group_ticker.filter(like="COPY")) == {"COPY00"}
     assert tuple(groups.loc["FLAT"]) == ("FLAT", 1, 0)

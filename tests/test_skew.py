@@ -1,5 +1,7 @@
 """The devices that keep hot keys and large groups out of single tasks give exact results."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +9,14 @@ from pyspark.sql import functions as F
 from barlake.operators.components import connected_components
 from barlake.operators.ordering import median_of_ranked, rank_rows
 from barlake.operators.quality import rejected_rows
+from barlake.operators.revisions import revision_history
 from barlake.operators.selections import join_picks
+from barlake.queries.inputs import Inputs
+from barlake.queries.statements import statements
 from barlake.schemas import RAW_BAR
 from tests.builders import frame, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.odd_market import write_tables
 
 
 @pytest.fixture
@@ -60,6 +66,19 @@ def test_every_surplus_copy_of_a_much_repeated_bar_is_rejected(spark):
     assert tuples(rejected_rows(bronze).groupBy("reason").count()) == [("duplicate", 20_001)]
 
 
+def test_versions_of_a_busy_bar_are_numbered_across_minutes(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    seconds = (20 * rng.choice(600, 500)).tolist()
+    times = [dt.datetime(2026, 1, 5) + dt.timedelta(seconds=n) for n in seconds]
+    messages = [
+        (number, sent, "HOT", "2026-01-05", 1.0, 2.0, 1.0, 1.0 + (rng.random() < 0.3), 5)
+        for number, sent in enumerate(times)
+    ]
+    folder = write_tables(tmp_path, bar_feed=messages + messages[:50])
+    versions = revision_history(Inputs(spark, folder).read("bar_feed"))
+    assert_matches_sql(versions, statements()["bar_revision_history"], folder)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = np.random.default_rng(1).permutation(60).tolist()
     edges = [*zip(chain, chain[1:]), *((150, node) for node in range(100, 200))]

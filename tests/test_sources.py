@@ -79,7 +79,7 @@ def test_foreign_folders_supply_missing_columns_but_files_win(spark, root):
     contents = {
         "ticker=0700/year=2024/a.parquet": {"close": [1.0]},
         "ticker=AAA/a.parquet": {"close": [2.0], "ticker": ["BBB"], "extra": [1]},
-        "deep/er/ticker=A%2FB+ %5E%25/a.parquet": {"year": pa.array([2025], "int32"), "close": [3.0]},
+        "x/y/ticker=A%2FB+ %5E%25/a.parquet": {"year": pa.array([2025], "int32"), "close": [3.0]},
         "old_ticker=X/a.parquet": {"close": [4.0]},
         "ticker=100%/a.parquet": {"close": [5.0]},
     }

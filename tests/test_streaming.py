@@ -16,9 +16,10 @@ from barlake.streaming.runner import read_feed
 from tests.builders import day
 from tests.comparison import assert_same_rows, run_sql
 
+NEW_YEAR = day("2026-01-01")
 JOBS = {
     "stream_gold_daily": (GoldDaily, partial(Inputs.gold_lake, monthly=False)),
-    "stream_crossover_alerts": (partial(CrossoverAlerts, since=day("2026-01-01")), Inputs.silver_lake),
+    "stream_crossover_alerts": (partial(CrossoverAlerts, since=NEW_YEAR), Inputs.silver_lake),
     "stream_correction_alerts": (CorrectionAlerts, Inputs.silver_lake),
     "stream_feed_landing": (FeedLanding, Inputs.empty_lake),
     "stream_feed_health": (FeedHealth, Inputs.empty_lake),
@@ -29,7 +30,7 @@ JOBS = {
 
 
 def run_with_a_crash(inputs, name, inbox):
-    """Deliver the shuffled feed in three files; the second is applied, lost track of, and redone."""
+    """Deliver the shuffled feed in three files; the second is applied twice."""
     make_job, make_lake = JOBS[name]
     lake = make_lake(inputs)
     messages = pq.read_table(inputs.path("bar_feed"))
