@@ -58,10 +58,7 @@ def refresh(
     lake = Lake(spark, root, bronze_path=bronze_path)
     write_silver(lake, lake.read("bronze"), run_time)
     progress("silver is written")
-    silver = lake.read("silver")
-    run_together(
-        spark, partial(write_gold_daily, lake, silver), partial(write_gold_monthly, lake, silver)
-    )
+    write_gold(lake)
     progress("gold is written")
     return layer_counts({name: lake.read(name) for name in lake.layers})
 
@@ -104,6 +101,13 @@ def write_gold_monthly(lake: Lake, silver: DataFrame) -> None:
     lake.gold_monthly.overwrite(to_gold_monthly(silver))
 
 
+def write_gold(lake: Lake) -> None:
+    """Replace both of the lake's gold tables with what its silver table gives."""
+    silver = lake.read("silver")
+    writes = (partial(write, lake, silver) for write in (write_gold_daily, write_gold_monthly))
+    run_together(lake.spark, *writes)
+
+
 def report_row_counts(lake: Lake, *layers: str) -> dict[str, int]:
     """Log and return how many rows each of the layers holds. Only Parquet footers are read."""
     totals = run_together(lake.spark, *(lake.read(name).count for name in layers))

@@ -11,7 +11,7 @@ from barlake.operators.cleaning import calendar_parts, clean_bars
 from barlake.operators.indicators import to_gold_daily, to_silver, with_run_up
 from barlake.operators.rollups import monthly_bars
 from barlake.plans.ingest import import_bronze
-from barlake.plans.refresh import refresh, write_gold_daily, write_gold_monthly, write_silver
+from barlake.plans.refresh import write_gold, write_gold_daily, write_gold_monthly, write_silver
 from barlake.sources.lake import Lake
 from barlake.sources.providers import RecordedProvider
 from barlake.sources.scratch import Scratch
@@ -102,10 +102,11 @@ class Inputs:
 
     def full_lake(self) -> Lake:
         """A new lake that holds all four layers."""
-        lake, source = self.empty_lake(), self.path("bronze_bars")
+        lake = self.empty_lake()
         run_together(
             self.spark,
-            partial(import_bronze, self.spark, lake.root, source),
-            partial(refresh, self.spark, lake.root, RUN_TIME, source),
+            partial(import_bronze, self.spark, lake.root, self.path("bronze_bars")),
+            partial(write_silver, lake, self.read("bronze_bars"), RUN_TIME),
         )
+        write_gold(lake)
         return lake

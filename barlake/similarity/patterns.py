@@ -47,14 +47,6 @@ def similar_patterns(
     series = materialize(_close_series(bars, length, horizon))
     quantizer = _fit_quantizer(series, length, cell_size)
     indexed = materialize(_with_cells(series, quantizer, length, horizon, cells_visited))
-    # Of many identical histories two offer all that any query can get, its own being barred.
-    marked = indexed.withColumn("fingerprint", fingerprint("closes"))
-    distinct = top_per_group(marked, ["fingerprint"], ["ticker"], 2)
-    past = distinct.select("*", F.posexplode("past_cells").alias("start", "cell"))
-    candidates = past.where(F.col("cell") != _NO_CELL).withColumn("is_query", F.lit(False))
-    queries = indexed.withColumn("cell", F.explode("cells_to_visit")).withColumns(
-        {"start": F.size("closes") - length, "is_query": F.lit(True)}
-    )
     run = _run_columns(length, horizon)
     # Candidates of two tickers join every cell, so that a query in an empty region has one too.
     spares = _first_shapes(indexed).orderBy("ticker").limit(2).select(run).toArrow()
@@ -66,9 +58,7 @@ def similar_patterns(
         offered = pa.concat_tables([rows.filter(pc.invert(is_query)), spares])
         return _nearest(rows.filter(is_query), offered, length)
 
-    members = queries.select("cell", "is_query", *run).union(
-        candidates.select("cell", "is_query", *run)
-    )
+    members = _cell_members(indexed, length, run)
     matches = _group_by_cell(members, 16 * cell_size).applyInArrow(nearest_in_cell, _MATCHES)
     best = F.min(F.struct("distance", "match_ticker", "match_date", "forward")).alias("best")
     nearest = matches.groupBy("ticker").agg(best).select("ticker", "best.*")
@@ -103,6 +93,24 @@ def _with_cells(
     )
 
 
+def _cell_members(indexed: DataFrame, length: int, run: list[Column]) -> DataFrame:
+    """A row for each past shape in its cell, and for each latest shape in every cell it visits."""
+    # Of many identical histories two offer all that a query can get, even if one is its own.
+    marked = indexed.withColumn("fingerprint", fingerprint("closes"))
+    candidates = (
+        top_per_group(marked, ["fingerprint"], ["ticker"], 2)
+        .select("*", F.posexplode("past_cells").alias("start", "cell"))
+        .where(F.col("cell") != _NO_CELL)
+        .select("cell", F.lit(False).alias("is_query"), *run)
+    )
+    queries = (
+        indexed.withColumn("cell", F.explode("cells_to_visit"))
+        .withColumn("start", F.size("closes") - length)
+        .select("cell", F.lit(True).alias("is_query"), *run)
+    )
+    return queries.union(candidates)
+
+
 def _first_shapes(indexed: DataFrame) -> DataFrame:
     place = F.array_position(F.transform("past_cells", lambda cell: cell != _NO_CELL), True)
     return indexed.withColumn("start", place.cast("int") - 1).where(F.col("start") >= 0)

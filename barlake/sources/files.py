@@ -1,5 +1,7 @@
 """Small helpers over Hadoop's file API, so that any URI that Spark can read works as a path."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -55,12 +57,35 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    system, location = locate(spark, path)
-    draft = location.suffix(".draft")
+    system, draft = locate(spark, f"{path}.draft")
     stream = system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    rename(spark, f"{path}.draft", path)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file a new name."""
+    system, location = locate(spark, old)
+    if not system.rename(location, locate(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+class NewFolder:
+    """A folder with a random name, made just now. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/barlake-{uuid.uuid4().hex}"
+        self._system, self._location = locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was put in it."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

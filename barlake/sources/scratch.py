@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.sources import files
+from barlake.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,17 +34,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class Scratch:
+class Scratch(NewFolder):
     """A newly made folder under the shared one.
 
     It is removed at the end of a ``with`` block, and otherwise when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
-        self.path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
-        self._system, self._location = files.locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        super().__init__(spark, shared_folder(spark))
+        self.remove_at_exit()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, store them here and return the stored copy."""
@@ -56,8 +54,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        self._system.cancelDeleteOnExit(self._location)
-        self._system.delete(self._location, True)
+        self.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

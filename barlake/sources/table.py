@@ -7,9 +7,9 @@ and a change to some tickers rewrites only their folders. A table has one writer
 
 import json
 import math
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,10 @@ _LARGEST_BUCKET_BYTES = 256 << 20
 _LAYOUT = "_layout.json"
 _UPDATES = "_updates"
 _READY = "_ready.json"
-_PUBLISHED = "_published"
+_PUBLISHED = "_published.json"
+
+# The values of a table's partition columns in one of its folders.
+Partition = tuple[int, ...]
 
 
 class IncompleteTableError(RuntimeError):
@@ -46,9 +49,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _bucket_of(ticker: Column, buckets: int) -> Column:
+    """The same number as the ticker's partition in ``repartition(buckets, "ticker")``."""
     return F.pmod(F.hash(ticker), F.lit(buckets))
 
 
+def _sql_list(items: Iterable) -> str:
+    return f"({', '.join(map(str, items))})"
+
+
 @dataclass(frozen=True)
 class Table:
     """One table of the lake.
@@ -105,8 +113,7 @@ class Table:
                 raise IncompleteTableError(f"{self.path} is missing or was not written to the end")
             self._record_layout()
         for ready in files.subfolders_with(self.spark, f"{self.path}/{_UPDATES}", _READY):
-            if not files.exists(self.spark, f"{ready}/{_PUBLISHED}"):
-                self._publish(ready)
+            self._publish(ready)
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -122,20 +129,18 @@ class Table:
         them again as often as it takes.
         """
         buckets = self.open(create=True)._stored_buckets()
-        stored, folders = self._partitions_of(keys)
-        if not folders:
+        stored, touched = self._partitions_of(keys)
+        if not touched:
             self._overwrite_partitions(self._writer(rows, buckets))
             return
         kept = stored.join(keys, keys.columns, "left_anti")
         updated = kept.unionByName(rows.select(self.schema.names))
-        aside = f"{self.path}/{_UPDATES}/{uuid.uuid4().hex}"
-        self._writer(updated, buckets).parquet(aside)
-        emptied = sorted(folders - self._folders(self._scan(aside)))
-        files.create_text(self.spark, f"{aside}/{_READY}", json.dumps({"emptied": emptied}))
-        self._publish(aside)
-        for made_here in (f"{aside}/{_READY}", aside):
-            system, location = files.locate(self.spark, made_here)
-            system.delete(location, True)
+        aside = files.NewFolder(self.spark, f"{self.path}/{_UPDATES}")
+        self._writer(updated, buckets).mode("append").parquet(aside.path)
+        emptied = sorted(touched - self._partitions_in(self._scan(aside.path)))
+        files.create_text(self.spark, f"{aside.path}/{_READY}", json.dumps({"emptied": emptied}))
+        self._publish(aside.path)
+        aside.remove()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows of the same ``key`` and partition."""
@@ -148,8 +153,7 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` their partition lacks; a repeat therefore adds nothing."""
         buckets = self.open(create=True)._stored_buckets()
-        stored, _ = self._partitions_of(rows)
-        new = rows.join(stored, self._with_partition_columns(key), "left_anti")
+        new = rows.join(self.read_partitions(rows), self._with_partition_columns(key), "left_anti")
         self._writer(new, buckets).mode("append").parquet(self.path)
 
     def _scan(self, path: str) -> DataFrame:
@@ -166,33 +170,33 @@ class Table:
             return rows
         return rows.withColumn(BUCKET, _bucket_of(F.col("ticker"), buckets))
 
-    def _folders(self, scan: DataFrame) -> set[tuple[str, ...]]:
-        """The partitions that hold files, each as its ``name=value`` path segments."""
+    def _partitions_in(self, scan: DataFrame) -> set[Partition]:
         depth = len(self.partition_by)
-        return {tuple(path.split("/")[-depth - 1 : -1]) for path in scan.inputFiles()}
+        folders = (path.split("/")[-depth - 1 : -1] for path in scan.inputFiles())
+        return {tuple(int(name.split("=")[1]) for name in names) for names in folders}
 
-    def _partitions_of(self, keys: DataFrame) -> tuple[DataFrame, set[tuple[str, ...]]]:
-        """The rows and the folders of the stored partitions that could hold one of ``keys``."""
+    def _partitions_of(self, keys: DataFrame) -> tuple[DataFrame, set[Partition]]:
+        """The rows and the values of the stored partitions that could hold one of ``keys``."""
         scan = self._scan(self.path)
-        folders = self._folders(scan)
-        if folders:
+        partitions = self._partitions_in(scan)
+        if partitions:
             keys = self._with_bucket(keys, self._stored_buckets())
-            known = {i: name for i, name in enumerate(self.partition_by) if name in keys.columns}
+            known = [name in keys.columns for name in self.partition_by]
             # One row per partition, however many keys there are.
-            values = keys.select(*known.values()).distinct().collect()
-            touched = {tuple(f"{name}={row[name]}" for name in known.values()) for row in values}
-            folders = {parts for parts in folders if tuple(parts[i] for i in known) in touched}
-        if not folders:
-            return empty_frame(self.spark, self.schema), folders
-        rows = (", ".join(part.split("=")[1] for part in parts) for parts in folders)
-        in_folders = f"({', '.join(self.partition_by)}) IN (({'), ('.join(rows)}))"
-        return scan.where(in_folders).select(self.schema.names), folders
+            wanted = set(keys.select(*compress(self.partition_by, known)).distinct().collect())
+            partitions = {one for one in partitions if tuple(compress(one, known)) in wanted}
+        if not partitions:
+            return empty_frame(self.spark, self.schema), partitions
+        condition = f"{_sql_list(self.partition_by)} IN {_sql_list(map(_sql_list, partitions))}"
+        return scan.where(condition).select(self.schema.names), partitions
 
     def _writer(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
         rows = self._with_bucket(rows.select(self.schema.names), buckets)
-        if self.skewed or BUCKET not in self.partition_by:
-            # Adaptive execution splits an oversized partition over several tasks and files.
+        # Rebalancing lets adaptive execution split an oversized partition over tasks and files.
+        if BUCKET not in self.partition_by:
             return self._sorted_writer(rows.hint("rebalance", *self.partition_by))
+        if self.skewed:
+            return self._sorted_writer(rows.hint("rebalance", buckets, "ticker"))
         return self._sorted_writer(rows.repartition(buckets, "ticker"))
 
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -213,9 +217,10 @@ class Table:
         """Copy partitions that were written aside over the stored ones. Safe to repeat."""
         self._overwrite_partitions(self._sorted_writer(self._scan(aside)))
         nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        for parts in json.loads(files.read_text(self.spark, f"{aside}/{_READY}"))["emptied"]:
-            nothing.write.mode("overwrite").parquet("/".join((self.path, *parts)))
-        files.create_text(self.spark, f"{aside}/{_PUBLISHED}", "")
+        for partition in json.loads(files.read_text(self.spark, f"{aside}/{_READY}"))["emptied"]:
+            names = (f"{name}={value:d}" for name, value in zip(self.partition_by, partition))
+            nothing.write.mode("overwrite").parquet("/".join((self.path, *names)))
+        files.rename(self.spark, f"{aside}/{_READY}", f"{aside}/{_PUBLISHED}")
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int | None:
