@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.windows import whole_history
-from barlake.operators.indicators import bar_measures, to_gold_daily, with_run_up
-from barlake.schemas import BAR_COLUMNS
+from barlake.operators.indicators import SLOW, bar_measures, to_gold_daily
+from barlake.operators.ordering import top_per_group
+from barlake.schemas import BAR_COLUMNS, BAR_KEY
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -35,28 +35,41 @@ def overlay_bars(stored: DataFrame, incoming: DataFrame, replace: bool = True) -
 
 
 def changed_silver_rows(stored: DataFrame, incoming: DataFrame, replace: bool = True) -> DataFrame:
-    """The silver rows to write when ``incoming`` bars join the ``stored`` histories.
+    """The silver rows to write when ``incoming`` bars join the ``stored`` ones.
 
     They are the new bars and, with the action ``kept``, the stored bars whose return they change.
     """
-    return _changed_rows(stored, incoming, bar_measures, replace)
+    return _changed_rows(stored, incoming, bar_measures, run_up=1, replace=replace)
 
 
 def changed_gold_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Like :func:`changed_silver_rows` for daily gold, where a bar changes up to 30 later rows."""
-    since = F.col("_first_new")
-
-    def measures(bars: DataFrame) -> DataFrame:
-        first_new = F.min(F.when(F.col("action") != KEPT, F.col("date"))).over(whole_history())
-        recent = with_run_up(bars.withColumn("_first_new", first_new), since)
-        return to_gold_daily(bar_measures(recent)).where(F.col("date") >= since)
-
-    return _changed_rows(stored, incoming, measures, replace=True)
+    return _changed_rows(stored, incoming, lambda bars: to_gold_daily(bar_measures(bars)), SLOW)
 
 
 def _changed_rows(
-    stored: DataFrame, incoming: DataFrame, derive: Callable[[DataFrame], DataFrame], replace: bool
+    stored: DataFrame,
+    incoming: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    run_up: int,
+    replace: bool = True,
 ) -> DataFrame:
+    """Recompute from each ticker's first incoming date on, and keep the rows that come out new.
+
+    Of the history before that date, the measures need only the last ``run_up`` closes.
+    """
+    date, since = F.col("date"), F.col("_since")
+    starts = incoming.groupBy("ticker").agg(F.min(date).alias("_since"))
+    earlier = stored.select(*BAR_KEY, "close").join(starts, "ticker").where(date < since)
+    closes = top_per_group(earlier, ["ticker"], ["-date"], run_up)
     measures = F.struct(*(name for name in stored.columns if name not in BAR_COLUMNS))
-    merged = derive(overlay_bars(stored.withColumn("_before", measures), incoming, replace))
-    return merged.where(~measures.eqNullSafe(F.col("_before"))).select(*stored.columns, "action")
+    later = (
+        stored.where(F.col("year") >= incoming.agg(F.year(F.min(date))).scalar())
+        .join(starts, "ticker")
+        .where(date >= since)
+        .withColumn("_before", measures)
+    )
+    history = later.unionByName(closes, allowMissingColumns=True)
+    merged = derive(overlay_bars(history, incoming, replace))
+    is_repaired = (date >= since) & (measures != F.col("_before"))
+    return merged.where((F.col("action") != KEPT) | is_repaired).select(*stored.columns, "action")

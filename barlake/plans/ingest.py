@@ -2,13 +2,14 @@
 
 import datetime as dt
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.shaping import (
     HISTORY_START,
-    fetch_status,
+    ingest_status,
     listed_tickers,
     shape_export,
     shape_frames,
@@ -21,6 +22,20 @@ from barlake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
+class Fetch(NamedTuple):
+    """The bronze rows that a provider gave, and how the call went for each requested ticker."""
+
+    bars: DataFrame
+    statuses: DataFrame
+
+
+def fetch_bars(ticker_list: DataFrame, provider: Provider, start: dt.date, end: dt.date) -> Fetch:
+    """Ask once for each distinct listed ticker's bars from ``start`` up to, not on, ``end``."""
+    tickers = listed_tickers(ticker_list)
+    answers = provider.answers(tickers, start, end)
+    return Fetch(shape_frames(answers, start, end), ingest_status(tickers, answers, start, end))
+
+
 def import_bronze(spark: SparkSession, root: str, source: str, buckets: int | None = None) -> None:
     """Start a lake from the raw bars at ``source``: flat Parquet or ``ticker=`` folders.
 
@@ -44,13 +59,12 @@ def ingest(
 
     Whole histories are fetched, from ``start`` up to the day before ``run_date``, because a split
     or dividend changes old bars too. Tickers that fail or come back empty keep what they had.
-    Returns each ticker's :func:`~barlake.operators.shaping.fetch_status`.
+    Returns each ticker's :func:`~barlake.operators.shaping.ingest_status`.
     """
     end = run_date or dt.datetime.now(dt.timezone.utc).date()
-    tickers = listed_tickers(ticker_list)
-    answers = provider.answers(tickers, start, end)
-    statuses = materialize(fetch_status(tickers, answers, start, end))
-    Lake(spark, root).bronze.replace(fetched_tickers(statuses), shape_frames(answers, start, end))
+    fetch = fetch_bars(ticker_list, provider, start, end)
+    statuses = materialize(fetch.statuses)
+    Lake(spark, root).bronze.replace(fetched_tickers(statuses), fetch.bars)
     log.info("fetch statuses: %s", dict(statuses.groupBy("status").count().collect()))
     return statuses
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barlake.operators import imports, restatements, shaping
 from barlake.operators.cleaning import cast_numeric
 from barlake.operators.shaping import HISTORY_START
-from barlake.plans.ingest import fetched_tickers, ingest
+from barlake.plans.ingest import Fetch, fetch_bars, fetched_tickers, ingest
 from barlake.queries.inputs import FETCH_DATE, Inputs
 from barlake.schemas import BAR_COLUMNS
 
@@ -19,8 +19,7 @@ def shape_provider_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed ticker, whether its fetch gave bars, gave nothing or failed."""
-    tickers, answers = _fetch(Inputs(spark, data_dir))
-    return shaping.fetch_status(tickers, answers, end=FETCH_DATE)
+    return _fetch(Inputs(spark, data_dir)).statuses
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +33,9 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the fetch adds, removes and changes each fetched ticker's stored bars."""
     inputs = Inputs(spark, data_dir)
-    tickers, answers = _fetch(inputs)
-    fetched = fetched_tickers(shaping.fetch_status(tickers, answers, end=FETCH_DATE))
-    new_rows = shaping.shape_frames(answers, end=FETCH_DATE)
-    bars = restatements.old_and_new_bars(inputs.read("bronze_bars"), new_rows, fetched)
+    fetch = _fetch(inputs)
+    fetched = fetched_tickers(fetch.statuses)
+    bars = restatements.old_and_new_bars(inputs.read("bronze_bars"), fetch.bars, fetched)
     return restatements.restatement_summary(bars, fetched)
 
 
@@ -61,6 +59,5 @@ def union_bar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.union_labelled(tables, "source")
 
 
-def _fetch(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    tickers = shaping.listed_tickers(inputs.read("ticker_list"))
-    return tickers, inputs.provider().answers(tickers, HISTORY_START, FETCH_DATE)
+def _fetch(inputs: Inputs) -> Fetch:
+    return fetch_bars(inputs.read("ticker_list"), inputs.provider(), HISTORY_START, FETCH_DATE)

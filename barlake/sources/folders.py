@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.operators.imports import partition_value
+from barlake.schemas import BRONZE
 from barlake.sources import files
 from barlake.sources.table import empty_frame
 
 
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Raw bars that were landed as flat Parquet or in ``ticker=`` folders."""
+    return spark.read.schema(BRONZE).parquet(path).select(BRONZE.names)
+
+
 def read_with_paths(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every ``*.parquet`` file at any depth under ``path``, with each row's ``file_path``.
 
@@ -21,8 +27,8 @@ def read_with_paths(spark: SparkSession, path: str, schema: StructType) -> DataF
     return rows.withColumn("file_path", _unescape(F.col("_metadata.file_path")))
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like :func:`read_with_paths`, but completing rows from the names of their folders.
+def read_gold(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A gold table of any layout: :func:`read_with_paths`, completed from the folders' names.
 
     A file without ``ticker``, ``year`` or ``month`` takes it from a folder such as ``ticker=0700``.
     Unlike with Spark's partition discovery, layouts may be mixed and a file's own value wins.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barlake import schemas
+from barlake.sources.folders import read_bronze
 from barlake.sources.table import BUCKET, Table, buckets_for, stored_buckets
 
 
@@ -49,8 +50,7 @@ class Lake:
     def read(self, layer: str) -> DataFrame:
         """All rows of a layer, with its declared schema. A missing or half-written one raises."""
         if layer == "bronze" and self.bronze_path:
-            landed = self.spark.read.schema(schemas.BRONZE).parquet(self.bronze_path)
-            return landed.select(schemas.BRONZE.names)
+            return read_bronze(self.spark, self.bronze_path)
         return self.layers[layer].open().read()
 
     def table(self, name: str, schema: StructType, **layout) -> Table:

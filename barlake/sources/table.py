@@ -153,7 +153,8 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` their partition lacks; a repeat therefore adds nothing."""
         buckets = self.open(create=True)._stored_buckets()
-        new = rows.join(self.read_partitions(rows), self._with_partition_columns(key), "left_anti")
+        keys = rows.select(self._with_partition_columns(key))
+        new = rows.join(self.read_matching(keys), keys.columns, "left_anti")
         self._writer(new, buckets).mode("append").parquet(self.path)
 
     def _scan(self, path: str) -> DataFrame:

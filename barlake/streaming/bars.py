@@ -122,8 +122,8 @@ class GoldDaily(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         gold = self.lake.gold_daily.open()
         bars = stamp_ingestion(self.versions.merge(batch, scratch).select(*BAR_COLUMNS))
-        histories = gold.read_matching(bars.select("ticker").distinct())
-        gold.upsert(scratch.materialize(changed_gold_rows(histories, bars)), BAR_KEY)
+        changes = scratch.materialize(changed_gold_rows(gold.read_partitions(bars), bars))
+        gold.upsert(changes, BAR_KEY)
 
     def read(self) -> DataFrame:
         return self.lake.gold_daily.read()

@@ -13,7 +13,7 @@ from barlake.plans.ingest import ingest, ingest_export
 from barlake.plans.refresh import refresh
 from barlake.schemas import BRONZE, DOUBLE, GOLD_DAILY, INT, STRING, schema_of
 from barlake.sources.catalog import register_tables
-from barlake.sources.folders import read_folder
+from barlake.sources.folders import read_gold
 from barlake.sources.lake import Lake
 from barlake.sources.providers import ClientProvider
 from barlake.sources.scratch import shared_folder
@@ -87,7 +87,7 @@ def test_foreign_folders_supply_missing_columns_but_files_win(spark, root):
         Path(root, name).parent.mkdir(parents=True)
         pq.write_table(pa.table(columns), Path(root, name))
     Path(root, "notes.txt").write_text("not Parquet")
-    rows = read_folder(spark, root, schema_of(close=DOUBLE, ticker=STRING, year=INT))
+    rows = read_gold(spark, root, schema_of(close=DOUBLE, ticker=STRING, year=INT))
     assert sorted(tuples(rows)) == [
         (1, "0700", 2024),
         (2, "BBB", None),
@@ -99,7 +99,7 @@ def test_foreign_folders_supply_missing_columns_but_files_win(spark, root):
 
 def test_missing_and_empty_folders_are_empty_typed_tables(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "missing"):
-        rows = read_folder(spark, str(folder), GOLD_DAILY)
+        rows = read_gold(spark, str(folder), GOLD_DAILY)
         assert rows.schema.simpleString() == GOLD_DAILY.simpleString() and rows.isEmpty()
 
 
