@@ -35,12 +35,18 @@ class RollingMean:
                 sql = _over_rows(aggregate, self.column, back, self.length)
             else:
                 sql = f"lag({sliding}, {back}) OVER ({_BY_DATE})" if back else sliding
-            pieces[f"{sliding}_{back}_of_{self.length}"] = f"coalesce({sql}, 0)"
+            pieces[f"{sliding}_{back}_of_{self.length}"] = sql
         return pieces
 
+    def terms(self, aggregate: str) -> list[str]:
+        """The SQL for each piece's ``aggregate``, or 0 if the piece has no values."""
+        # These get no column names: a filter on the measure would have the optimizer derive a
+        # constraint for every subset of those names.
+        return [f"coalesce({name}, 0)" for name in self.pieces(aggregate)]
+
     def total(self, aggregate: str) -> str:
         """The SQL that adds up ``aggregate`` over the pieces."""
-        return " + ".join(self.pieces(aggregate))
+        return " + ".join(self.terms(aggregate))
 
     def pooled(self) -> str:
         """The SQL for the measure, in terms of the pieces' columns."""
@@ -56,7 +62,7 @@ class RollingDeviation(RollingMean):
         mean, count = super().pooled(), self.total("count")
         squares = " + ".join(
             f"{n} * ({variance} + pow({total} / greatest({n}, 1) - {mean}, 2))"
-            for n, total, variance in zip(*map(self.pieces, self.aggregates))
+            for n, total, variance in zip(*map(self.terms, self.aggregates))
         )
         return f"if({count} > 1, sqrt(try_divide({squares}, {count} - 1)), NULL)"
 

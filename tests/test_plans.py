@@ -41,6 +41,11 @@ def test_reports_stay_in_the_jvm_and_spread_out(spark, odd_dir, plan_of, query):
     assert not re.search("Python|InArrow|InPandas|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_filters_on_rolling_measures_do_not_swamp_the_optimizer(spark, odd_dir):
+    filtered = Inputs(spark, odd_dir).daily().where("volatility_30 > 0.01")
+    assert filtered._jdf.queryExecution().optimizedPlan().constraints().size() < 50
+
+
 def test_daily_boards_are_cut_before_the_shuffle_by_date(spark, odd_dir, plan_of):
     plan = plan_of(analytics.daily_top_movers(spark, odd_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
