@@ -5,9 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: sign, digits before the point, digits after it, exponent. Outer spaces are allowed.
-_NUMBER = r"^ *([+-]?)(?=\.?\d)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))? *\z"
-_MAX_LONG_DIGITS = 19
+# An optional sign, digits with at most one point, an optional exponent; outer spaces are allowed.
+_NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def relative_change(new: Column, old: Column) -> Column:
@@ -29,16 +28,12 @@ def parse_number(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """Like :func:`parse_number`, but truncated toward zero to a long.
 
-    The decimal point is moved in the text, because a double loses digits beyond 2**53.
+    The text is read as a decimal of 19 places, because a double loses digits beyond 2**53.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    width = F.length(digits) - F.length(fraction) + shift
-    padded = F.rpad(digits, F.least(width, F.lit(_MAX_LONG_DIGITS)).try_cast("int"), F.lit("0"))
-    is_zero, may_fit = (digits == "") | (width <= 0), width <= _MAX_LONG_DIGITS
-    truncated = F.when(is_zero, 0).when(may_fit, F.concat(sign, padded).try_cast("long"))
-    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("long"), truncated))
+    size = F.abs(parse_number(text))
+    exact = text.try_cast("decimal(38, 19)").try_cast("long")
+    # The double screens out extreme exponents, which a decimal would take very long to rescale.
+    return F.when(size < 1, 0).when(size < 1e19, exact)
 
 
 def round_value(value: Column, digits: int, percent: bool = False) -> Column:

@@ -1,10 +1,9 @@
-"""Pooled rolling statistics against their definition."""
+"""Rolling measures against their definition."""
 
 import numpy as np
 import pytest
 
-from barlake.operators.indicators import daily_return, rolling_volatility
-from barlake.operators.rolling import RollingDeviation, RollingMean, with_rolling
+from barlake.operators.indicators import daily_return, moving_averages, rolling_volatility
 from tests.builders import bars_of, frame, tuples
 
 
@@ -12,9 +11,10 @@ from tests.builders import bars_of, frame, tuples
 def test_any_length_with_holes_an_offset_and_a_huge_value(spark, length):
     values = (1e4 + np.random.default_rng(0).normal(size=120)).tolist()
     values[0], values[10], values[50:62] = None, 1e18, [None] * 12
-    rows = frame(spark, "ticker string, date int, x double", [("A", *v) for v in enumerate(values)])
-    measures = {"mean": RollingMean("x", length), "deviation": RollingDeviation("x", length)}
-    for _, at, _, mean, deviation in tuples(with_rolling(rows, measures)):
+    schema = "ticker string, date int, close double, daily_return double"
+    rows = frame(spark, schema, [("A", at, value, value) for at, value in enumerate(values)])
+    measured = rolling_volatility(moving_averages(rows, [length]), [length])
+    for at, mean, deviation in tuples(measured, "date", f"ma_{length}", f"volatility_{length}"):
         known = [x for x in values[max(0, at + 1 - length) : at + 1] if x is not None]
         assert mean == (pytest.approx(np.mean(known), rel=1e-14) if known else None)
         expected = pytest.approx(np.std(known, ddof=1), rel=1e-9) if len(known) > 1 else None
