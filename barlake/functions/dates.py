@@ -56,3 +56,9 @@ def hour_start(time: Column) -> Column:
     """
     parts = (F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
     return F.make_timestamp_ntz(*parts)
+
+
+def minute_number(time: Column) -> Column:
+    """Whole minutes from 1970 to a zone-less timestamp, whatever the session's zone."""
+    days = F.unix_date(time.cast("date")).cast("long")
+    return 60 * (24 * days + F.hour(time)) + F.minute(time)

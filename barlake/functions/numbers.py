@@ -37,7 +37,7 @@ def parse_whole_number(text: Column) -> Column:
 
 
 def round_value(value: Column, digits: int, percent: bool = False) -> Column:
-    """Round for a report, with halves going away from zero; ``percent`` first multiplies by 100.
+    """A value rounded for a report, halves away from zero; ``percent`` first multiplies by 100.
 
     A mean of cent prices often misses half a cent by a last bit that depends on the order of
     summation, so values that close to a half count as the half.

@@ -7,6 +7,7 @@ numbered minute by minute, and a summary per minute carries the numbering across
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.dates import minute_number
 from barlake.operators.feed import RECENCY, valid_messages
 from barlake.schemas import BAR_KEY, BAR_VALUES
 
@@ -18,7 +19,8 @@ def revision_history(feed: DataFrame) -> DataFrame:
 
     A message that repeats the values of the one before it starts no version.
     """
-    changes = _changes_within_minutes(valid_messages(feed).distinct())
+    messages = valid_messages(feed).dropDuplicates([*BAR_KEY, *RECENCY])
+    changes = _changes_within_minutes(messages)
     valid_to = F.coalesce("next_in_minute", "next_after_minute")
     return (
         changes.join(_links_between_minutes(changes), _MINUTE_KEY)
@@ -37,7 +39,9 @@ def revision_history(feed: DataFrame) -> DataFrame:
 
 def _changes_within_minutes(messages: DataFrame) -> DataFrame:
     """Each minute's first message and those that differ from the one before, numbered from 1."""
-    minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', sent_at)")
+    # A nullable join key would add a filter to only one of this result's two uses, and Spark could
+    # no longer share their shuffles.
+    minute = F.coalesce(minute_number(F.col("sent_at")), F.lit(0))
     in_order = Window.partitionBy(_MINUTE_KEY).orderBy(*RECENCY)
     values = F.struct(*BAR_VALUES)
     place = {"number": F.row_number(), "next_in_minute": F.lead("sent_at")}

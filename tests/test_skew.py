@@ -69,7 +69,8 @@ def test_every_surplus_copy_of_a_much_repeated_bar_is_rejected(spark):
 def test_versions_of_a_busy_bar_are_numbered_across_minutes(spark, tmp_path):
     rng = np.random.default_rng(2)
     seconds = (20 * rng.choice(600, 500)).tolist()
-    times = [dt.datetime(2026, 1, 5) + dt.timedelta(seconds=n) for n in seconds]
+    # The messages span the hour that daylight saving skips in the session's zone.
+    times = [dt.datetime(2026, 3, 8, 1) + dt.timedelta(seconds=n) for n in seconds]
     messages = [
         (number, sent, "HOT", "2026-01-05", 1.0, 2.0, 1.0, 1.0 + (rng.random() < 0.3), 5)
         for number, sent in enumerate(times)

@@ -123,3 +123,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared"})
     assert shared_folder(named) == "hdfs:/shared"
+
+
+def test_a_local_session_gets_a_folder_of_its_own_once():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(folders[-1]).is_dir()
