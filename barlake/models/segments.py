@@ -33,6 +33,7 @@ def cluster_tickers(
         )
         .where(F.col("n_returns") >= min_returns)
         .select("ticker", *_TRAITS)
+        # Few, ordered partitions make the many passes cheap and the seeded starts repeatable.
         .hint("rebalance", "ticker")
         .sortWithinPartitions("ticker")
     )

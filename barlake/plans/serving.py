@@ -15,7 +15,7 @@ def standard_reports(
 ) -> dict[str, DataFrame]:
     """The eight standard reports by name, for ``year`` and for the days up to ``as_of`` (today)."""
     lake = Lake(spark, root)
-    daily, monthly = lake.gold_daily.read(), lake.gold_monthly.read()
+    daily, monthly = lake.read("gold_daily"), lake.read("gold_monthly")
     return {
         "preview": reports.preview(daily),
         "latest_close": reports.latest_close(daily),
@@ -44,6 +44,7 @@ def dashboard_views(
     lake = Lake(spark, root)
     if tickers is None:
         defaults = dashboard.default_tickers(lake.gold_daily.read()).collect()
+        # In an empty lake any name selects nothing.
         tickers = [row.ticker for row in defaults] or [""]
     selection = filter_selection(lake.gold_daily.read_tickers(tickers), tickers, start, end)
     charted = chart_ticker if chart_ticker in tickers else tickers[0]

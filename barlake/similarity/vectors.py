@@ -13,15 +13,15 @@ DAYS_PER_YEAR = 366
 
 
 def return_vectors(silver: DataFrame, year: int | None = None, min_returns: int = 1) -> DataFrame:
-    """Per ticker, its usable ``returns`` and their ``days`` since 1970, as parallel arrays.
+    """Per ticker, its usable ``returns`` and their ``days`` since 1970, as arrays in date order.
 
     The arrays are bounded by the calendar. Moving one row a ticker, not one a bar, keeps the joins
     that copy tickers to many places cheap.
     """
     by_ticker = usable_returns(silver, year).groupBy("ticker")
     points = F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))
-    packed = by_ticker.agg(points.alias("points")).where(F.size("points") >= min_returns)
-    return packed.select(
+    packed = by_ticker.agg(F.sort_array(points).alias("points"))
+    return packed.where(F.size("points") >= min_returns).select(
         "ticker", F.col("points.day").alias("days"), F.col("points.daily_return").alias("returns")
     )
 

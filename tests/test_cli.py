@@ -1,11 +1,13 @@
 """A day in the life of a lake, through the command line."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from barlake.cli import main
 from barlake.plans.serving import dashboard_views
 from barlake.queries.statements import statements
+from barlake.schemas import BAR_VALUES
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -42,6 +44,14 @@ def test_dashboard_and_sql(barlake):
     assert counted["result"].to_pylist() == [{"year": 2099}]
 
 
+def test_backfill_takes_the_ticker_from_the_folder(barlake, tmp_path):
+    bar = {"date": "2020-01-02", **dict.fromkeys(BAR_VALUES, "2.7")}
+    (tmp_path / "ticker=0042").mkdir()
+    pq.write_table(pa.Table.from_pylist([bar]), tmp_path / "ticker=0042" / "bars.parquet")
+    (written,) = barlake("backfill", "--source", str(tmp_path))["written"].to_pylist()
+    assert (written["ticker"], written["close"], written["volume"]) == ("0042", 2.7, 2)
+
+
 def test_a_lake_without_gold_shows_empty_views(spark, root):
     assert all(view.isEmpty() for view in dashboard_views(spark, root).values())
 

@@ -7,6 +7,7 @@ from barlake.plans import maintenance, merge, refresh
 from barlake.plans.daily import run_daily
 from barlake.plans.ingest import import_bronze
 from barlake.queries.inputs import FETCH_DATE, RUN_TIME, Inputs
+from barlake.queries.lake import gold_compact_by_year
 from barlake.schemas import BRONZE
 from barlake.sources.lake import Lake
 from barlake.sources.table import IncompleteTableError
@@ -100,6 +101,16 @@ def test_compaction_keeps_every_row_in_one_sorted_file_a_year(spark, inputs):
     assert keys == sorted(keys)
 
 
+def test_the_compacted_years_are_accounted_for(spark, inputs):
+    years = inputs.daily().toArrow().to_pandas().groupby("year")
+    expected = [
+        (year, len(rows), rows.ticker.nunique(), rows.date.min(), rows.date.max())
+        + (rows.volume.sum(), pytest.approx(rows.ma_30.mean()), 1)
+        for year, rows in years
+    ]
+    assert sorted(tuples(gold_compact_by_year(spark, inputs.data_dir))) == expected
+
+
 def test_quarantine_fails_if_rows_go_missing(spark, inputs, root, monkeypatch):
     rejected_rows = maintenance.rejected_rows
     monkeypatch.setattr(maintenance, "rejected_rows", lambda rows: rejected_rows(rows).distinct())

@@ -52,7 +52,7 @@ def test_daily_boards_are_cut_before_the_shuffle_by_date(spark, odd_dir, plan_of
 
 
 def test_reports_on_stored_gold_prune_years_and_columns(spark, odd_dir, plan_of):
-    root = Inputs(spark, odd_dir).gold_lake(monthly=False).root
+    root = Inputs(spark, odd_dir).gold_lake().root
     plan = plan_of(standard_reports(spark, root, 2025, TODAY)["top_volatile"], "formatted")
     assert re.search(r"PartitionFilters: .*year >= 2025", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,2025-12-03\)", plan)
