@@ -16,20 +16,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least node of a component has no row of its own.
     """
-    scratch = Scratch(edges.sparkSession)
     downward = edges.select(
         F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     )
-    edges = _without_loops(downward)
-    while True:
-        edges = scratch.materialize(_small_star(_large_star(edges)))
-        if _is_forest_of_stars(edges):
-            return edges
+    scratch = Scratch(edges.sparkSession)
+    edges = scratch.materialize(_without_loops(downward))
+    while not _is_forest_of_stars(edges):
+        with scratch as last_pass:
+            scratch = Scratch(edges.sparkSession)
+            edges = scratch.materialize(_small_star(_large_star(edges, last_pass)))
+    return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Reattach every node from its parent to that parent's least neighbour."""
-    above = _least_parents(edges).withColumnRenamed("node", "parent")
+    # Spark can split the join for a hub's children only if both of its sides are plain scans.
+    above = scratch.materialize(_least_parents(edges)).withColumnRenamed("node", "parent")
     moved = edges.join(above, "parent", "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 

@@ -1,4 +1,4 @@
-"""Sorting, top-k, and exact ranks and medians of groups too large for one task."""
+"""Sorting, top-k, and exact ranks, running totals and medians of groups too large for one task."""
 
 from collections.abc import Sequence
 
@@ -53,6 +53,26 @@ def rank_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     )
 
 
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Add ``total_before``: the sum of ``value`` over the earlier rows of the row's group.
+
+    Like :func:`rank_rows`, it works on range slices, so a group may be of any size. ``group`` and
+    ``value`` must be free of nulls.
+    """
+    ranged = rows.repartitionByRange(*group, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sums = sliced.groupBy(*group, "_slice").agg(F.sum(value).alias("_sum"))
+    through_slice = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_slice"))
+    offsets = sums.select(*group, "_slice", (through_slice - F.col("_sum")).alias("_offset"))
+    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
+    through_row = F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    return sliced.join(offsets, [*group, "_slice"]).select(
+        *rows.columns, (F.col("_offset") + through_row - F.col(value)).alias("total_before")
+    )
+
+
 def median_of_ranked(value: str) -> Column:
     """The aggregate that gives a group's exact median once :func:`rank_rows` ranked ``value``."""
     is_middle = F.abs(2 * F.col("rank") - F.col("group_size") - 1) <= 1

@@ -44,10 +44,10 @@ class Scratch(NewFolder):
         super().__init__(spark, shared_folder(spark))
         self.remove_at_exit()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, store them here and return the stored copy."""
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` once, store them here with Parquet ``options`` and return the copy."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
