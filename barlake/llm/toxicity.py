@@ -2,12 +2,12 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both, and its *gain* is the bytes that the toxic dictionary saves over
-the ordinary one. The best gain of a document is calibrated into a probability.
+the ordinary one. The gains of a document's best windows are calibrated into a probability.
 
 Toxic documents consist mostly of ordinary words, so dictionaries trained on them as they are differ
-mainly by chance. Two steps remove that noise. Words are respelled as eight-byte codes, so a match
-is always a whole word and never a part of a harmless one. And the words that do not tell the
-classes apart are trained into one common part, which ends both dictionaries and cancels out.
+mainly by chance. Two steps remove that noise. Words and their stems are respelled as eight-byte
+codes, so a match never begins inside a harmless word. And the words that do not tell the classes
+apart are trained into one common part, which ends both dictionaries and cancels out.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges
+from barlake.llm.arrays import GOLDEN, bounds_of, eight_bytes, first_bytes, mix, owners, ranges
 from barlake.llm.frames import doc_id, text_portions, text_udf, whole_text
 from barlake.llm.labels import clear_labels
 from barlake.llm.words import hash_shingles, hash_words, split_words, tally
@@ -27,19 +27,21 @@ from barlake.operators.ordering import top_per_group
 from barlake.sources.scratch import Scratch
 
 THRESHOLD = 0.7
-WINDOW_WORDS = 64
+WINDOW_CODES = 96
 DICTIONARY_BYTES = 16 << 10
 MAX_EXAMPLES = 5000
 MAX_EXAMPLE_BYTES = 8 << 20
 
+_BEST_WINDOWS = 3
 _CALIBRATION_FOLDS = 4
 _COPY_MARKS = 4
-# A word is typical of a class if it is this many times as frequent there, and if chance would give
-# any word of the vocabulary so uneven a count with no more than this probability.
-_MIN_RATE_RATIO = 8
-_SIGNIFICANCE = 0.05
+_STEM_BYTES = 5
+# A word or stem is typical of a class if it is this many times as frequent there, and if chance would
+# give any word of the vocabulary so uneven a count with no more than this probability.
+_MIN_RATE_RATIO = 25
+_SIGNIFICANCE = 0.5
 # zstandard stores a block as it is unless it shrinks markedly. Zeros after each window see to that.
-_FILLER_WORDS = 8
+_FILLER_CODES = 8
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ def _distinct_examples(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.n
     salts = GOLDEN * np.arange(_COPY_MARKS, dtype=np.uint64)[:, None]
     for rows in (rows for batch in examples.to_batches() for rows in text_portions(batch)):
         codes, bounds = _respell(rows["text"])
-        shingles, shingle_bounds = hash_shingles(codes, bounds)
+        shingles, shingle_bounds = hash_shingles(codes[1::2], bounds // 2)
         for row, label in enumerate(rows["label"].to_pylist()):
             own = shingles[shingle_bounds[row] : shingle_bounds[row + 1]]
             least = mix(own + salts).min(axis=1, initial=np.iinfo(np.uint64).max)
@@ -162,8 +164,8 @@ class _Trainer:
         text = self._codes[at]
         if text.nbytes <= DICTIONARY_BYTES:
             return text.tobytes()
-        starts = range(0, len(text), WINDOW_WORDS)
-        windows = [text[start : start + WINDOW_WORDS].tobytes() for start in starts]
+        starts = range(0, len(text), WINDOW_CODES)
+        windows = [text[start : start + WINDOW_CODES].tobytes() for start in starts]
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=64, d=8, split_point=1.0)
         return trained.as_bytes()
 
@@ -201,8 +203,11 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 
 def _respell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two codes for each word, one of its stem and one of all of it, and their bounds."""
     words = split_words(texts)
-    return hash_words(words), words.bounds
+    stem_bytes = np.minimum(np.diff(words.spaces) - 1, _STEM_BYTES)
+    stems = mix(~first_bytes(eight_bytes(words.line)[words.spaces[:-1] + 1], stem_bytes))
+    return np.column_stack([stems, hash_words(words)]).ravel(), 2 * words.bounds
 
 
 def _select(flat: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,22 +216,22 @@ def _select(flat: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> tuple[np.
 
 
 def _best_gains(ordinary: bytes, toxic: bytes, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The highest gain among the windows of each text, and 0 at least."""
-    n_words = np.diff(bounds)
-    window_bounds = bounds_of(-(-n_words // WINDOW_WORDS))
-    slots = np.zeros(window_bounds[-1] * WINDOW_WORDS, np.uint64)
-    slots[ranges(window_bounds[:-1] * WINDOW_WORDS, n_words)] = codes
-    windows = list(np.pad(slots.reshape(-1, WINDOW_WORDS), [(0, 0), (0, _FILLER_WORDS)]))
+    """For each text, the positive gains of its best few windows, added up."""
+    n_codes = np.diff(bounds)
+    window_bounds = bounds_of(-(-n_codes // WINDOW_CODES))
+    slots = np.zeros(window_bounds[-1] * WINDOW_CODES, np.uint64)
+    slots[ranges(window_bounds[:-1] * WINDOW_CODES, n_codes)] = codes
+    windows = list(np.pad(slots.reshape(-1, WINDOW_CODES), [(0, 0), (0, _FILLER_CODES)]))
     gains = _compressed_sizes(ordinary, windows) - _compressed_sizes(toxic, windows)
-    best = np.zeros(len(n_words), np.int64)
-    np.maximum.at(best, owners(window_bounds), gains)
-    return best
+    text = owners(window_bounds)
+    best = np.lexsort([-gains, text])[ranges(0, np.diff(window_bounds)) < _BEST_WINDOWS]
+    return np.bincount(text[best], gains[best].clip(min=0), len(n_codes))
 
 
 def _compressed_sizes(content: bytes, windows: list[np.ndarray]) -> np.ndarray:
-    # The faster strategies skip positions, and would pass over a single matching word.
+    # Faster strategies skip positions and guess their entropy tables, which can hide a single word.
     search = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY,
         min_match=6,
         window_log=17,
         hash_log=17,

@@ -51,9 +51,9 @@ def model(spark):
 
 def test_unseen_toxic_documents_go_and_all_others_stay(spark, model):
     clean = odd_rows() + [(i, prose(i)) for i in range(1000, 1200)]
-    clean += [(1, "a loaf, doltish nitwits"), (2, "quince")]
+    clean += [(1, "a loaf, doltish unitwit"), (2, "quince")]
     toxic = [(i, rude(i, n_insults=1)) for i in range(2000, 2100)]
-    toxic += [(3, prose("long", 30_000) + " OAF!"), (None, "dolt")]
+    toxic += [(3, prose("long", 30_000) + " OAF!"), (None, "dolt"), (4, "Nitwits, blockheads")]
     docs = documents(spark, clean + toxic)
     kept = drop_toxic(docs, model)
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(clean)
