@@ -64,7 +64,7 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
-    """A grammar that expands to ``ids``, in which every rule replaced ``min_uses`` pairs or more."""
+    """A grammar that expands to ``ids``, whose every rule replaced ``min_uses`` pairs or more."""
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used).astype(np.uint32)
     sequence = (np.cumsum(is_used) - 1).astype(np.uint32).take(ids)

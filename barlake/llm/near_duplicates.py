@@ -122,7 +122,7 @@ def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
 
 
 def _number_nodes(sketched: DataFrame) -> DataFrame:
-    """One row per distinct text, with its least id and a ``node`` number that rises with that id."""
+    """One row per distinct text, with its least id and a ``node`` number that rises with it."""
     nodes = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.greatest(F.first("size"), F.lit(_LEAST_TEXT_BYTES)).alias("size"),

@@ -56,7 +56,7 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
 def _cut(
     encoder: DocumentEncoder, max_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The pieces of a task's documents, each with its ``number`` in the task's share of a bucket."""
+    """A task's pieces, each with its ``number`` in the task's share of a bucket."""
     buckets = max_length >> np.arange(max_length.bit_length())
     filled = np.zeros(len(buckets), np.int64)
     for batch in batches:

@@ -83,7 +83,8 @@ class BootstrapSettings:
     It needs ``min_support`` distinct known instances, and a mean confidence of ``min_confidence``
     over its instances and one unknown more. Identifiers must also adjoin ``min_slot_share`` of all
     occurrences of its words in the corpus, which rules out words such as "the". Candidates that
-    match one of ``seed_patterns`` are seeds too, but are reported only if a trusted pattern has them.
+    match one of ``seed_patterns`` are seeds too, but are reported only if a trusted pattern has
+    them.
     """
 
     seed_patterns: tuple[str, ...] = (HEX_KEY,)
@@ -106,8 +107,9 @@ def find_personal_data(
 
     Each of ``FORMATS`` is matched on its own, leftmost first and without overlaps, and invalid
     matches are dropped. Discovered spans have the kind ``identifier`` and overlap no other. Spans
-    are ordered by start, and on a tie by kind as listed. Null and empty texts have none. Equal texts
-    get equal spans whatever their ids, other columns pass through, and an empty table stays empty.
+    are ordered by start, and on a tie by kind as listed. Null and empty texts have none. Equal
+    texts get equal spans whatever their ids, other columns pass through, and an empty table stays
+    empty.
     """
     name = unused_name(docs, "spans")
     return _with_spans(docs, settings, name).withColumn("spans", F.col(name)).drop(name)
@@ -247,7 +249,8 @@ def _count_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     pairs = docs.select(F.inline(let(_words(whole_text()), neighbours)))
     two_words = F.when(F.col("next").isNotNull(), F.xxhash64("word", "next"))
     hashes = pairs.select(F.explode(F.array(F.xxhash64("word"), two_words)).alias("phrase"))
-    return hashes.join(broadcast_if_small(phrases), "phrase", "semi").groupBy("phrase").count()
+    # Spark moves a broadcast join below the count. Else counts are added up before the shuffle.
+    return hashes.groupBy("phrase").count().join(broadcast_if_small(phrases), "phrase", "semi")
 
 
 def _trusted_patterns(edges: DataFrame, settings: BootstrapSettings, scratch: Scratch) -> DataFrame:

@@ -93,8 +93,9 @@ def fit_preferences(
 ) -> tuple[float, ...]:
     """Feature weights from ``preferences``: the ids of a ``winner`` and a ``loser``.
 
-    At most ``max_pairs`` pairs, drawn by a hash, are fitted on. Pairs with an unknown or null id are
-    left out, and of rows that share an id, one stands for all. Without pairs, all weights are 0.
+    At most ``max_pairs`` pairs, drawn by a hash, are fitted on. Pairs with an unknown or null id
+    are left out, and of rows that share an id, one stands for all. Without pairs, all weights are
+    0.
     """
     by_id = features.groupBy("doc_id").agg(F.max("features"))
     drawn = preferences.select("winner", "loser").dropna()

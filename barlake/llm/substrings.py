@@ -95,7 +95,9 @@ def _identity() -> Column:
     return F.struct(number.alias("doc_id"), F.xxhash64(doc_id(), whole_text()).alias("row"))
 
 
-def _find_repeats(texts: DataFrame, length: int, shard_size: int, workspace: Workspace) -> DataFrame:
+def _find_repeats(
+    texts: DataFrame, length: int, shard_size: int, workspace: Workspace
+) -> DataFrame:
     """Byte ranges of repeated windows, which may overlap: ``doc_id, row, start, end``."""
     shared = workspace.materialize(_shared_fragments(texts, length))
     frequent = shared.where(F.col("total") > shard_size).select("anchor", "total").distinct()

@@ -28,6 +28,7 @@ from barlake.operators.ordering import running_total
 
 SHARD_TOKENS = 1 << 18
 
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _SHARDS = (
     "doc_ids array<long>, doc_lengths array<long>, n_tokens long, "
     "alphabet binary, rules binary, lengths binary, sequence binary"
@@ -60,7 +61,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers.
     """
     shards = _placed(spark.read.parquet(f"{path}/shards"), spark.read.parquet(f"{path}/index"))
-    return shards.mapInArrow(_decode_documents, "doc_id long, start long, n_tokens long, ids binary")
+    return shards.mapInArrow(_decode_documents, _DOCUMENTS)
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:

@@ -60,8 +60,9 @@ def top_k(
 
     Both inputs are as :func:`quantize` gives them. A query does not find the vector with its own
     id. Ties go to the smaller id, a query with fewer than ``k`` candidates gets them all, and the
-    components that a shorter vector lacks are 0. An empty input gives no rows. Queries are broadcast
-    ``block_components`` numbers at a time; neither that nor ``n_parts`` changes the result.
+    components that a shorter vector lacks are 0. An empty input gives no rows. Queries are
+    broadcast ``block_components`` numbers at a time; neither that nor ``n_parts`` changes the
+    result.
     """
     results = Scratch(vectors.sparkSession)
     with Scratch(vectors.sparkSession) as scratch:

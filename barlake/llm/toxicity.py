@@ -36,8 +36,8 @@ _BEST_WINDOWS = 3
 _CALIBRATION_FOLDS = 4
 _COPY_MARKS = 4
 _STEM_BYTES = 5
-# A word or stem is typical of a class if it is this many times as frequent there, and if chance would
-# give any word of the vocabulary so uneven a count with no more than this probability.
+# A word or stem is typical of a class if it is this many times as frequent there, and if chance
+# would give any word of the vocabulary so uneven a count with no more than this probability.
 _MIN_RATE_RATIO = 25
 _SIGNIFICANCE = 0.5
 # zstandard stores a block as it is unless it shrinks markedly. Zeros after each window see to that.
@@ -210,7 +210,9 @@ def _respell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([stems, hash_words(words)]).ravel(), 2 * words.bounds
 
 
-def _select(flat: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _select(
+    flat: np.ndarray, bounds: np.ndarray, mask: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(bounds)
     return flat[np.repeat(mask, lengths)], bounds_of(lengths[mask])
 

@@ -69,7 +69,8 @@ def judge_urls(
     An entry of ``site_list`` (``host``, ``path``, ``verdict``) fits its host and all subdomains if
     the URL's path starts with its own. The longest entry decides and is named in ``rule``; ties go
     to the longer host, then to ``block``, and entries with a null are ignored. A page that no entry
-    fits is blocked if a mined rule fits it. ``mined_rule`` has the tokens of the most confident one.
+    fits is blocked if a mined rule fits it. ``mined_rule`` has the tokens of the most confident
+    one.
 
     Rules are mined from ``labelled`` (``url``, ``blocked``). By default the labels are the list's
     own verdicts, with unlisted pages as not blocked, which extends the list to pages that are

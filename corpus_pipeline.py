@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS OUTPUT
 
-``CORPUS`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage works on all that
-the one before it kept. Its result is written as Parquet to the shared folder and read again, so a
-lost executor costs only the tasks of the stage that is running.
+``CORPUS`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage works on all
+that the one before it kept. Its result is written as Parquet to the shared folder and read again,
+so a lost executor costs only the tasks of the stage that is running.
 """
 
 import argparse

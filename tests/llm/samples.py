@@ -24,7 +24,7 @@ def prose(seed, count=60):
 
 
 def odd_rows():
-    """``(doc_id, text)`` with nulls, empty and very long texts, and repeated rows, ids and texts."""
+    """``(doc_id, text)`` with nulls, empty and very long texts, and repeated ids and texts."""
     return [
         (9001, None),
         (9002, ""),

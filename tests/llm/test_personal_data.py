@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from barlake.llm import queries
+from barlake.llm import personal_data, queries
 from barlake.llm.personal_data import discover, find_personal_data, mask_personal_data
 from tests.llm.samples import (
     assert_passes_through,
@@ -61,7 +61,7 @@ def test_formats_match_plain_regular_expressions(spark):
 
 
 def chatter():
-    """Seeds teach "handle", whose new instances teach "ping"; "the" and "order" must teach nothing."""
+    """Seeds teach "handle", whose new instances teach "ping"; "the" and "order" teach nothing."""
     lines = [f"my handle: user{i}@mail.example" for i in range(20)]
     lines += [f"my handle: @fox_{i:03}" for i in range(6)]
     lines += [f"just ping @fox_{i:03}" for i in range(6)] + ["just ping @owl_999"]
@@ -113,3 +113,9 @@ def test_the_query_matches_plain_regular_expressions(spark, data_dir):
         assert list(row[1:5]) == [[span[0] for span in spans].count(x) for x in PLAIN_FORMATS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [x for x in row.spans.split(",") if x and "identifier" not in x] == listed
+
+
+def test_only_the_words_of_patterns_are_counted(spark, capsys):
+    phrases = spark.range(3).toDF("phrase")
+    personal_data._count_phrases(documents(spark, chatter()), phrases).explain()
+    assert "LeftSemi" in capsys.readouterr().out.split("partial_count")[-1]

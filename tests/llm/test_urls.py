@@ -13,7 +13,8 @@ ADDED = ["host", "path", "rule", "mined_rule", "verdict"]
 
 
 def pages(spark, urls):
-    return with_clashing(spark.createDataFrame([(None, x) for x in urls], "page_id long, url string"))
+    rows = [(None, url) for url in urls]
+    return with_clashing(spark.createDataFrame(rows, "page_id long, url string"))
 
 
 def labelled(spark, rows):
