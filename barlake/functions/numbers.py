@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # An optional sign, digits with at most one point, an optional exponent; outer spaces are allowed.
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NUMBER_PARTS = r"^[ +-]*(\d*)\.?(\d*)[eE]?([+-]?\d*)"
 
 
 def relative_change(new: Column, old: Column) -> Column:
@@ -28,12 +29,15 @@ def parse_number(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """Like :func:`parse_number`, but truncated toward zero to a long.
 
-    The text is read as a decimal of 19 places, because a double loses digits beyond 2**53.
+    The digits before the point are cut out of the text itself, since any number type would round.
     """
-    size = F.abs(parse_number(text))
-    exact = text.try_cast("decimal(38, 19)").try_cast("long")
-    # The double screens out extreme exponents, which a decimal would take very long to rescale.
-    return F.when(size < 1, 0).when(size < 1e19, exact)
+    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, part) for part in (1, 2, 3))
+    n_digits = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    value = parse_number(text)
+    digits = F.rpad(F.concat(whole, fraction), n_digits, F.lit("0"))
+    exact = F.concat(F.when(value < 0, "-0").otherwise("0"), digits).try_cast("long")
+    # The double screens out extreme exponents, which would call for endless padding.
+    return F.when(F.abs(value) < 1, 0).when(F.abs(value) < 1e19, exact)
 
 
 def round_value(value: Column, digits: int, percent: bool = False) -> Column:

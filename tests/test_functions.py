@@ -63,6 +63,7 @@ def test_numbers_are_parsed_strictly(spark):
 
 def test_whole_numbers_keep_every_digit(spark):
     mantissas = ["0", "2.7", ".9", "0012.50", "9007199254740993.7", str(2**63 - 1), str(2**63)]
+    mantissas += ["2.99999999999999999999", "0.99999999999999999999", "." + "9" * 60]
     exponents = ["", "e0", "e1", "E+03", "e-1", "e18", "e-30", "e400"]
     texts = map("".join, product(["", "-", "+"], mantissas, exponents))
     exact = {text: int(Decimal(text)) for text in texts}
