@@ -14,7 +14,7 @@ from barlake.plans import daily, ingest, maintenance, merge, refresh, serving
 from barlake.session import build_session
 from barlake.sources.catalog import register_tables
 from barlake.sources.folders import read_with_paths
-from barlake.sources.lake import Lake
+from barlake.sources.lake import Adopted, Lake
 from barlake.sources.providers import ClientProvider, Provider, RecordedProvider
 from barlake.streaming import alerts, bars, landing
 from barlake.streaming.runner import read_feed
@@ -38,6 +38,11 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the Parquet file or folder to take in"},
     "--buckets": {"type": int, "help": "ticker buckets of the new lake (default: by size)"},
     "--bronze": {"help": "raw bars to read in place of the lake's own bronze"},
+    "--silver": {"help": "a silver table that another tool wrote, to read in place of the lake's"},
+    "--gold-daily": {"help": "likewise for daily gold, flat or in ticker= folders"},
+    "--gold-monthly": {"help": "likewise for monthly gold"},
+    "--chart-ticker": {"help": "the ticker of the candlestick chart (default: the first)"},
+    "--selections": {"required": True, "help": "Parquet with saved dashboard selections"},
     "--ticker": {"required": True},
     "--tickers": {"nargs": "+", "help": "default: the first three"},
     "--ticker-list": {"required": True, "help": "Parquet with a ticker column"},
@@ -57,6 +62,8 @@ _OPTIONS = {
     "--statement": {"required": True, "help": "Spark SQL"},
 }
 _FETCHING = ("--ticker-list", "--recorded", "--client", "--concurrency", "--start", "--today")
+_GOLD = ("--gold-daily", "--gold-monthly")
+_SELECTION = ("--tickers", "--start", "--end", "--chart-ticker")
 
 Results = Mapping[str, DataFrame] | None
 Command = Callable[[SparkSession, Namespace], Results]
@@ -86,8 +93,8 @@ def _silver(spark: SparkSession, args: Namespace) -> Results:
 
 def _gold(spark: SparkSession, args: Namespace) -> Results:
     """Rebuild both gold tables from silver."""
-    refresh.build_gold_daily(spark, args.root)
-    refresh.build_gold_monthly(spark, args.root)
+    refresh.build_gold_daily(spark, args.root, args.silver)
+    refresh.build_gold_monthly(spark, args.root, args.silver)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> Results:
@@ -132,7 +139,7 @@ def _purge(spark: SparkSession, args: Namespace) -> Results:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> Results:
-    """Copy daily gold into a few large files per year."""
+    """Copy daily gold into a few large files per year, which reports read until gold changes."""
     maintenance.compact_gold_by_year(spark, args.root)
 
 
@@ -145,18 +152,25 @@ def _stream(spark: SparkSession, args: Namespace) -> Results:
 def _reports(spark: SparkSession, args: Namespace) -> Results:
     """Run the standard reports on gold."""
     today = _today(args)
-    return _chosen(serving.standard_reports(spark, args.root, args.year or today.year, today), args)
+    year = args.year or today.year
+    return _chosen(serving.standard_reports(spark, args.root, year, today, _gold_of(args)), args)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> Results:
     """Compute the dashboard's views for one selection."""
-    views = serving.dashboard_views(spark, args.root, args.tickers, args.start, args.end)
-    return _chosen(views, args)
+    selection = args.tickers, args.start, args.end, args.chart_ticker
+    return _chosen(serving.dashboard_views(spark, args.root, *selection, _gold_of(args)), args)
+
+
+def _pages(spark: SparkSession, args: Namespace) -> Results:
+    """Compute the dashboard's views for a table of saved selections."""
+    selections = spark.read.schema(schemas.SELECTIONS).parquet(args.selections)
+    return _chosen(serving.dashboard_pages(spark, args.root, selections, _gold_of(args)), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> Results:
     """Run a statement on gold_daily_enriched and gold_monthly_aggregates."""
-    register_tables(spark, args.root)
+    register_tables(spark, args.root, adopted=_gold_of(args))
     return {"result": spark.sql(args.statement)}
 
 
@@ -165,7 +179,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "ingest": (_ingest, _FETCHING),
     "ingest-export": (_ingest_export, ("--source", "--ticker", "--start", "--today")),
     "silver": (_silver, ("--bronze", "--run-time")),
-    "gold": (_gold, ()),
+    "gold": (_gold, ("--silver",)),
     "refresh": (_refresh, ("--bronze", "--run-time")),
     "daily": (_daily, (*_FETCHING, "--incremental", "--database")),
     "upsert": (_upsert, ("--source", "--run-time")),
@@ -175,9 +189,10 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "purge": (_purge, ("--ticker-list",)),
     "compact": (_compact, ()),
     "stream": (_stream, ("--job", "--source", "--interval")),
-    "reports": (_reports, ("--year", "--today", "--only")),
-    "dashboard": (_dashboard, ("--tickers", "--start", "--end", "--only")),
-    "sql": (_sql, ("--statement",)),
+    "reports": (_reports, (*_GOLD, "--year", "--today", "--only")),
+    "dashboard": (_dashboard, (*_GOLD, *_SELECTION, "--only")),
+    "pages": (_pages, (*_GOLD, "--selections", "--only")),
+    "sql": (_sql, (*_GOLD, "--statement")),
 }
 
 
@@ -220,6 +235,10 @@ def _ticker_list(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.ticker_list).select("ticker")
 
 
+def _gold_of(args: Namespace) -> Adopted:
+    return {"gold_daily": args.gold_daily, "gold_monthly": args.gold_monthly}
+
+
 def _start(args: Namespace) -> dt.date:
     return args.start or HISTORY_START
 

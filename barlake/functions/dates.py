@@ -49,6 +49,11 @@ def _weekdays_before(date: Column) -> Column:
     return 5 * F.floor(days / 7) + F.least(F.pmod(days, F.lit(7)), F.lit(5))
 
 
+def zoneless(moment: dt.datetime) -> Column:
+    """The clock time of ``moment`` as a zone-less timestamp, whatever the session's zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def hour_start(time: Column) -> Column:
     """The clock hour of a zone-less timestamp.
 

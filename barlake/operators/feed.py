@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import hour_start, parse_date
+from barlake.functions.dates import hour_start, parse_date, zoneless
 from barlake.functions.numbers import relative_change
 from barlake.operators.cleaning import complete_rows, rejection_reason
 from barlake.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
@@ -37,7 +37,7 @@ def newest_versions(messages: DataFrame) -> DataFrame:
 
 def bars_known_at(feed: DataFrame, moment: dt.datetime) -> DataFrame:
     """The bars as the feed had them at ``moment``, a zone-less time like ``sent_at``."""
-    sent = feed.where(F.col("sent_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    sent = feed.where(F.col("sent_at") <= zoneless(moment))
     return newest_versions(valid_messages(sent))
 
 

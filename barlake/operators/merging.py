@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.imports import union_labelled
 from barlake.operators.indicators import SLOW, bar_measures, to_gold_daily
 from barlake.operators.ordering import top_per_group
-from barlake.schemas import BAR_COLUMNS, BAR_KEY
+from barlake.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -34,6 +35,26 @@ def overlay_bars(stored: DataFrame, incoming: DataFrame, replace: bool = True) -
     return marked.where(~F.col("_loses")).drop("_is_new", "_loses")
 
 
+def combine_sources(
+    fetched: DataFrame, fed: DataFrame, imported: DataFrame, fetch_times: DataFrame
+) -> DataFrame:
+    """One bar per ticker and date from three tables that each have at most one, with its origin.
+
+    The ``feed`` wins over ``bronze``, and that over an ``import``. But a fetch restates history, so
+    a message that was not sent after its ticker's last fetch only fills in where bronze has no bar.
+    """
+    is_restated = F.col("sent_at") <= F.col("fetched_at")
+    fed = fed.join(fetch_times, "ticker", "left")
+    sources = {
+        "feed": fed.withColumn("rank", F.when(is_restated, 3).otherwise(1)),
+        "bronze": fetched.withColumn("rank", F.lit(2)),
+        "import": imported.withColumn("rank", F.lit(4)),
+    }
+    best = F.min(F.struct("rank", "origin", *BAR_VALUES)).alias("best")
+    bars = union_labelled(sources, "origin").groupBy(*BAR_KEY).agg(best)
+    return bars.select(*BAR_KEY, *(f"best.{name}" for name in (*BAR_VALUES, "origin")))
+
+
 def changed_silver_rows(stored: DataFrame, incoming: DataFrame, replace: bool = True) -> DataFrame:
     """The silver rows to write when ``incoming`` bars join the ``stored`` ones.
 

@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.windows import history
 from barlake.operators.cleaning import PRECEDENCE, complete_rows
 from barlake.operators.imports import union_labelled
 from barlake.schemas import BAR_KEY
 
+# Smaller steps in the ratio of closes are rounding; larger ones than a dividend's are splits.
+_SMALLEST_STEP = 0.001 + 1e-9
+_DIVIDEND_FACTORS = (0.85, 1.15)
+
 
 def old_and_new_bars(stored: DataFrame, fetched: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per date of ``tickers``, the bar that each set of bronze rows gives: ``old`` and ``new``.
 
-    One aggregate dedupes both sides and lines them up, in place of two and a full outer join.
+    One aggregate dedupes both sides and lines them up, in place of two and a full outer join. It
+    comes before the join by ticker, so the raw rows of a much-landed ticker never meet in one task.
     """
-    sides = {"old": stored.join(tickers, "ticker", "left_semi"), "new": fetched}
+    sides = {"old": stored, "new": fetched}
     version = F.struct(*PRECEDENCE)
     best = [F.max(F.when(F.col("side") == side, version)).alias(side) for side in sides]
-    return complete_rows(union_labelled(sides, "side")).groupBy(*BAR_KEY).agg(*best)
+    bars = complete_rows(union_labelled(sides, "side")).groupBy(*BAR_KEY).agg(*best)
+    return bars.join(tickers, "ticker", "left_semi")
 
 
 def restatement_summary(bars: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -39,3 +46,34 @@ def restatement_summary(bars: DataFrame, tickers: DataFrame) -> DataFrame:
         F.median(F.when(changed, F.try_divide("new.close", "old.close"))).alias("median_ratio"),
     )
     return tickers.select("ticker").join(per_ticker, "ticker", "left").fillna(0, list(counts))
+
+
+def adjustment_events(stored: DataFrame, refetched: DataFrame) -> DataFrame:
+    """The splits and dividends that show as steps in the ratio of refetched to stored closes.
+
+    A date's *level* is the median of its ratio and its two neighbours', which damps lone misprints.
+    After the last date both count as 1. ``factor`` is the level on ``last_date`` over that on
+    ``ex_date``, the next date with two positive closes, or null.
+    """
+    old, new = (
+        bars.where(F.col("close") > 0).select(*BAR_KEY, F.col("close").alias(name))
+        for name, bars in (("old", stored), ("new", refetched))
+    )
+    ratio, factor = F.col("ratio"), F.col("factor")
+    before, after = F.lag(ratio).over(history()), F.lead(ratio, 1, 1.0).over(history())
+    median = F.greatest(F.least(before, ratio), F.least(F.greatest(before, ratio), after))
+    next_level = F.lead("level", 1, 1.0).over(history())
+    kind = F.when(~factor.between(*_DIVIDEND_FACTORS), "split").when(factor < 1, "dividend")
+    return (
+        old.join(new, list(BAR_KEY))
+        .withColumn("ratio", F.col("new") / F.col("old"))
+        .withColumn("level", F.when(before.isNotNull(), median))
+        .select(
+            "ticker",
+            F.col("date").alias("last_date"),
+            F.lead("date").over(history()).alias("ex_date"),
+            F.try_divide("level", next_level).alias("factor"),
+        )
+        .where(F.abs(factor - 1) > _SMALLEST_STEP)
+        .withColumn("kind", kind.otherwise("other"))
+    )

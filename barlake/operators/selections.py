@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import history
+from barlake.sources.scratch import materialize
 
 PICKS_PER_COPY = 256
-MAX_POPULAR_TICKERS = 100_000
 
 
 def filter_selection(
@@ -34,6 +34,17 @@ def listed_picks(selections: DataFrame) -> DataFrame:
     return _picks(selections, F.explode(_distinct_tickers()))
 
 
+def pick_positions(selections: DataFrame) -> DataFrame:
+    """The ``position``, from 1, of each of :func:`listed_picks` by its first place in the list."""
+    places = selections.select("selection_id", F.posexplode(_distinct_tickers()))
+    return places.selectExpr("selection_id", "col AS ticker", "pos + 1 AS position")
+
+
+def without_tickers(selections: DataFrame) -> DataFrame:
+    """The selections that name no ticker, and so cannot be shown."""
+    return selections.where(F.get(_distinct_tickers(), 0).isNull())
+
+
 def charted_picks(selections: DataFrame) -> DataFrame:
     """One pick per selection: its ``chart_ticker`` if that is listed, else its first ticker."""
     is_listed = F.array_contains("tickers", F.col("chart_ticker"))
@@ -47,16 +58,11 @@ def join_picks(
     """Join picks to ``rows`` on ``ticker``, spreading popular tickers over many tasks.
 
     A ticker that most users watch makes the join's *output* lopsided, which adaptive execution
-    cannot see. Its picks are therefore salted and its rows copied once per salt. Only the most
-    popular tickers are listed for this, which bounds the broadcast; the rest join unsalted.
+    cannot see. Its picks are therefore salted and its rows copied once per salt.
     """
-    popular = F.broadcast(
-        picks.groupBy("ticker")
-        .agg(F.ceil(F.count("*") / picks_per_copy).cast("int").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .orderBy(F.desc("_copies"), "ticker")
-        .limit(MAX_POPULAR_TICKERS)
-    )
+    n_copies = F.ceil(F.count("*") / picks_per_copy).cast("int").alias("_copies")
+    # Stored, so that Spark knows its size and broadcasts it only if it is small.
+    popular = materialize(picks.groupBy("ticker").agg(n_copies).where(F.col("_copies") > 1))
     copies = F.coalesce("_copies", F.lit(1))
     own_salt = F.pmod(F.hash("selection_id"), copies)
     every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
@@ -72,9 +78,16 @@ def picked_bars(daily: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def last_picked_bars(daily: DataFrame, picks: DataFrame, n: int) -> DataFrame:
-    """The last ``n`` of each pick's bars, found in the join itself rather than by sorting them."""
-    bars = picked_bars(_with_later_date(daily, n), picks)
-    return bars.where(_later_date_is_unpicked()).drop("_later_date")
+    """The last ``n`` of each pick's bars.
+
+    They are looked up once for each distinct ticker and end date, however many picks share these.
+    """
+    picks = picks.withColumn("end_date", F.coalesce("end_date", F.lit("9999-12-31").cast("date")))
+    ends = picks.select("ticker", "end_date").distinct()
+    is_last = (F.col("date") <= F.col("end_date")) & _later_date_is_unpicked()
+    last = ends.join(_with_later_date(daily, n), "ticker").where(is_last).drop("_later_date")
+    bars = picks.join(last, ["ticker", "end_date"])
+    return bars.where(_within(F.col("start_date"), F.col("end_date")))
 
 
 def check_selections(daily: DataFrame, selections: DataFrame) -> DataFrame:

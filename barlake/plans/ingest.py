@@ -2,11 +2,13 @@
 
 import datetime as dt
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.concurrency import run_together
 from barlake.operators.shaping import (
     HISTORY_START,
     ingest_status,
@@ -14,6 +16,7 @@ from barlake.operators.shaping import (
     shape_export,
     shape_frames,
 )
+from barlake.schemas import FETCH_TIME
 from barlake.sources import files
 from barlake.sources.lake import Lake
 from barlake.sources.providers import Provider
@@ -23,25 +26,28 @@ log = logging.getLogger(__name__)
 
 
 class Fetch(NamedTuple):
-    """The bronze rows that a provider gave, and how the call went for each requested ticker."""
+    """The bronze rows that a provider gave, how each ticker's call went, and when it gave bars."""
 
     bars: DataFrame
     statuses: DataFrame
+    times: DataFrame
 
 
 def fetch_bars(ticker_list: DataFrame, provider: Provider, start: dt.date, end: dt.date) -> Fetch:
     """Ask once for each distinct listed ticker's bars from ``start`` up to, not on, ``end``."""
     tickers = listed_tickers(ticker_list)
     answers = provider.answers(tickers, start, end)
-    return Fetch(shape_frames(answers, start, end), ingest_status(tickers, answers, start, end))
+    outcomes = materialize(ingest_status(tickers, answers, start, end, keep=["fetched_at"]))
+    times = outcomes.where(F.col("status") == "ok").select(FETCH_TIME.names)
+    return Fetch(shape_frames(answers, start, end), outcomes.drop("fetched_at"), times)
 
 
 def import_bronze(spark: SparkSession, root: str, source: str, buckets: int | None = None) -> None:
     """Start a lake from the raw bars at ``source``: flat Parquet or ``ticker=`` folders.
 
-    The lake's bucket count is set here, by default from the size of ``source``.
+    Bronze's bucket count is set here, by default from the size of ``source``.
     """
-    lake = Lake(spark, root, buckets, bronze_path=source)
+    lake = Lake(spark, root, buckets, adopted={"bronze": source})
     if files.overlap(spark, source, lake.bronze.path):
         raise ValueError(f"{source} cannot be imported into itself")
     lake.bronze.overwrite(lake.read("bronze"))
@@ -63,10 +69,15 @@ def ingest(
     """
     end = run_date or dt.datetime.now(dt.timezone.utc).date()
     fetch = fetch_bars(ticker_list, provider, start, end)
-    statuses = materialize(fetch.statuses)
-    Lake(spark, root).bronze.replace(fetched_tickers(statuses), fetch.bars)
-    log.info("fetch statuses: %s", dict(statuses.groupBy("status").count().collect()))
-    return statuses
+    lake = Lake(spark, root)
+    counts, *_ = run_together(
+        spark,
+        fetch.statuses.groupBy("status").count().collect,
+        partial(lake.bronze.replace, fetched_tickers(fetch.statuses), fetch.bars),
+        partial(lake.fetch_times.upsert, fetch.times, ["ticker"]),
+    )
+    log.info("fetch statuses: %s", dict(counts))
+    return fetch.statuses
 
 
 def ingest_export(

@@ -10,10 +10,10 @@ from barlake.concurrency import run_together
 from barlake.operators.cleaning import clean_bars
 from barlake.operators.imports import union_labelled
 from barlake.operators.quality import rejected_rows
-from barlake.schemas import BAR_KEY, GOLD_DAILY, QUARANTINE
+from barlake.schemas import BAR_KEY, QUARANTINE
 from barlake.sources.lake import Lake
 from barlake.sources.scratch import materialize
-from barlake.sources.table import Table
+from barlake.sources.table import BUCKET, Table
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ class ReconciliationError(RuntimeError):
 
 def quarantine_rejects(spark: SparkSession, root: str, bronze_path: str | None = None) -> Table:
     """Replace the quarantine table with the bronze rows that cleaning rejects, and return it."""
-    lake = Lake(spark, root, bronze_path=bronze_path)
+    lake = Lake(spark, root, adopted={"bronze": bronze_path})
     bronze = lake.read("bronze")
     quarantine = lake.table("quarantine/bronze", QUARANTINE, sort_by=("ticker",), skewed=True)
     _, kept, landed = run_together(
@@ -43,35 +43,42 @@ def quarantine_rejects(spark: SparkSession, root: str, bronze_path: str | None =
 def purge_unlisted(spark: SparkSession, root: str, ticker_list: DataFrame) -> DataFrame:
     """Take every ticker that ``ticker_list`` lacks out of the four layers.
 
-    Returns each layer's row count per ticker before and after. Every layer is compared with the
+    It also leaves the kept bars, from which a refresh would bring it back, and compacted gold.
+    Returns each layer's row count per ticker before and after. Every table is compared with the
     list by itself, so a purge that was stopped is completed by the next.
     """
     lake = Lake(spark, root)
     listed = ticker_list.select("ticker").distinct()
-    purges = [partial(_purge, table, listed) for table in lake.layers.values()]
-    return union_labelled(dict(zip(lake.layers, run_together(spark, *purges))), "layer")
+    kept = lake.fetch_times, lake.imported_bars, lake.fed_bars.table
+    tables = [*lake.layers.values(), *(table for table in kept if table.exists())]
+    counts = run_together(spark, *(partial(_purge, table, listed) for table in tables))
+    if lake.gold_by_year.exists():
+        compact_gold_by_year(spark, root)
+    return union_labelled(dict(zip(lake.layers, counts)), "layer")
 
 
 def _purge(table: Table, listed: DataFrame) -> DataFrame:
-    def row_counts(name: str) -> DataFrame:
-        return table.open().read().groupBy("ticker").agg(F.count("*").alias(name))
-
-    before = materialize(row_counts("rows_before"))
-    table.delete(before.select("ticker").join(listed, "ticker", "left_anti"))
-    return before.join(row_counts("rows_after"), "ticker", "left").fillna({"rows_after": 0})
+    place = ["ticker", *(name for name in table.partition_by if name != BUCKET)]
+    sizes = materialize(table.open().read().groupBy(place).count())
+    # Stored, because Spark splits the join for a huge ticker only if the keys are a plain scan.
+    table.delete(materialize(sizes.select(place).join(listed, "ticker", "left_anti")))
+    before = sizes.groupBy("ticker").agg(F.sum("count").alias("rows_before"))
+    after = table.read().groupBy("ticker").agg(F.count("*").alias("rows_after"))
+    return before.join(after, "ticker", "left").fillna({"rows_after": 0})
 
 
 def compact_gold_by_year(spark: SparkSession, root: str) -> Table:
     """Copy daily gold into a few large files per year, check the copy and return it.
 
-    Reports over all tickers then open a year's few files instead of one in every bucket.
+    Until daily gold next changes, the standard reports then open a year's few files instead of one
+    in every bucket.
     """
     lake = Lake(spark, root)
-    daily = lake.read("gold_daily")
-    by_year = lake.table("gold/daily_by_year", GOLD_DAILY, partition_by=("year",))
+    daily, by_year, version = lake.read("gold_daily"), lake.gold_by_year, lake.gold_daily.version()
     _, expected = run_together(spark, partial(by_year.overwrite, daily), partial(_digest, daily))
     if (found := _digest(by_year.read())) != expected:
         raise ReconciliationError(f"{by_year.path} holds {found}, but daily gold {expected}")
+    by_year.set_version(version)
     return by_year
 
 

@@ -6,10 +6,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.concurrency import run_together
 from barlake.operators.cleaning import clean_bars
 from barlake.operators.indicators import to_gold_daily, to_silver
+from barlake.operators.merging import combine_sources
 from barlake.operators.quality import layer_counts
 from barlake.operators.rollups import to_gold_monthly
 from barlake.sources.lake import Lake
@@ -25,21 +27,28 @@ def build_silver(
     bronze_path: str | None = None,
 ) -> dict[str, int]:
     """Replace silver with the cleaned bars of bronze; returns both layers' row counts."""
-    lake = Lake(spark, root, bronze_path=bronze_path)
+    lake = Lake(spark, root, adopted={"bronze": bronze_path}).for_rebuild("bronze")
     write_silver(lake, lake.read("bronze"), run_time)
     return report_row_counts(lake, "bronze", "silver")
 
 
-def build_gold_daily(spark: SparkSession, root: str) -> dict[str, int]:
-    """Replace daily gold with silver plus rolling measures; returns silver's row count."""
-    lake = Lake(spark, root)
+def build_gold_daily(
+    spark: SparkSession, root: str, silver_path: str | None = None
+) -> dict[str, int]:
+    """Replace daily gold with silver plus rolling measures; returns silver's row count.
+
+    ``silver_path`` names a silver table that another tool wrote, to read in place of the lake's.
+    """
+    lake = Lake(spark, root, adopted={"silver": silver_path}).for_rebuild("silver")
     write_gold_daily(lake, lake.read("silver"))
     return report_row_counts(lake, "silver")
 
 
-def build_gold_monthly(spark: SparkSession, root: str) -> dict[str, int]:
+def build_gold_monthly(
+    spark: SparkSession, root: str, silver_path: str | None = None
+) -> dict[str, int]:
     """Replace monthly gold with silver rolled up by month; returns its row count."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, adopted={"silver": silver_path}).for_rebuild("silver")
     write_gold_monthly(lake, lake.read("silver"))
     return report_row_counts(lake, "gold_monthly")
 
@@ -53,9 +62,10 @@ def refresh(
 ) -> DataFrame:
     """Rebuild silver and both gold tables from bronze; returns the totals of all four layers.
 
+    Imported and fed bars that the lake has kept are laid over bronze; see :func:`with_kept_bars`.
     Every table is replaced whole, so a run that was stopped anywhere is repaired by the next.
     """
-    lake = Lake(spark, root, bronze_path=bronze_path)
+    lake = Lake(spark, root, adopted={"bronze": bronze_path}).for_rebuild("bronze")
     write_silver(lake, lake.read("bronze"), run_time)
     progress("silver is written")
     write_gold(lake)
@@ -75,7 +85,8 @@ def refresh_tickers(
     tickers = tickers.select("ticker")
     # Spark moves this join below the cleaning if ``tickers`` can be broadcast. Otherwise it stays
     # above, where the raw rows of a much-repeated ticker have already collapsed.
-    bars = clean_bars(lake.bronze.open().read_partitions(tickers)).join(tickers, "ticker", "semi")
+    fetched = clean_bars(lake.bronze.checked().read_partitions(tickers))
+    bars = with_kept_bars(lake, fetched).drop("origin").join(tickers, "ticker", "semi")
     with Scratch(spark) as scratch:
         silver = scratch.materialize(to_silver(bars, run_time))
         run_together(
@@ -86,9 +97,22 @@ def refresh_tickers(
         )
 
 
+def with_kept_bars(lake: Lake, fetched: DataFrame) -> DataFrame:
+    """The clean bars ``fetched`` and the imported and fed ones of the lake, each with its origin.
+
+    :func:`~barlake.operators.merging.combine_sources` decides where they overlap.
+    """
+    kept = lake.fed_bars.table, lake.imported_bars, lake.fetch_times
+    if not (lake.fed_bars.table.exists() or lake.imported_bars.exists()):
+        return fetched.withColumn("origin", F.lit("bronze"))
+    tables = (table.checked() if table.exists() else table for table in kept)
+    return combine_sources(fetched, *(table.read() for table in tables))
+
+
 def write_silver(lake: Lake, bronze: DataFrame, run_time: dt.datetime | None = None) -> None:
-    """Replace the lake's silver table with what the rows ``bronze`` give."""
-    lake.silver.overwrite(to_silver(lake.silver.colocate(clean_bars(bronze)), run_time))
+    """Replace the lake's silver table with what the rows ``bronze`` and its kept bars give."""
+    bars = with_kept_bars(lake, clean_bars(bronze))
+    lake.silver.overwrite(to_silver(lake.silver.colocate(bars), run_time))
 
 
 def write_gold_daily(lake: Lake, silver: DataFrame) -> None:

@@ -4,18 +4,31 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.operators import dashboard, reports
-from barlake.operators.selections import filter_selection
-from barlake.sources.lake import Lake
+from barlake.operators.selections import (
+    charted_picks,
+    filter_selection,
+    last_picked_bars,
+    listed_picks,
+    pick_positions,
+    picked_bars,
+    without_tickers,
+)
+from barlake.sources.lake import Adopted, Lake
 
 
 def standard_reports(
-    spark: SparkSession, root: str, year: int, as_of: dt.date | None = None
+    spark: SparkSession,
+    root: str,
+    year: int,
+    as_of: dt.date | None = None,
+    adopted: Adopted | None = None,
 ) -> dict[str, DataFrame]:
     """The eight standard reports by name, for ``year`` and for the days up to ``as_of`` (today)."""
-    lake = Lake(spark, root)
-    daily, monthly = lake.read("gold_daily"), lake.read("gold_monthly")
+    lake = Lake(spark, root, adopted=adopted)
+    daily, monthly = lake.read_daily_by_year(), lake.read("gold_monthly")
     return {
         "preview": reports.preview(daily),
         "latest_close": reports.latest_close(daily),
@@ -35,24 +48,56 @@ def dashboard_views(
     start: dt.date | None = None,
     end: dt.date | None = None,
     chart_ticker: str | None = None,
+    adopted: Adopted | None = None,
 ) -> dict[str, DataFrame]:
-    """The six dashboard views of one selection by name, reading only its tickers' buckets.
+    """The six dashboard views of one selection by name, reading only its tickers' folders.
 
-    Without ``tickers`` the default ones are shown, so a lake without gold gives empty views. An
-    empty list is refused. The chart shows ``chart_ticker`` if it is selected, else the first.
+    Without ``tickers`` the default ones are shown, so a lake without gold gives empty views; gold
+    that is half written raises. An empty list is refused. The cards come in the order chosen. The
+    chart shows ``chart_ticker`` if it is selected, else the first.
     """
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, adopted=adopted)
+    daily, monthly = lake.source("gold_daily"), lake.source("gold_monthly")
+    if daily.exists() or monthly.exists():
+        daily, monthly = daily.checked(), monthly.checked()
     if tickers is None:
-        defaults = dashboard.default_tickers(lake.gold_daily.read()).collect()
         # In an empty lake any name selects nothing.
-        tickers = [row.ticker for row in defaults] or [""]
-    selection = filter_selection(lake.gold_daily.read_tickers(tickers), tickers, start, end)
+        tickers = [row.ticker for row in dashboard.default_tickers(daily.read()).collect()] or [""]
+    selection = filter_selection(daily.read_tickers(tickers), tickers, start, end)
     charted = chart_ticker if chart_ticker in tickers else tickers[0]
+    position = F.array_position(F.lit(list(tickers)), F.col("ticker"))
     return {
-        "kpi_cards": dashboard.kpi_labels(dashboard.kpi_snapshot(selection)),
+        "kpi_cards": dashboard.kpi_labels(dashboard.kpi_snapshot(selection)).orderBy(position),
         "candlestick": dashboard.candlestick_series(selection, charted),
         "returns": dashboard.return_series(selection),
         "volatility": dashboard.volatility_series(selection),
-        "heatmap": dashboard.return_heatmap(lake.gold_monthly.read_tickers(tickers)),
+        "heatmap": dashboard.return_heatmap(monthly.read_tickers(tickers)),
         "signals": dashboard.latest_signals(selection),
     }
+
+
+def dashboard_pages(
+    spark: SparkSession, root: str, selections: DataFrame, adopted: Adopted | None = None
+) -> dict[str, DataFrame]:
+    """The six dashboard views by name, for a whole table of saved ``selections`` at once.
+
+    Cards carry their ticker's ``position`` in its selection and come in that order. Selections
+    without tickers are listed as ``rejected``. Missing or half-written gold raises.
+    """
+    lake = Lake(spark, root, adopted=adopted)
+    picks = listed_picks(selections)
+    tickers = picks.select("ticker").distinct()
+    daily = lake.read("gold_daily").join(tickers, "ticker", "left_semi")
+    monthly = lake.read("gold_monthly").join(tickers, "ticker", "left_semi")
+    cards = dashboard.kpi_labels(dashboard.kpi_snapshot(last_picked_bars(daily, picks, 2)))
+    cards = cards.join(pick_positions(selections), ["selection_id", "ticker"])
+    picked = picked_bars(daily, picks)
+    return {
+        "kpi_cards": cards.orderBy("selection_id", "position"),
+        "candlestick": dashboard.candlestick_series(picked_bars(daily, charted_picks(selections))),
+        "returns": dashboard.return_series(picked),
+        "volatility": dashboard.volatility_series(picked),
+        "heatmap": dashboard.return_grids(monthly, picks),
+        "signals": dashboard.latest_signals(last_picked_bars(daily, picks, 1)),
+        "rejected": without_tickers(selections),
+    }

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import feed, quality, risk, sketches
+from barlake.operators import feed, quality, risk, sessions, sketches
 from barlake.operators.shaping import HISTORY_START
 from barlake.queries.inputs import FETCH_DATE, TODAY, Inputs
 
@@ -19,6 +19,13 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.history_gaps(Inputs(spark, data_dir).bars(), HISTORY_START, TODAY)
 
 
+def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of its own exchange that each ticker's history lacks; holidays do not count."""
+    inputs = Inputs(spark, data_dir)
+    listings, calendar = inputs.read("ticker_exchanges"), inputs.read("exchange_calendar")
+    return sessions.missing_sessions(inputs.bars(), listings, calendar, HISTORY_START, TODAY)
+
+
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more bars over which a ticker's close never moved."""
     return quality.frozen_prices(Inputs(spark, data_dir).bars())

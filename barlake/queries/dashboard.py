@@ -1,10 +1,17 @@
 """The dashboard's views, for all saved selections at once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlake.operators import dashboard, reports, selections
+from barlake.concurrency import run_together
+from barlake.operators import dashboard, selections
+from barlake.operators.imports import union_labelled
 from barlake.operators.indicators import rolling_volatility
+from barlake.plans.serving import dashboard_pages
 from barlake.queries.inputs import REPORT_YEAR, Inputs
+from barlake.sources.scratch import materialize
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +28,8 @@ def dashboard_selection_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A card per selection and ticker: the latest close, its change and the display labels."""
     inputs = Inputs(spark, data_dir)
-    last_two = selections.last_picked_bars(inputs.silver(), _picks(inputs), 2)
+    picks = _picks(inputs)
+    last_two = selections.last_picked_bars(inputs.silver(picks), picks, 2)
     return dashboard.kpi_labels(dashboard.kpi_snapshot(last_two))
 
 
@@ -29,38 +37,66 @@ def dashboard_candlestick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and moving averages of each selection's charted ticker over its date range."""
     inputs = Inputs(spark, data_dir)
     charted = selections.charted_picks(inputs.read("dashboard_selections"))
-    return dashboard.candlestick_series(selections.picked_bars(inputs.daily(), charted))
+    return dashboard.candlestick_series(selections.picked_bars(inputs.daily(charted), charted))
 
 
 def dashboard_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns of each selection's tickers over its date range."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.return_series(selections.picked_bars(inputs.silver(), _picks(inputs)))
+    picks = _picks(inputs)
+    return dashboard.return_series(selections.picked_bars(inputs.silver(picks), picks))
 
 
 def dashboard_volatility_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-bar volatility of each selection's tickers over its date range."""
     inputs = Inputs(spark, data_dir)
-    daily = rolling_volatility(inputs.silver())
-    return dashboard.volatility_series(selections.picked_bars(daily, _picks(inputs)))
+    picks = _picks(inputs)
+    daily = rolling_volatility(inputs.silver(picks))
+    return dashboard.volatility_series(selections.picked_bars(daily, picks))
 
 
 def dashboard_return_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's full ticker-by-month grid of returns, over all time."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.return_grids(inputs.monthly(), _picks(inputs))
+    picks = _picks(inputs)
+    return dashboard.return_grids(inputs.monthly(picks), picks)
 
 
 def dashboard_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest close, moving averages and trend badge per selection and ticker."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.latest_signals(selections.last_picked_bars(inputs.daily(), _picks(inputs), 1))
+    picks = _picks(inputs)
+    return dashboard.latest_signals(selections.last_picked_bars(inputs.daily(picks), picks, 1))
+
+
+def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all six views of every selection from stored gold, and sum them up card by card."""
+    inputs = Inputs(spark, data_dir)
+    views = dashboard_pages(spark, inputs.gold_lake().root, inputs.read("dashboard_selections"))
+    stored = run_together(spark, *(partial(materialize, view) for view in views.values()))
+    views, key = dict(zip(views, stored)), ["selection_id", "ticker"]
+    sizes = {
+        "n_candles": "candlestick",
+        "n_returns": "returns",
+        "n_volatility": "volatility",
+        "n_cells": "heatmap",
+    }
+    points = union_labelled({name: views[view].select(key) for name, view in sizes.items()}, "view")
+    counts = points.groupBy(key).agg(*(F.count_if(F.col("view") == x).alias(x) for x in sizes))
+    place = ["selection_id", "position"]
+    return (
+        views["kpi_cards"]
+        .join(views["signals"].select(*key, "signal"), key)
+        .join(counts, key)
+        .select(*place, "ticker", "value_label", "delta_label", "signal", *sizes)
+        .orderBy(place)
+    )
 
 
 def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers' monthly returns in the report year, with a ``pYYYY_MM`` column per month."""
     periods = [f"{REPORT_YEAR}-{month:02d}" for month in range(1, 13)]
-    monthly = reports.filter_year(Inputs(spark, data_dir).monthly(), REPORT_YEAR)
+    monthly = Inputs(spark, data_dir).months_of(REPORT_YEAR)
     matrix = dashboard.return_heatmap(monthly, periods=periods)
     return matrix.withColumnsRenamed({period: "p" + period.replace("-", "_") for period in periods})
 

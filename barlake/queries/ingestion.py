@@ -1,10 +1,15 @@
 """Getting bars in: from the provider and from foreign files."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.dates import zoneless
 from barlake.operators import imports, restatements, shaping
-from barlake.operators.cleaning import cast_numeric
+from barlake.operators.cleaning import cast_numeric, clean_bars
+from barlake.operators.feed import newest_versions, valid_messages
+from barlake.operators.merging import overlay_bars
 from barlake.operators.shaping import HISTORY_START
 from barlake.plans.ingest import Fetch, fetch_bars, fetched_tickers, ingest
 from barlake.queries.inputs import FETCH_DATE, Inputs
@@ -39,6 +44,15 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restatement_summary(bars, fetched)
 
 
+def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and dividends that the fetch reveals against the bars known the day before."""
+    inputs = Inputs(spark, data_dir)
+    midnight = zoneless(dt.datetime.combine(FETCH_DATE, dt.time.min))
+    messages = valid_messages(inputs.read("bar_feed").where(F.col("sent_at") < midnight))
+    stored = overlay_bars(inputs.bars(), newest_versions(messages).select(*BAR_COLUMNS))
+    return restatements.adjustment_events(stored, clean_bars(_fetch(inputs).bars))
+
+
 def cast_text_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported text bars with proper types, junk as null, and whether each is complete."""
     typed = imports.type_text_bars(Inputs(spark, data_dir).read("imported_bars"))

@@ -31,6 +31,8 @@ RAW_TABLES = {
     "bar_feed": schemas.FEED,
     "imported_bars": schemas.IMPORTED_BARS,
     "dashboard_selections": schemas.SELECTIONS,
+    "exchange_calendar": schemas.EXCHANGE_CALENDAR,
+    "ticker_exchanges": schemas.TICKER_EXCHANGES,
 }
 
 
@@ -53,17 +55,20 @@ class Inputs:
         """The provider whose calls the folder has on record."""
         return RecordedProvider(self.read("provider_frames"))
 
-    def bars(self) -> DataFrame:
-        """The clean bars."""
-        return clean_bars(self.read("bronze_bars"))
+    def bars(self, picks: DataFrame | None = None) -> DataFrame:
+        """The clean bars, of all tickers or only of those in ``picks``."""
+        bars = clean_bars(self.read("bronze_bars"))
+        if picks is None:
+            return bars
+        return bars.join(picks.select("ticker").distinct(), "ticker", "left_semi")
 
-    def silver(self) -> DataFrame:
+    def silver(self, picks: DataFrame | None = None) -> DataFrame:
         """The silver rows, computed on demand like the layers below."""
-        return to_silver(self.bars(), RUN_TIME)
+        return to_silver(self.bars(picks), RUN_TIME)
 
-    def daily(self) -> DataFrame:
+    def daily(self, picks: DataFrame | None = None) -> DataFrame:
         """The daily gold rows. Spark computes only the measures that a query goes on to use."""
-        return to_gold_daily(self.silver())
+        return to_gold_daily(self.silver(picks))
 
     def recent_daily(self, days: int) -> DataFrame:
         """The daily gold rows from ``days`` before ``TODAY`` on."""
@@ -71,9 +76,15 @@ class Inputs:
         daily = to_gold_daily(with_run_up(self.silver(), since))
         return daily.where(daily["date"] >= since)
 
-    def monthly(self) -> DataFrame:
+    def monthly(self, picks: DataFrame | None = None) -> DataFrame:
         """The monthly gold rows, without the statistics of daily returns."""
-        return monthly_bars(calendar_parts(self.bars()))
+        return monthly_bars(calendar_parts(self.bars(picks)))
+
+    def months_of(self, year: int) -> DataFrame:
+        """One year of :meth:`monthly`. The scan filters on the date, as ``year`` may be wrong."""
+        landed = self.read("bronze_bars")
+        in_year = landed.where(landed["date"].between(f"{year:04d}-01-01", f"{year:04d}-12-31"))
+        return monthly_bars(calendar_parts(clean_bars(in_year)))
 
     def empty_lake(self, sized_for: str = "bronze_bars") -> Lake:
         """A new lake that lasts as long as the application, with buckets to suit a raw table."""

@@ -29,12 +29,14 @@ def report_top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's return and trading days in every month of the report year."""
-    return reports.monthly_return_report(Inputs(spark, data_dir).monthly(), REPORT_YEAR)
+    monthly = Inputs(spark, data_dir).months_of(REPORT_YEAR)
+    return reports.monthly_return_report(monthly, REPORT_YEAR)
 
 
 def report_quarterly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's summed monthly returns per quarter of the report year, best first."""
-    return reports.quarterly_returns(Inputs(spark, data_dir).monthly(), REPORT_YEAR)
+    monthly = Inputs(spark, data_dir).months_of(REPORT_YEAR)
+    return reports.quarterly_returns(monthly, REPORT_YEAR)
 
 
 def report_ma_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def report_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's monthly volume and its share of the market's in the report year."""
-    return reports.volume_share(Inputs(spark, data_dir).monthly(), REPORT_YEAR)
+    monthly = Inputs(spark, data_dir).months_of(REPORT_YEAR)
+    return reports.volume_share(monthly, REPORT_YEAR)
 
 
 def top_volatile_history(spark: SparkSession, data_dir: str) -> DataFrame:

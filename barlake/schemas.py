@@ -73,6 +73,8 @@ GOLD_MONTHLY = schema_of(
     trading_days=LONG,
     monthly_return=DOUBLE,
 )
+BAR_VERSION = schema_of(BAR, message_id=LONG, sent_at=TIMESTAMP_NTZ)
+FETCH_TIME = schema_of(ticker=STRING, fetched_at=TIMESTAMP_NTZ)
 QUARANTINE = schema_of(RAW_BAR, reason=STRING)
 
 TICKER_LIST = schema_of(entry_id=LONG, ticker=STRING)
@@ -87,6 +89,8 @@ PROVIDER_FRAMES = schema_of(PROVIDER_ANSWER, frame_id=LONG, fetched_at=TIMESTAMP
 FEED = schema_of(schema_of(message_id=LONG, sent_at=TIMESTAMP_NTZ), RAW_BAR)
 TEXT_BAR = schema_of(**dict.fromkeys(BAR_COLUMNS, STRING))
 IMPORTED_BARS = schema_of(TEXT_BAR, file_path=STRING, remark=STRING)
+EXCHANGE_CALENDAR = schema_of(exchange_id=LONG, date=DATE, is_open=BOOLEAN)
+TICKER_EXCHANGES = schema_of(listing_id=LONG, ticker=STRING, exchange_id=LONG)
 SELECTIONS = schema_of(
     selection_id=LONG,
     tickers=ArrayType(STRING),

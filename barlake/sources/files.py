@@ -35,12 +35,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def subfolders_with(spark: SparkSession, path: str, name: str) -> list[str]:
-    """The folders directly under ``path`` that hold a file called ``name``."""
+def has_visible_entry(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that holds anything that Spark's readers do not skip."""
+    system, location = locate(spark, path)
+    entries = system.exists(location) and system.listStatusIterator(location)
+    while entries and entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def subfolders_with(spark: SparkSession, path: str, *names: str) -> list[str]:
+    """The folders directly under ``path`` that hold a file with one of the ``names``."""
     system, location = locate(spark, path)
     entries = system.listStatus(location) if system.exists(location) else []
     folders = [f"{path}/{entry.getPath().getName()}" for entry in entries]
-    return [folder for folder in folders if exists(spark, f"{folder}/{name}")]
+    return [folder for folder in folders if any(exists(spark, f"{folder}/{x}") for x in names)]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -55,14 +65,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
-    system, draft = locate(spark, f"{path}.draft")
-    stream = system.create(draft, True)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, anew if it exists."""
+    system, location = locate(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
     rename(spark, f"{path}.draft", path)
 
 
@@ -73,6 +88,19 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move all files under ``source`` to the same places under ``target``. Safe to repeat.
+
+    This is the step with which Hadoop commits a task's output, so no listing reaches Python.
+    """
+    hadoop = spark._jvm.org.apache.hadoop
+    settings = hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    settings.setInt("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    task = hadoop.mapreduce.task.TaskAttemptContextImpl(settings, hadoop.mapreduce.TaskAttemptID())
+    committer = hadoop.mapreduce.lib.output.FileOutputCommitter(locate(spark, target)[1], task)
+    committer.commitTask(task, locate(spark, source)[1])
+
+
 class NewFolder:
     """A folder with a random name, made just now. Only such folders are ever removed."""
 

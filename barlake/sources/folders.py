@@ -1,18 +1,47 @@
 """Readers for Parquet folders of any layout, such as those that other tools write."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.operators.imports import partition_value
-from barlake.schemas import BRONZE
 from barlake.sources import files
-from barlake.sources.table import empty_frame
+from barlake.sources.table import IncompleteTableError, empty_frame
+
+
+@dataclass(frozen=True)
+class AdoptedTable:
+    """A layer that another tool wrote, as flat Parquet or in ``ticker=`` folders. It is only read.
+
+    It has the reading methods of :class:`~barlake.sources.table.Table`.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def exists(self) -> bool:
+        """Whether the file or folder is there."""
+        return files.exists(self.spark, self.path)
+
+    def checked(self) -> "AdoptedTable":
+        """Raise if the table is missing, or shows the traces of a write that has not ended."""
+        if not self.exists() or files.exists(self.spark, f"{self.path}/_temporary"):
+            raise IncompleteTableError(f"{self.path} is missing or was not written to the end")
+        return self
+
+    def read(self) -> DataFrame:
+        """All rows. The declared schema keeps the ticker of a folder such as ``0700`` exact."""
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
+    def read_tickers(self, tickers: Sequence[str]) -> DataFrame:
+        """The rows of a few tickers, opening only their folders."""
+        return self.read().where(F.col("ticker").isin(list(tickers)))
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bars that were landed as flat Parquet or in ``ticker=`` folders."""
-    return spark.read.schema(BRONZE).parquet(path).select(BRONZE.names)
+    view = read
 
 
 def read_with_paths(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,21 +1,30 @@
 """The tables under one lake root."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.sources.folders import read_bronze
+from barlake.sources import files
+from barlake.sources.folders import AdoptedTable
 from barlake.sources.table import BUCKET, Table, buckets_for, stored_buckets
+from barlake.sources.versions import VersionTable
+
+# The folders of layers that another tool wrote, by the layer's name; ``None`` stands for none.
+Adopted = Mapping[str, str | None]
 
 
 class Lake:
     """Bronze (as landed), silver (clean) and gold (daily and monthly measures) under ``root``.
 
-    ``bronze_path`` names raw bars that another tool landed, as flat Parquet or in ``ticker=``
-    folders; they are then read in place of the lake's own bronze, and never written to.
+    The layers in ``adopted`` are read from there in place of the lake's own, and never written to.
+
+    Beside bronze, the lake keeps the imported bars and the feed's bars that were merged into it,
+    and when each ticker was last fetched, so that a rebuild can combine all three sources again.
 
-    ``buckets`` is used for tables that are created or rebuilt. By default it suits the size of
-    ``bronze_path``, or follows the tables already stored, or else the cluster's number of cores.
+    ``buckets`` is used for tables that are created or rebuilt. By default it suits the size of an
+    adopted bronze or silver, or follows the tables already stored, or else the number of cores.
     """
 
     def __init__(
@@ -23,11 +32,11 @@ class Lake:
         spark: SparkSession,
         root: str,
         buckets: int | None = None,
-        bronze_path: str | None = None,
+        adopted: Adopted | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze_path = bronze_path
+        self.adopted = {layer: path for layer, path in (adopted or {}).items() if path}
         self.buckets = buckets or self._default_buckets()
         by_year = (BUCKET, "year")
         self.bronze = self.table("bronze", schemas.BRONZE, sort_by=("ticker",), skewed=True)
@@ -36,10 +45,16 @@ class Lake:
         self.gold_monthly = self.table(
             "gold/monthly", schemas.GOLD_MONTHLY, sort_by=("ticker", "year", "month")
         )
+        self.gold_by_year = self.table(
+            "gold/daily_by_year", schemas.GOLD_DAILY, partition_by=("year",)
+        )
+        self.fetch_times = self.table("accepted/fetches", schemas.FETCH_TIME, sort_by=("ticker",))
+        self.imported_bars = self.table("accepted/imports", schemas.BAR)
+        self.fed_bars = self.versions("accepted/feed")
 
     @property
     def layers(self) -> dict[str, Table]:
-        """The four layers by name, in the order in which they are built."""
+        """The lake's own four layers by name, in the order in which they are built."""
         return {
             "bronze": self.bronze,
             "silver": self.silver,
@@ -47,21 +62,48 @@ class Lake:
             "gold_monthly": self.gold_monthly,
         }
 
+    def source(self, layer: str) -> Table | AdoptedTable:
+        """The table from which a layer is read."""
+        own = self.layers[layer]
+        path = self.adopted.get(layer)
+        return AdoptedTable(self.spark, path, own.schema) if path else own
+
     def read(self, layer: str) -> DataFrame:
         """All rows of a layer, with its declared schema. A missing or half-written one raises."""
-        if layer == "bronze" and self.bronze_path:
-            return read_bronze(self.spark, self.bronze_path)
-        return self.layers[layer].open().read()
+        return self.source(layer).checked().read()
+
+    def read_daily_by_year(self) -> DataFrame:
+        """Daily gold for reports over all tickers: its compacted copy while that is up to date."""
+        version = "gold_daily" not in self.adopted and self.gold_daily.checked().version()
+        if version and version == self.gold_by_year.version():
+            return self.gold_by_year.checked().read()
+        return self.read("gold_daily")
+
+    def for_rebuild(self, source: str) -> "Lake":
+        """This lake with as many buckets as the layer ``source`` has come to need, if that is more.
+
+        Raises if rebuilding the layers above ``source`` would overwrite an adopted folder.
+        """
+        names, path = list(self.layers), self.source(source).path
+        for layer in names[names.index(source) + 1 :]:
+            if files.overlap(self.spark, path, self.layers[layer].path):
+                raise ValueError(f"{path} would be overwritten by the lake's {layer}")
+        buckets = max(self.buckets, buckets_for(self.spark, path))
+        return Lake(self.spark, self.root, buckets, self.adopted)
 
     def table(self, name: str, schema: StructType, **layout) -> Table:
         """The table in the folder ``name``; ``layout`` is passed on to :class:`Table`."""
         return Table(self.spark, f"{self.root}/{name}", schema, self.buckets, **layout)
 
+    def versions(self, name: str) -> VersionTable:
+        """The table of newest messages in the folder ``name``."""
+        return VersionTable(self.spark, f"{self.root}/{name}")
+
     def _default_buckets(self) -> int:
-        if self.bronze_path:
-            return buckets_for(self.spark, self.bronze_path)
+        if path := self.adopted.get("bronze") or self.adopted.get("silver"):
+            return buckets_for(self.spark, path)
         return (
-            stored_buckets(self.spark, f"{self.root}/bronze")
-            or stored_buckets(self.spark, f"{self.root}/silver")
+            stored_buckets(self.spark, f"{self.root}/silver")
+            or stored_buckets(self.spark, f"{self.root}/bronze")
             or self.spark.sparkContext.defaultParallelism
         )

@@ -1,7 +1,8 @@
 """Price providers: given a table of distinct tickers, they return at most one answer for each.
 
 An answer is the provider's frame as it came (:data:`barlake.schemas.PROVIDER_ANSWER`), or the
-reason why the call failed. Turning frames into bronze rows is left to Spark.
+reason why the call failed, with the time of the call in UTC as ``fetched_at``. Turning frames into
+bronze rows is left to Spark.
 """
 
 import datetime as dt
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barlake.functions.dates import zoneless
 from barlake.schemas import PROVIDER_ANSWER
 from barlake.sources.scratch import materialize
 
@@ -41,7 +43,7 @@ class RecordedProvider:
             .join(tickers, "ticker", "left_semi")
         )
         chosen = self.frames.join(latest.select("frame_id"), "frame_id", "left_semi")
-        return chosen.select(PROVIDER_ANSWER.names)
+        return chosen.select(*PROVIDER_ANSWER.names, "fetched_at")
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,10 @@ class ClientProvider:
                     yield pa.RecordBatch.from_pylist([answer], arrow_schema)
 
         spread = tickers.select("ticker").repartition(self.concurrency, "ticker")
+        now = zoneless(dt.datetime.now(dt.timezone.utc))
         # Stored, so that neither a second use nor a lost executor calls the provider again.
-        return materialize(spread.mapInArrow(call_each, PROVIDER_ANSWER))
+        answers = spread.mapInArrow(call_each, PROVIDER_ANSWER)
+        return materialize(answers.withColumn("fetched_at", now))
 
     def _call(self, ticker: str, start: dt.date, end: dt.date) -> dict:
         try:

@@ -7,14 +7,16 @@ and a change to some tickers rewrites only their folders. A table has one writer
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.concurrency import run_together
 from barlake.schemas import INT, schema_of
 from barlake.sources import files
 
@@ -24,16 +26,14 @@ _LARGEST_BUCKET_BYTES = 256 << 20
 
 # Spark's readers skip names that begin with an underscore.
 _LAYOUT = "_layout.json"
+_VERSION = "_version"
 _UPDATES = "_updates"
-_READY = "_ready.json"
-_PUBLISHED = "_published.json"
-
-# The values of a table's partition columns in one of its folders.
-Partition = tuple[int, ...]
+# The states of an update, each the name of a file in its folder.
+_READY, _CLEARED, _PUBLISHED = "_ready", "_cleared", "_published"
 
 
 class IncompleteTableError(RuntimeError):
-    """The table was never written, or the job that replaced it did not finish."""
+    """The table was never written, or the job that changed it has not finished."""
 
 
 def buckets_for(spark: SparkSession, path: str) -> int:
@@ -53,10 +53,6 @@ def _bucket_of(ticker: Column, buckets: int) -> Column:
     return F.pmod(F.hash(ticker), F.lit(buckets))
 
 
-def _sql_list(items: Iterable) -> str:
-    return f"({', '.join(map(str, items))})"
-
-
 @dataclass(frozen=True)
 class Table:
     """One table of the lake.
@@ -81,18 +77,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the folder is missing."""
-        return self._scan(self.path).select(self.schema.names)
+        return self._scan().select(self.schema.names)
 
     def read_tickers(self, tickers: Sequence[str]) -> DataFrame:
         """The rows of a few tickers, opening only their buckets."""
         buckets = self._stored_buckets()
         wanted = F.col(BUCKET).isin([_bucket_of(F.lit(name), buckets) for name in tickers])
-        rows = self._scan(self.path).where(wanted & F.col("ticker").isin(list(tickers)))
+        rows = self._scan().where(wanted & F.col("ticker").isin(list(tickers)))
         return rows.select(self.schema.names)
 
+    def view(self) -> DataFrame:
+        """All rows, in a form in which a later ``ticker = 'X'`` opens only that ticker's bucket."""
+        # This holds for every row, and Spark folds it into a condition on the folders.
+        in_own_bucket = F.col(BUCKET) == _bucket_of(F.col("ticker"), self._stored_buckets())
+        return self._scan().where(in_own_bucket).select(self.schema.names)
+
     def read_partitions(self, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions that could hold one of ``keys``."""
-        return self._partitions_of(keys)[0]
+        """All rows of the partitions that could hold one of ``keys``; no other files are opened."""
+        return self._scan_partitions(keys).select(self.schema.names)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in its columns, opening only their partitions."""
@@ -103,42 +105,64 @@ class Table:
         """Shuffle as :meth:`overwrite` would, so that per-ticker windows can share the shuffle."""
         return rows.repartition(self.buckets, "ticker")
 
-    def open(self, create: bool = False) -> "Table":
-        """Make sure that the table is whole, finishing an update that was stopped.
+    def exists(self) -> bool:
+        """Whether anything, whole or not, was ever written here."""
+        return files.exists(self.spark, self.path)
 
-        Jobs open their inputs, so a half-written layer never replaces a good one downstream.
+    def version(self) -> str:
+        """A text that is different after every change; empty if there is no table."""
+        return files.read_text(self.spark, f"{self.path}/{_VERSION}")
+
+    def checked(self) -> "Table":
+        """For readers: raise unless the table is whole. Nothing is written.
+
+        Jobs check their inputs, so a half-written layer never replaces a good one downstream.
         """
-        if not files.exists(self.spark, f"{self.path}/{_LAYOUT}"):
-            if not create or self._scan(self.path).inputFiles():
-                raise IncompleteTableError(f"{self.path} is missing or was not written to the end")
-            self._record_layout()
-        for ready in files.subfolders_with(self.spark, f"{self.path}/{_UPDATES}", _READY):
-            self._publish(ready)
+        if not stored_buckets(self.spark, self.path) or self._unfinished_updates():
+            raise IncompleteTableError(f"{self.path} is missing or was not written to the end")
         return self
 
+    def open(self, create: bool = False) -> "Table":
+        """For the table's writer: finish any update that was stopped, and then check the table."""
+        if create and not stored_buckets(self.spark, self.path) and self._is_empty():
+            self._record_layout()
+        for aside in self._unfinished_updates():
+            self._publish(aside)
+        return self.checked()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Repeat the call if it was stopped."""
         self._writer(rows, self.buckets).mode("overwrite").parquet(self.path)
+        self.set_version()
         self._record_layout()
 
+    def set_version(self, version: str | None = None) -> None:
+        """Give the table a new version, or that of the table of which it is a copy."""
+        files.write_text(self.spark, f"{self.path}/{_VERSION}", version or uuid.uuid4().hex)
+
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match ``keys`` for ``rows``, which must all match ``keys`` too.
 
         Spark commits partitions one by one, and a stop in between would lose the unchanged rows of
-        a partition. So the new partitions are first written aside; :meth:`open` can then publish
-        them again as often as it takes.
+        a partition. So the new files are written aside and then moved into place, which
+        :meth:`open` can finish.
         """
         buckets = self.open(create=True)._stored_buckets()
-        stored, touched = self._partitions_of(keys)
-        if not touched:
-            self._overwrite_partitions(self._writer(rows, buckets))
+        self.set_version()
+        if self._is_empty():
+            self._writer(rows, buckets).mode("append").parquet(self.path)
             return
-        kept = stored.join(keys, keys.columns, "left_anti")
-        updated = kept.unionByName(rows.select(self.schema.names))
+        stored = self._scan_partitions(keys)
+        kept = stored.select(self.schema.names).join(keys, keys.columns, "left_anti")
+        updated = self._writer(kept.unionByName(rows.select(self.schema.names)), buckets)
+        outdated = stored.select(*self.partition_by).distinct().write
         aside = files.NewFolder(self.spark, f"{self.path}/{_UPDATES}")
-        self._writer(updated, buckets).mode("append").parquet(aside.path)
-        emptied = sorted(touched - self._partitions_in(self._scan(aside.path)))
-        files.create_text(self.spark, f"{aside.path}/{_READY}", json.dumps({"emptied": emptied}))
+        run_together(
+            self.spark,
+            partial(updated.parquet, f"{aside.path}/rows"),
+            partial(outdated.parquet, f"{aside.path}/outdated"),
+        )
+        files.create_text(self.spark, f"{aside.path}/{_READY}", "")
         self._publish(aside.path)
         aside.remove()
 
@@ -153,15 +177,29 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` their partition lacks; a repeat therefore adds nothing."""
         buckets = self.open(create=True)._stored_buckets()
+        self.set_version()
         keys = rows.select(self._with_partition_columns(key))
         new = rows.join(self.read_matching(keys), keys.columns, "left_anti")
         self._writer(new, buckets).mode("append").parquet(self.path)
 
-    def _scan(self, path: str) -> DataFrame:
-        if not files.exists(self.spark, path):
+    def _scan(self) -> DataFrame:
+        if not self.exists():
             return empty_frame(self.spark, self.stored_schema)
         reader = self.spark.read.schema(self.stored_schema)
-        return reader.parquet(path, pathGlobFilter="*.parquet")
+        return reader.parquet(self.path, pathGlobFilter="*.parquet")
+
+    def _scan_partitions(self, keys: DataFrame) -> DataFrame:
+        keys = self._with_bucket(keys, self._stored_buckets())
+        known = [name for name in self.partition_by if name in keys.columns]
+        if not known:
+            return self._scan()
+        # Spark prunes partitions by a join only if the other side is filtered and broadcast. That
+        # side has one row per partition, however many keys there are.
+        wanted = keys.groupBy(known).count().where("count > 0")
+        return self._scan().join(F.broadcast(wanted), known, "left_semi")
+
+    def _is_empty(self) -> bool:
+        return not files.has_visible_entry(self.spark, self.path)
 
     def _with_partition_columns(self, key: Sequence[str]) -> list[str]:
         return [*key, *(name for name in self.partition_by if name not in (BUCKET, *key))]
@@ -171,26 +209,6 @@ class Table:
             return rows
         return rows.withColumn(BUCKET, _bucket_of(F.col("ticker"), buckets))
 
-    def _partitions_in(self, scan: DataFrame) -> set[Partition]:
-        depth = len(self.partition_by)
-        folders = (path.split("/")[-depth - 1 : -1] for path in scan.inputFiles())
-        return {tuple(int(name.split("=")[1]) for name in names) for names in folders}
-
-    def _partitions_of(self, keys: DataFrame) -> tuple[DataFrame, set[Partition]]:
-        """The rows and the values of the stored partitions that could hold one of ``keys``."""
-        scan = self._scan(self.path)
-        partitions = self._partitions_in(scan)
-        if partitions:
-            keys = self._with_bucket(keys, self._stored_buckets())
-            known = [name in keys.columns for name in self.partition_by]
-            # One row per partition, however many keys there are.
-            wanted = set(keys.select(*compress(self.partition_by, known)).distinct().collect())
-            partitions = {one for one in partitions if tuple(compress(one, known)) in wanted}
-        if not partitions:
-            return empty_frame(self.spark, self.schema), partitions
-        condition = f"{_sql_list(self.partition_by)} IN {_sql_list(map(_sql_list, partitions))}"
-        return scan.where(condition).select(self.schema.names), partitions
-
     def _writer(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
         rows = self._with_bucket(rows.select(self.schema.names), buckets)
         # Rebalancing lets adaptive execution split an oversized partition over tasks and files.
@@ -204,9 +222,6 @@ class Table:
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
         return writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
 
-    def _overwrite_partitions(self, writer: DataFrameWriter) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
     def _record_layout(self) -> None:
         layout = json.dumps({"buckets": self.buckets})
         files.create_text(self.spark, f"{self.path}/{_LAYOUT}", layout)
@@ -214,14 +229,21 @@ class Table:
     def _stored_buckets(self) -> int:
         return stored_buckets(self.spark, self.path) or self.buckets
 
+    def _unfinished_updates(self) -> list[str]:
+        return files.subfolders_with(self.spark, f"{self.path}/{_UPDATES}", _READY, _CLEARED)
+
     def _publish(self, aside: str) -> None:
-        """Copy partitions that were written aside over the stored ones. Safe to repeat."""
-        self._overwrite_partitions(self._sorted_writer(self._scan(aside)))
-        nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        for partition in json.loads(files.read_text(self.spark, f"{aside}/{_READY}"))["emptied"]:
-            names = (f"{name}={value:d}" for name, value in zip(self.partition_by, partition))
-            nothing.write.mode("overwrite").parquet("/".join((self.path, *names)))
-        files.rename(self.spark, f"{aside}/{_READY}", f"{aside}/{_PUBLISHED}")
+        """Empty the outdated partitions and move the new files in. Safe to repeat."""
+        if files.exists(self.spark, f"{aside}/{_READY}"):
+            schema = schema_of(**dict.fromkeys(self.partition_by, INT))
+            outdated = self.spark.read.schema(schema).parquet(f"{aside}/outdated")
+            # Spark overwrites only partitions that get a row, so each gets a blank, hidden file.
+            options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": _CLEARED}
+            blanks = outdated.withColumn("blank", F.lit("")).write.partitionBy(*self.partition_by)
+            blanks.mode("overwrite").options(**options).text(self.path)
+            files.rename(self.spark, f"{aside}/{_READY}", f"{aside}/{_CLEARED}")
+        files.move_into(self.spark, f"{aside}/rows", self.path)
+        files.rename(self.spark, f"{aside}/{_CLEARED}", f"{aside}/{_PUBLISHED}")
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int | None:

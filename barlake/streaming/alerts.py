@@ -13,7 +13,6 @@ from barlake.operators.strategies import crossover_events
 from barlake.schemas import BAR_COLUMNS, DATE, DOUBLE, INT, LONG, STRING, schema_of
 from barlake.sources.lake import Lake
 from barlake.sources.scratch import Scratch
-from barlake.streaming.bars import VersionTable
 from barlake.streaming.runner import FeedJob
 
 CROSSOVER_ALERTS = schema_of(ticker=STRING, date=DATE, signal=STRING, close=DOUBLE)
@@ -41,11 +40,11 @@ class CrossoverAlerts(FeedJob):
     def __init__(self, lake: Lake, since: dt.date = dt.date.min):
         super().__init__(lake)
         self.since = since
-        self.versions = VersionTable(lake, f"state/{self.name}")
+        self.versions = lake.versions(f"state/{self.name}")
         self.alerts = lake.table("alerts/crossovers", CROSSOVER_ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        silver, fed = self.lake.silver.open(), self.versions.table
+        silver, fed = self.lake.silver.checked(), self.versions.table
         tickers = self.versions.merge(batch, scratch).select("ticker").distinct()
         if batch_id == 0:
             # Silver may hold crossings of tickers that the feed never mentions.
@@ -59,7 +58,8 @@ class CrossoverAlerts(FeedJob):
 
     def _crossings(self, stored: DataFrame, fed: DataFrame) -> DataFrame:
         bars = overlay_bars(stored.select(*BAR_COLUMNS), fed.select(*BAR_COLUMNS))
-        return crossover_events(moving_averages(bars)).where(F.col("date") >= self.since)
+        since = F.lit(self.since.isoformat()).cast("date")
+        return crossover_events(moving_averages(bars)).where(F.col("date") >= since)
 
 
 class CorrectionAlerts(FeedJob):
@@ -73,7 +73,7 @@ class CorrectionAlerts(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         messages = calendar_parts(valid_messages(batch))
-        alerts = contradictions(messages, self.lake.silver.open().read_partitions(messages))
+        alerts = contradictions(messages, self.lake.silver.checked().read_partitions(messages))
         raised = scratch.materialize(calendar_parts(alerts.distinct()))
         self.alerts.append_new(raised, ["message_id"])
 

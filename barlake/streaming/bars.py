@@ -6,31 +6,27 @@ from pyspark.sql.types import ArrayType
 
 from barlake.functions.labels import signal_label
 from barlake.functions.numbers import relative_change
-from barlake.operators.cleaning import calendar_parts, stamp_ingestion
+from barlake.operators.cleaning import stamp_ingestion
 from barlake.operators.feed import newest_versions, valid_messages
 from barlake.operators.indicators import FAST, SLOW
 from barlake.operators.merging import changed_gold_rows
 from barlake.operators.ordering import top_per_group
 from barlake.operators.rollups import MONTH_KEY, monthly_bars
 from barlake.schemas import (
-    BAR,
     BAR_COLUMNS,
     BAR_KEY,
+    BAR_VERSION,
     DATE,
     DOUBLE,
-    INT,
     LONG,
     MONTHLY_BAR,
     STRING,
-    TIMESTAMP_NTZ,
     schema_of,
 )
 from barlake.sources.lake import Lake
 from barlake.sources.scratch import Scratch
-from barlake.sources.table import BUCKET
 from barlake.streaming.runner import FeedJob
 
-VERSION = schema_of(BAR, message_id=LONG, sent_at=TIMESTAMP_NTZ)
 LIVE_MONTHLY = schema_of(MONTHLY_BAR, trading_days=LONG, monthly_return=DOUBLE)
 BOARD = schema_of(
     ticker=STRING,
@@ -41,32 +37,10 @@ BOARD = schema_of(
     ma_7=DOUBLE,
     ma_30=DOUBLE,
     signal=STRING,
-    recent_bars=ArrayType(VERSION),
+    recent_bars=ArrayType(BAR_VERSION),
 )
 
 
-class VersionTable:
-    """The newest message of every bar, which is what keeps a late, older one from winning."""
-
-    def __init__(self, lake: Lake, name: str):
-        schema = schema_of(VERSION, year=INT, month=INT)
-        self.table = lake.table(name, schema, partition_by=(BUCKET, "year", "month"))
-
-    def merge(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
-        """Take in a batch, and return the version that now holds of each bar that it mentions.
-
-        The result is the same whether or not an earlier attempt already stored the batch.
-        """
-        winners = scratch.materialize(calendar_parts(newest_versions(valid_messages(batch))))
-        keys = winners.select(*BAR_KEY, "year", "month")
-        known = self.table.open(create=True).read_matching(keys)
-        if known.inputFiles():
-            rivals = winners.unionByName(known)
-            winners = scratch.materialize(calendar_parts(newest_versions(rivals)))
-        self.table.replace(keys, winners)
-        return winners
-
-
 class CurrentBars(FeedJob):
     """Keeps one row per ticker and date: the newest valid message."""
 
@@ -74,13 +48,13 @@ class CurrentBars(FeedJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.versions = VersionTable(lake, "feed/current_bars")
+        self.versions = lake.versions("feed/current_bars")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         self.versions.merge(batch, scratch)
 
     def read(self) -> DataFrame:
-        return self.versions.table.read().select(VERSION.names)
+        return self.versions.read()
 
 
 class MonthlyBars(FeedJob):
@@ -94,13 +68,9 @@ class MonthlyBars(FeedJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.versions = VersionTable(lake, f"state/{self.name}")
-        self.months = lake.table(
-            "feed/monthly_bars",
-            LIVE_MONTHLY,
-            partition_by=(BUCKET, "year"),
-            sort_by=("ticker", "month"),
-        )
+        self.versions = lake.versions(f"state/{self.name}")
+        layout = {"partition_by": ("year", "month"), "sort_by": ("ticker",)}
+        self.months = lake.table("feed/monthly_bars", LIVE_MONTHLY, **layout)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         touched = self.versions.merge(batch, scratch).select(*MONTH_KEY).distinct()
@@ -111,17 +81,16 @@ class MonthlyBars(FeedJob):
 
 
 class GoldDaily(FeedJob):
-    """Applies new and corrected bars to daily gold, repairing the later rows that they affect."""
+    """Applies new and corrected bars to daily gold, repairing the later rows that they affect.
 
-    name = "gold_daily"
+    The lake keeps these bars, so the next refresh brings them into all layers.
+    """
 
-    def __init__(self, lake: Lake):
-        super().__init__(lake)
-        self.versions = VersionTable(lake, f"state/{self.name}")
+    name = "gold_daily"
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         gold = self.lake.gold_daily.open()
-        bars = stamp_ingestion(self.versions.merge(batch, scratch).select(*BAR_COLUMNS))
+        bars = stamp_ingestion(self.lake.fed_bars.merge(batch, scratch).select(*BAR_COLUMNS))
         changes = scratch.materialize(changed_gold_rows(gold.read_partitions(bars), bars))
         gold.upsert(changes, BAR_KEY)
 
@@ -161,7 +130,7 @@ def _board_rows(versions: DataFrame) -> DataFrame:
         F.max(F.when(age == 2, close)).alias("previous"),
         F.avg(F.when(age <= FAST, close)).alias("ma_7"),
         F.avg(close).alias("ma_30"),
-        F.collect_list(F.struct(*VERSION.names)).alias("recent_bars"),
+        F.collect_list(F.struct(*BAR_VERSION.names)).alias("recent_bars"),
     )
     return rows.withColumns(
         {

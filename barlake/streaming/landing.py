@@ -12,7 +12,7 @@ from barlake.sources.lake import Lake
 from barlake.sources.scratch import Scratch
 from barlake.streaming.runner import FeedJob
 
-MESSAGES = schema_of(FEED, outcome=STRING, sent_month=INT)
+MESSAGES = schema_of(FEED, outcome=STRING, sent_day=INT)
 DELIVERIES = schema_of(
     message_id=LONG,
     hour_start=TIMESTAMP_NTZ,
@@ -20,7 +20,7 @@ DELIVERIES = schema_of(
     is_backdated=BOOLEAN,
     n_deliveries=LONG,
     batch_id=LONG,
-    sent_month=INT,
+    sent_day=INT,
 )
 HEALTH = schema_of(
     hour_start=TIMESTAMP_NTZ,
@@ -29,27 +29,27 @@ HEALTH = schema_of(
     n_invalid=LONG,
     n_backdated=LONG,
     n_tickers=LONG,
-    sent_month=INT,
+    sent_day=INT,
 )
 
 
 class FeedLanding(FeedJob):
     """Appends each message once: valid ones to a landing table, the others to a quarantine.
 
-    Copies of a message share their ``sent_at``, so only its month is searched for earlier ones.
+    Copies of a message share their ``sent_at``, so only its day is searched for earlier ones.
     """
 
     name = "landing"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        layout = {"partition_by": ("sent_month",), "sort_by": ("sent_at", "message_id")}
+        layout = {"partition_by": ("sent_day",), "sort_by": ("sent_at", "message_id")}
         self.landed = lake.table("feed/landed", MESSAGES, **layout)
         self.quarantine = lake.table("quarantine/feed", MESSAGES, **layout)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         judged = batch.distinct().withColumn("outcome", message_outcome())
-        messages = _with_sent_month(judged, "sent_at")
+        messages = scratch.materialize(_with_sent_day(judged, "sent_at"))
         is_valid = F.col("outcome") == LANDED
         run_together(
             self.lake.spark,
@@ -58,7 +58,7 @@ class FeedLanding(FeedJob):
         )
 
     def read(self) -> DataFrame:
-        return self.landed.read().unionByName(self.quarantine.read()).drop("sent_month")
+        return self.landed.read().unionByName(self.quarantine.read()).drop("sent_day")
 
 
 class FeedHealth(FeedJob):
@@ -72,21 +72,21 @@ class FeedHealth(FeedJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        layout = {"partition_by": ("sent_month",), "sort_by": ("hour_start",)}
+        layout = {"partition_by": ("sent_day",), "sort_by": ("hour_start",)}
         self.ledger = lake.table(f"state/{self.name}", DELIVERIES, **layout)
         self.hours = lake.table("feed/health", HEALTH, **layout)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         noted = deliveries(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        entries = scratch.materialize(_with_sent_month(noted, "hour_start"))
+        entries = scratch.materialize(_with_sent_day(noted, "hour_start"))
         self.ledger.append_new(entries, ["batch_id", "message_id"])
-        touched = entries.select("sent_month", "hour_start").distinct()
+        touched = entries.select("sent_day", "hour_start").distinct()
         counts = hourly_health(self.ledger.read_matching(touched))
-        self.hours.replace(touched, _with_sent_month(counts, "hour_start"))
+        self.hours.replace(touched, _with_sent_day(counts, "hour_start"))
 
     def read(self) -> DataFrame:
-        return self.hours.read().drop("sent_month")
+        return self.hours.read().drop("sent_day")
 
 
-def _with_sent_month(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("sent_month", 100 * F.year(time) + F.month(time))
+def _with_sent_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("sent_day", 100 * (100 * F.year(time) + F.month(time)) + F.day(time))

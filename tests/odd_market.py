@@ -37,6 +37,8 @@ def write_odd_market(folder: Path) -> str:
         bar_feed=_feed(bronze),
         imported_bars=_imported(),
         dashboard_selections=_selections(),
+        exchange_calendar=_calendar(),
+        ticker_exchanges=_listings(),
     )
 
 
@@ -175,3 +177,17 @@ def _selections():
         (9, ["0700", "AAA"], None, D("2024-11-09"), None),
         (10, ["AAA"], None, D("1970-01-01"), None),
     ]
+
+
+def _calendar():
+    days = pd.date_range("2021-12-01", "2026-02-01").date
+    rows = [(1, day, day.weekday() < 5 and day.day != 1) for day in days]
+    rows += [(2, day, True) for day in days[1300:1400]] + [(3, day, False) for day in days[:9]]
+    rows += [(1, None, True), (3, None, True), (1, days[-40], None), (4, days[0], True)]
+    return rows + rows[1000:1100] + [(1, D("2025-03-01"), True), (1, D("2025-12-31"), False)]
+
+
+def _listings():
+    entries = [("AAA", 2), ("AAA", 1), ("AAA", None), ("0700", 1), ("aaa", 2), ("ONE", 3)]
+    entries += [("GONE", 4), ("ﬀLAT", 99), ("Ünï𝔠ode", 1), (None, 1), (" AAA", 2), ("", None)]
+    return [(number, *entry) for number, entry in enumerate(entries)]

@@ -5,9 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from barlake.cli import main
+from barlake.operators.indicators import to_gold_daily
+from barlake.operators.rollups import to_gold_monthly
 from barlake.plans.serving import dashboard_views
+from barlake.queries.inputs import Inputs
 from barlake.queries.statements import statements
 from barlake.schemas import BAR_VALUES
+from barlake.sources.catalog import register_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -63,3 +67,31 @@ def test_mistakes_are_refused_before_any_change(barlake, odd_dir, empty_dir):
         barlake("ingest", "--ticker-list", f"{odd_dir}/ticker_list.parquet")
     with pytest.raises(SystemExit, match="unknown"):
         barlake("reports", "--only", "typo")
+
+
+def test_jobs_run_on_ticker_folders_that_another_tool_wrote(spark, odd_dir, tmp_path):
+    def run(command, *options):
+        output = tmp_path / command
+        main([command, "--root", str(tmp_path / "lake"), "--output", str(output), *options])
+        return {folder.name: pq.read_table(folder) for folder in output.glob("*")}
+
+    silver = Inputs(spark, odd_dir).silver().where("ticker <> ''")
+    layers = {"silver": silver, "daily": to_gold_daily(silver), "monthly": to_gold_monthly(silver)}
+    for name, rows in layers.items():
+        rows.write.partitionBy("ticker").parquet(str(tmp_path / name))
+    for file in tmp_path.glob("daily/ticker=aaa/*.parquet"):
+        file.write_text("corrupted for this test")
+    gold = ["--gold-daily", str(tmp_path / "daily"), "--gold-monthly", str(tmp_path / "monthly")]
+
+    chosen = ["AAA", "0700", "A/B=C %2F+"]
+    views = run("dashboard", *gold, "--tickers", *chosen, "--chart-ticker", "0700")
+    assert views["kpi_cards"]["ticker"].to_pylist() == chosen
+    assert set(views["candlestick"]["ticker"].to_pylist()) == {"0700"}
+    statement = "SELECT * FROM gold_daily_enriched WHERE ticker = '0700'"
+    existing = run("sql", *gold, "--statement", statement)["result"]
+
+    run("gold", "--silver", str(tmp_path / "silver"))
+    register_tables(spark, str(tmp_path / "lake"))
+    assert_same_rows(spark.sql(statement), existing)
+    with pytest.raises(ValueError, match="would be overwritten"):
+        run("gold", "--silver", str(tmp_path / "lake/gold/daily"))

@@ -1,18 +1,24 @@
 """Batch jobs: repeating them, stopping them, and keeping the layers in step."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from barlake.plans import maintenance, merge, refresh
 from barlake.plans.daily import run_daily
-from barlake.plans.ingest import import_bronze
+from barlake.plans.ingest import import_bronze, ingest
+from barlake.plans.serving import dashboard_pages, dashboard_views, standard_reports
 from barlake.queries.inputs import FETCH_DATE, RUN_TIME, Inputs
 from barlake.queries.lake import gold_compact_by_year
-from barlake.schemas import BRONZE
+from barlake.schemas import BRONZE, FEED, IMPORTED_BARS, PROVIDER_FRAMES
+from barlake.sources import table as tables
 from barlake.sources.lake import Lake
+from barlake.sources.providers import RecordedProvider
 from barlake.sources.table import IncompleteTableError
-from tests.builders import frame, tuples
+from tests.builders import day, frame, tuples
 from tests.comparison import assert_same_rows
+from tests.odd_market import OHLCV
 
 
 @pytest.fixture
@@ -116,3 +122,68 @@ def test_quarantine_fails_if_rows_go_missing(spark, inputs, root, monkeypatch):
     monkeypatch.setattr(maintenance, "rejected_rows", lambda rows: rejected_rows(rows).distinct())
     with pytest.raises(maintenance.ReconciliationError):
         maintenance.quarantine_rejects(spark, root, inputs.path("bronze_bars"))
+
+
+def test_kept_bars_survive_rebuilds_until_a_fetch_restates_or_a_purge_removes_them(spark, root):
+    def bar(ticker, number, close):
+        return (ticker, f"2025-01-0{number}", close, close, close, close, 1)
+
+    def gold():
+        return sorted(tuples(lake.read("gold_daily"), "ticker", F.day("date"), "close"))
+
+    lake, noon = Lake(spark, root, buckets=2), dt.datetime(2025, 1, 9, 12)
+    lake.bronze.overwrite(frame(spark, BRONZE, [bar("A", n, 1.0) for n in (2, 3, 4)]))
+    refresh.refresh(spark, root)
+    imports = [bar("A", 1, 2.0), bar("A", 2, 2.0), bar("B", 1, 2.0)]
+    imported = frame(spark, IMPORTED_BARS, [(*map(str, row), "a.parquet") for row in imports])
+    merge.backfill(spark, root, imported)
+    sent = {3: noon, 4: noon + dt.timedelta(microseconds=1), 5: noon}
+    messages = [(n, time, *bar("A", n, 3.0)) for n, time in sent.items()]
+    merge.upsert_feed(spark, root, frame(spark, FEED, [*messages, (9, noon, *bar("C", 1, 3.0))]))
+    refresh.refresh(spark, root)
+    others = [("B", 1, 2), ("C", 1, 3)]
+    assert gold() == [("A", 1, 2), ("A", 2, 1), ("A", 3, 3), ("A", 4, 3), ("A", 5, 3), *others]
+
+    fetched = [{"bar_date": day(f"2025-01-0{n}"), "cells": [4.0] * 5} for n in (3, 4)]
+    calls = frame(spark, PROVIDER_FRAMES, [("A", None, "Date", OHLCV, fetched, 1, noon)])
+    ingest(spark, root, calls, RecordedProvider(calls), run_date=noon.date())
+    refresh.refresh_tickers(spark, root, calls)
+    restated = [("A", 1, 2), ("A", 2, 2), ("A", 3, 4), ("A", 4, 3), ("A", 5, 3)]
+    assert gold() == restated + others
+
+    maintenance.purge_unlisted(spark, root, calls)
+    refresh.refresh(spark, root)
+    assert gold() == restated
+
+
+def test_reports_read_compacted_gold_only_while_it_is_up_to_date(spark, inputs):
+    def reported():
+        rows = standard_reports(spark, lake.root, 2025)["latest_close"]
+        return "daily_by_year" in rows.inputFiles()[0], tuples(rows, "ticker")
+
+    lake, kept = inputs.full_lake(), [("0700",), ("AAA",)]
+    maintenance.compact_gold_by_year(spark, lake.root)
+    maintenance.purge_unlisted(spark, lake.root, frame(spark, "ticker string", kept))
+    assert reported() == (True, kept)
+    lake.gold_daily.delete(frame(spark, "ticker string", kept[:1]))
+    assert reported() == (False, kept[1:])
+
+
+def test_dashboards_refuse_half_written_gold(spark, inputs):
+    lake = inputs.gold_lake()
+    shuffled = lake.gold_daily.colocate(inputs.daily())
+    with pytest.raises(Exception, match="stop"):
+        lake.gold_daily.overwrite(shuffled.withColumn("ma_7", F.raise_error("stop").cast("double")))
+    with pytest.raises(IncompleteTableError):
+        dashboard_views(spark, lake.root, ["AAA"])
+    with pytest.raises(IncompleteTableError):
+        dashboard_pages(spark, lake.root, inputs.read("dashboard_selections"))
+
+
+def test_buckets_grow_with_bronze(spark, inputs, monkeypatch):
+    lake = inputs.bronze_lake()
+    monkeypatch.setattr(tables, "_LARGEST_BUCKET_BYTES", 10_000)
+    refresh.refresh(spark, lake.root)
+    grown = {tables.stored_buckets(spark, x.path) for x in (lake.silver, lake.gold_daily)}
+    assert grown == {Lake(spark, lake.root).buckets} and min(grown) > lake.buckets
+    assert lake.gold_daily.read_tickers(["ONE"]).count() == 1

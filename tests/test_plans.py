@@ -41,6 +41,26 @@ def test_reports_stay_in_the_jvm_and_spread_out(spark, odd_dir, plan_of, query):
     assert not re.search("Python|InArrow|InPandas|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.report_monthly_returns,
+        reports.report_quarterly_returns,
+        reports.report_volume_share,
+        dashboard.monthly_return_matrix,
+    ],
+)
+def test_monthly_reports_push_their_year_to_the_scan(spark, odd_dir, plan_of, query):
+    pushed = re.findall("PushedFilters: .*", plan_of(query(spark, odd_dir), "formatted"))
+    year = "GreaterThanOrEqual(date,2025-01-01), LessThanOrEqual(date,2025-12-31)"
+    assert pushed and all(year in filters for filters in pushed)
+
+
+def test_dashboard_windows_run_on_picked_tickers_only(spark, odd_dir, plan_of):
+    plan = plan_of(dashboard.dashboard_candlestick(spark, odd_dir))
+    assert "LeftSemi" in plan.split("Window")[-1]
+
+
 def test_filters_on_rolling_measures_do_not_swamp_the_optimizer(spark, odd_dir):
     filtered = Inputs(spark, odd_dir).daily().where("volatility_30 > 0.01")
     assert filtered._jdf.queryExecution().optimizedPlan().constraints().size() < 50

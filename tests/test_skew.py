@@ -1,24 +1,44 @@
 """The devices that keep hot keys and large groups out of single tasks give exact results."""
 
 import datetime as dt
+import re
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators.components import connected_components
-from barlake.operators.ordering import median_of_ranked, rank_rows
+from barlake.operators.joins import broadcast_if_small
+from barlake.operators.ordering import median_of_ranked, rank_rows, running_total
 from barlake.operators.quality import rejected_rows
+from barlake.operators.restatements import old_and_new_bars
 from barlake.operators.revisions import revision_history
 from barlake.operators.selections import join_picks
+from barlake.plans.maintenance import purge_unlisted
+from barlake.plans.merge import build_revisions
+from barlake.plans.refresh import refresh
 from barlake.queries.inputs import Inputs
 from barlake.queries.statements import statements
-from barlake.schemas import RAW_BAR
+from barlake.schemas import PRICES, RAW_BAR
+from barlake.sources.lake import Lake
+from barlake.sources.scratch import materialize
+from barlake.sources.table import Table
 from tests.builders import frame, tuples
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_market import write_tables
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Keep Spark from merging or broadcasting these small inputs."""
@@ -27,12 +47,81 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "7",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def as_if_skewed(spark, as_if_large):
+    """Make a few kilobytes count as too much for one task."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+def hot_rows(spark):
+    """Messages that are bronze rows too; all but a few are of one ticker."""
+    return spark.range(0, 8000, 1, 8).selectExpr(
+        "id AS message_id",
+        "timestampadd(MINUTE, id, timestamp_ntz'2026-01-01') AS sent_at",
+        "if(id % 200 = 0, string(id), 'HOT') AS ticker",
+        "string(date_add('2025-01-01', int(id % 99))) AS date",
+        *(f"sqrt(id) AS {name}" for name in PRICES),
+        "id AS volume",
+        "2025 AS year",
+        "1 AS month",
+    )
+
+
+def largest_share(rows, place):
+    counts = rows.where("ticker = 'HOT'").select(place.alias("place")).groupBy("place").count()
+    sizes = [size for _, size in tuples(counts)]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_busy_tickers_versions_are_written_by_many_tasks(spark, as_if_skewed, root):
+    versions = build_revisions(spark, root, hot_rows(spark))
+    assert largest_share(versions, F.input_file_name()) < 0.5
+
+
+def test_raw_rows_are_spread_by_date_before_they_are_compared(spark, as_if_skewed, capsys):
+    bronze = materialize(hot_rows(spark))
+    old_and_new_bars(bronze, bronze, frame(spark, "ticker string", [("HOT",)])).explain()
+    above_the_scan = capsys.readouterr().out.split("FileScan")[0]
+    assert re.match(r" hashpartitioning\(ticker#\d+, date", above_the_scan.split("Exchange")[-1])
+
+
+def test_a_purge_joins_a_much_landed_ticker_in_many_tasks(spark, as_if_skewed, root, monkeypatch):
+    lake, shares, writer = Lake(spark, root, buckets=2), [], Table._writer
+    lake.bronze.overwrite(hot_rows(spark))
+    refresh(spark, root)
+
+    def measuring_writer(table, rows, buckets):
+        if table.skewed:
+            tasks = materialize(rows.withColumn("task", F.spark_partition_id()))
+            shares.append(largest_share(tasks, F.col("task")))
+        return writer(table, rows, buckets)
+
+    monkeypatch.setattr(Table, "_writer", measuring_writer)
+    purge_unlisted(spark, root, frame(spark, "ticker string", [("HOT",)]))
+    assert max(shares) < 0.5
+
+
+def test_running_totals_across_many_partitions(spark, as_if_large):
+    rows = [(group, n, n % 7) for group in ("a", "b") for n in range(100)]
+    totals = running_total(frame(spark, "g string, n int, v int", rows[::-1]), ["g"], ["n"], "v")
+    assert sorted(tuples(totals)) == [(*x, sum(n % 7 for n in range(x[1]))) for x in rows]
+
+
+@pytest.mark.parametrize("max_bytes, is_broadcast", [(10_000, True), (100, False)])
+def test_only_a_side_of_checked_size_is_broadcast(
+    spark, as_if_large, capsys, max_bytes, is_broadcast
+):
+    spark.range(9).join(broadcast_if_small(spark.range(100), max_bytes), "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
 def test_ranks_and_medians_across_many_partitions(spark, as_if_large):

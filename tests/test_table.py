@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barlake.schemas import INT, STRING, schema_of
+from barlake.sources import files
 from barlake.sources.scratch import Scratch, shared_folder
 from barlake.sources.table import BUCKET, IncompleteTableError, Table
 from tests.builders import frame, tuples
@@ -39,12 +40,17 @@ def test_tickers_come_back_exactly_and_sorted_within_files(table):
         assert tickers == sorted(tickers)
 
 
-def test_a_read_by_ticker_opens_no_other_bucket(table):
+def test_reads_and_updates_by_ticker_open_no_other_bucket(table):
     (own,) = {file.parents[1] for file in data_files(table) if file.parent.name == "year=1970"}
     for file in data_files(table):
         if own not in file.parents:
             file.write_text("corrupted for this test")
-    assert len(tuples(replace(table, buckets=50).read_tickers(["A"]))) == 3
+    table = replace(table, buckets=50)
+    assert len(tuples(table.read_tickers(["A"]))) == 3
+    assert len(tuples(table.view().where("ticker = 'A'"))) == 3
+    rows = frame(table.spark, SCHEMA, [("A", 2025, 2)])
+    table.replace(rows.select("ticker"), rows)
+    assert tuples(table.read_matching(rows.select("ticker"))) == [("A", 2025, 2)]
 
 
 def test_overwrite_leaves_nothing_behind_whatever_the_session_says(spark, table):
@@ -81,8 +87,8 @@ def test_append_new_adds_each_key_once(spark, table):
 
 def test_an_update_that_stops_halfway_through_its_commit_is_finished(spark, table, monkeypatch):
     def stop_after_losing_the_old_files(self, aside):
-        for folder in Path(aside).glob("bucket=*/year=*"):
-            for file in Path(self.path, folder.relative_to(aside)).glob("*.parquet"):
+        for folder in Path(aside).glob("rows/bucket=*/year=*"):
+            for file in Path(self.path, *folder.parts[-2:]).glob("*.parquet"):
                 file.unlink()
         raise InterruptedError
 
@@ -98,6 +104,26 @@ def test_an_update_that_stops_halfway_through_its_commit_is_finished(spark, tabl
     assert stored(table) == sorted([*others, ("A", 2025, 3)])
 
 
+def test_only_a_writer_finishes_an_update_and_moves_the_very_same_files(spark, table, monkeypatch):
+    staged = []
+
+    def stop_after_moving_one_file(spark, source, target):
+        staged.extend(Path(source).glob("bucket=*/year=*/*.parquet"))
+        staged[0].rename(Path(target, *staged[0].parts[-3:]))
+        raise InterruptedError
+
+    rows = [("A", 2024, 2), ("A", 2025, 2)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_into", stop_after_moving_one_file)
+        table.upsert(frame(spark, SCHEMA, rows), ["ticker"])
+    with pytest.raises(IncompleteTableError):
+        table.checked()
+    assert staged[1].exists()
+    assert stored(table) == sorted({*ROWS, *rows} - {("A", 2024, 1), ("A", 2025, 1)})
+    assert {Path(table.path, *file.parts[-3:]) for file in staged} <= data_files(table)
+    assert len(pq.read_table(table.path)) == len(ROWS)
+
+
 def test_a_missing_table_reads_as_empty_but_cannot_be_a_job_input(spark, root):
     table = Table(spark, root, SCHEMA, 3)
     assert table.read().schema == SCHEMA and table.read().isEmpty()
