@@ -1,16 +1,15 @@
 """The chance that a ticker's next close is higher."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import history, history_so_far
 from barlake.models.features import Forecast, LinearScore, clamp, typical_move
 from barlake.operators.indicators import has_usable_return
+from barlake.operators.ordering import running_total
 from barlake.sources.scratch import materialize
 
-_SCORE_STEPS = 10_000
-
 
 def forecast_direction(silver: DataFrame, test_year: int) -> Forecast:
     """Fit one logistic model to the bars before ``test_year`` and give each of its bars a ``p_up``.
@@ -42,7 +41,7 @@ def forecast_direction(silver: DataFrame, test_year: int) -> Forecast:
     )
     training = examples.where(F.col("outcome_year") < test_year)
     rise = F.col("went_up").cast("double")
-    estimator = LogisticRegression(regParam=500.0, maxIter=10, family="binomial")
+    estimator = LogisticRegression(regParam=500.0, maxIter=500, family="binomial")
     model = LinearScore.fit(estimator, training, list(features), rise) or LinearScore()
 
     tested = examples.where(F.col("year") == test_year)
@@ -50,7 +49,7 @@ def forecast_direction(silver: DataFrame, test_year: int) -> Forecast:
     rivals = scored.select(
         rise.alias("rise"),
         F.col("p_up").alias("model"),
-        clamp(change, -1.0, 1.0).alias("daily_return"),
+        F.coalesce(change, F.lit(0.0)).alias("daily_return"),
         training.agg(F.avg(rise)).scalar().alias("base_rate"),
     )
     quality = _quality(rivals.unpivot("rise", None, "predictor", "score").dropna())
@@ -60,19 +59,18 @@ def forecast_direction(silver: DataFrame, test_year: int) -> Forecast:
 def _quality(scores: DataFrame) -> DataFrame:
     """Per predictor, the area under its ROC curve and, for a probability, its mean squared error.
 
-    The curve is drawn through a fixed number of score steps, so nothing large is ever sorted.
+    The area is exact: the share of pairs of a rise and another bar that are ordered rightly.
     """
-    step = F.floor(F.col("score") * _SCORE_STEPS).alias("step")
-    steps = scores.groupBy("predictor", step).agg(
+    levels = scores.groupBy("predictor", "score").agg(
         F.sum("rise").alias("rises"),
         F.sum(1 - F.col("rise")).alias("others"),
         F.sum((F.col("score") - F.col("rise")) ** 2).alias("squared_error"),
     )
-    others_so_far = F.sum("others").over(Window.partitionBy("predictor").orderBy("step"))
     n_rows = F.sum("rises") + F.sum("others")
     is_probability = F.col("predictor") != "daily_return"
     return (
-        steps.withColumn("wins", F.col("rises") * (others_so_far - F.col("others") / 2))
+        running_total(levels, ["predictor"], ["score"], "others")
+        .withColumn("wins", F.col("rises") * (F.col("total_before") + F.col("others") / 2))
         .groupBy("predictor")
         .agg(
             n_rows.cast("long").alias("n_rows"),

@@ -48,6 +48,8 @@ class LinearScore:
         vector = array_to_vector(F.array(*features))
         examples = rows.select(vector.alias("features"), label.alias("label"))
         model = estimator.fit(examples, {estimator.regParam: estimator.getRegParam() / n_rows})
+        if model.summary.totalIterations >= estimator.getMaxIter():
+            raise ArithmeticError(f"the fit did not converge in {estimator.getMaxIter()} steps")
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     def column(self) -> Column:

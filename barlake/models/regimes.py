@@ -24,7 +24,7 @@ REGIMES = schema_of(
 _SINGLE_MOVE_VARIANCE = np.pi / 2 - 1
 _STRESS_RANGE = (0.1, 10.0)
 _SMALLEST_VARIANCE = 1e-4
-_MAX_PASSES = 100
+_MAX_PASSES = 5000
 # Real tails are heavier than Gaussian ones, so one day may shift the odds by no more than this.
 _MAX_ODDS_PER_DAY = 200
 
@@ -83,8 +83,8 @@ def _high_state_probability(values: np.ndarray, noise: np.ndarray) -> np.ndarray
         unexplained = np.average((values - means) ** 2 - noise, axis=0, weights=weights / total)
         variances = unexplained.clip(min=_SMALLEST_VARIANCE)
         if abs(means - previous).max() < 1e-5:
-            break
-    return states[:, means.argmax()]
+            return states[:, means.argmax()]
+    raise ArithmeticError(f"the regimes did not converge in {_MAX_PASSES} passes")
 
 
 def _smooth_states(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

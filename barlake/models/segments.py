@@ -13,6 +13,7 @@ from barlake.operators.market import varies
 from barlake.sources.scratch import materialize
 
 _TRAITS = ("mean_return", "volatility", "log_volume")
+_MAX_PASSES = 500
 
 
 def cluster_tickers(
@@ -40,9 +41,11 @@ def cluster_tickers(
     if traits.isEmpty():
         return traits.withColumn("cluster", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(_standardised(traits))))
-    fits = [partial(KMeans(k=k, seed=seed, tol=0.01).fit, points) for seed in range(restarts)]
-    models = run_together(silver.sparkSession, *fits)
+    runs = [KMeans(k=k, seed=seed, tol=0.01, maxIter=_MAX_PASSES) for seed in range(restarts)]
+    models = run_together(silver.sparkSession, *(partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_PASSES:
+        raise ArithmeticError(f"the clusters did not converge in {_MAX_PASSES} passes")
     return best.transform(points).select("ticker", *_TRAITS, F.col("prediction").alias("cluster"))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barlake.functions.windows import history, history_so_far, last_bars
 from barlake.models.features import SMALLEST_MOVE, Forecast, LinearScore, clamp, typical_move
 from barlake.operators.indicators import FAST, MAX_USABLE_RETURN, SLOW, usable_returns
+from barlake.operators.ordering import median_of_ranked, rank_rows
 from barlake.operators.series import Columns, map_series
-from barlake.schemas import DOUBLE, LONG, schema_of
+from barlake.schemas import BAR_KEY, DOUBLE, LONG, schema_of
 from barlake.sources.scratch import materialize
 
 _GARCH_FIT = schema_of(
@@ -59,13 +60,14 @@ def forecast_volatility(daily: DataFrame, test_year: int) -> Forecast:
 
     tested = examples.where(F.col("year") == test_year)
     scored = tested.withColumn("forecast", F.exp(model.column()))
-    error = F.percentile_approx(F.abs(F.col("value") - actual), 0.5, 2000)
-    quality = (
+    errors = (
         scored.withColumnRenamed("forecast", "model")
-        .unpivot("actual", ["model", *baselines], "predictor", "value")
-        .groupBy("predictor")
-        .agg(F.count("*").alias("n_rows"), error.alias("median_absolute_error"))
+        .unpivot([*BAR_KEY, "actual"], ["model", *baselines], "predictor", "value")
+        .select(*BAR_KEY, "predictor", F.abs(F.col("value") - actual).alias("error"))
     )
+    median = median_of_ranked("error").alias("median_absolute_error")
+    ranked = rank_rows(errors, ["predictor"], ["error", *BAR_KEY])
+    quality = ranked.groupBy("predictor").agg(F.count("*").alias("n_rows"), median)
     return Forecast(model, scored.select("ticker", "date", "actual", "forecast"), quality)
 
 

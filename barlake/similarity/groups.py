@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.components import connected_components
 from barlake.schemas import LONG, STRING, schema_of
-from barlake.similarity.search import search_tiles
-from barlake.similarity.tiles import BLOCK_SIZE, Tile
+from barlake.similarity.tiles import BLOCK_SIZE, Tile, blocks_for, group_by_tile
 from barlake.similarity.vectors import comparable_vectors, return_vectors
 from barlake.sources.scratch import materialize
 
@@ -20,7 +19,6 @@ def correlation_groups(
     year: int,
     min_correlation: float = 0.85,
     min_days: int = 120,
-    miss_rate: float = 0.0,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Per ticker, its number of links and the group they join it to, named by its least member.
@@ -29,8 +27,8 @@ def correlation_groups(
     ``year``. Links never leave their tile, which reports only each ticker's count and its least
     connected ticker, so even a crowd of near copies gives few rows.
 
-    One missed link can split a group, so by default the search is exhaustive, and its arithmetic
-    grows with the square of the tickers. For millions of them, allow a small ``miss_rate``.
+    One missed link can split a group, so the search is exhaustive. Its arithmetic grows with the
+    square of the distinct tickers, and so does its shuffle, divided by ``block_size``.
     """
 
     def summarize(rows: pa.Table) -> pa.Table:
@@ -53,8 +51,9 @@ def correlation_groups(
             *(F.first(name).alias(name) for name in ("days", "returns")),
         )
     )
-    tiles = search_tiles(nodes, year, min_correlation, miss_rate, block_size)
-    groups = _node_groups(nodes, materialize(tiles.applyInArrow(summarize, _SUMMARY)))
+    blocks = blocks_for(nodes.sparkSession, nodes.count(), block_size)
+    tiles = group_by_tile(nodes, [], F.lit(blocks))
+    groups = materialize(_node_groups(nodes, materialize(tiles.applyInArrow(summarize, _SUMMARY))))
     grouped = comparable.select("ticker", "fingerprint").join(groups, "fingerprint")
     return vectors.join(grouped, "ticker", "left").select(
         "ticker",
@@ -72,7 +71,8 @@ def _node_groups(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
         .join(connected_components(summaries), "node", "left")
         .withColumn("group_ticker", F.coalesce("parent", "node"))
     )
-    sizes = labelled.groupBy("group_ticker").agg(F.sum("copies").alias("group_size"))
+    # Stored, because Spark splits the join for a giant group only if this side is a plain scan.
+    sizes = materialize(labelled.groupBy("group_ticker").agg(F.sum("copies").alias("group_size")))
     return (
         labelled.join(link_counts, "node", "left")
         .join(sizes, "group_ticker")

@@ -6,7 +6,7 @@ work grows with the number of bars rather than with tickers times bars.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from barlake.sources.scratch import materialize
 _MATCHES = schema_of(
     ticker=STRING, match_ticker=STRING, match_date=DATE, distance=DOUBLE, forward=DOUBLE
 )
-_TRAINING_SHAPES = 10_000
+_SERIES_PER_STEP = 16
 _QUERIES_PER_STEP = 128
 _NO_CELL = -1
 
@@ -128,16 +128,17 @@ def _run_columns(length: int, horizon: int) -> list[Column]:
 
 
 def _fit_quantizer(series: DataFrame, length: int, cell_size: int) -> ResidualQuantizer:
-    """Cells of about ``cell_size`` past shapes, learnt from a sample of fixed size."""
-    n_past = series.agg(F.sum("n_past")).first()[0] or 1
-    starts = series.where(F.col("n_past") > 0).withColumn(
-        "start", F.explode(F.sequence(F.lit(1), "n_past"))
-    )
-    chance = F.abs(F.xxhash64("ticker", "start") / 2.0**63)
-    drawn = starts.where(chance < _TRAINING_SHAPES / n_past)
-    sample = drawn.select(F.slice("closes", F.col("start"), length).alias("run")).toArrow()
-    shapes, has_shape = _shapes(np.unique(_runs(sample, length), axis=0))
-    return ResidualQuantizer.fit(shapes[has_shape], math.ceil(n_past / cell_size))
+    """Cells of about ``cell_size`` past shapes, learnt from all shapes."""
+
+    def unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for start in range(0, len(batch), _SERIES_PER_STEP):
+            closes = batch["closes"][start : start + _SERIES_PER_STEP]
+            runs = [sliding_window_view(row.values.to_numpy(), length) for row in closes]
+            shapes, has_shape = _shapes(np.concatenate(runs))
+            yield shapes[has_shape]
+
+    n_cells = math.ceil((series.agg(F.sum("n_past")).first()[0] or 1) / cell_size)
+    return ResidualQuantizer.fit(series.select("closes"), unpack, length, n_cells)
 
 
 def _per_series(cells_of: Callable[[np.ndarray], np.ndarray]) -> Column:

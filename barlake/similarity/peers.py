@@ -50,10 +50,11 @@ def correlated_peers(
     ranked = found.withColumn("strength", F.round("correlation", _TIE_DIGITS))
     best = top_per_group(ranked, ["ticker"], ["-strength", "peer"], k)
     stand_ins = searched.where(f"position > {k}").selectExpr("fingerprint", "ticker AS stand_in")
+    # Spark can split the joins for a crowd of copies only if the other sides are plain scans.
     return (
         comparable.join(stand_ins, "fingerprint", "left")
         .select("ticker", F.least("ticker", "stand_in").alias("searched_as"))
-        .join(best.withColumnRenamed("ticker", "searched_as"), "searched_as")
+        .join(materialize(best).withColumnRenamed("ticker", "searched_as"), "searched_as")
         .select(PEERS.names)
     )
 

@@ -1,12 +1,19 @@
 """Cutting a vector space into cells, so that Spark can group near vectors by a key."""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MAX_CENTRES = 128
-_LLOYD_PASSES = 8
+# A level is done when a pass takes less than this share off the squared error.
+_MIN_IMPROVEMENT = 0.02
+
+Unpack = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -19,28 +26,27 @@ class ResidualQuantizer:
     codebooks: tuple[np.ndarray, ...]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_cells: int) -> "ResidualQuantizer":
-        """Codebooks for about ``n_cells`` cells; a single cell if the ``sample`` is empty."""
-        levels = math.ceil(math.log(n_cells, _MAX_CENTRES)) if len(sample) else 0
-        residuals, codebooks = sample.astype(np.float32), []
+    def fit(cls, rows: DataFrame, unpack: Unpack, width: int, n_cells: int) -> "ResidualQuantizer":
+        """Codebooks for about ``n_cells`` cells, fitted to all vectors that ``rows`` hold.
+
+        ``unpack`` turns a batch of rows into matrices of vectors. Every pass of k-means is one
+        Spark job, which returns only a sum for each centre.
+        """
+        levels = math.ceil(math.log(n_cells, _MAX_CENTRES))
+        codebooks = ()
         for level in range(levels):
-            size = min(len(sample), math.ceil(n_cells ** (1 / levels)))
-            centres = np.random.default_rng(level).choice(residuals, size, replace=False)
-            for _ in range(_LLOYD_PASSES):
-                members = np.eye(size, dtype=np.float32)[_costs(residuals, centres).argmin(axis=1)]
-                counts = members.sum(axis=0)[:, None]
-                centres = np.where(counts > 0, members.T @ residuals / counts.clip(min=1), centres)
-            residuals = residuals - centres[_costs(residuals, centres).argmin(axis=1)]
-            codebooks.append(centres)
-        return cls(tuple(codebooks))
+            # Centres this close to the origin share out the vectors by their direction alone.
+            size = math.ceil(n_cells ** (1 / levels))
+            centres = np.random.default_rng(level).normal(0, 1e-6, (size, width)).astype(np.float32)
+            before, error = math.inf, np.finfo(float).max
+            while error < (1 - _MIN_IMPROVEMENT) * before:
+                before, (centres, error) = error, cls((*codebooks, centres))._refit(rows, unpack)
+            codebooks = (*codebooks, centres)
+        return cls(codebooks)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
-        residuals, cells = vectors.astype(np.float32), np.zeros(len(vectors), dtype=np.int64)
-        for centres in self.codebooks:
-            nearest = _costs(residuals, centres).argmin(axis=1)
-            residuals, cells = residuals - centres[nearest], cells * len(centres) + nearest
-        return cells
+        return self._assign(vectors)[0]
 
     def cells_around(self, vector: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` cells most likely to hold the vector's neighbours, its own cell first.
@@ -58,6 +64,34 @@ class ResidualQuantizer:
             cells = cells[path] * len(centres) + centre
         return cells
 
+    def _assign(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each vector, and what all levels leave over of it."""
+        residuals, cells = vectors.astype(np.float32), np.zeros(len(vectors), dtype=np.int64)
+        for centres in self.codebooks:
+            nearest = _costs(residuals, centres).argmin(axis=1)
+            residuals, cells = residuals - centres[nearest], cells * len(centres) + nearest
+        return cells, residuals
+
+    def _refit(self, rows: DataFrame, unpack: Unpack) -> tuple[np.ndarray, float]:
+        """The last level's centres moved to their members' means, and the squared error before."""
+        centres = self.codebooks[-1]
+        size, width = centres.shape
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((width + 2, size))
+            for vectors in (vectors for batch in batches for vectors in unpack(batch)):
+                cells, residuals = self._assign(vectors)
+                terms = *residuals.T, np.ones(len(cells)), (residuals**2).sum(axis=1)
+                members = cells % size
+                sums += [np.bincount(members, term, size) for term in terms]
+            yield pa.record_batch({"place": np.arange(sums.size), "term": sums.ravel()})
+
+        terms = rows.mapInArrow(add_up, "place long, term double")
+        totals = terms.groupBy("place").agg(F.sum("term").alias("sum")).toArrow().sort_by("place")
+        *shifts, counts, errors = totals["sum"].to_numpy().reshape(-1, size)
+        moved = centres + (shifts / counts.clip(min=1)).T
+        return moved.astype(np.float32), errors.sum()
+
 
 def _costs(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances to the centres, less each vector's own squared length."""

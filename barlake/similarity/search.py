@@ -1,9 +1,8 @@
 """Deciding which tickers of a universe are compared with each other.
 
-Comparing all of them is exact but quadratic. Alternatively, tickers are hashed by the signs of
-random projections of their returns (Charikar, "Similarity Estimation Techniques from Rounding
-Algorithms", 2002) into several tables of buckets, and compared within buckets only. Correlated
-tickers very likely share a bucket in some table.
+Tickers are hashed by the signs of random projections of their returns (Charikar, "Similarity
+Estimation Techniques from Rounding Algorithms", 2002) into several tables of buckets, and compared
+within buckets only. Correlated tickers very likely share a bucket in some table.
 """
 
 import math
@@ -16,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from barlake.schemas import INT
-from barlake.similarity.tiles import blocks_for, group_by_tile
+from barlake.similarity.tiles import group_by_tile
 from barlake.similarity.vectors import DAYS_PER_YEAR, year_matrix
 from barlake.sources.scratch import materialize
 
 # Shuffling a ticker to one more bucket costs about as much as this many comparisons.
 _COMPARISONS_PER_COPY = 500
+# With fewer bits, all tables together would compare most pairs.
+_MIN_BITS = 7
 
 
 class Hashing(NamedTuple):
@@ -31,17 +32,14 @@ class Hashing(NamedTuple):
     tables: int
 
 
-EXHAUSTIVE = Hashing(bits=0, tables=1)
-
-
 def cheapest_hashing(n_tickers: int, cosine: float, miss_rate: float) -> Hashing:
     """The cheapest search that misses two vectors of that ``cosine`` only at ``miss_rate``."""
-    if not miss_rate:
-        return EXHAUSTIVE
+    if not 0 < miss_rate < 1:
+        raise ValueError(f"miss_rate must lie between 0 and 1, not {miss_rate}")
     same_bit = 1 - math.acos(min(cosine, 0.999)) / math.pi
-    options = [EXHAUSTIVE] + [
+    options = [
         Hashing(bits, math.ceil(math.log(miss_rate) / math.log1p(-(same_bit**bits))))
-        for bits in range(1, 32)
+        for bits in range(_MIN_BITS, 32)
     ]
     return min(options, key=lambda h: h.tables * (n_tickers / 2**h.bits + _COMPARISONS_PER_COPY))
 
@@ -49,19 +47,12 @@ def cheapest_hashing(n_tickers: int, cosine: float, miss_rate: float) -> Hashing
 def search_tiles(
     vectors: DataFrame, year: int, min_correlation: float, miss_rate: float, block_size: int
 ) -> GroupedData:
-    """The tiles in which a year's ``vectors`` are compared; a crowded bucket has several.
-
-    The search is exhaustive if no miss is allowed, or if the universe is so small that this is
-    cheaper than hashing.
-    """
+    """The tiles in which a year's ``vectors`` are compared; a crowded bucket has several."""
     lengths = F.percentile_approx(F.size("days"), [0.1, 0.9])
     n_tickers, length_range = vectors.agg(F.count("*"), lengths).first()
     # Days that only one of two tickers has widen the angle between their vectors.
     overlap = length_range[0] / length_range[1] if n_tickers else 1.0
     hashing = cheapest_hashing(n_tickers, min_correlation * math.sqrt(overlap), miss_rate)
-    if hashing == EXHAUSTIVE:
-        blocks = blocks_for(vectors.sparkSession, n_tickers, block_size)
-        return group_by_tile(vectors, [], F.lit(blocks))
     bucket = ["table", "code"]
     hashed = materialize(vectors.withColumn("codes", _codes(hashing, year)))
     members = hashed.select("*", F.posexplode("codes").alias(*bucket)).select(

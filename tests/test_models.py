@@ -42,15 +42,19 @@ def roc_auc(score, went_up):
 def test_direction_holds_up_against_both_baselines(daily, table):
     forecast = forecast_direction(daily, 2025)
     known = table.assign(next=table.groupby("ticker").close.shift(-1)).dropna(subset="next")
-    base_rate = (known.next > known.close)[known.year < 2025].mean()
+    outcome_year = table.groupby("ticker").year.shift(-1)[known.index]
+    base_rate = (known.next > known.close)[outcome_year < 2025].mean()
     tested = known[known.year == 2025].merge(pandas_of(forecast.predictions), how="outer")
     assert tested.went_up.equals(tested.next > tested.close) and tested.p_up.between(0, 1).all()
     auc, error = roc_auc(tested.p_up, tested.went_up), ((tested.p_up - tested.went_up) ** 2).mean()
-    assert auc >= roc_auc(tested.daily_return.fillna(0), tested.went_up) - 0.01
-    assert error < ((base_rate - tested.went_up) ** 2).mean()
-    quality = {row.predictor: row[1:] for row in forecast.quality.collect()}
-    assert set(quality) == {"model", "daily_return", "base_rate"}
-    assert quality["model"] == pytest.approx((len(tested), auc, error), abs=1e-4)
+    baseline_auc = roc_auc(tested.daily_return.fillna(0), tested.went_up)
+    baseline_error = ((base_rate - tested.went_up) ** 2).mean()
+    assert auc >= baseline_auc - 0.01 and error < baseline_error
+    assert {row.predictor: row[1:] for row in forecast.quality.collect()} == {
+        "model": pytest.approx((len(tested), auc, error), abs=1e-12),
+        "daily_return": pytest.approx((len(tested), baseline_auc, None), abs=1e-12),
+        "base_rate": pytest.approx((len(tested), 0.5, baseline_error), abs=1e-12),
+    }
 
 
 def test_volatility_beats_both_baselines(daily, table):
@@ -63,7 +67,7 @@ def test_volatility_beats_both_baselines(daily, table):
     errors = predictions.sub(tested.actual, axis=0).abs().median().rename({"forecast": "model"})
     assert errors.idxmin() == "model"
     reported = dict(tuples(forecast.quality, "predictor", "median_absolute_error"))
-    assert reported == pytest.approx(errors.to_dict(), rel=0.01)
+    assert reported == pytest.approx(errors.to_dict(), rel=1e-12)
 
 
 @pytest.mark.parametrize("model", [forecast_direction, forecast_volatility])

@@ -1,5 +1,7 @@
 """Searches and portfolio weights against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,18 +36,9 @@ def families(spark):
     return materialize(silver_of(spark, returns))
 
 
-@pytest.fixture(params=[False, True], ids=["small universe", "as if large"])
-def is_hashed(request, monkeypatch):
-    """Whether searches are planned for a hundred thousand tickers, where hashing pays."""
-    if request.param:
-        plan = search.cheapest_hashing
-        monkeypatch.setattr(search, "cheapest_hashing", lambda _, *aims: plan(100_000, *aims))
-    return request.param
-
-
-def test_peers_are_exact_and_nearly_complete(families, is_hashed):
-    recall = 0.9 if is_hashed else 1.0
-    matrix = usable_matrix(families)
+def assert_good_peers(silver, **options):
+    """Every row must be exact and nine in ten true rows found; returns both counts."""
+    matrix = usable_matrix(silver)
     correlation, present = matrix.corr(min_periods=120), matrix.notna().astype(int)
     shared_days = present.T @ present
     true_rows = set()
@@ -54,19 +47,30 @@ def test_peers_are_exact_and_nearly_complete(families, is_hashed):
         ranked = sorted(zip(-close, close.index))
         true_rows |= {(ticker, peer) for _, peer in ranked[:5]}
 
-    found = tuples(correlated_peers(families, 2025, block_size=24))
+    found = tuples(correlated_peers(silver, 2025, **options))
 
     for ticker, peer, n_days, value in found:
         assert n_days == shared_days[ticker][peer] >= 120
         assert 0.8 <= value == pytest.approx(correlation[ticker][peer], abs=1e-12)
     assert len({row[:2] for row in found}) == len(found)
-    assert pd.Series([row[0] for row in found]).value_counts().max() == 5
-    assert len(true_rows & {row[:2] for row in found}) >= recall * len(true_rows)
+    most_peers = max(Counter(ticker for ticker, _ in true_rows).values())
+    assert max(Counter(row[0] for row in found).values()) == most_peers
+    n_found = len(true_rows & {row[:2] for row in found})
+    assert n_found >= 0.9 * len(true_rows)
+    return n_found, len(true_rows)
+
+
+def test_peers_among_late_listings_and_a_crowd_of_copies(families):
+    assert_good_peers(families, block_size=6)
+
+
+def test_peers_in_a_generated_market(spark, data_dir):
+    assert_good_peers(Inputs(spark, data_dir).silver())
 
 
 def test_hashing_keeps_the_work_far_below_all_pairs():
-    assert search.cheapest_hashing(500, 0.7, 0.03) == search.EXHAUSTIVE
-    assert search.cheapest_hashing(100_000, 0.55, 0.03) != search.EXHAUSTIVE
+    bits, tables = search.cheapest_hashing(50, 0.7, 0.03)
+    assert tables / 2**bits < 0.25
     bits, tables = search.cheapest_hashing(10**7, 0.7, 0.03)
     assert tables / 2**bits < 0.02
 
@@ -76,9 +80,9 @@ def test_groups_do_not_depend_on_the_tiling(spark, data_dir):
     assert_matches_sql(groups, statements()["correlation_groups"], data_dir)
 
 
-def test_links_are_counted_exactly_in_a_crowd_of_copies(families, is_hashed):
+def test_links_are_counted_exactly_in_a_crowd_of_copies(families):
     is_linked = usable_matrix(families).corr(min_periods=120) >= 0.85
-    found = correlation_groups(families, 2025, miss_rate=0.01 if is_hashed else 0)
+    found = correlation_groups(families, 2025)
     groups = found.toArrow().to_pandas().set_index("ticker")
     assert groups.n_links.to_dict() == (is_linked.sum() - np.diag(is_linked)).to_dict()
     assert set(groups.group_ticker.filter(like="COPY")) == {"COPY00"}
