@@ -97,11 +97,13 @@ def fit_preferences(
     are left out, and of rows that share an id, one stands for all. Without pairs, all weights are
     0.
     """
-    by_id = features.groupBy("doc_id").agg(F.max("features"))
     drawn = preferences.select("winner", "loser").dropna()
     drawn = drawn.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
-    won = by_id.toDF("winner", "won").join(F.broadcast(drawn), "winner")
-    pairs = by_id.toDF("loser", "lost").join(won, "loser")
+    drawn = materialize(drawn)
+    ids = F.broadcast(drawn.select(F.explode(F.array("winner", "loser")).alias("doc_id")))
+    by_id = features.join(ids, "doc_id", "semi").groupBy("doc_id").agg(F.max("features"))
+    pairs = drawn.join(by_id.toDF("winner", "won"), "winner")
+    pairs = pairs.join(by_id.toDF("loser", "lost"), "loser")
     difference = F.zip_with("won", "lost", lambda first, second: first - second).alias("difference")
     table = pairs.select("winner", "loser", difference).toArrow()
     table = table.sort_by([("winner", "ascending"), ("loser", "ascending")])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.arrays import portions, ranges
+from barlake.operators.joins import broadcast_if_small
 from barlake.operators.ordering import rank_rows, top_per_group
 from barlake.sources.scratch import Scratch
 
@@ -85,13 +86,15 @@ def top_k(
 def _search_block(
     candidates: DataFrame, queries: DataFrame, k: int, n_parts: int, results: Scratch
 ) -> DataFrame:
+    """The three phases. What is broadcast unmeasured has a fixed number of rows for each query."""
     context = candidates.sparkSession.sparkContext
     with Scratch(candidates.sparkSession) as scratch:
         shared = context.broadcast(queries.toArrow())
         gather = partial(_list_heads, shared, k + 1, n_parts)
         heads = candidates.mapInArrow(gather, "query_id long, part long, vec_id long, score long")
         heads = top_per_group(heads, ["query_id", "part"], ["-score", "vec_id"], k + 1)
-        heads = _resolve(heads.select("query_id", "vec_id").distinct(), candidates, queries)
+        heads = F.broadcast(heads.select("query_id", "vec_id").distinct())
+        heads = _resolve(heads, candidates, queries)
         queries = queries.join(_kth_best(heads, k), "query_id", "left")
         queries = scratch.materialize(queries.fillna({"cutoff": _NO_CUTOFF, "last_id": 0}))
         shared.destroy()
@@ -106,7 +109,8 @@ def _search_block(
         rest = rest.join(F.broadcast(_kth_best(complete, k)), "query_id", "left")
         rest = rest.where(F.col("cutoff").isNull() | (F.col("score") >= F.col("cutoff")))
 
-        resolved = _resolve(rest.select("query_id", "vec_id"), candidates, queries)
+        rest = broadcast_if_small(scratch.materialize(rest.select("query_id", "vec_id")))
+        resolved = _resolve(rest, candidates, queries)
         return results.materialize(_best(complete.unionByName(resolved), k))
 
 
