@@ -9,12 +9,16 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A property of the submitting thread, and of the threads that it starts.
+_SCOPE = "barlake.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,11 +41,12 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch(NewFolder):
     """A newly made folder under the shared one.
 
-    It is removed at the end of a ``with`` block, and otherwise when the application ends.
+    It is removed at the end of a ``with`` block, or else with the :func:`scratch_scope` or the
+    application in which it was made.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, shared_folder(spark))
+        super().__init__(spark, spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark))
         self.remove_at_exit()
 
     def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
@@ -58,5 +63,21 @@ class Scratch(NewFolder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """A stored copy of ``rows`` that lasts as long as the application."""
+    """A stored copy of ``rows`` that lasts as long as its scratch scope, or the application."""
     return Scratch(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at its end all intermediate tables that the block has made.
+
+    A long-lived session wraps each job in one, and writes or collects the job's results inside it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Scratch(spark) as scope:
+        context.setLocalProperty(_SCOPE, scope.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)

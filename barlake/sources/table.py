@@ -213,12 +213,11 @@ class Table:
         rows = self._with_bucket(rows.select(self.schema.names), buckets)
         # Rebalancing lets adaptive execution split an oversized partition over tasks and files.
         if BUCKET not in self.partition_by:
-            return self._sorted_writer(rows.hint("rebalance", *self.partition_by))
-        if self.skewed:
-            return self._sorted_writer(rows.hint("rebalance", buckets, "ticker"))
-        return self._sorted_writer(rows.repartition(buckets, "ticker"))
-
-    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
+            rows = rows.hint("rebalance", *self.partition_by)
+        elif self.skewed:
+            rows = rows.hint("rebalance", buckets, "ticker")
+        else:
+            rows = rows.repartition(buckets, "ticker")
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
         return writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
 

@@ -26,7 +26,8 @@ def results(request, spark):
     """The selected cases, run a few at a time: one small query leaves most cores idle."""
 
     def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
+        # Queries that register gold by name must not see each other's views.
+        return QUERIES[name](spark.newSession(), folder).toArrow()
 
     selected = request.session.items
     cases = [item.callspec.params for item in selected if "results" in item.fixturenames]

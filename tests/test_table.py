@@ -6,9 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from barlake.concurrency import run_together
 from barlake.schemas import INT, STRING, schema_of
 from barlake.sources import files
-from barlake.sources.scratch import Scratch, shared_folder
+from barlake.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
 from barlake.sources.table import BUCKET, IncompleteTableError, Table
 from tests.builders import frame, tuples
 
@@ -146,3 +147,14 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert inner.path.startswith(shared_folder(spark))
         assert not Path(inner.path.removeprefix("file:")).exists()
         assert kept.count() == 3
+
+
+def test_a_scope_removes_what_its_block_stored_even_in_other_threads(spark):
+    def is_stored(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: materialize(before))
+        assert is_stored(inside)
+    assert is_stored(before) and is_stored(materialize(before)) and not is_stored(inside)
