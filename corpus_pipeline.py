@@ -21,6 +21,7 @@ from barlake.llm.personal_data import mask_personal_data
 from barlake.llm.queries import describe_pieces
 from barlake.llm.toxicity import drop_toxic, fit_toxicity
 from barlake.session import build_session
+from barlake.sources.scratch import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = Corpus(spark, sf_dir).read("documents")
     workspace = Workspace(spark)
     for _, stage in STAGES:
-        # A stage's input is removed once its result is stored.
-        with workspace:
-            workspace = Workspace(spark)
+        previous, workspace = workspace, Workspace(spark)
+        # A stage's input and its intermediate tables are removed once its result is stored.
+        with previous, scratch_scope(spark):
             docs = workspace.materialize(stage(spark, docs, sf_dir))
     return docs
 
