@@ -23,7 +23,6 @@ from barlake.llm.arrays import GOLDEN, bounds_of, eight_bytes, first_bytes, mix,
 from barlake.llm.frames import doc_id, text_portions, text_udf, whole_text
 from barlake.llm.labels import clear_labels
 from barlake.llm.words import hash_shingles, hash_words, split_words, tally
-from barlake.operators.ordering import top_per_group
 from barlake.sources.scratch import Scratch
 
 THRESHOLD = 0.7
@@ -107,9 +106,13 @@ def _draw_examples(
         labelled = scratch.materialize(labelled.withColumn("lot", F.xxhash64("doc_id")))
         counts = dict(labelled.groupBy("label").count().collect())
         fitting = labelled.where(F.col("size") <= max_bytes)
-        drawn = top_per_group(fitting, ["label"], ["lot", "doc_id"], max_examples)
-        total = F.sum("size").over(Window.partitionBy("label").orderBy("position"))
-        drawn = drawn.withColumn("total", total).where(F.col("total") <= max_bytes)
+        ordinary, toxic = (
+            fitting.where(F.col("label") == label).orderBy("lot", "doc_id").limit(max_examples)
+            for label in (0, 1)
+        )
+        total = F.sum("size").over(Window.partitionBy("label").orderBy("lot", "doc_id"))
+        drawn = ordinary.withColumn("total", total).union(toxic.withColumn("total", total))
+        drawn = drawn.where(F.col("total") <= max_bytes)
         examples = texts.join(F.broadcast(drawn.select("doc_id", "label", "lot")), "doc_id")
         examples = examples.toArrow()
     ordered = examples.sort_by([(name, "ascending") for name in ("label", "lot", "text")])
