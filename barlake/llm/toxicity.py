@@ -10,6 +10,7 @@ codes, so a match never begins inside a harmless word. And the words that do not
 apart are trained into one common part, which ends both dictionaries and cancels out.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +36,8 @@ _BEST_WINDOWS = 3
 _CALIBRATION_FOLDS = 4
 _COPY_MARKS = 4
 _STEM_BYTES = 5
+# zstandard's trainer needs about a hundred times the size of the dictionary.
+_TRAINER_BYTES = 256 * DICTIONARY_BYTES
 # A word or stem is typical of a class if it is this many times as frequent there, and if chance
 # would give any word of the vocabulary so uneven a count with no more than this probability.
 _MIN_RATE_RATIO = 25
@@ -163,11 +166,10 @@ class _Trainer:
 
     def _train(self, is_used: np.ndarray, is_wanted: np.ndarray) -> bytes:
         """A dictionary of the used examples, reduced to the wanted words."""
-        at = np.flatnonzero(np.repeat(is_used, np.diff(self._bounds)) & is_wanted[self._words])
-        text = self._codes[at]
+        text = self._codes[np.repeat(is_used, np.diff(self._bounds)) & is_wanted[self._words]]
         if text.nbytes <= DICTIONARY_BYTES:
             return text.tobytes()
-        starts = range(0, len(text), WINDOW_CODES)
+        starts = range(0, len(text), WINDOW_CODES * math.ceil(text.nbytes / _TRAINER_BYTES))
         windows = [text[start : start + WINDOW_CODES].tobytes() for start in starts]
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=64, d=8, split_point=1.0)
         return trained.as_bytes()
