@@ -39,6 +39,8 @@ _TOLERANCE = 1e-9
 _SKETCH_BYTES = 128 << 10
 # A text counts as at least this long, which bounds the number of texts in a block.
 _LEAST_TEXT_BYTES = 4096
+# Blocks around a hub cost only one more copy of it each, so they are small and spread evenly.
+_HUB_BLOCK_TEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -103,8 +105,8 @@ def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
         members = workspace.materialize(_circles(nodes, workspace))
         bodies = workspace.materialize(_bodies(texts, nodes, members, workspace))
 
-        n_blocks = F.ceil(F.sum("size") / settings.block_bytes).alias("n_blocks")
-        circles = workspace.materialize(members.groupBy("hub").agg(n_blocks))
+        load = F.greatest(F.sum("size") / settings.block_bytes, F.count("*") / _HUB_BLOCK_TEXTS)
+        circles = workspace.materialize(members.groupBy("hub").agg(F.ceil(load).alias("n_blocks")))
         members = members.join(broadcast_if_small(circles), "hub")
         roots = connected_components(_verify(_hub_blocks(members), bodies, settings))
         divided = _divided(members.where(F.col("n_blocks") > 1), roots, workspace)
