@@ -207,10 +207,10 @@ def _block_pairs(
 
 def _oddness(bodies: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The weight of a node's shingles that no other of ``bodies`` has, over that of the rest."""
-    schema = "node long, shingle long, share double"
-    shingles = bodies.mapInArrow(partial(_list_shingles, settings), schema)
+    schema = "shingle long, count long, node long, share double"
+    shingles = bodies.mapInArrow(partial(_count_shingles, settings), schema)
     holders = shingles.groupBy("shingle").agg(
-        F.count("*").alias("count"), F.min("node").alias("node"), F.min("share").alias("share")
+        F.sum("count").alias("count"), F.min("node").alias("node"), F.min("share").alias("share")
     )
     oddness = F.sum("share") / F.greatest(1 - F.sum("share"), F.lit(_TOLERANCE))
     return holders.where(F.col("count") == 1).groupBy("node").agg(oddness.alias("oddness"))
@@ -249,17 +249,20 @@ def _buckets(texts: pa.Array, settings: NearDuplicateSettings) -> pa.Array:
     return list_array(buckets.view(np.int64).ravel(), bounds_of(has_words * settings.bands))
 
 
-def _list_shingles(
+def _count_shingles(
     settings: NearDuplicateSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Per portion and shingle, how many texts have it, and its share in one of them."""
     for batch in batches:
         for rows in text_portions(batch):
             bags = weigh_shingles(rows["text"], settings.shingle_words)
+            shingles, at, counts = np.unique(bags.shingles, return_index=True, return_counts=True)
             yield pa.record_batch(
                 {
-                    "node": rows["node"].take(owners(bags.bounds)),
-                    "shingle": bags.shingles.view(np.int64),
-                    "share": bags.shares(),
+                    "shingle": shingles.view(np.int64),
+                    "count": counts,
+                    "node": rows["node"].take(owners(bags.bounds)[at]),
+                    "share": bags.shares()[at],
                 }
             )
 
