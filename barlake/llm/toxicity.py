@@ -236,9 +236,9 @@ def _best_gains(ordinary: bytes, toxic: bytes, codes: np.ndarray, bounds: np.nda
 
 
 def _compressed_sizes(content: bytes, windows: list[np.ndarray]) -> np.ndarray:
-    # Faster strategies skip positions and guess their entropy tables, which can hide a single word.
+    # Faster strategies overlook some matches, and not the same ones with both dictionaries.
     search = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
+        strategy=zstandard.STRATEGY_BTLAZY2,
         min_match=6,
         window_log=17,
         hash_log=17,
