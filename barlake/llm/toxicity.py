@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,14 +229,40 @@ def _best_gains(ordinary: bytes, toxic: bytes, codes: np.ndarray, bounds: np.nda
     window_bounds = bounds_of(-(-n_codes // WINDOW_CODES))
     slots = np.zeros(window_bounds[-1] * WINDOW_CODES, np.uint64)
     slots[ranges(window_bounds[:-1] * WINDOW_CODES, n_codes)] = codes
-    windows = list(np.pad(slots.reshape(-1, WINDOW_CODES), [(0, 0), (0, _FILLER_CODES)]))
-    gains = _compressed_sizes(ordinary, windows) - _compressed_sizes(toxic, windows)
+    windows = np.pad(slots.reshape(-1, WINDOW_CODES), [(0, 0), (0, _FILLER_CODES)])
+    gains = _window_gains(ordinary, toxic, windows)
     text = owners(window_bounds)
     best = np.lexsort([-gains, text])[ranges(0, np.diff(window_bounds)) < _BEST_WINDOWS]
     return np.bincount(text[best], gains[best].clip(min=0), len(n_codes))
 
 
-def _compressed_sizes(content: bytes, windows: list[np.ndarray]) -> np.ndarray:
+def _window_gains(ordinary: bytes, toxic: bytes, windows: np.ndarray) -> np.ndarray:
+    """The gain of each row of codes.
+
+    A code that neither dictionary has costs the same with both, but most of the matcher's time. So
+    every window is compressed without such codes, and again whole if its two lengths differ.
+    """
+    compressors = _compressor(ordinary), _compressor(toxic)
+    known = eight_bytes(np.frombuffer(ordinary + toxic, np.uint8)).copy()
+    is_known = np.asarray(pc.is_in(windows.ravel(), pa.array(known))).reshape(windows.shape)
+    closed_up = np.zeros_like(windows)
+    closed_up[np.arange(windows.shape[1]) < is_known.sum(axis=1)[:, None]] = windows[is_known]
+    gains = _length_differences(*compressors, closed_up)
+    differs = gains != 0
+    gains[differs] = _length_differences(*compressors, windows[differs])
+    return gains
+
+
+def _length_differences(
+    one: zstandard.ZstdCompressor, other: zstandard.ZstdCompressor, windows: np.ndarray
+) -> np.ndarray:
+    first, second = (
+        np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in (one, other)
+    )
+    return first - second
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # Faster strategies overlook some matches, and not the same ones with both dictionaries.
     search = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_BTLAZY2,
@@ -247,5 +274,4 @@ def _compressed_sizes(content: bytes, windows: list[np.ndarray]) -> np.ndarray:
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=search)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)

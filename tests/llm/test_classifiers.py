@@ -69,6 +69,14 @@ def test_toxicity_depends_on_the_text_alone(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_unknown_words_neither_hide_an_insult_nor_make_one(spark, model):
+    unknown = [f"{number}zzzz" for number in range(100)]
+    texts = [" ".join([*unknown[:place], "dolt", *unknown[place:]]) for place in range(101)]
+    docs = documents(spark, list(enumerate([" ".join(unknown), "dolt", *texts])))
+    clean, *toxic = (row.toxicity for row in score_toxicity(docs, model).sort("doc_id").collect())
+    assert clean < 0.7 <= min(toxic)
+
+
 @pytest.mark.parametrize("marks", [[], [(9005, 1)], [(9005, 1), (9002, 0)]])
 def test_too_few_toxicity_labels_reject_nothing(spark, marks):
     docs = documents(spark, odd_rows())
