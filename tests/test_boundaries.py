@@ -185,6 +185,41 @@ def test_the_audit_counts_disputes_but_not_exact_repeats(spark):
     assert tuples(quality.sanity_audit(bronze)) == [("A", 3, 1, 1, 1, 1, 1, 1)]
 
 
+def test_a_sweep_holds_from_the_bar_after_a_signal_and_skips_unusable_returns(spark):
+    bars = bars_of(spark, {"A": [10, 11, 22, 11, 12, 15], "B": [5, 5], "C": [8, 10, 15]})
+    swept = strategies.crossover_length_sweep(to_silver(bars), fast_lengths=[1], slow_lengths=[2])
+    assert tuples(swept) == [(1, 2, 3, 3, 4, approx((0.5 * 1.25 + 1 + 1.5) / 3), 1)]
+
+
+def test_beside_a_flat_ticker_the_other_moves_twice_as_much_as_the_market(spark):
+    silver = to_silver(bars_of(spark, {"A": [64, 80, 60, 75], "B": [5] * 4}))
+    fits = market.market_beta(silver, min_returns=3)
+    assert sorted(tuples(fits, "ticker", "beta", "alpha", "correlation")) == [
+        ("A", approx(2), approx(0), approx(1)),
+        ("B", approx(0), approx(0), None),
+    ]
+    assert tuples(market.market_beta(silver, min_returns=4)) == []
+
+
+def test_a_weekdays_up_share_leaves_out_the_first_bar_and_counts_an_unchanged_one(spark):
+    closes = {"2025-01-05": 10, "2025-01-12": 15, "2025-01-19": 15, "2025-01-25": 12}
+    weekdays = risk.weekday_seasonality(to_silver(dated(spark, A=closes)))
+    assert sorted(tuples(weekdays, "day_of_week", "n_bars", "mean_return", "up_share")) == [
+        (1, 3, 0.25, 0.5),
+        (7, 1, approx(-0.2), 0),
+    ]
+
+
+def test_one_jump_is_an_outlier_from_27_returns_on_and_a_greater_one_hides_it_for_a_pass(spark):
+    closes = {"A": [10] * 26 + [11], "B": [10] * 27 + [11], "C": [10] * 27 + [11, 1100]}
+    clipped = risk.clip_return_outliers(to_silver(bars_of(spark, closes)))
+    assert sorted(tuples(clipped, "ticker", "removed_in", "daily_return")) == [
+        ("B", 1, approx(0.1)),
+        ("C", 1, approx(99)),
+        ("C", 2, approx(0.1)),
+    ]
+
+
 def test_a_fetch_that_adds_removes_changes_and_keeps_a_bar(spark):
     old, new = (
         frame(spark, RAW_BAR, [flat("A", f"2025-01-0{n}", close) for n, close in closes.items()])
