@@ -10,6 +10,10 @@ Networks", 2004).
    are dropped if even their best case falls short of it.
 3. The scores that are still incomplete are resolved exactly.
 
+The threshold alone is a loose best case for a list that leaves a vector out, and would keep a share
+of all pairs. So each list is cut into cells below the threshold, and the top of the vector's cell
+is its best case there (after Michel et al., "KLEE", 2005).
+
 The vectors stay where they are; queries come to them in blocks of bounded size.
 """
 
@@ -32,7 +36,8 @@ BLOCK_COMPONENTS = 1 << 20
 # Scores of vectors within this squared length, and bounds on them, fit in 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
 _NO_CUTOFF = -(2**62)
-_SCORE_CELLS = 1 << 21
+_TILE_SCORES = 1 << 21
+_CELLS_PER_THRESHOLD = 32
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -148,12 +153,12 @@ def _partial_scores(
     width = int(vectors.value_lengths().to_numpy().max(initial=1))
     left = _matrix(vectors, width)
     for batch in batches:
-        for rows in portions(np.full(len(batch), width), _SCORE_CELLS):
+        for rows in portions(np.full(len(batch), width), _TILE_SCORES):
             ids, right = batch["vec_id"][rows].to_numpy(), _matrix(batch["vector"][rows], width)
             # Doubles multiply faster, and exactly as long as no sum can pass 2**53.
             largest = width * float(np.abs(left).max(initial=0)) * float(np.abs(right).max())
             right = right.T.astype(np.float64 if largest < 2**53 else np.int64)
-            for some in portions(np.full(len(left), n_parts * len(ids)), _SCORE_CELLS):
+            for some in portions(np.full(len(left), n_parts * len(ids)), _TILE_SCORES):
                 parts = zip(np.array_split(left[some], n_parts, 1), np.array_split(right, n_parts))
                 yield some, ids, np.array([x.astype(y.dtype) @ y for x, y in parts], np.int64)
 
@@ -185,7 +190,7 @@ def _list_heads(
 def _entries_above(
     shared: Broadcast, n_parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The vectors that reach the threshold in some list, with the most that they can score."""
+    """The vectors that reach the threshold in some list, and the cutoff with their best case."""
     queries = shared.value
     query_ids, cutoffs, last_ids = (
         queries[name].to_numpy() for name in ("query_id", "cutoff", "last_id")
@@ -197,11 +202,17 @@ def _entries_above(
         query, vector = np.nonzero(scores.max(axis=0) >= thresholds)
         scores, thresholds = scores[:, query, vector], thresholds[query, vector]
         is_listed = scores >= thresholds
-        yield pa.record_batch(
-            {
-                "query_id": query_ids[some][query],
-                "vec_id": ids[vector],
-                "score": np.where(is_listed, scores, thresholds - 1).sum(axis=0),
-                "is_complete": is_listed.all(axis=0),
-            }
-        )
+        best_case = np.where(is_listed, scores, _cell_tops(scores, thresholds)).sum(axis=0)
+        entries = {
+            "query_id": query_ids[some][query],
+            "vec_id": ids[vector],
+            "score": best_case,
+            "is_complete": is_listed.all(axis=0),
+        }
+        yield pa.record_batch(entries).filter(best_case >= needed[query, vector])
+
+
+def _cell_tops(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The highest value of each score's cell; equal cells run down from just below a threshold."""
+    widths = np.maximum(np.abs(thresholds) // _CELLS_PER_THRESHOLD, 1)
+    return scores + (thresholds - 1 - scores) % widths

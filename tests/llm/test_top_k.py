@@ -5,6 +5,7 @@ import pytest
 
 from barlake.llm import queries
 from barlake.llm.top_k import quantize, top_k
+from barlake.sources.scratch import Scratch
 from tests.llm.plain import assert_same_as_sql
 from tests.llm.samples import with_clashing
 
@@ -46,6 +47,24 @@ def test_fewer_candidates_than_asked_for(spark, rows):
     assert sorted(top_k(table, table).collect()) == plain_search(rows, 1, 10)
 
 
+def test_few_pairs_are_stored_between_the_phases(spark, monkeypatch):
+    stored, materialize = [], Scratch.materialize
+
+    def counting(scratch, rows):
+        copy = materialize(scratch, rows)
+        if {"query_id", "vec_id"} <= set(copy.columns):
+            stored.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(Scratch, "materialize", counting)
+    draw = random.Random(0)
+    rows = [(i, [draw.gauss(0, 1) for _ in range(16)]) for i in range(5000)]
+    table = vectors(spark, rows)
+    found = top_k(table, table.where("vec_id % 500 = 0"))
+    assert sorted(found.collect()) == plain_search(rows, 500, 10)
+    assert max(stored) < 0.03 * 10 * len(rows)
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     result = queries.nearest_vectors(spark, data_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]
