@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators.components import connected_components
+from barlake.operators.components import _large_star, connected_components
 from barlake.operators.joins import broadcast_if_small
 from barlake.operators.ordering import median_of_ranked, rank_rows, running_total
 from barlake.operators.quality import rejected_rows
@@ -22,7 +22,7 @@ from barlake.queries.inputs import Inputs
 from barlake.queries.statements import statements
 from barlake.schemas import PRICES, RAW_BAR
 from barlake.sources.lake import Lake
-from barlake.sources.scratch import materialize
+from barlake.sources.scratch import Scratch, materialize
 from barlake.sources.table import Table
 from tests.builders import frame, tuples
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -110,6 +110,13 @@ def test_a_purge_joins_a_much_landed_ticker_in_many_tasks(spark, as_if_skewed, r
     assert max(shares) < 0.5
 
 
+def test_a_hubs_children_are_reattached_in_many_tasks(spark, as_if_skewed):
+    edges = materialize(hot_rows(spark).selectExpr("string(close) AS node", "ticker AS parent"))
+    moved = _large_star(edges, Scratch(spark))
+    tasks = materialize(moved.toDF("node", "ticker").withColumn("task", F.spark_partition_id()))
+    assert largest_share(tasks, F.col("task")) < 0.5
+
+
 def test_running_totals_across_many_partitions(spark, as_if_large):
     rows = [(group, n, n % 7) for group in ("a", "b") for n in range(100)]
     totals = running_total(frame(spark, "g string, n int, v int", rows[::-1]), ["g"], ["n"], "v")
