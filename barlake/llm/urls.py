@@ -7,10 +7,10 @@ rarest token, so a URL is tested only against the few rules that it may fit.
 
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.fp_growth import grow_rules
 from barlake.llm.frames import look_up, unused_name
 from barlake.llm.spans import let
 from barlake.operators.joins import broadcast_if_small
@@ -27,15 +27,13 @@ class MiningSettings:
     """Which token combinations become rules.
 
     A rule fits ``min_support`` of the blocked URLs and ``min_count`` of them at least, and
-    ``min_confidence`` of the labelled URLs that it fits are blocked. Combinations grow
-    exponentially with the tokens of a URL, so each URL proposes only those of its ``url_tokens``
-    most telling tokens. Support and confidence are then counted with all tokens of all URLs.
+    ``min_confidence`` of the labelled URLs that it fits are blocked. All tokens of all URLs take
+    part, however long a URL is.
     """
 
     min_support: float = 0.01
     min_count: int = 3
     min_confidence: float = 0.6
-    url_tokens: int = 10
 
 
 def host_of(url: Column) -> Column:
@@ -105,19 +103,23 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
         examples = examples.agg(F.max("blocked").alias("blocked"))
         examples = scratch.materialize(examples.withColumn("tokens", tokens_of(F.col("url"))))
         n_blocked = examples.where("blocked").count()
-        least = max(settings.min_count, settings.min_support * n_blocked)
-        candidates = _frequent_combinations(examples, least, settings.url_tokens, scratch)
-
-        n_fitting = F.count_if("blocked")
-        rules = _fits(examples, candidates).groupBy("items", "key")
-        rules = rules.agg(
-            (n_fitting / max(1, n_blocked)).alias("support"),
-            (n_fitting / F.count("*")).alias("confidence"),
-        )
-        rules = scratch.materialize(rules.where(F.col("confidence") >= settings.min_confidence))
-        nested = _fits(rules.select(F.col("items").alias("tokens")), rules)
+        least = max(1, settings.min_count, settings.min_support * n_blocked)
+        groups = scratch.materialize(_token_groups(examples, least))
+
+        confidence = F.col("hits") / (F.col("hits") + F.col("misses"))
+        is_rule = confidence >= settings.min_confidence
+        single = groups.where(is_rule).select(F.array("item").alias("items"), "hits", "misses")
+        paths = _paths(examples, groups.where(~is_rule), scratch)
+        rules = scratch.materialize(single.union(grow_rules(paths, least, settings.min_confidence)))
+        keyed = rules.withColumn("key", F.array_max("items"))
+        nested = _fits(rules.select(F.col("items").alias("tokens")), keyed)
         longer = nested.where(F.size("tokens") > F.size("items")).select("tokens").toDF("items")
-        return materialize(rules.join(longer, "items", "anti"))
+        shortest = rules.join(longer, "items", "anti").select(
+            "items",
+            (F.col("hits") / max(1, n_blocked)).alias("support"),
+            confidence.alias("confidence"),
+        )
+        return materialize(_spell_out(scratch.materialize(shortest), groups))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -149,24 +151,50 @@ def _list_entries(urls: DataFrame, site_list: DataFrame) -> DataFrame:
     return fits.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
 
 
-def _frequent_combinations(
-    examples: DataFrame, least: float, url_tokens: int, scratch: Scratch
-) -> DataFrame:
-    """The ``items`` and ``key`` of each combination that ``least`` blocked URLs propose."""
+def _token_groups(examples: DataFrame, least: float) -> DataFrame:
+    """The tokens that ``least`` blocked URLs have, as one ``item`` if their URLs are the same.
+
+    Such ``members`` can stand for each other in any rule, and no rule needs two of them. 128 bits
+    stand for a set of URLs. Items are numbered from the most common to the rarest.
+    """
+    marks = {f"mark{salt}": F.xxhash64(F.lit(salt), "url") for salt in range(2)}
+    uses = examples.withColumns(marks).withColumn("token", F.explode("tokens"))
+    counts = uses.groupBy("token").agg(
+        F.count("*").alias("n"),
+        F.count_if("blocked").alias("hits"),
+        *(F.bit_xor(name).alias(name) for name in marks),
+    )
+    groups = counts.where(F.col("hits") >= least).groupBy("n", "hits", *marks)
+    groups = groups.agg(F.collect_list(F.struct("n", "token")).alias("members"))
+    return groups.orderBy(F.desc("n"), *marks).select(
+        F.monotonically_increasing_id().alias("item"),
+        "members",
+        "hits",
+        (F.col("n") - F.col("hits")).alias("misses"),
+    )
+
+
+def _paths(examples: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each URL as its ascending ``items`` among ``groups``: a hit if blocked, and else a miss."""
+    numbers = scratch.materialize(groups.select("item", F.explode("members.token").alias("token")))
     uses = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    counts = uses.groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("hits"))
-    frequent = broadcast_if_small(scratch.materialize(counts.where(F.col("hits") >= least)))
-    merit = F.struct(F.col("hits") / F.col("n"), "hits", F.struct("n", "token").alias("item"))
-    telling = F.slice(F.sort_array(F.collect_list(merit), asc=False)["item"], 1, url_tokens)
-    baskets = uses.where("blocked").join(frequent, "token").groupBy("url")
-    baskets = scratch.materialize(baskets.agg(telling.alias("items")).select("items"))
-    itemsets = baskets
-    if n_baskets := baskets.count():
-        # Slightly less, as FPGrowth turns the share back into a count by rounding up.
-        share = min(1.0, least / n_baskets) * (1 - 1e-12)
-        itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    items = F.sort_array(F.col("items.token")).alias("items")
-    return scratch.materialize(itemsets.select(items, F.array_min("items")["token"].alias("key")))
+    baskets = uses.join(broadcast_if_small(numbers), "token").groupBy("url", "blocked")
+    baskets = baskets.agg(F.sort_array(F.collect_set("item")).alias("items"))
+    hits = F.col("blocked").cast("long")
+    return baskets.select("items", hits.alias("hits"), (1 - hits).alias("misses"))
+
+
+def _spell_out(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rules over ``groups`` as rules over tokens, one for each choice of a member from each."""
+    longest = rules.agg(F.max(F.size("items"))).first()[0] or 1
+    parts = rules.withColumn("item", F.explode("items")).join(groups, "item")
+    rules = parts.groupBy(rules.columns).agg(F.collect_list("members").alias("choices"))
+    names = [f"choice{place}" for place in range(longest)]
+    for place, name in enumerate(names):
+        rules = rules.withColumn(name, F.explode_outer(F.get("choices", place)))
+    chosen = F.array_compact(F.array(*names))
+    items, key = F.sort_array(chosen["token"]), F.array_min(chosen)["token"]
+    return rules.select(items.alias("items"), key.alias("key"), "support", "confidence")
 
 
 def _fits(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -80,6 +80,40 @@ def test_rules_block_unlisted_pages_but_the_list_comes_first(spark, site_list):
     assert {row.url: (row.mined_rule, row.verdict) for row in judged} == expected
 
 
+def test_tokens_that_tell_only_together_are_mined_from_long_urls(spark, site_list):
+    tail = "/".join(f"word{i}" for i in range(60))
+    rows = [(f"http://cheap-pills.s{i}.com/{tail}", True) for i in range(9)]
+    rows += [(f"http://{x}.s{i}.com/{tail}", False) for i in range(9) for x in ("cheap", "pills")]
+    rows += [(f"http://cheap.t{i}.com/", False) for i in range(10)]
+    # With these, no two words of the path are in the same URLs.
+    rows += [(f"http://u.com/{tail}/".replace(f"/word{i}/", "/"), False) for i in range(60)]
+    rows += [(f"http://pills.v{i}.com/", False) for i in range(100)]
+    table = pages(spark, ["http://pills.cheap.org/"])
+    for n_rows in (37, len(rows)):
+        (row,) = judge_urls(table, site_list, labelled(spark, rows[:n_rows])).collect()
+        assert (row.mined_rule, row.verdict) == (["host:cheap", "host:pills"], "block")
+
+
+@pytest.mark.parametrize("min_confidence", [0.6, 0.9])
+def test_rules_of_long_urls_equal_a_count_of_all_combinations(spark, min_confidence):
+    draw, letters = random.Random(7), "abcdefghijklmnop"
+    baskets = [set(draw.sample(letters[:14], draw.randint(8, 12))) for _ in range(150)]
+    baskets = [x | {twin for own, twin in ("ao", "bp") if own in x} for x in baskets]
+    marks = [x >= set("abc") or x >= set("defgh") or draw.random() < 0.05 for x in baskets]
+    expected = {}
+    for items in (each for size in range(1, 15) for each in combinations(letters, size)):
+        wanted = set(items)
+        if not any(map(wanted.issuperset, expected)):
+            fitting = [mark for basket, mark in zip(baskets, marks) if basket >= wanted]
+            if sum(fitting) >= 3 and sum(fitting) / len(fitting) >= min_confidence:
+                expected[items] = sum(fitting) / sum(marks), sum(fitting) / len(fitting)
+
+    rows = [(f"x:///{'/'.join(x)}/{i}", mark) for i, (x, mark) in enumerate(zip(baskets, marks))]
+    rules = mine_rules(labelled(spark, rows), MiningSettings(min_confidence=min_confidence))
+    found = [(tuple(item[-1] for item in x["items"]), x[2:]) for x in rules.collect()]
+    assert sorted(found) == sorted(expected.items()) and max(map(len, expected)) > 2
+
+
 def test_empty_tables(spark, site_list):
     assert judge_urls(pages(spark, []), site_list.limit(0)).collect() == []
 
