@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -237,27 +236,10 @@ def _best_gains(ordinary: bytes, toxic: bytes, codes: np.ndarray, bounds: np.nda
 
 
 def _window_gains(ordinary: bytes, toxic: bytes, windows: np.ndarray) -> np.ndarray:
-    """The gain of each row of codes.
-
-    A code that neither dictionary has costs the same with both, but most of the matcher's time. So
-    every window is compressed without such codes, and again whole if its two lengths differ.
-    """
-    compressors = _compressor(ordinary), _compressor(toxic)
-    known = eight_bytes(np.frombuffer(ordinary + toxic, np.uint8)).copy()
-    is_known = np.asarray(pc.is_in(windows.ravel(), pa.array(known))).reshape(windows.shape)
-    closed_up = np.zeros_like(windows)
-    closed_up[np.arange(windows.shape[1]) < is_known.sum(axis=1)[:, None]] = windows[is_known]
-    gains = _length_differences(*compressors, closed_up)
-    differs = gains != 0
-    gains[differs] = _length_differences(*compressors, windows[differs])
-    return gains
-
-
-def _length_differences(
-    one: zstandard.ZstdCompressor, other: zstandard.ZstdCompressor, windows: np.ndarray
-) -> np.ndarray:
+    """The gain of each row of codes, compressed whole with both dictionaries."""
     first, second = (
-        np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in (one, other)
+        np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
+        for content in (ordinary, toxic)
     )
     return first - second
 

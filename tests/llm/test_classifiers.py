@@ -3,9 +3,10 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
-from barlake.llm import queries
+from barlake.llm import queries, toxicity
 from barlake.llm.quality import classify_quality, fit_preferences, rank_documents, text_features
 from barlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.samples import (
@@ -77,6 +78,17 @@ def test_unknown_words_neither_hide_an_insult_nor_make_one(spark, model):
     assert clean < 0.7 <= min(toxic)
 
 
+def test_a_window_keeps_a_gain_that_comes_from_parts_of_codes():
+    draw = random.Random(1)
+    window, ordinary = draw.randbytes(8 * toxicity.WINDOW_CODES), draw.randbytes(214)
+    # The end of one code and the start of the next, but neither of them whole.
+    toxic = draw.randbytes(100) + window[81:95] + draw.randbytes(100)
+    sizes = [len(toxicity._compressor(x).compress(window + bytes(64))) for x in (ordinary, toxic)]
+    codes = np.frombuffer(window, np.uint64)
+    (gain,) = toxicity._best_gains(ordinary, toxic, codes, np.array([0, len(codes)]))
+    assert gain == sizes[0] - sizes[1] > 0
+
+
 @pytest.mark.parametrize("marks", [[], [(9005, 1)], [(9005, 1), (9002, 0)]])
 def test_too_few_toxicity_labels_reject_nothing(spark, marks):
     docs = documents(spark, odd_rows())
