@@ -5,6 +5,7 @@ else that looks like an identifier, are *patterns*; the identifiers are *instanc
 flows through the graph between the two, in turns: a pattern is as good as its instances, and an
 instance as good as its trusted patterns. When no further pattern earns trust, the instances of the
 trusted ones are reported wherever they occur (after Agichtein and Gravano, "Snowball", 2000).
+Other tokens, however short, are reported where they fill the *slot* next to a trusted pattern.
 
 All of this is built-in Spark expressions, joins and aggregates; no Python runs on the executors.
 """
@@ -30,9 +31,16 @@ _CANDIDATE = (
     r"(?<![A-Za-z0-9_@./+-])[A-Za-z./+-]*+[0-9_@]"
     r"(?:[./+-]?[A-Za-z0-9_@]|(?<=[0-9]) [0-9])*+"
 )
-_MIN_CANDIDATE_CHARS = 6
 _BETWEEN_WORDS = r"\P{L}++"
 
+# Any whole token, in any script, and what stands between two of them.
+_SIGNS = r"\p{L}\p{M}\p{N}_@"
+_TOKEN = (
+    rf"(?<![{_SIGNS}])(?<![{_SIGNS}][./+-])(?!(?<=[0-9] )[0-9])"
+    rf"[{_SIGNS}](?:[./+-]?[{_SIGNS}]|(?<=[0-9]) [0-9])*+"
+)
+_GAP = rf"[^{_SIGNS}]++"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -85,12 +93,20 @@ class BootstrapSettings:
     occurrences of its words in the corpus, which rules out words such as "the". Candidates that
     match one of ``seed_patterns`` are seeds too, but are reported only if a trusted pattern has
     them.
+
+    Candidates match ``candidate_pattern``, by default a token with a digit, "@" or "_", and have
+    ``min_candidate_chars``. They weigh on a pattern's trust and, once found, are reported wherever
+    they occur. Other tokens, such as "42" or "bob", may be harmless elsewhere, so they are reported
+    only in the slot of a trusted pattern. There, a plain word must be set off by the same
+    punctuation, if any, as one of the pattern's instances: "handle: bob", but not "handle broke".
     """
 
     seed_patterns: tuple[str, ...] = (HEX_KEY,)
     min_support: int = 3
     min_confidence: float = 0.5
     min_slot_share: float = 0.25
+    candidate_pattern: str = _CANDIDATE
+    min_candidate_chars: int = 6
 
 
 class Discovery(NamedTuple):
@@ -138,6 +154,8 @@ def discover(docs: DataFrame, settings: BootstrapSettings = BootstrapSettings())
         patterns = results.materialize(_trusted_patterns(edges, settings, scratch))
         instances = edges.join(patterns, ["side", "words"]).select("instance").distinct()
         found = mentions.where("is_candidate").join(scratch.materialize(instances), "instance")
+        slots = _slot_tokens(docs, patterns, mentions, scratch)
+        found = _with_free_slots(found, slots, mentions.where(~F.col("is_candidate")))
         spans = F.collect_list(_span(F.col("start"), F.col("end"), DISCOVERED)).alias("spans")
         return Discovery(patterns, results.materialize(found.groupBy("digest").agg(spans)))
 
@@ -176,8 +194,8 @@ def _words(text: Column) -> Column:
 def _mentions(docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """The format matches of each distinct text, and its candidates that overlap none of them."""
     candidates = F.filter(
-        find_matches(whole_text(), _CANDIDATE),
-        lambda match: match["end"] - match["start"] >= _MIN_CANDIDATE_CHARS,
+        find_matches(whole_text(), settings.candidate_pattern),
+        lambda match: match["end"] - match["start"] >= settings.min_candidate_chars,
     )
     matches = F.concat(
         _format_matches(lambda match, _: match.withField("is_candidate", F.lit(False))),
@@ -186,10 +204,7 @@ def _mentions(docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
     rows = docs.select(text_digest().alias("digest"), "text").select("digest", F.inline(matches))
     distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
-    in_text = Window.partitionBy("digest").orderBy("start", "end", "is_candidate")
-    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (reached > F.col("start")) | (F.lead("start").over(in_text) < F.col("end"))
-    is_covered = (F.col("is_candidate") & overlaps).eqNullSafe(True)
+    is_covered = F.col("is_candidate") & _overlaps_another("is_candidate")
     is_seed = ~F.col("is_candidate")
     for pattern in settings.seed_patterns:
         is_seed |= F.col("value").rlike(f"^(?:{pattern})$")
@@ -206,18 +221,34 @@ def _mentions(docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
     )
 
 
+def _overlaps_another(tie_break: str) -> Column:
+    in_text = Window.partitionBy("digest").orderBy("start", "end", tie_break)
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached > F.col("start")) | (F.lead("start").over(in_text) < F.col("end"))
+    return overlaps.eqNullSafe(True)
+
+
 def _patterns(before: Column, after: Column) -> Column:
     """The word and the two words before a mention, and the two after it, where it has them."""
 
     def pattern(side: str, words: Column, start: int, count: int) -> Column:
         phrase = F.array_join(F.slice(words, start, count), " ").alias("words")
-        return F.when(F.size(words) >= count, F.struct(F.lit(side).alias("side"), phrase))
+        fields = F.lit(side).alias("side"), phrase, _punctuation(gaps[side])
+        return F.when(F.size(words) >= count, F.struct(*fields))
 
+    gaps = {
+        "before": F.reverse(F.regexp_extract(F.reverse(before), f"^{_GAP}", 0)),
+        "after": F.regexp_extract(after, f"^{_GAP}", 0),
+    }
     left, right = _words(before), _words(after)
     patterns = pattern("before", left, -1, 1), pattern("before", left, -2, 2)
     return F.array_compact(F.array(*patterns, pattern("after", right, 1, 2)))
 
 
+def _punctuation(gap: Column) -> Column:
+    return F.regexp_replace(gap, r"(?U)\s", "").alias("punctuation")
+
+
 def _specific_edges(
     docs: DataFrame, mentions: DataFrame, settings: BootstrapSettings, scratch: Scratch
 ) -> DataFrame:
@@ -272,3 +303,63 @@ def _trusted_patterns(edges: DataFrame, settings: BootstrapSettings, scratch: Sc
         vouched = edges.join(trusted, ["side", "words"]).groupBy("instance")
         instances = scratch.materialize(vouched.agg(F.max("confidence").alias("learned")))
         scored = edges.join(instances, "instance", "left")
+
+
+def _slot_tokens(
+    docs: DataFrame, patterns: DataFrame, mentions: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The ``digest``, ``start`` and ``end`` of the tokens in the slots of ``patterns``."""
+    wanted = patterns.select("side", "words", F.substring_index("words", " ", -1).alias("word"))
+    texts = docs.select(text_digest().alias("digest"), "text")
+    words = texts.select("digest", F.explode(F.array_distinct(_words(whole_text()))).alias("word"))
+    present = words.join(broadcast_if_small(wanted), "word").groupBy("digest")
+    present = present.agg(F.collect_set(F.struct("side", "words")).alias("patterns"))
+    searches = texts.join(broadcast_if_small(scratch.materialize(present)), "digest")
+    searches = searches.select("digest", "text", F.inline("patterns"))
+    slots = searches.withColumn("regex", _slot_regex()).select(
+        "digest", "side", "words", F.inline(_slot_matches(F.col("text"), F.col("regex")))
+    )
+    start = F.col("start") + F.length("lead") + F.length("left")
+    slots = slots.select(
+        "digest",
+        "side",
+        "words",
+        start.alias("start"),
+        (start + F.length("token")).alias("end"),
+        F.col("token").rlike(r"^[\p{L}\p{M}]++$").alias("is_word"),
+        _punctuation(F.concat("left", "right")),
+    )
+    usual = mentions.select(F.inline("patterns")).distinct()
+    usual = scratch.materialize(usual.join(patterns, ["side", "words"]))
+    slots = slots.join(broadcast_if_small(usual), ["side", "words", "punctuation"], "left")
+    is_reported = ~F.col("is_word") | F.col("confidence").isNotNull()
+    return slots.where(is_reported).select("digest", "start", "end").distinct()
+
+
+def _slot_regex() -> Column:
+    """A search for a pattern with its slot. It looks ahead, as one find may begin in another."""
+    phrase = F.array_join(F.split("words", " "), _BETWEEN_WORDS)
+    before = rf"(?<!\p{{L}})(?=((?iu:%s))({_GAP})({_TOKEN})())."
+    after = rf"(?=()()({_TOKEN})({_GAP})(?iu:%s)(?!\p{{L}}))."
+    is_before = F.col("side") == "before"
+    return F.printf(F.when(is_before, before).otherwise(after), phrase)
+
+
+def _slot_matches(text: Column, regex: Column) -> Column:
+    """Each find's ``start``, the words that ``lead`` it, and its ``token`` between two gaps."""
+    parts = [
+        F.regexp_extract_all(text, regex, group).alias(name)
+        for group, name in enumerate(("lead", "left", "token", "right"), 1)
+    ]
+    return F.arrays_zip(find_matches(text, regex)["start"].alias("start"), *parts)
+
+
+def _with_free_slots(found: DataFrame, slots: DataFrame, fixed: DataFrame) -> DataFrame:
+    """The ``found`` spans, and the ``slots`` that overlap neither them nor a ``fixed`` one."""
+    found, slots, fixed = (
+        rows.select("digest", "start", "end", F.lit(source).alias("source"))
+        for source, rows in {"found": found, "slot": slots, "fixed": fixed}.items()
+    )
+    spans = found.union(slots).union(fixed).withColumn("overlaps", _overlaps_another("source"))
+    source = F.col("source")
+    return spans.where((source == "found") | ((source == "slot") & ~F.col("overlaps")))

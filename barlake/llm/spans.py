@@ -17,7 +17,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def find_matches(text: Column, pattern: str) -> Column:
+def find_matches(text: Column, pattern: Column | str) -> Column:
     """The leftmost non-overlapping matches: ``start``, exclusive ``end`` and ``value``.
 
     ``before`` and ``after`` hold the adjoining text, as far as the neighbouring matches.

@@ -99,6 +99,20 @@ def test_masking_replaces_the_spans_and_nothing_else(spark):
     assert_passes_through(masked, docs)
 
 
+def test_short_and_all_letter_tokens_are_masked_in_trusted_slots(spark):
+    names = ["@bob", "jo_92", "john.smith", "bob", "Zoë", "7", "@fox_001"]
+    masks = {f"😀 My handle: {name}.": "😀 My handle: [IDENTIFIER]." for name in names}
+    masks |= {
+        "my handle @al, my handle: a@b.example": "my handle [IDENTIFIER], my handle: [EMAIL]",
+        "then jo.ann (signed off)": "then [IDENTIFIER] (signed off)",
+    }
+    masks |= {text: text for text in ["bob is 7", "my handle broke", "panhandle: dry", "ping-pong"]}
+    signed = [(100 + i, f"{prose(i, 3)} u{i}@mail.example (signed off)") for i in range(5)]
+    docs = documents(spark, chatter() + signed + list(enumerate(masks, 1000)))
+    masked = mask_personal_data(docs).where("doc_id >= 1000").select("doc_id", "text")
+    assert dict(masked.collect()) == dict(enumerate(masks.values(), 1000))
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
