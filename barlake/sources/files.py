@@ -88,19 +88,6 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
-def move_into(spark: SparkSession, source: str, target: str) -> None:
-    """Move all files under ``source`` to the same places under ``target``. Safe to repeat.
-
-    This is the step with which Hadoop commits a task's output, so no listing reaches Python.
-    """
-    hadoop = spark._jvm.org.apache.hadoop
-    settings = hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
-    settings.setInt("mapreduce.fileoutputcommitter.algorithm.version", 2)
-    task = hadoop.mapreduce.task.TaskAttemptContextImpl(settings, hadoop.mapreduce.TaskAttemptID())
-    committer = hadoop.mapreduce.lib.output.FileOutputCommitter(locate(spark, target)[1], task)
-    committer.commitTask(task, locate(spark, source)[1])
-
-
 class NewFolder:
     """A folder with a random name, made just now. Only such folders are ever removed."""
 

@@ -28,8 +28,9 @@ _LARGEST_BUCKET_BYTES = 256 << 20
 _LAYOUT = "_layout.json"
 _VERSION = "_version"
 _UPDATES = "_updates"
+_BLANK = "_blank"
 # The states of an update, each the name of a file in its folder.
-_READY, _CLEARED, _PUBLISHED = "_ready", "_cleared", "_published"
+_READY, _PUBLISHED = "_ready", "_published"
 
 
 class IncompleteTableError(RuntimeError):
@@ -144,8 +145,8 @@ class Table:
         """Swap the stored rows that match ``keys`` for ``rows``, which must all match ``keys`` too.
 
         Spark commits partitions one by one, and a stop in between would lose the unchanged rows of
-        a partition. So the new files are written aside and then moved into place, which
-        :meth:`open` can finish.
+        a partition. So the new rows are written aside first, and Spark overwrites the partitions
+        from there, which :meth:`open` repeats after a stop.
         """
         buckets = self.open(create=True)._stored_buckets()
         self.set_version()
@@ -229,20 +230,22 @@ class Table:
         return stored_buckets(self.spark, self.path) or self.buckets
 
     def _unfinished_updates(self) -> list[str]:
-        return files.subfolders_with(self.spark, f"{self.path}/{_UPDATES}", _READY, _CLEARED)
+        return files.subfolders_with(self.spark, f"{self.path}/{_UPDATES}", _READY)
 
     def _publish(self, aside: str) -> None:
-        """Empty the outdated partitions and move the new files in. Safe to repeat."""
-        if files.exists(self.spark, f"{aside}/{_READY}"):
-            schema = schema_of(**dict.fromkeys(self.partition_by, INT))
-            outdated = self.spark.read.schema(schema).parquet(f"{aside}/outdated")
-            # Spark overwrites only partitions that get a row, so each gets a blank, hidden file.
-            options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": _CLEARED}
-            blanks = outdated.withColumn("blank", F.lit("")).write.partitionBy(*self.partition_by)
-            blanks.mode("overwrite").options(**options).text(self.path)
-            files.rename(self.spark, f"{aside}/{_READY}", f"{aside}/{_CLEARED}")
-        files.move_into(self.spark, f"{aside}/rows", self.path)
-        files.rename(self.spark, f"{aside}/{_CLEARED}", f"{aside}/{_PUBLISHED}")
+        """Overwrite the touched partitions with the rows written aside. Safe to repeat."""
+        names = list(self.partition_by)
+        rows = self.spark.read.schema(self.stored_schema).parquet(f"{aside}/rows")
+        updated = self._writer(rows, self._stored_buckets())
+        updated.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        schema = schema_of(**dict.fromkeys(names, INT))
+        outdated = self.spark.read.schema(schema).parquet(f"{aside}/outdated")
+        emptied = outdated.join(rows.select(names).distinct(), names, "left_anti")
+        # Spark overwrites only partitions that get a row, so emptied ones get a blank, hidden file.
+        options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": _BLANK}
+        blanks = emptied.withColumn("blank", F.lit("")).write.partitionBy(names)
+        blanks.mode("overwrite").options(**options).text(self.path)
+        files.rename(self.spark, f"{aside}/{_READY}", f"{aside}/{_PUBLISHED}")
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int | None:

@@ -105,23 +105,27 @@ def test_an_update_that_stops_halfway_through_its_commit_is_finished(spark, tabl
     assert stored(table) == sorted([*others, ("A", 2025, 3)])
 
 
-def test_only_a_writer_finishes_an_update_and_moves_the_very_same_files(spark, table, monkeypatch):
-    staged = []
+def test_only_a_writer_finishes_an_update_and_repeats_it_whole(spark, table, monkeypatch):
+    rename = files.rename
 
-    def stop_after_moving_one_file(spark, source, target):
-        staged.extend(Path(source).glob("bucket=*/year=*/*.parquet"))
-        staged[0].rename(Path(target, *staged[0].parts[-3:]))
-        raise InterruptedError
+    def stop_before_the_last_step(spark, old, new):
+        if new.endswith("_published"):
+            raise InterruptedError
+        rename(spark, old, new)
 
-    rows = [("A", 2024, 2), ("A", 2025, 2)]
+    rows, before = [("A", 2024, 2), ("A", 2025, 2)], data_files(table)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "move_into", stop_after_moving_one_file)
+        patch.setattr(files, "rename", stop_before_the_last_step)
         table.upsert(frame(spark, SCHEMA, rows), ["ticker"])
+    # One of the two partitions has lost its old file and not got its new one.
+    lost, _ = data_files(table) - before
+    lost.unlink()
+    halfway = data_files(table)
     with pytest.raises(IncompleteTableError):
         table.checked()
-    assert staged[1].exists()
+    assert data_files(table) == halfway
     assert stored(table) == sorted({*ROWS, *rows} - {("A", 2024, 1), ("A", 2025, 1)})
-    assert {Path(table.path, *file.parts[-3:]) for file in staged} <= data_files(table)
+    assert len(before - data_files(table)) == len(data_files(table) - before) == 2
     assert len(pq.read_table(table.path)) == len(ROWS)
 
 
