@@ -31,8 +31,15 @@ _CANDIDATE = (
     r"(?<![A-Za-z0-9_@./+-])[A-Za-z./+-]*+[0-9_@]"
     r"(?:[./+-]?[A-Za-z0-9_@]|(?<=[0-9]) [0-9])*+"
 )
+# Every match of that pattern or of a format has one of these. A list is faster than a range.
+_TELLTALE = "[0123456789_@]"
 _BETWEEN_WORDS = r"\P{L}++"
 
+# The share of the texts in which phrases are counted first, to rule out the commonest early.
+_FIRST_COUNT_SHARE = 0.1
+# The bitmap of wanted phrases has at most two to this power blocks of 64 bits.
+_SIEVE_BLOCK_BITS = 19
+
 # Any whole token, in any script, and what stands between two of them.
 _SIGNS = r"\p{L}\p{M}\p{N}_@"
 _TOKEN = (
@@ -150,11 +157,11 @@ def discover(docs: DataFrame, settings: BootstrapSettings = BootstrapSettings())
     results = Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.materialize(_mentions(docs, settings))
-        edges = _specific_edges(docs, mentions, settings, scratch)
+        edges, occurrences = _specific_edges(docs, mentions, settings, scratch)
         patterns = results.materialize(_trusted_patterns(edges, settings, scratch))
         instances = edges.join(patterns, ["side", "words"]).select("instance").distinct()
         found = mentions.where("is_candidate").join(scratch.materialize(instances), "instance")
-        slots = _slot_tokens(docs, patterns, mentions, scratch)
+        slots = _slot_tokens(docs, patterns, occurrences, mentions, scratch)
         found = _with_free_slots(found, slots, mentions.where(~F.col("is_candidate")))
         spans = F.collect_list(_span(F.col("start"), F.col("end"), DISCOVERED)).alias("spans")
         return Discovery(patterns, results.materialize(found.groupBy("digest").agg(spans)))
@@ -163,6 +170,7 @@ def discover(docs: DataFrame, settings: BootstrapSettings = BootstrapSettings())
 def _with_spans(docs: DataFrame, settings: BootstrapSettings, name: str) -> DataFrame:
     discovered = broadcast_if_small(discover(docs, settings).spans)
     fixed = _format_matches(lambda match, kind: _span(match["start"], match["end"], kind))
+    fixed = F.when(F.col("text").rlike(_TELLTALE), fixed).otherwise(F.array())
     ordered = F.sort_array(F.concat(fixed, F.coalesce(F.col(name), F.array())))
     spans = F.transform(
         ordered, lambda span: F.struct([span[key].alias(key) for key in ("kind", "start", "end")])
@@ -201,6 +209,8 @@ def _mentions(docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
         _format_matches(lambda match, _: match.withField("is_candidate", F.lit(False))),
         F.transform(candidates, lambda match: match.withField("is_candidate", F.lit(True))),
     )
+    if settings.candidate_pattern == _CANDIDATE:
+        docs = docs.where(F.col("text").rlike(_TELLTALE))
     rows = docs.select(text_digest().alias("digest"), "text").select("digest", F.inline(matches))
     distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
@@ -251,8 +261,11 @@ def _punctuation(gap: Column) -> Column:
 
 def _specific_edges(
     docs: DataFrame, mentions: DataFrame, settings: BootstrapSettings, scratch: Scratch
-) -> DataFrame:
-    """The graph, without the patterns that are too rare or too unspecific ever to be trusted."""
+) -> tuple[DataFrame, DataFrame]:
+    """The graph, without the patterns that are too rare or too unspecific ever to be trusted.
+
+    With it come the occurrences of all its patterns' words; see :func:`_locate_phrases`.
+    """
     uses = mentions.select("instance", "is_seed", "copies", F.inline("patterns"))
     edges = scratch.materialize(
         uses.groupBy("side", "words", "instance").agg(
@@ -263,25 +276,51 @@ def _specific_edges(
         F.count("*").alias("n_instances"), F.sum("uses").alias("uses")
     )
     patterns = patterns.where(F.col("n_instances") >= settings.min_support)
-    patterns = scratch.materialize(patterns.withColumn("phrase", F.xxhash64(F.split("words", " "))))
-    occurrences = _count_phrases(docs, patterns.select("phrase"))
+    patterns = scratch.materialize(patterns.withColumn("phrase", _pattern_phrase()))
     is_specific = F.col("uses") >= settings.min_slot_share * F.col("count")
-    specific = patterns.join(occurrences, "phrase").where(is_specific).select("side", "words")
-    return scratch.materialize(edges.join(scratch.materialize(specific), ["side", "words"]))
+    # What is too common in a part of the corpus is too common in the whole, whichever the part.
+    early = _count_phrases(docs.sample(_FIRST_COUNT_SHARE, seed=0), patterns.select("phrase"))
+    undecided = patterns.join(early, "phrase", "left").where(F.isnull("count") | is_specific)
+    patterns = scratch.materialize(undecided.drop("count"))
+    occurrences = scratch.materialize(_locate_phrases(docs, patterns.select("phrase")))
+    counts = occurrences.groupBy("phrase").agg(F.sum("count").alias("count"))
+    specific = patterns.join(counts, "phrase").where(is_specific).select("side", "words")
+    edges = edges.join(scratch.materialize(specific), ["side", "words"])
+    return scratch.materialize(edges), occurrences
+
+
+def _pattern_phrase() -> Column:
+    return F.xxhash64(F.split("words", " "))
+
+
+def _phrases(docs: DataFrame, *kept: str) -> DataFrame:
+    """The hash of every word and of every two neighbouring words, as ``phrase``."""
+    words = docs.select(*kept, _words(whole_text()).alias("word"))
+    words = words.withColumn("next", F.slice("word", 2, F.size("word")))
+    pairs = words.select(*kept, F.inline(F.arrays_zip("word", "next")))
+    two_words = F.when(F.col("next").isNotNull(), F.xxhash64("word", "next"))
+    return pairs.select(*kept, F.explode(F.array(F.xxhash64("word"), two_words)).alias("phrase"))
 
 
 def _count_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often the corpus has each of ``phrases``, the hashes of one or two words."""
+    # Spark moves a broadcast join below the count. Else counts are added up before the shuffle.
+    counts = _phrases(docs).groupBy("phrase").count()
+    return counts.join(broadcast_if_small(phrases), "phrase", "semi")
 
-    def neighbours(words: Column) -> Column:
-        pairs = F.arrays_zip(words, F.slice(words, 2, F.size(words)))
-        return pairs.cast("array<struct<word: string, next: string>>")
 
-    pairs = docs.select(F.inline(let(_words(whole_text()), neighbours)))
-    two_words = F.when(F.col("next").isNotNull(), F.xxhash64("word", "next"))
-    hashes = pairs.select(F.explode(F.array(F.xxhash64("word"), two_words)).alias("phrase"))
-    # Spark moves a broadcast join below the count. Else counts are added up before the shuffle.
-    return hashes.groupBy("phrase").count().join(broadcast_if_small(phrases), "phrase", "semi")
+def _locate_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The ``count`` of each of ``phrases`` in the texts of each ``digest``.
+
+    However many they are, a bitmap of bounded size keeps most other phrases out of the shuffle.
+    """
+    block = F.shiftrightunsigned("phrase", 64 - _SIEVE_BLOCK_BITS)
+    bit = F.expr("shiftleft(1L, int(phrase & 63))")
+    sieve = phrases.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    passes = (block == F.col("block")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    texts = docs.select(text_digest().alias("digest"), "text")
+    likely = _phrases(texts, "digest").join(F.broadcast(sieve), passes, "semi")
+    return likely.groupBy("phrase", "digest").count().join(phrases, "phrase", "semi")
 
 
 def _trusted_patterns(edges: DataFrame, settings: BootstrapSettings, scratch: Scratch) -> DataFrame:
@@ -305,17 +344,31 @@ def _trusted_patterns(edges: DataFrame, settings: BootstrapSettings, scratch: Sc
         scored = edges.join(instances, "instance", "left")
 
 
-def _slot_tokens(
-    docs: DataFrame, patterns: DataFrame, mentions: DataFrame, scratch: Scratch
+def _slot_searches(
+    docs: DataFrame, patterns: DataFrame, occurrences: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The ``digest``, ``start`` and ``end`` of the tokens in the slots of ``patterns``."""
-    wanted = patterns.select("side", "words", F.substring_index("words", " ", -1).alias("word"))
-    texts = docs.select(text_digest().alias("digest"), "text")
-    words = texts.select("digest", F.explode(F.array_distinct(_words(whole_text()))).alias("word"))
-    present = words.join(broadcast_if_small(wanted), "word").groupBy("digest")
+    """Each text with each pattern whose words it has in a row.
+
+    Patterns multiply as a corpus grows and many share a common word, so pairing them with texts by
+    a single word would take quadratic time.
+    """
+    wanted = patterns.select("side", "words", _pattern_phrase().alias("phrase"))
+    present = occurrences.join(broadcast_if_small(wanted), "phrase").groupBy("digest")
     present = present.agg(F.collect_set(F.struct("side", "words")).alias("patterns"))
+    texts = docs.select(text_digest().alias("digest"), "text")
     searches = texts.join(broadcast_if_small(scratch.materialize(present)), "digest")
-    searches = searches.select("digest", "text", F.inline("patterns"))
+    return searches.select("digest", "text", F.inline("patterns"))
+
+
+def _slot_tokens(
+    docs: DataFrame,
+    patterns: DataFrame,
+    occurrences: DataFrame,
+    mentions: DataFrame,
+    scratch: Scratch,
+) -> DataFrame:
+    """The ``digest``, ``start`` and ``end`` of the tokens in the slots of ``patterns``."""
+    searches = _slot_searches(docs, patterns, occurrences, scratch)
     slots = searches.withColumn("regex", _slot_regex()).select(
         "digest", "side", "words", F.inline(_slot_matches(F.col("text"), F.col("regex")))
     )

@@ -133,3 +133,38 @@ def test_only_the_words_of_patterns_are_counted(spark, capsys):
     phrases = spark.range(3).toDF("phrase")
     personal_data._count_phrases(documents(spark, chatter()), phrases).explain()
     assert "LeftSemi" in capsys.readouterr().out.split("partial_count")[-1]
+
+
+def searched_texts(monkeypatch):
+    """A list that gets the number of pairs of a text and a pattern in each search for slots."""
+    counts, searches = [], personal_data._slot_searches
+
+    def count_searches(*arguments):
+        pairs = searches(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(personal_data, "_slot_searches", count_searches)
+    return counts
+
+
+def patterns_that_end_alike():
+    """Twelve texts that teach four patterns ending in "the", and many that have only that word."""
+    verbs = "ask", "call", "mail", "tell"
+    lines = [f"{verb} the {verb}{i}@x.example" for verb in verbs for i in range(3)]
+    return list(enumerate(lines + [f"the end of the day {i}" for i in range(200)]))
+
+
+def test_a_text_is_searched_only_for_patterns_that_it_has_whole(spark, monkeypatch):
+    counts = searched_texts(monkeypatch)
+    docs = documents(spark, [*patterns_that_end_alike(), (-1, "CALL, the bob")])
+    assert mask_personal_data(docs).where("doc_id = -1").first().text == "CALL, the [IDENTIFIER]"
+    assert counts == [13]
+
+
+def test_the_first_count_of_phrases_changes_no_result(spark, monkeypatch):
+    docs, results = documents(spark, chatter()), []
+    for share in (0.0, 1.0):
+        monkeypatch.setattr(personal_data, "_FIRST_COUNT_SHARE", share)
+        results.append(sorted(discover(docs).patterns.collect()))
+    assert results[0] and results[0] == results[1]
