@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.samples import assert_passes_through, documents, in_any_order, odd_rows, prose
+from tests.llm.test_personal_data import patterns_that_end_alike, searched_texts
 
 
 def write_corpus(spark, folder, rows, marks, items):
@@ -71,3 +72,11 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path, tokenizer_file, sta
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
+
+
+def test_masking_searches_no_text_for_a_common_word_alone(spark, monkeypatch):
+    counts = searched_texts(monkeypatch)
+    docs = documents(spark, patterns_that_end_alike())
+    masked = corpus_pipeline.remove_personal_data(spark, docs, "")
+    assert masked.where(F.col("text").endswith("[EMAIL]")).count() == 12
+    assert counts == [12]
