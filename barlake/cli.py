@@ -93,8 +93,7 @@ def _silver(spark: SparkSession, args: Namespace) -> Results:
 
 def _gold(spark: SparkSession, args: Namespace) -> Results:
     """Rebuild both gold tables from silver."""
-    refresh.build_gold_daily(spark, args.root, args.silver)
-    refresh.build_gold_monthly(spark, args.root, args.silver)
+    refresh.build_gold(spark, args.root, args.silver)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> Results:

@@ -13,6 +13,7 @@ from barlake.queries.inputs import FETCH_DATE, RUN_TIME, Inputs
 from barlake.queries.lake import gold_compact_by_year
 from barlake.schemas import BRONZE, FEED, IMPORTED_BARS, PROVIDER_FRAMES
 from barlake.sources import table as tables
+from barlake.sources.folders import AdoptedTable
 from barlake.sources.lake import Lake
 from barlake.sources.providers import RecordedProvider
 from barlake.sources.table import IncompleteTableError
@@ -187,3 +188,16 @@ def test_buckets_grow_with_bronze(spark, inputs, monkeypatch):
     grown = {tables.stored_buckets(spark, x.path) for x in (lake.silver, lake.gold_daily)}
     assert grown == {Lake(spark, lake.root).buckets} and min(grown) > lake.buckets
     assert lake.gold_daily.read_tickers(["ONE"]).count() == 1
+
+
+def test_the_gold_job_reads_adopted_silver_once(spark, inputs, root, tmp_path, monkeypatch):
+    foreign, reads, read = str(tmp_path / "silver"), [], AdoptedTable.read
+    inputs.silver().write.parquet(foreign)
+    monkeypatch.setattr(AdoptedTable, "read", lambda table: reads.append(table.path) or read(table))
+    counts = refresh.build_gold(spark, root, foreign)
+    assert reads.count(foreign) == 1
+    assert counts == {"silver": inputs.silver().count(), "gold_monthly": inputs.monthly().count()}
+    daily = Lake(spark, root).read("gold_daily")
+    assert_same_rows(daily, inputs.daily().select(daily.columns))
+    with pytest.raises(ValueError, match="overwritten"):
+        refresh.build_gold(spark, root, f"{root}/gold")
