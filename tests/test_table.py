@@ -1,10 +1,12 @@
 """Storing, replacing and recovering a partitioned table."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barlake.concurrency import run_together
 from barlake.schemas import INT, STRING, schema_of
@@ -162,3 +164,26 @@ def test_a_scope_removes_what_its_block_stored_even_in_other_threads(spark):
         (inside,) = run_together(spark, lambda: materialize(before))
         assert is_stored(inside)
     assert is_stored(before) and is_stored(materialize(before)) and not is_stored(inside)
+
+
+@pytest.fixture
+def row_shuffles(table, monkeypatch, capsys):
+    """The number of shuffles by ticker in each write of rows, when nothing counts as small."""
+    counts, write, name = [], DataFrameWriter.parquet, "spark.sql.autoBroadcastJoinThreshold"
+
+    def counting_write(writer, path):
+        if "value" in writer._df.columns:
+            writer._df.explain()
+            counts.append(len(re.findall(r"Exchange \w+\(ticker", capsys.readouterr().out)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    table.spark.conf.set(name, "-1")
+    yield counts
+    table.spark.conf.unset(name)
+
+
+def test_a_replacement_shuffles_the_stored_rows_once(spark, table, row_shuffles):
+    rows = frame(spark, SCHEMA, [("A", 2026, 3)])
+    table.replace(rows.select("ticker"), rows)
+    assert row_shuffles == [1, 0]
