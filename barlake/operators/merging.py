@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.imports import union_labelled
 from barlake.operators.indicators import SLOW, bar_measures, to_gold_daily
+from barlake.operators.joins import MAX_TICKER_BROADCAST_BYTES, broadcast_if_small
 from barlake.operators.ordering import top_per_group
 from barlake.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
@@ -68,6 +69,12 @@ def changed_gold_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return _changed_rows(stored, incoming, lambda bars: to_gold_daily(bar_measures(bars)), SLOW)
 
 
+def _first_dates(bars: DataFrame) -> DataFrame:
+    """Each ticker's first date, as ``_since``. Broadcast, it cuts histories before any shuffle."""
+    starts = bars.groupBy("ticker").agg(F.min("date").alias("_since"))
+    return broadcast_if_small(starts, MAX_TICKER_BROADCAST_BYTES)
+
+
 def _changed_rows(
     stored: DataFrame,
     incoming: DataFrame,
@@ -80,7 +87,7 @@ def _changed_rows(
     Of the history before that date, the measures need only the last ``run_up`` closes.
     """
     date, since = F.col("date"), F.col("_since")
-    starts = incoming.groupBy("ticker").agg(F.min(date).alias("_since"))
+    starts = _first_dates(incoming)
     earlier = stored.select(*BAR_KEY, "close").join(starts, "ticker").where(date < since)
     closes = top_per_group(earlier, ["ticker"], ["-date"], run_up)
     measures = F.struct(*(name for name in stored.columns if name not in BAR_COLUMNS))

@@ -8,11 +8,12 @@ and a change to some tickers rewrites only their folders. A table has one writer
 import json
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -152,30 +153,13 @@ class Table:
         a partition. So the new rows are written aside first, and Spark overwrites the partitions
         from there, which :meth:`open` repeats after a stop.
         """
-        buckets = self.open(create=True)._stored_buckets()
-        self.set_version()
-        if self._is_empty():
-            self._writer(rows, buckets).mode("append").parquet(self.path)
-            return
-        stored = self._scan_partitions(keys)
-        if not self.skewed:
-            keys = broadcast_if_small(keys, MAX_TICKER_BROADCAST_BYTES)
-        kept = stored.select(self.schema.names).join(keys, keys.columns, "left_anti")
-        updated = self._writer(kept.unionByName(rows.select(self.schema.names)), buckets)
-        outdated = stored.select(*self.partition_by).distinct().write
-        aside = files.NewFolder(self.spark, f"{self.path}/{_UPDATES}")
-        run_together(
-            self.spark,
-            partial(updated.parquet, f"{aside.path}/rows"),
-            partial(outdated.parquet, f"{aside.path}/outdated"),
-        )
-        files.create_text(self.spark, f"{aside.path}/{_READY}", "")
-        self._publish(aside.path)
-        aside.remove()
+        self._update(keys, rows, self._joined_writer)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows of the same ``key`` and partition."""
-        self.replace(rows.select(self._with_partition_columns(key)), rows)
+        by_ticker = BUCKET in self.partition_by and "ticker" in key and not self.skewed
+        keys = rows.select(self._with_partition_columns(key))
+        self._update(keys, rows, self._overlaid_writer if by_ticker else self._joined_writer)
 
     def delete(self, keys: DataFrame) -> None:
         """Take out the rows that match ``keys``."""
@@ -189,6 +173,42 @@ class Table:
         new = rows.join(self.read_matching(keys), keys.columns, "left_anti")
         self._writer(new, buckets).mode("append").parquet(self.path)
 
+    def _update(
+        self, keys: DataFrame, rows: DataFrame, writer: Callable[..., DataFrameWriter]
+    ) -> None:
+        """Do :meth:`replace`, with the touched partitions' new content from ``writer``."""
+        buckets = self.open(create=True)._stored_buckets()
+        self.set_version()
+        if self._is_empty():
+            self._writer(rows, buckets).mode("append").parquet(self.path)
+            return
+        updated = writer(keys, rows.select(self.schema.names), buckets)
+        outdated = self._scan_partitions(keys).select(*self.partition_by).distinct().write
+        aside = files.NewFolder(self.spark, f"{self.path}/{_UPDATES}")
+        run_together(
+            self.spark,
+            partial(updated.parquet, f"{aside.path}/rows"),
+            partial(outdated.parquet, f"{aside.path}/outdated"),
+        )
+        files.create_text(self.spark, f"{aside.path}/{_READY}", "")
+        self._publish(aside.path)
+        aside.remove()
+
+    def _joined_writer(self, keys: DataFrame, rows: DataFrame, buckets: int) -> DataFrameWriter:
+        stored = self.read_partitions(keys)
+        if not self.skewed:
+            keys = broadcast_if_small(keys, MAX_TICKER_BROADCAST_BYTES)
+        return self._writer(stored.join(keys, keys.columns, "left_anti").unionByName(rows), buckets)
+
+    def _overlaid_writer(self, keys: DataFrame, rows: DataFrame, buckets: int) -> DataFrameWriter:
+        """A window finds the replaced rows: unlike a join, it shares the writer's shuffle."""
+        stored = self.read_partitions(keys).withColumn("_is_new", F.lit(False))
+        both = stored.union(rows.withColumn("_is_new", F.lit(True))).repartition(buckets, "ticker")
+        # As in a join, a null key matches nothing.
+        replaces = reduce(and_, map(F.isnotnull, keys.columns), F.col("_is_new"))
+        both = both.withColumn("_has_new", F.max(replaces).over(Window.partitionBy(keys.columns)))
+        return self._writer(both.where("_is_new OR NOT _has_new"), buckets)
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             return empty_frame(self.spark, self.stored_schema)

@@ -187,3 +187,12 @@ def test_a_replacement_shuffles_the_stored_rows_once(spark, table, row_shuffles)
     rows = frame(spark, SCHEMA, [("A", 2026, 3)])
     table.replace(rows.select("ticker"), rows)
     assert row_shuffles == [1, 0]
+
+
+def test_an_upsert_shuffles_the_stored_rows_once(spark, table, row_shuffles):
+    rows = [("A", 2025, 2), ("A", 2025, 3), (None, 2025, 4)]
+    for _ in range(2):
+        table.upsert(frame(spark, SCHEMA, rows), ["ticker"])
+    assert row_shuffles == [1, 0, 1, 0]
+    expected = [*({*ROWS, *rows} - {("A", 2025, 1)}), (None, 2025, 4)]
+    assert sorted(tuples(table.read()), key=str) == sorted(expected, key=str)
