@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from barlake.operators.merging import with_actions
 from barlake.plans.serving import standard_reports
 from barlake.queries import analytics, dashboard, ingestion, reports
 from barlake.queries.inputs import TODAY, Inputs
+from tests.builders import bars_of, day, frame, tuples
 
 
 @pytest.fixture
@@ -77,3 +79,12 @@ def test_reports_on_stored_gold_prune_years_and_columns(spark, odd_dir, plan_of)
     assert re.search(r"PartitionFilters: .*year >= 2025", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,2025-12-03\)", plan)
     assert "ReadSchema: struct<ticker:string,date:date,volatility_30:double>" in plan
+
+
+def test_bars_before_their_first_change_are_set_aside_by_a_broadcast(spark, plan_of):
+    bars = bars_of(spark, {"A": [1.0, 2.0, 3.0], "B": [4.0], None: [5.0]})
+    change = ("A", day("2025-01-02"), "updated")
+    marked = with_actions(bars, frame(spark, "ticker string, date date, action string", [change]))
+    assert re.search(r"BroadcastHashJoin \[ticker\].*date >= _since", plan_of(marked))
+    actions = [action for _, action in sorted(tuples(marked, "close", "action"))]
+    assert actions == ["kept", "updated", "kept", "kept", "kept"]
