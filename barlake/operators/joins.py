@@ -8,10 +8,15 @@ MAX_BROADCAST_BYTES = 16 << 20
 MAX_TICKER_BROADCAST_BYTES = 48 << 20
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit; otherwise the join shuffles.
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``rows`` fit in a broadcast.
 
     The measure is their size as JSON. Taking it runs their plan, so pass stored rows.
     """
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return size <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark stored ``rows`` for broadcast if :func:`is_small`; otherwise the join shuffles."""
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows

@@ -5,11 +5,11 @@ instead and sorted within each file, so a read by ticker opens one folder and sk
 and a change to some tickers rewrites only their folders. A table has one writer at a time.
 """
 
+import dataclasses
 import json
 import math
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.concurrency import run_together
-from barlake.operators.joins import MAX_TICKER_BROADCAST_BYTES, broadcast_if_small
+from barlake.operators.joins import MAX_TICKER_BROADCAST_BYTES, broadcast_if_small, is_small
 from barlake.schemas import INT, schema_of
 from barlake.session import with_settings
 from barlake.sources import files
@@ -59,7 +59,7 @@ def _bucket_of(ticker: Column, buckets: int) -> Column:
     return F.pmod(F.hash(ticker), F.lit(buckets))
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """One table of the lake.
 
@@ -163,7 +163,7 @@ class Table:
 
     def delete(self, keys: DataFrame) -> None:
         """Take out the rows that match ``keys``."""
-        self.replace(keys, empty_frame(self.spark, self.schema))
+        self._update(keys, empty_frame(self.spark, self.schema), self._thinned_writer)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` their partition lacks; a repeat therefore adds nothing."""
@@ -209,6 +209,14 @@ class Table:
         both = both.withColumn("_has_new", F.max(replaces).over(Window.partitionBy(keys.columns)))
         return self._writer(both.where("_is_new OR NOT _has_new"), buckets)
 
+    def _thinned_writer(self, keys: DataFrame, no_rows: DataFrame, buckets: int) -> DataFrameWriter:
+        """With broadcast ``keys``, each file is copied without their rows and none is shuffled."""
+        if self.skewed or not is_small(keys, MAX_TICKER_BROADCAST_BYTES):
+            return self._joined_writer(keys, no_rows, buckets)
+        table = dataclasses.replace(self, spark=with_settings(self.spark, _SMALL_SPLITS))
+        kept = table._scan_partitions(keys).join(F.broadcast(keys), keys.columns, "left_anti")
+        return self._sorted_writer(kept.select(self.stored_schema.names))
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             return empty_frame(self.spark, self.stored_schema)
@@ -250,7 +258,8 @@ class Table:
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer for rows that already lie together by partition."""
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
-        return writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
+        writer = writer.options(partitionOverwriteMode="static", compression="zstd")
+        return writer.partitionBy(*self.partition_by)
 
     def _record_layout(self) -> None:
         layout = json.dumps({"buckets": self.buckets})

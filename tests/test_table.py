@@ -196,3 +196,10 @@ def test_an_upsert_shuffles_the_stored_rows_once(spark, table, row_shuffles):
     assert row_shuffles == [1, 0, 1, 0]
     expected = [*({*ROWS, *rows} - {("A", 2025, 1)}), (None, 2025, 4)]
     assert sorted(tuples(table.read()), key=str) == sorted(expected, key=str)
+
+
+def test_a_deletion_shuffles_no_stored_rows(spark, table, row_shuffles):
+    table.delete(frame(spark, "ticker string", [("A",)]))
+    assert row_shuffles == [0, 0]
+    assert stored(table) == sorted(row for row in ROWS if row[0] != "A")
+    assert len(data_files(table)) == len({file.parent for file in data_files(table)})
