@@ -25,7 +25,8 @@ from barlake.sources import files
 
 BUCKET = "bucket"
 _SMALLEST_BUCKET_BYTES = 1 << 20
-_LARGEST_BUCKET_BYTES = 256 << 20
+# One task sorts a whole bucket, which takes over twenty times its Parquet size in memory.
+_LARGEST_BUCKET_BYTES = 16 << 20
 # The same holds for rows that a task reads and writes again without a shuffle.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 

@@ -12,7 +12,7 @@ from barlake.concurrency import run_together
 from barlake.schemas import INT, STRING, schema_of
 from barlake.sources import files
 from barlake.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
-from barlake.sources.table import BUCKET, IncompleteTableError, Table
+from barlake.sources.table import BUCKET, IncompleteTableError, Table, buckets_for
 from tests.builders import frame, tuples
 
 SCHEMA = schema_of(ticker=STRING, year=INT, value=INT)
@@ -203,3 +203,9 @@ def test_a_deletion_shuffles_no_stored_rows(spark, table, row_shuffles):
     assert row_shuffles == [0, 0]
     assert stored(table) == sorted(row for row in ROWS if row[0] != "A")
     assert len(data_files(table)) == len({file.parent for file in data_files(table)})
+
+
+@pytest.mark.parametrize("size", [600 << 20, 4 << 30, 100 << 30])
+def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, root, monkeypatch, size):
+    monkeypatch.setattr(files, "size_in_bytes", lambda spark, path: size)
+    assert size / buckets_for(spark, root) <= 16 << 20
