@@ -15,10 +15,24 @@ PRECEDENCE = ("volume", "close", "open", "high", "low")
 # Spark orders NaN above infinity, so one comparison rules out both.
 _HAS_PRICES = " AND ".join(f"{name} IS NOT NULL AND abs({name}) < double('inf')" for name in PRICES)
 
+# More rows than a century has sessions: such a ticker was landed again and again.
+_CROWDED_TICKER_ROWS = 30_000
 
-def clean_bars(bronze: DataFrame) -> DataFrame:
-    """The complete rows of ``bronze``, typed, with one row per ticker and date."""
-    return dedupe_bars(complete_rows(bronze))
+
+def clean_bars(bronze: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The complete rows of ``bronze``, typed, with one row per ticker and date.
+
+    With ``partitions``, they come as from ``repartition(partitions, "ticker")``, and that shuffle
+    serves the dedupe too. Only crowded tickers are deduped before it, spread by date.
+    """
+    rows = complete_rows(bronze)
+    if partitions is None:
+        return dedupe_bars(rows)
+    crowded = bronze.groupBy("ticker").count().where(F.col("count") > _CROWDED_TICKER_ROWS)
+    crowded = F.broadcast(crowded.select("ticker"))
+    thinned = dedupe_bars(rows.join(crowded, "ticker", "semi"))
+    others = rows.join(crowded, "ticker", "anti").select(thinned.columns)
+    return dedupe_bars(others.union(thinned).repartition(partitions, "ticker"))
 
 
 def complete_rows(raw: DataFrame) -> DataFrame:

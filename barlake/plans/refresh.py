@@ -133,7 +133,7 @@ def with_kept_bars(lake: Lake, fetched: DataFrame) -> DataFrame:
 
 def write_silver(lake: Lake, bronze: DataFrame, run_time: dt.datetime | None = None) -> None:
     """Replace the lake's silver table with what the rows ``bronze`` and its kept bars give."""
-    bars = with_kept_bars(lake, clean_bars(bronze))
+    bars = with_kept_bars(lake, clean_bars(bronze, lake.buckets))
     lake.silver.overwrite(to_silver(lake.silver.colocate(bars), run_time))
 
 

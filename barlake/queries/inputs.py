@@ -106,7 +106,8 @@ class Inputs:
     def gold_lake(self, monthly: bool = True) -> Lake:
         """A new lake that holds only daily gold and, unless it is not wanted, monthly gold."""
         lake = self.empty_lake()
-        write_gold_daily(lake, to_silver(lake.gold_daily.colocate(self.bars()), RUN_TIME))
+        bars = clean_bars(self.read("bronze_bars"), lake.buckets)
+        write_gold_daily(lake, to_silver(bars, RUN_TIME))
         if monthly:
             write_gold_monthly(lake, lake.read("gold_daily"))
         return lake

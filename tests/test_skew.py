@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators import cleaning
 from barlake.operators.components import _large_star, connected_components
 from barlake.operators.joins import broadcast_if_small
 from barlake.operators.ordering import median_of_ranked, rank_rows, running_total
@@ -181,3 +182,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [*zip(chain, chain[1:]), *((150, node) for node in range(100, 200))]
     parents = tuples(connected_components(frame(spark, "node int, parent int", edges)))
     assert sorted(parents) == [(n, 0) for n in range(1, 60)] + [(n, 100) for n in range(101, 200)]
+
+
+def test_only_a_crowded_ticker_is_deduped_before_the_shuffle_by_ticker(spark, monkeypatch):
+    bronze, sizes, dedupe = materialize(hot_rows(spark)), [], cleaning.dedupe_bars
+    expected = cleaning.clean_bars(bronze)
+    monkeypatch.setattr(cleaning, "_CROWDED_TICKER_ROWS", 100)
+    monkeypatch.setattr(cleaning, "dedupe_bars", lambda x: sizes.append(x.count()) or dedupe(x))
+    assert_same_rows(cleaning.clean_bars(bronze, 5), expected)
+    assert sizes == [7960, 40 + 99]
