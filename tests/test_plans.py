@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from barlake.operators.merging import with_actions
+from barlake.operators.merging import combine_sources, with_actions
 from barlake.plans.serving import standard_reports
 from barlake.queries import analytics, dashboard, ingestion, reports
 from barlake.queries.inputs import TODAY, Inputs
@@ -88,3 +88,14 @@ def test_bars_before_their_first_change_are_set_aside_by_a_broadcast(spark, plan
     assert re.search(r"BroadcastHashJoin \[ticker\].*date >= _since", plan_of(marked))
     actions = [action for _, action in sorted(tuples(marked, "close", "action"))]
     assert actions == ["kept", "updated", "kept", "kept", "kept"]
+
+
+def test_sources_are_combined_in_the_partitions_that_silver_is_written_from(spark, plan_of):
+    fetched = bars_of(spark, {"A": [1.0, 2.0]}).repartition(5, "ticker")
+    fed = bars_of(spark, {"A": [3.0], "B": [4.0]}).selectExpr("*", "1 AS sent_at")
+    imported = bars_of(spark, {"A": [5.0, 6.0, 7.0]})
+    times = frame(spark, "ticker string, fetched_at int", [("A", 0)])
+    bars = combine_sources(fetched, fed, imported, times, 5).repartition(5, "ticker")
+    assert re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(bars)) == ["ticker, 5"] * 3
+    expected = [(2.0, "bronze"), (3.0, "feed"), (4.0, "feed"), (7.0, "import")]
+    assert sorted(tuples(bars, "close", "origin")) == expected
