@@ -1,6 +1,7 @@
 """Histories held against the trading calendars of their exchanges."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from barlake.functions.windows import history
 from barlake.operators.shaping import filter_history
 
+_CALENDAR_ROWS_PER_TASK = 200_000
+
 
 def current_exchanges(listings: DataFrame) -> DataFrame:
     """Each ticker's ``exchange_id``: that of its latest entry that names one."""
@@ -21,25 +24,32 @@ def missing_sessions(
     """The bars after which their exchange held sessions before the next bar, or before ``today``.
 
     A ticker without an exchange, or whose exchange has no session at all, gets one row for its last
-    bar, with an unknown count. Gaps are differences of running session counts, so each bar is
-    joined to one calendar row, and a large exchange spreads by date.
+    bar, with an unknown count. Gaps are differences of running session counts, so each end of a
+    gap is joined to one calendar row, and a large exchange spreads by date. Histories are sorted
+    as bare dates, and bars with another on the very next day never reach the joins.
     """
-    following = F.coalesce(F.lead("before").over(history()), "before_today")
-    n_missing = F.col("n_missing")
+    around = _sessions_around(calendar, start, today)
+    date, n_missing, is_last = F.col("date"), F.col("n_missing"), F.isnull("next_date")
+    after = around.select("exchange_id", date.alias("last_date"), "count_through", "next_session")
+    before = around.select("exchange_id", date.alias("until"), "count_before", "last_session")
     return (
         filter_history(bars, start, today)
+        .select("ticker", date.alias("last_date"), F.lead(date).over(history()).alias("next_date"))
+        .where(is_last | (F.datediff("next_date", "last_date") > 1))
+        .withColumn("until", F.coalesce("next_date", F.lit(today)))
         .join(current_exchanges(listings), "ticker", "left")
-        .join(_sessions_around(calendar, start, today), ["exchange_id", "date"], "left")
+        .join(after, ["exchange_id", "last_date"], "left")
+        .join(before, ["exchange_id", "until"], "left")
         .select(
             "ticker",
             "exchange_id",
-            F.col("date").alias("last_date"),
-            F.lead("date").over(history()).alias("next_date"),
-            (following["count"] - F.col("count_through")).alias("n_missing"),
+            "last_date",
+            "next_date",
+            (F.col("count_before") - F.col("count_through")).alias("n_missing"),
             F.col("next_session").alias("first_missing"),
-            following["latest"].alias("last_missing"),
+            F.col("last_session").alias("last_missing"),
         )
-        .where((n_missing > 0) | (n_missing.isNull() & F.col("next_date").isNull()))
+        .where((n_missing > 0) | (n_missing.isNull() & is_last))
     )
 
 
@@ -48,17 +58,20 @@ def _sessions_around(calendar: DataFrame, start: dt.date, today: dt.date) -> Dat
     sessions = calendar.where(F.col("is_open") & F.col("date").isNotNull())
     sessions = sessions.select("exchange_id", "date", F.col("date").alias("session")).distinct()
     every_day = F.explode(F.sequence(F.lit(start), F.lit(today))).alias("date")
-    days = sessions.select("exchange_id").distinct().select("exchange_id", every_day)
+    exchanges = sessions.select("exchange_id").distinct()
+    # Spark sizes tasks by the few exchanges, and would give all their days to a single one.
+    n_days = exchanges.count() * ((today - start).days + 1)
+    n_tasks = max(1, math.ceil(n_days / _CALENDAR_ROWS_PER_TASK))
+    days = exchanges.repartition(n_tasks, "exchange_id").select("exchange_id", every_day)
 
     earlier = Window.partitionBy("exchange_id").rowsBetween(Window.unboundedPreceding, -1)
     forward, backward = earlier.orderBy("date"), earlier.orderBy(F.desc("date"))
     count, latest = F.count("session").over(forward), F.max("session").over(forward)
-    around = days.join(sessions, ["exchange_id", "date"], "left").select(
+    return days.join(sessions, ["exchange_id", "date"], "left").select(
         "exchange_id",
         "date",
-        F.struct(count.alias("count"), latest.alias("latest")).alias("before"),
+        count.alias("count_before"),
+        latest.alias("last_session"),
         (count + F.col("session").isNotNull().cast("long")).alias("count_through"),
         F.min("session").over(backward).alias("next_session"),
     )
-    before_today = F.max("before").over(Window.partitionBy("exchange_id"))
-    return around.withColumn("before_today", before_today)

@@ -6,7 +6,7 @@ import pytest
 
 from barlake.operators.merging import combine_sources, with_actions
 from barlake.plans.serving import standard_reports
-from barlake.queries import analytics, dashboard, ingestion, reports
+from barlake.queries import analytics, audits, dashboard, ingestion, reports
 from barlake.queries.inputs import TODAY, Inputs
 from tests.builders import bars_of, day, frame, tuples
 
@@ -99,3 +99,9 @@ def test_sources_are_combined_in_the_partitions_that_silver_is_written_from(spar
     assert re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(bars)) == ["ticker, 5"] * 3
     expected = [(2.0, "bronze"), (3.0, "feed"), (4.0, "feed"), (7.0, "import")]
     assert sorted(tuples(bars, "close", "origin")) == expected
+
+
+def test_histories_are_sorted_before_they_meet_the_calendar(spark, odd_dir, plan_of):
+    plan = plan_of(audits.missing_sessions(spark, odd_dir), "formatted")
+    sorted_columns = re.findall(r"Input .*: \[(.*)\]\nArguments: \[ticker ASC \w+ \w+, date", plan)
+    assert sorted_columns == ["ticker, date"]

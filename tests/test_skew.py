@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators import cleaning
+from barlake.operators import cleaning, sessions
 from barlake.operators.components import _large_star, connected_components
 from barlake.operators.joins import broadcast_if_small
 from barlake.operators.ordering import median_of_ranked, rank_rows, running_total
@@ -191,3 +191,12 @@ def test_only_a_crowded_ticker_is_deduped_before_the_shuffle_by_ticker(spark, mo
     monkeypatch.setattr(cleaning, "dedupe_bars", lambda x: sizes.append(x.count()) or dedupe(x))
     assert_same_rows(cleaning.clean_bars(bronze, 5), expected)
     assert sizes == [7960, 40 + 99]
+
+
+def test_the_days_of_many_exchanges_are_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "_CALENDAR_ROWS_PER_TASK", 300)
+    columns = "id AS exchange_id", "date'2025-01-02' AS date", "true AS is_open"
+    calendar = materialize(spark.range(100).selectExpr(*columns))
+    days = sessions._sessions_around(calendar, dt.date(2025, 1, 1), dt.date(2025, 1, 30))
+    tasks = [row.task for row in days.withColumn("task", F.spark_partition_id()).collect()]
+    assert len(tasks) == 3000 and np.bincount(tasks).max() < 1000
