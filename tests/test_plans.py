@@ -5,6 +5,7 @@ import re
 import pytest
 
 from barlake.operators.merging import combine_sources, with_actions
+from barlake.operators.quality import frozen_prices
 from barlake.plans.serving import standard_reports
 from barlake.queries import analytics, audits, dashboard, ingestion, reports
 from barlake.queries.inputs import TODAY, Inputs
@@ -105,3 +106,13 @@ def test_histories_are_sorted_before_they_meet_the_calendar(spark, odd_dir, plan
     plan = plan_of(audits.missing_sessions(spark, odd_dir), "formatted")
     sorted_columns = re.findall(r"Input .*: \[(.*)\]\nArguments: \[ticker ASC \w+ \w+, date", plan)
     assert sorted_columns == ["ticker, date"]
+
+
+@pytest.mark.parametrize("min_bars", [1, 2, 3, 5])
+def test_short_runs_are_dropped_before_runs_are_summed_up(spark, plan_of, min_bars):
+    runs = [(1.0, 3), (2.0, 1), (1.0, 2), (3.0, 4), (4.0, 3)]
+    bars = bars_of(spark, {"A": [close for close, length in runs for _ in range(length)]})
+    frozen = frozen_prices(bars, min_bars)
+    assert "Filter" in plan_of(frozen).split("Aggregate")[-1]
+    found = tuples(frozen.orderBy("first_date"), "close", "n_bars")
+    assert found == [run for run in runs if run[1] >= min_bars]
