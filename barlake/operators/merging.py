@@ -84,9 +84,9 @@ def with_actions(bars: DataFrame, changes: DataFrame) -> DataFrame:
     The bars before their ticker's first change stay out of the join by ticker and date.
     """
     dated = bars.join(_first_dates(changes), "ticker", "left")
-    may_differ = F.coalesce(F.col("date") >= F.col("_since"), F.lit(False))
+    may_differ = F.col("date") >= F.col("_since")
     later = dated.where(may_differ).join(changes.select(*BAR_KEY, "action"), list(BAR_KEY), "left")
-    marked = later.unionByName(dated.where(~may_differ), allowMissingColumns=True)
+    marked = later.unionByName(dated.where(~may_differ.eqNullSafe(True)), allowMissingColumns=True)
     return marked.drop("_since").fillna({"action": KEPT})
 
 
