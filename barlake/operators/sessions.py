@@ -34,7 +34,8 @@ def missing_sessions(
     before = around.select("exchange_id", date.alias("until"), "count_before", "last_session")
     return (
         filter_history(bars, start, today)
-        .select("ticker", date.alias("last_date"), F.lead(date).over(history()).alias("next_date"))
+        .select("ticker", "date", F.lead(date).over(history()).alias("next_date"))
+        .withColumnRenamed("date", "last_date")
         .where(is_last | (F.datediff("next_date", "last_date") > 1))
         .withColumn("until", F.coalesce("next_date", F.lit(today)))
         .join(current_exchanges(listings), "ticker", "left")
