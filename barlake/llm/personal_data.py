@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.frames import look_up, text_digest, unused_name, whole_text
-from barlake.llm.spans import find_matches, let, replace_spans
+from barlake.llm.spans import find_matches, let, replace_spans, running_lengths
 from barlake.operators.joins import broadcast_if_small
 from barlake.sources.scratch import Scratch
 
@@ -47,6 +47,8 @@ _TOKEN = (
     rf"[{_SIGNS}](?:[./+-]?[{_SIGNS}]|(?<=[0-9]) [0-9])*+"
 )
 _GAP = rf"[^{_SIGNS}]++"
+# Sets the parts of a find apart. To a search it is white space, for which a line break can stand.
+_MARK = "\v"
 
 
 def _digits(value: Column) -> Column:
@@ -369,18 +371,14 @@ def _slot_tokens(
 ) -> DataFrame:
     """The ``digest``, ``start`` and ``end`` of the tokens in the slots of ``patterns``."""
     searches = _slot_searches(docs, patterns, occurrences, scratch)
-    slots = searches.withColumn("regex", _slot_regex()).select(
-        "digest", "side", "words", F.inline(_slot_matches(F.col("text"), F.col("regex")))
-    )
-    start = F.col("start") + F.length("lead") + F.length("left")
-    slots = slots.select(
+    slots = searches.select("digest", "side", "words", F.inline(_slot_matches())).select(
         "digest",
         "side",
         "words",
-        start.alias("start"),
-        (start + F.length("token")).alias("end"),
+        "start",
+        "end",
         F.col("token").rlike(r"^[\p{L}\p{M}]++$").alias("is_word"),
-        _punctuation(F.concat("left", "right")),
+        _punctuation(F.col("gap")),
     )
     usual = mentions.select(F.inline("patterns")).distinct()
     usual = scratch.materialize(usual.join(patterns, ["side", "words"]))
@@ -389,22 +387,44 @@ def _slot_tokens(
     return slots.where(is_reported).select("digest", "start", "end").distinct()
 
 
-def _slot_regex() -> Column:
-    """A search for a pattern with its slot. It looks ahead, as one find may begin in another."""
-    phrase = F.array_join(F.split("words", " "), _BETWEEN_WORDS)
-    before = rf"(?<!\p{{L}})(?=((?iu:%s))({_GAP})({_TOKEN})())."
-    after = rf"(?=()()({_TOKEN})({_GAP})(?iu:%s)(?!\p{{L}}))."
-    is_before = F.col("side") == "before"
-    return F.printf(F.when(is_before, before).otherwise(after), phrase)
+def _slot_matches() -> Column:
+    """The ``start``, ``end`` and ``token`` of each slot, and the ``gap`` between it and the words.
 
+    A text is searched once for a pattern, and only where its words stand is a token tried. Tokens
+    and gaps read the same in both directions, so words after a slot are sought in the mirrored
+    text.
+    """
+    is_before = F.col("side") == "before"
 
-def _slot_matches(text: Column, regex: Column) -> Column:
-    """Each find's ``start``, the words that ``lead`` it, and its ``token`` between two gaps."""
-    parts = [
-        F.regexp_extract_all(text, regex, group).alias(name)
-        for group, name in enumerate(("lead", "left", "token", "right"), 1)
-    ]
-    return F.arrays_zip(find_matches(text, regex)["start"].alias("start"), *parts)
+    def facing(text: Column) -> Column:
+        return F.when(is_before, text).otherwise(F.reverse(text))
+
+    def place(parts: Column, reached: Column) -> Column:
+        def slot(_: Column, index: Column) -> Column:
+            lead, gap, token = (parts[4 * index + offset] for offset in (1, 2, 3))
+            near = reached[index] + F.length(lead) + F.length(gap)
+            mirrored = F.element_at(reached, -1) - near - F.length(token)
+            start = F.when(is_before, near).otherwise(mirrored)
+            return F.struct(
+                start.alias("start"),
+                (start + F.length(token)).alias("end"),
+                facing(token).alias("token"),
+                facing(gap).alias("gap"),
+            )
+
+        return F.transform(F.slice(reached, 2, F.size(reached)), slot)
+
+    def place_all(parts: Column) -> Column:
+        stretches = F.filter(parts, lambda _, index: index % 4 == 0)
+        return let(running_lengths(stretches), lambda reached: place(parts, reached))
+
+    # The search only looks ahead, as one find may begin in another. It inserts each find's parts
+    # where it begins, so that every fourth part of the result is a stretch of the text itself.
+    phrase = F.array_join(F.split(facing(F.col("words")), " "), _BETWEEN_WORDS)
+    regex = F.printf(F.lit(rf"(?=((?iu:%s))({_GAP})({_TOKEN}))(?<!\p{{L}})"), phrase)
+    text = facing(F.replace("text", F.lit(_MARK), F.lit("\n")))
+    marked = F.regexp_replace(text, regex, F.lit(_MARK.join(["", "$1", "$2", "$3", ""])))
+    return let(F.split(marked, _MARK), place_all)
 
 
 def _with_free_slots(found: DataFrame, slots: DataFrame, fixed: DataFrame) -> DataFrame:

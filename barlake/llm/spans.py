@@ -64,6 +64,11 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 
+def running_lengths(parts: Column) -> Column:
+    """Where each of one or more ``parts`` ends in the text that they make up."""
+    return _accumulate(F.transform(parts, F.length), lambda left, right: left + right)
+
+
 def _accumulate(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running combination of an array that is not empty, by doubling the reach of each item."""
 

@@ -168,3 +168,33 @@ def test_the_first_count_of_phrases_changes_no_result(spark, monkeypatch):
         monkeypatch.setattr(personal_data, "_FIRST_COUNT_SHARE", share)
         results.append(sorted(discover(docs).patterns.collect()))
     assert results[0] and results[0] == results[1]
+
+
+def test_a_text_is_read_once_for_each_pattern(spark, capsys):
+    searches = spark.createDataFrame([], "text string, side string, words string")
+    searches.select(personal_data._slot_matches().alias("slots")).explain()
+    assert re.findall(r"regexp_\w+", capsys.readouterr().out) == ["regexp_replace"]
+
+
+def plain_slots(text, side, words):
+    phrase = r"[\W\d_]+".join(words.split())
+    for token in re.finditer(r"[\w@](?:[./+-]?[\w@]|(?<=[0-9]) [0-9])*", text):
+        if side == "before":
+            gap = re.search(rf"(?i)(?<![^\W\d_]){phrase}([^\w@]+)\Z", text[: token.start()])
+        else:
+            gap = re.match(rf"(?i)([^\w@]+){phrase}(?![^\W\d_])", text[token.end() :])
+        if gap:
+            yield *token.span(), token[0], gap[1].replace("\v", "\n")
+
+
+def test_slots_on_both_sides_match_plain_regular_expressions(spark):
+    draw = random.Random(7)
+    parts = [*"   .-:(😀é_@17\v", "to ", " TO", "to", " me ", "me", "1 2", "$1"]
+    texts = ["", *("".join(draw.choices(parts, k=60)) for _ in range(300))]
+    phrases = "to", "to me", "to to"
+    rows = [(x, side, words) for x in texts for side in ("before", "after") for words in phrases]
+    searches = spark.createDataFrame(rows, "text string, side string, words string")
+    found = searches.withColumn("slots", personal_data._slot_matches()).collect()
+    assert len({row[1:3] for row in found if row.slots}) == 6
+    for *search, slots in found:
+        assert sorted(map(tuple, slots)) == list(plain_slots(*search))
