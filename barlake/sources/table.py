@@ -29,6 +29,7 @@ _SMALLEST_BUCKET_BYTES = 1 << 20
 _LARGEST_BUCKET_BYTES = 16 << 20
 # The same holds for rows that a task reads and writes again without a shuffle.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Spark's readers skip names that begin with an underscore.
 _LAYOUT = "_layout.json"
@@ -55,6 +56,19 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def with_wide_shuffles(spark: SparkSession, rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows``, with at least ``partitions`` in each join, window, sort and aggregate of its plan.
+
+    Adaptive execution merges partitions that are too small, but does not split evenly large ones.
+    So under the session's fixed count, a task's share would grow with the data.
+    """
+    if partitions <= int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+        return rows
+    # A union runs with the settings of its first side, as does all that is built on it.
+    session = with_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)})
+    return empty_frame(session, rows.schema).union(rows)
+
+
 def _bucket_of(ticker: Column, buckets: int) -> Column:
     """The same number as the ticker's partition in ``repartition(buckets, "ticker")``."""
     return F.pmod(F.hash(ticker), F.lit(buckets))
@@ -246,7 +260,8 @@ class Table:
         return rows.withColumn(BUCKET, _bucket_of(F.col("ticker"), buckets))
 
     def _writer(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
-        rows = self._with_bucket(rows.select(self.schema.names), buckets)
+        rows = with_wide_shuffles(self.spark, rows.select(self.schema.names), buckets)
+        rows = self._with_bucket(rows, buckets)
         # Rebalancing lets adaptive execution split an oversized partition over tasks and files.
         if BUCKET not in self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
