@@ -46,3 +46,8 @@ def test_shuffles_are_widened_for_one_plan_and_never_narrowed(spark, capsys, wan
 def test_the_daily_job_has_a_task_per_bucket(spark, odd_dir, widths):
     lake.daily_run(spark, odd_dir)
     assert widths == {BUCKETS}
+
+
+def test_a_refresh_has_a_task_per_bucket(spark, odd_dir, widths):
+    refresh(spark, inputs.Inputs(spark, odd_dir).bronze_lake().root)
+    assert widths == {BUCKETS}
