@@ -51,3 +51,15 @@ def test_the_daily_job_has_a_task_per_bucket(spark, odd_dir, widths):
 def test_a_refresh_has_a_task_per_bucket(spark, odd_dir, widths):
     refresh(spark, inputs.Inputs(spark, odd_dir).bronze_lake().root)
     assert widths == {BUCKETS}
+
+
+def test_a_refresh_that_stopped_after_silver_restarts_as_wide(spark, odd_dir, widths):
+    def stop(message):
+        raise InterruptedError
+
+    root = inputs.Inputs(spark, odd_dir).bronze_lake().root
+    with pytest.raises(InterruptedError):
+        refresh(spark, root, progress=stop)
+    widths.clear()
+    refresh(spark, root)
+    assert widths == {BUCKETS}
