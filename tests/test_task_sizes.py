@@ -63,3 +63,8 @@ def test_a_refresh_that_stopped_after_silver_restarts_as_wide(spark, odd_dir, wi
     widths.clear()
     refresh(spark, root)
     assert widths == {BUCKETS}
+
+
+def test_gold_for_the_catalog_is_built_in_a_task_per_bucket(spark, odd_dir, widths):
+    lake.catalog_register(spark, odd_dir)
+    assert widths == {BUCKETS}
