@@ -68,3 +68,9 @@ def test_a_refresh_that_stopped_after_silver_restarts_as_wide(spark, odd_dir, wi
 def test_gold_for_the_catalog_is_built_in_a_task_per_bucket(spark, odd_dir, widths):
     lake.catalog_register(spark, odd_dir)
     assert widths == {BUCKETS}
+
+
+def test_gold_that_was_built_in_a_task_per_bucket_loads_whole(spark, odd_dir, widths):
+    monthly = inputs.Inputs(spark, odd_dir).gold_lake().gold_monthly
+    assert widths == {BUCKETS}
+    assert_same_rows(read_gold(spark, monthly.path, GOLD_MONTHLY), monthly.read())
