@@ -4,12 +4,19 @@ import re
 
 import pytest
 
-from barlake.operators.merging import combine_sources, with_actions
+from barlake.operators.indicators import bar_measures
+from barlake.operators.merging import (
+    changed_silver_rows,
+    combine_sources,
+    through_next_bar,
+    with_actions,
+)
 from barlake.operators.quality import frozen_prices
 from barlake.plans.serving import standard_reports
 from barlake.queries import analytics, audits, dashboard, ingestion, reports
 from barlake.queries.inputs import TODAY, Inputs
 from tests.builders import bars_of, day, frame, tuples
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -116,3 +123,16 @@ def test_short_runs_are_dropped_before_runs_are_summed_up(spark, plan_of, min_ba
     assert "Filter" in plan_of(frozen).split("Aggregate")[-1]
     found = tuples(frozen.orderBy("first_date"), "close", "n_bars")
     assert found == [run for run in runs if run[1] >= min_bars]
+
+
+def test_a_backfill_moves_no_history_beyond_the_bar_after_its_last(spark, plan_of):
+    gap = float("nan")
+    closes = {"A": [1.0, gap, 3.0, gap, 5.0, 6.0, 7.0], "B": [8.0], "C": [9.0]}
+    stored = bar_measures(bars_of(spark, closes))
+    incoming = bars_of(spark, {"A": [gap, 2.0, 0.5, 4.0], "B": [gap, 10.0], "D": [11.0]})
+    near = through_next_bar(stored, incoming)
+    assert sorted(close for (close,) in tuples(near, "close")) == [1.0, 3.0, 5.0, 8.0]
+    changes = changed_silver_rows(near, incoming, replace=False)
+    assert_same_rows(changes, changed_silver_rows(stored, incoming, replace=False))
+    marked = with_actions(stored, incoming.selectExpr("*", "'inserted' AS action"))
+    assert re.search(r"BroadcastHashJoin \[ticker\].*date <= _until", plan_of(marked))
