@@ -13,6 +13,7 @@ from barlake.operators.strategies import crossover_events
 from barlake.schemas import BAR_COLUMNS, DATE, DOUBLE, INT, LONG, STRING, schema_of
 from barlake.sources.lake import Lake
 from barlake.sources.scratch import Scratch
+from barlake.sources.table import with_wide_shuffles
 from barlake.streaming.runner import FeedJob
 
 CROSSOVER_ALERTS = schema_of(ticker=STRING, date=DATE, signal=STRING, close=DOUBLE)
@@ -74,6 +75,7 @@ class CorrectionAlerts(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         messages = calendar_parts(valid_messages(batch))
         alerts = contradictions(messages, self.lake.silver.checked().read_partitions(messages))
+        alerts = with_wide_shuffles(self.lake.spark, alerts, self.lake.buckets)
         raised = scratch.materialize(calendar_parts(alerts.distinct()))
         self.alerts.append_new(raised, ["message_id"])
 

@@ -74,3 +74,8 @@ def test_gold_that_was_built_in_a_task_per_bucket_loads_whole(spark, odd_dir, wi
     monthly = inputs.Inputs(spark, odd_dir).gold_lake().gold_monthly
     assert widths == {BUCKETS}
     assert_same_rows(read_gold(spark, monthly.path, GOLD_MONTHLY), monthly.read())
+
+
+def test_messages_meet_silver_in_a_task_per_bucket(spark, odd_dir, widths):
+    streams.stream_correction_alerts(spark, odd_dir)
+    assert widths == {BUCKETS}
