@@ -9,7 +9,7 @@ from barlake.plans.refresh import refresh
 from barlake.queries import dashboard, inputs, lake, streams
 from barlake.schemas import GOLD_MONTHLY
 from barlake.sources.folders import read_gold
-from barlake.sources.table import with_wide_shuffles
+from barlake.sources.table import Table, with_wide_shuffles
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
 
@@ -79,3 +79,12 @@ def test_gold_that_was_built_in_a_task_per_bucket_loads_whole(spark, odd_dir, wi
 def test_messages_meet_silver_in_a_task_per_bucket(spark, odd_dir, widths):
     streams.stream_correction_alerts(spark, odd_dir)
     assert widths == {BUCKETS}
+
+
+def test_crossings_are_sought_in_a_task_per_bucket(spark, odd_dir, widths, monkeypatch):
+    crossings = streams.CrossoverAlerts._crossings
+    monkeypatch.setattr(
+        streams.CrossoverAlerts, "_crossings", lambda *bars: widths.clear() or crossings(*bars)
+    )
+    streams.stream_crossover_alerts(spark, odd_dir)
+    assert widths == {BUCKETS}
