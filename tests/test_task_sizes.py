@@ -88,3 +88,8 @@ def test_crossings_are_sought_in_a_task_per_bucket(spark, odd_dir, widths, monke
     )
     streams.stream_crossover_alerts(spark, odd_dir)
     assert widths == {BUCKETS}
+
+
+def test_months_are_rolled_up_in_a_task_per_bucket(spark, odd_dir, widths):
+    lake.gold_monthly_build(spark, odd_dir)
+    assert widths == {BUCKETS}
