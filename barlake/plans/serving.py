@@ -17,6 +17,10 @@ from barlake.operators.selections import (
     without_tickers,
 )
 from barlake.sources.lake import Adopted, Lake
+from barlake.sources.table import with_wide_shuffles
+
+# Each pick puts up to a whole history into a series, which a task has to sort.
+_PICKS_PER_TASK = 4_000
 
 
 def standard_reports(
@@ -85,6 +89,8 @@ def dashboard_pages(
     without tickers are listed as ``rejected``. Missing or half-written gold raises.
     """
     lake = Lake(spark, root, adopted=adopted)
+    tasks = max(lake.buckets, listed_picks(selections).count() // _PICKS_PER_TASK)
+    selections = with_wide_shuffles(spark, selections, tasks)
     picks = listed_picks(selections)
     tickers = picks.select("ticker").distinct()
     daily = lake.read("gold_daily").join(tickers, "ticker", "left_semi")

@@ -109,5 +109,6 @@ class Lake:
         return (
             stored_buckets(self.spark, f"{self.root}/silver")
             or stored_buckets(self.spark, f"{self.root}/bronze")
+            or stored_buckets(self.spark, f"{self.root}/gold/daily")
             or self.spark.sparkContext.defaultParallelism
         )

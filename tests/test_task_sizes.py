@@ -93,3 +93,8 @@ def test_crossings_are_sought_in_a_task_per_bucket(spark, odd_dir, widths, monke
 def test_months_are_rolled_up_in_a_task_per_bucket(spark, odd_dir, widths):
     lake.gold_monthly_build(spark, odd_dir)
     assert widths == {BUCKETS}
+
+
+def test_dashboard_views_are_sorted_in_a_task_per_bucket(spark, odd_dir, widths):
+    dashboard.dashboard_page(spark, odd_dir)
+    assert widths == {BUCKETS}
