@@ -74,7 +74,9 @@ def compact_gold_by_year(spark: SparkSession, root: str) -> Table:
     in every bucket.
     """
     lake = Lake(spark, root)
-    daily, by_year, version = lake.read("gold_daily"), lake.gold_by_year, lake.gold_daily.version()
+    # Spark can divide a year among tasks only where one split's rows end and the next one's begin.
+    daily = lake.gold_daily.checked().in_small_splits().read()
+    by_year, version = lake.gold_by_year, lake.gold_daily.version()
     _, expected = run_together(spark, partial(by_year.overwrite, daily), partial(_digest, daily))
     if (found := _digest(by_year.read())) != expected:
         raise ReconciliationError(f"{by_year.path} holds {found}, but daily gold {expected}")

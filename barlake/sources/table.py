@@ -122,6 +122,10 @@ class Table:
         matching = self.read_partitions(keys).join(keys, keys.columns, "left_semi")
         return matching.select(self.schema.names)
 
+    def in_small_splits(self) -> "Table":
+        """This table, read in parts that are each small enough for one task to sort."""
+        return dataclasses.replace(self, spark=with_settings(self.spark, _SMALL_SPLITS))
+
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle as :meth:`overwrite` would, so that per-ticker windows can share the shuffle."""
         return rows.repartition(self.buckets, "ticker")
@@ -228,7 +232,7 @@ class Table:
         """With broadcast ``keys``, each file is copied without their rows and none is shuffled."""
         if self.skewed or not is_small(keys, MAX_TICKER_BROADCAST_BYTES):
             return self._joined_writer(keys, no_rows, buckets)
-        table = dataclasses.replace(self, spark=with_settings(self.spark, _SMALL_SPLITS))
+        table = self.in_small_splits()
         kept = table._scan_partitions(keys).join(F.broadcast(keys), keys.columns, "left_anti")
         return self._sorted_writer(kept.select(self.stored_schema.names))
 

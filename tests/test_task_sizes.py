@@ -98,3 +98,15 @@ def test_months_are_rolled_up_in_a_task_per_bucket(spark, odd_dir, widths):
 def test_dashboard_views_are_sorted_in_a_task_per_bucket(spark, odd_dir, widths):
     dashboard.dashboard_page(spark, odd_dir)
     assert widths == {BUCKETS}
+
+
+def test_gold_is_compacted_from_small_splits(spark, odd_dir, widths, monkeypatch):
+    splits, overwrite = {}, Table.overwrite
+
+    def measuring_overwrite(table, rows):
+        splits[table.partition_by] = rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+        overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", measuring_overwrite)
+    lake.gold_compact_by_year(spark, odd_dir)
+    assert widths == {BUCKETS} and splits[("year",)] == "32m"
