@@ -29,7 +29,7 @@ def build_silver(
 ) -> dict[str, int]:
     """Replace silver with the cleaned bars of bronze; returns both layers' row counts."""
     lake = Lake(spark, root, adopted={"bronze": bronze_path}).for_rebuild("bronze")
-    write_silver(lake, lake.read("bronze"), run_time)
+    write_silver(lake, lake.read_in_small_splits("bronze"), run_time)
     return report_row_counts(lake, "bronze", "silver")
 
 
@@ -41,7 +41,7 @@ def build_gold_daily(
     ``silver_path`` names a silver table that another tool wrote, to read in place of the lake's.
     """
     lake = Lake(spark, root, adopted={"silver": silver_path}).for_rebuild("silver")
-    write_gold_daily(lake, lake.read("silver"))
+    write_gold_daily(lake, lake.read_in_small_splits("silver"))
     return report_row_counts(lake, "silver")
 
 
@@ -50,7 +50,7 @@ def build_gold_monthly(
 ) -> dict[str, int]:
     """Replace monthly gold with silver rolled up by month; returns its row count."""
     lake = Lake(spark, root, adopted={"silver": silver_path}).for_rebuild("silver")
-    write_gold_monthly(lake, lake.read("silver"))
+    write_gold_monthly(lake, lake.read_in_small_splits("silver"))
     return report_row_counts(lake, "gold_monthly")
 
 
@@ -88,7 +88,7 @@ def refresh(
     Every table is replaced whole, so a run that was stopped anywhere is repaired by the next.
     """
     lake = Lake(spark, root, adopted={"bronze": bronze_path}).for_rebuild("bronze")
-    write_silver(lake, lake.read("bronze"), run_time)
+    write_silver(lake, lake.read_in_small_splits("bronze"), run_time)
     progress("silver is written")
     write_gold(lake)
     progress("gold is written")
@@ -149,7 +149,7 @@ def write_gold_monthly(lake: Lake, silver: DataFrame) -> None:
 
 def write_gold(lake: Lake) -> None:
     """Replace both of the lake's gold tables with what its silver table gives."""
-    silver = lake.read("silver")
+    silver = lake.read_in_small_splits("silver")
     writes = (partial(write, lake, silver) for write in (write_gold_daily, write_gold_monthly))
     run_together(lake.spark, *writes)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from barlake.operators.imports import partition_value
 from barlake.sources import files
-from barlake.sources.table import IncompleteTableError, empty_frame
+from barlake.sources.table import IncompleteTableError, empty_frame, with_small_splits
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.Lock()
@@ -59,6 +59,10 @@ class AdoptedTable:
         """The rows of a few tickers, opening only their folders."""
         return self.read().where(F.col("ticker").isin(list(tickers)))
 
+    def in_small_splits(self) -> "AdoptedTable":
+        """This table, read in parts that are each small enough for one task to sort."""
+        return AdoptedTable(with_small_splits(self.spark), self.path, self.schema)
+
     view = read
 
 

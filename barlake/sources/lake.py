@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from barlake import schemas
 from barlake.sources import files
 from barlake.sources.folders import AdoptedTable
-from barlake.sources.table import BUCKET, Table, buckets_for, stored_buckets
+from barlake.sources.table import BUCKET, Table, buckets_for, buckets_for_rows, stored_buckets
 from barlake.sources.versions import VersionTable
 
 # The folders of layers that another tool wrote, by the layer's name; ``None`` stands for none.
@@ -72,6 +72,10 @@ class Lake:
         """All rows of a layer, with its declared schema. A missing or half-written one raises."""
         return self.source(layer).checked().read()
 
+    def read_in_small_splits(self, layer: str) -> DataFrame:
+        """Like :meth:`read`, for a job whose tasks sort or shuffle all that they read."""
+        return self.source(layer).checked().in_small_splits().read()
+
     def read_daily_by_year(self) -> DataFrame:
         """Daily gold for reports over all tickers: its compacted copy while that is up to date."""
         version = "gold_daily" not in self.adopted and self.gold_daily.checked().version()
@@ -85,7 +89,8 @@ class Lake:
         Raises if rebuilding the layers above ``source`` would overwrite an adopted folder.
         """
         self.check_rebuild(source)
-        buckets = max(self.buckets, buckets_for(self.spark, self.source(source).path))
+        by_size = buckets_for(self.spark, self.source(source).path)
+        buckets = max(self.buckets, by_size, buckets_for_rows(self.read(source)))
         return Lake(self.spark, self.root, buckets, self.adopted)
 
     def check_rebuild(self, source: str) -> None:

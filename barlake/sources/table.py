@@ -8,6 +8,7 @@ and a change to some tickers rewrites only their folders. A table has one writer
 import dataclasses
 import json
 import math
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -27,8 +28,11 @@ BUCKET = "bucket"
 _SMALLEST_BUCKET_BYTES = 1 << 20
 # One task sorts a whole bucket, which takes over twenty times its Parquet size in memory.
 _LARGEST_BUCKET_BYTES = 16 << 20
-# The same holds for rows that a task reads and writes again without a shuffle.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+# Bytes alone are no bound: the better the files compress, the more rows those bytes hold.
+_LARGEST_BUCKET_ROWS = 500_000
+# A task also holds the rows that it reads, to sort them for a write, an aggregate or a shuffle.
+_LARGEST_SPLIT = "32m"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Spark's readers skip names that begin with an underscore.
@@ -51,6 +55,24 @@ def buckets_for(spark: SparkSession, path: str) -> int:
     return max(2, busy, math.ceil(size / _LARGEST_BUCKET_BYTES))
 
 
+def buckets_for_rows(rows: DataFrame) -> int:
+    """The fewest buckets in which no task sorts too many of ``rows``. Pass stored rows."""
+    return math.ceil(rows.count() / _LARGEST_BUCKET_ROWS)
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A session that reads files in parts that are each small enough for one task to sort."""
+    if _in_bytes(spark.conf.get(_SPLIT_BYTES)) <= _in_bytes(_LARGEST_SPLIT):
+        return spark
+    return with_settings(spark, {_SPLIT_BYTES: _LARGEST_SPLIT})
+
+
+def _in_bytes(size: str) -> int:
+    """The value of a setting such as ``134217728b`` or ``32m``."""
+    number, unit = re.search(r"(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions around them."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -124,7 +146,7 @@ class Table:
 
     def in_small_splits(self) -> "Table":
         """This table, read in parts that are each small enough for one task to sort."""
-        return dataclasses.replace(self, spark=with_settings(self.spark, _SMALL_SPLITS))
+        return dataclasses.replace(self, spark=with_small_splits(self.spark))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle as :meth:`overwrite` would, so that per-ticker windows can share the shuffle."""
@@ -294,7 +316,7 @@ class Table:
     def _publish(self, aside: str) -> None:
         """Overwrite the touched partitions with the rows written aside. Safe to repeat."""
         names = list(self.partition_by)
-        reader = with_settings(self.spark, _SMALL_SPLITS).read.schema(self.stored_schema)
+        reader = with_small_splits(self.spark).read.schema(self.stored_schema)
         rows = reader.parquet(f"{aside}/rows")
         updated = self._sorted_writer(rows)
         updated.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

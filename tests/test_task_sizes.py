@@ -3,17 +3,21 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from barlake.plans.refresh import refresh
 from barlake.queries import dashboard, inputs, lake, streams
 from barlake.schemas import GOLD_MONTHLY
+from barlake.session import with_settings
+from barlake.sources import table as tables
 from barlake.sources.folders import read_gold
-from barlake.sources.table import Table, with_wide_shuffles
+from barlake.sources.lake import Lake
+from barlake.sources.table import Table, with_small_splits, with_wide_shuffles
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
 
 BUCKETS = 5
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -33,6 +37,20 @@ def widths(monkeypatch, capsys):
     return counts
 
 
+@pytest.fixture
+def small_reads(monkeypatch):
+    """The names of the files and folders that were opened to be read in small splits."""
+    names, read = set(), DataFrameReader.parquet
+
+    def measuring_read(reader, path, **options):
+        if reader._spark.conf.get(SPLIT_BYTES) == "32m":
+            names.add(path.rsplit("/", 1)[-1])
+        return read(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", measuring_read)
+    return names
+
+
 @pytest.mark.parametrize("wanted, used", [(2, 3), (11, 11)])
 def test_shuffles_are_widened_for_one_plan_and_never_narrowed(spark, capsys, wanted, used):
     rows = spark.range(4).selectExpr("id % 2 AS id")
@@ -110,3 +128,26 @@ def test_gold_is_compacted_from_small_splits(spark, odd_dir, widths, monkeypatch
     monkeypatch.setattr(Table, "overwrite", measuring_overwrite)
     lake.gold_compact_by_year(spark, odd_dir)
     assert widths == {BUCKETS} and splits[("year",)] == "32m"
+
+
+@pytest.mark.parametrize(
+    "given, used", [("134217728b", "32m"), ("1GB", "32m"), ("16m", "16m"), ("4096", "4096")]
+)
+def test_splits_are_made_smaller_and_never_larger(spark, given, used):
+    session = with_settings(spark, {SPLIT_BYTES: given})
+    assert with_small_splits(session).conf.get(SPLIT_BYTES) == used
+    assert session.conf.get(SPLIT_BYTES) == given
+
+
+def test_a_refresh_sizes_its_tasks_by_rows_however_well_bronze_compresses(
+    spark, root, tmp_path, small_reads, monkeypatch
+):
+    monkeypatch.setattr(tables, "_LARGEST_BUCKET_ROWS", 400)
+    bronze = str(tmp_path / "landed")
+    prices = [f"1D AS {name}" for name in ("open", "high", "low", "close")]
+    columns = ["string(id) AS ticker", "'2025-01-02' AS date", *prices, "1L AS volume"]
+    spark.range(2_000).selectExpr(*columns).write.parquet(bronze)
+    totals = refresh(spark, root, bronze_path=bronze)
+    assert [layer.n_rows for layer in totals.collect()] == [2_000] * 4
+    assert Lake(spark, root).buckets == 5
+    assert small_reads == {"landed", "silver"}
