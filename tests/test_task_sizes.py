@@ -151,3 +151,17 @@ def test_a_refresh_sizes_its_tasks_by_rows_however_well_bronze_compresses(
     assert [layer.n_rows for layer in totals.collect()] == [2_000] * 4
     assert Lake(spark, root).buckets == 5
     assert small_reads == {"landed", "silver"}
+
+
+def test_a_new_lake_is_sized_by_rows_and_a_restart_keeps_that_size(spark, odd_dir, monkeypatch):
+    def stop(message):
+        raise InterruptedError
+
+    raw = inputs.Inputs(spark, odd_dir)
+    monkeypatch.setattr(tables, "_LARGEST_BUCKET_ROWS", raw.read("bronze_bars").count() // 4 + 1)
+    new = raw.empty_lake()
+    with pytest.raises(InterruptedError):
+        refresh(spark, new.root, bronze_path=raw.path("bronze_bars"), progress=stop)
+    refresh(spark, new.root, bronze_path=raw.path("bronze_bars"))
+    built = new.silver, new.gold_daily, new.gold_monthly
+    assert {new.buckets, *(tables.stored_buckets(spark, table.path) for table in built)} == {4}
