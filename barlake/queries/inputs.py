@@ -105,16 +105,16 @@ class Inputs:
     def silver_lake(self) -> Lake:
         """A new lake that holds the silver layer, built from the bronze rows where they lie."""
         lake = self.empty_lake()
-        write_silver(lake, self.read("bronze_bars"), RUN_TIME)
+        write_silver(lake, self.read_in_small_splits("bronze_bars"), RUN_TIME)
         return lake
 
     def gold_lake(self, monthly: bool = True) -> Lake:
         """A new lake that holds only daily gold and, unless it is not wanted, monthly gold."""
         lake = self.empty_lake()
-        bars = clean_bars(self.read("bronze_bars"), lake.buckets)
+        bars = clean_bars(self.read_in_small_splits("bronze_bars"), lake.buckets)
         write_gold_daily(lake, to_silver(bars, RUN_TIME))
         if monthly:
-            write_gold_monthly(lake, lake.read("gold_daily"))
+            write_gold_monthly(lake, lake.read_in_small_splits("gold_daily"))
         return lake
 
     def full_lake(self) -> Lake:
@@ -123,7 +123,7 @@ class Inputs:
         run_together(
             self.spark,
             partial(import_bronze, self.spark, lake.root, self.path("bronze_bars")),
-            partial(write_silver, lake, self.read("bronze_bars"), RUN_TIME),
+            partial(write_silver, lake, self.read_in_small_splits("bronze_bars"), RUN_TIME),
         )
         write_gold(lake)
         return lake

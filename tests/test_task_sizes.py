@@ -165,3 +165,14 @@ def test_a_new_lake_is_sized_by_rows_and_a_restart_keeps_that_size(spark, odd_di
     refresh(spark, new.root, bronze_path=raw.path("bronze_bars"))
     built = new.silver, new.gold_daily, new.gold_monthly
     assert {new.buckets, *(tables.stored_buckets(spark, table.path) for table in built)} == {4}
+
+
+def test_gold_for_the_catalog_is_built_from_small_splits(spark, odd_dir, small_reads):
+    lake.catalog_register(spark, odd_dir)
+    assert small_reads == {"bronze_bars.parquet", "daily"}
+
+
+@pytest.mark.parametrize("build", [inputs.Inputs.silver_lake, inputs.Inputs.full_lake])
+def test_silver_of_a_new_lake_is_built_from_small_splits(spark, odd_dir, small_reads, build):
+    build(inputs.Inputs(spark, odd_dir))
+    assert "bronze_bars.parquet" in small_reads
