@@ -15,15 +15,21 @@ from barlake.sources.scratch import materialize
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
-def overlay_bars(stored: DataFrame, incoming: DataFrame, replace: bool = True) -> DataFrame:
+def overlay_bars(
+    stored: DataFrame, incoming: DataFrame, replace: bool = True, partitions: int | None = None
+) -> DataFrame:
     """One row per ticker and date from two tables that each have at most one, with an ``action``.
 
     Where both have a bar, the incoming one wins, or with ``replace=False`` the stored one. Using a
     per-ticker window instead of a join lets later per-ticker windows reuse the shuffle and sort.
+
+    With ``partitions``, that shuffle has exactly so many, which adaptive execution does not merge.
     """
     both = stored.withColumn("_is_new", F.lit(False)).unionByName(
         incoming.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
+    if partitions:
+        both = both.repartition(partitions, "ticker")
     is_new = F.col("_is_new")
     precedence = is_new.asc() if replace else is_new.desc()
     winner_last = Window.partitionBy("ticker").orderBy("date", precedence)

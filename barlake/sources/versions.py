@@ -7,7 +7,7 @@ from barlake.operators.cleaning import calendar_parts
 from barlake.operators.feed import newest_versions, valid_messages
 from barlake.schemas import BAR_KEY, BAR_VERSION, INT, schema_of
 from barlake.sources.scratch import Scratch
-from barlake.sources.table import Table
+from barlake.sources.table import Table, buckets_for_rows, with_wide_shuffles
 
 _DAY = ("year", "month", "day")
 
@@ -31,11 +31,17 @@ class VersionTable:
 
         The result is the same whether or not an earlier attempt already stored them.
         """
-        winners = scratch.materialize(_with_day(newest_versions(valid_messages(messages))))
+        tasks = buckets_for_rows(messages)
+
+        def store_newest(versions: DataFrame) -> DataFrame:
+            versions = with_wide_shuffles(self.table.spark, versions, tasks)
+            return scratch.materialize(_with_day(newest_versions(versions)))
+
+        winners = store_newest(valid_messages(messages))
         keys = winners.select(*BAR_KEY, *_DAY)
         if self.table.exists():
             rivals = winners.unionByName(self.table.open(create=True).read_matching(keys))
-            winners = scratch.materialize(_with_day(newest_versions(rivals)))
+            winners = store_newest(rivals)
         self.table.replace(keys, winners)
         return winners
 

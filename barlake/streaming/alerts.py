@@ -45,7 +45,8 @@ class CrossoverAlerts(FeedJob):
         self.alerts = lake.table("alerts/crossovers", CROSSOVER_ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        silver, fed = self.lake.silver.checked(), self.versions.table
+        silver = self.lake.silver.checked().in_small_splits()
+        fed = self.versions.table.in_small_splits()
         tickers = self.versions.merge(batch, scratch).select("ticker").distinct()
         if batch_id == 0:
             # Silver may hold crossings of tickers that the feed never mentions.
@@ -58,7 +59,8 @@ class CrossoverAlerts(FeedJob):
         return self.alerts.read()
 
     def _crossings(self, stored: DataFrame, fed: DataFrame) -> DataFrame:
-        bars = overlay_bars(stored.select(*BAR_COLUMNS), fed.select(*BAR_COLUMNS))
+        stored, fed = stored.select(*BAR_COLUMNS), fed.select(*BAR_COLUMNS)
+        bars = overlay_bars(stored, fed, partitions=self.lake.buckets)
         since = F.lit(self.since.isoformat()).cast("date")
         return crossover_events(moving_averages(bars)).where(F.col("date") >= since)
 

@@ -12,6 +12,7 @@ from barlake.session import with_settings
 from barlake.sources import table as tables
 from barlake.sources.folders import read_gold
 from barlake.sources.lake import Lake
+from barlake.sources.scratch import Scratch
 from barlake.sources.table import Table, with_small_splits, with_wide_shuffles
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
@@ -176,3 +177,20 @@ def test_gold_for_the_catalog_is_built_from_small_splits(spark, odd_dir, small_r
 def test_silver_of_a_new_lake_is_built_from_small_splits(spark, odd_dir, small_reads, build):
     build(inputs.Inputs(spark, odd_dir))
     assert "bronze_bars.parquet" in small_reads
+
+
+def test_the_tasks_that_seek_crossings_are_not_merged_again(spark, odd_dir, root):
+    bars = inputs.Inputs(spark, odd_dir).bars()
+    job = streams.CrossoverAlerts(Lake(spark, root, BUCKETS))
+    assert job._crossings(bars, bars).rdd.getNumPartitions() == BUCKETS
+
+
+def test_a_larger_batch_of_messages_is_merged_in_more_tasks(
+    spark, odd_dir, root, widths, monkeypatch
+):
+    feed = inputs.Inputs(spark, odd_dir).read("bar_feed")
+    monkeypatch.setattr(tables, "_LARGEST_BUCKET_ROWS", feed.count() // 4 + 1)
+    monkeypatch.setattr(Table, "replace", lambda table, keys, rows: None)
+    with Scratch(spark) as scratch:
+        Lake(spark, root).fed_bars.merge(feed, scratch)
+    assert widths == {4}
