@@ -1,13 +1,15 @@
 """From raw rows to typed bars, one per ticker and date."""
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import has_date_shape, parse_date
 from barlake.functions.numbers import parse_number, parse_whole_number, truncate_to_long
-from barlake.schemas import BAR_KEY, BAR_VALUES, PRICES
+from barlake.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICES
 
 # Of several rows for one ticker and date, the greatest by these columns is the bar.
 PRECEDENCE = ("volume", "close", "open", "high", "low")
@@ -17,6 +19,8 @@ _HAS_PRICES = " AND ".join(f"{name} IS NOT NULL AND abs({name}) < double('inf')"
 
 # More rows than a century has sessions: such a ticker was landed again and again.
 _CROWDED_TICKER_ROWS = 30_000
+# A task gathers this many rows of such tickers before it drops those that have lost.
+_THINNING_ROWS = 100_000
 
 
 def clean_bars(bronze: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -30,11 +34,43 @@ def clean_bars(bronze: DataFrame, partitions: int | None = None) -> DataFrame:
         return dedupe_bars(rows)
     crowded = bronze.groupBy("ticker").count().where(F.col("count") > _CROWDED_TICKER_ROWS)
     crowded = F.broadcast(crowded.select("ticker"))
-    thinned = dedupe_bars(rows.join(crowded, "ticker", "semi"))
+    thinned = dedupe_bars(_thin_repeats(rows.join(crowded, "ticker", "semi")))
     others = rows.join(crowded, "ticker", "anti").select(thinned.columns)
     return dedupe_bars(others.union(thinned).repartition(partitions, "ticker"))
 
 
+def _thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop, as they stream by, complete rows that lose to a nearby row of their ticker and date.
+
+    :func:`dedupe_bars` sorts all rows of a task, and repeats compress so well that a file split of
+    any size may hold millions. The best row of each bar always stays.
+    """
+    limit = _THINNING_ROWS
+
+    def best_rows(table: pa.Table) -> pa.Table:
+        ranked = table.sort_by([(name, "descending") for name in PRECEDENCE])
+        bars = ranked.group_by(list(BAR_KEY), use_threads=False)
+        best = bars.aggregate([(name, "first") for name in BAR_VALUES])
+        names = [*BAR_KEY, *(f"{name}_first" for name in BAR_VALUES)]
+        return pa.table(best.select(names).columns, schema=table.schema)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= limit:
+                best = best_rows(pa.Table.from_batches(held))
+                held, count = best.to_batches(), len(best)
+                if count > limit // 2:
+                    yield from held
+                    held, count = [], 0
+        yield from held
+
+    bars = rows.select(*BAR_COLUMNS)
+    return bars.mapInArrow(thin, bars.schema)
+
+
 def complete_rows(raw: DataFrame) -> DataFrame:
     """Type the date and the values of raw rows, and keep the rows in which all are usable."""
     # Checking the shape in a filter of its own, not inside parse_date, runs the pattern once a row.

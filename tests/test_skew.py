@@ -200,3 +200,29 @@ def test_the_days_of_many_exchanges_are_counted_in_many_tasks(spark, monkeypatch
     days = sessions._sessions_around(calendar, dt.date(2025, 1, 1), dt.date(2025, 1, 30))
     tasks = [row.task for row in days.withColumn("task", F.spark_partition_id()).collect()]
     assert len(tasks) == 3000 and np.bincount(tasks).max() < 1000
+
+
+def landed_again(spark, count, dates, ticker="'HOT'"):
+    """Repeated bars in one partition, with so few values that every column breaks ties."""
+    return spark.range(0, count, 1, 1).selectExpr(
+        f"{ticker} AS ticker",
+        f"string(date_add('2025-01-01', int(id % {dates}))) AS date",
+        *(f"double(hash(id, '{name}') % 3) AS {name}" for name in PRICES),
+        "bigint(hash(id) % 3) AS volume",
+    )
+
+
+def test_a_task_that_reads_more_repeats_does_not_sort_more_rows(spark, monkeypatch):
+    bronze, sizes, dedupe = landed_again(spark, 650_000, 999), [], cleaning.dedupe_bars
+    expected = cleaning.clean_bars(bronze)
+    monkeypatch.setattr(cleaning, "dedupe_bars", lambda x: sizes.append(x.count()) or dedupe(x))
+    assert_same_rows(cleaning.clean_bars(bronze, 5), expected)
+    assert max(sizes) < 100_000
+
+
+@pytest.mark.parametrize("dates", [1, 200, 1_000])
+def test_thinning_keeps_the_best_row_however_many_bars_a_task_reads(spark, monkeypatch, dates):
+    monkeypatch.setattr(cleaning, "_CROWDED_TICKER_ROWS", 100)
+    monkeypatch.setattr(cleaning, "_THINNING_ROWS", 1_000)
+    bronze = landed_again(spark, 10_000, dates, "array('HOT', 'hot', NULL)[id % 3]")
+    assert_same_rows(cleaning.clean_bars(bronze, 5), cleaning.clean_bars(bronze))
